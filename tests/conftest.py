@@ -3,6 +3,17 @@ import os
 import pytest
 
 from cohortmill.session import build_session
+from tests import made_up
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", action="append", help="check the jobs on this folder of tables instead")
+
+
+def pytest_generate_tests(metafunc):
+    if "tables" in metafunc.fixturenames:
+        folders = metafunc.config.getoption("--tables") or ["small_tables", "awkward_tables"]
+        metafunc.parametrize("tables", folders, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -15,11 +26,27 @@ def spark():
     return session
 
 
+@pytest.fixture
+def tables(request) -> str:
+    """Each folder of tables that the jobs are checked on."""
+    return request.param if os.path.isdir(request.param) else request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def awkward_tables(tmp_path_factory) -> str:
+    return made_up.awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def identical_tables(tmp_path_factory) -> str:
+    return made_up.identical_tables(tmp_path_factory.mktemp("identical"), 7)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return made_up.identical_tables(tmp_path_factory.mktemp("empty"), 0)

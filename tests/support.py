@@ -27,6 +27,19 @@ def defined(data_dir: str, name: str) -> pd.DataFrame:
     return query(data_dir, definition(name)).to_pandas()
 
 
+def cleaned_donors(data_dir: str) -> pd.DataFrame:
+    return defined(data_dir, "clean_donors").set_index("donor_id").sort_index()
+
+
+def inliers(data_dir: str) -> pd.DataFrame:
+    return defined(data_dir, "feature_views").set_index("donor_id").sort_index()
+
+
+def cleaned_updates(data_dir: str) -> pd.DataFrame:
+    updates = query(data_dir, definition("cleaned_records") + " WHERE update_id IS NOT NULL")
+    return updates.to_pandas().set_index("update_id").sort_index()
+
+
 def stored(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(table_path(data_dir, name))
 
