@@ -4,33 +4,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
-from cohortmill.functions.sql import quoted
+from cohortmill.functions.sql import quoted, text
 
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    " \t\n\v\f\r\x85\xa0            "
+    "    　"
+)
 
-def has_text_sql(value: str) -> str:
-    """SQL that is true if `value` has a character other than Unicode white space.
 
-    The plain comparisons settle nearly every value before the slower pattern is tried.
-    """
-    return rf"({value} != ' ' AND ({value} >= '!' AND {value} <= '~' OR {value} RLIKE r'(?U)\S'))"
+def has_text_sql(value: str) -> str:
+    """SQL that is true if `value` has a character other than white space, and null if it is null."""
+    return f"(trim(LEADING {text(WHITE_SPACE)} FROM {value}) != '')"
 
 
-def is_present_sql(name: str, data_type: DataType) -> str:
-    """SQL that is true if the column holds a usable value, and false (never null) otherwise."""
-    column = quoted(name)
-    if isinstance(data_type, StringType):
-        return f"({column} IS NOT NULL AND {has_text_sql(column)})"
-    if isinstance(data_type, (DoubleType, FloatType)):
-        # Spark orders NaN above infinity, so one comparison excludes both.
-        return f"({column} IS NOT NULL AND abs({column}) < double('inf'))"
-    return f"({column} IS NOT NULL)"
+def is_missing_sql(name: str, data_type: DataType) -> str:
+    """SQL that is true if the column's value is missing, and false (never null) otherwise."""
+    return f"({_is_usable_sql(name, data_type)} IS NOT TRUE)"
 
 
 def present_value(name: str, data_type: DataType) -> Column:
     """The column's value, or null where it is missing."""
-    return F.expr(f"if({is_present_sql(name, data_type)}, {quoted(name)}, NULL)")
+    return F.expr(f"if({_is_usable_sql(name, data_type)}, {quoted(name)}, NULL)")
 
 
 def text_or_empty(name: str) -> Column:
     """The column's text, with null and blank as the empty string so they form one category."""
     return F.expr(f"if({has_text_sql(quoted(name))}, {quoted(name)}, '')")
+
+
+def _is_usable_sql(name: str, data_type: DataType) -> str:
+    column = quoted(name)
+    if isinstance(data_type, StringType):
+        return has_text_sql(column)
+    if isinstance(data_type, (DoubleType, FloatType)):
+        # Spark orders NaN above infinity, so one comparison excludes both.
+        return f"(abs({column}) < double('inf'))"
+    return f"({column} IS NOT NULL)"

@@ -4,8 +4,12 @@ An expression that is repeated for dozens of columns is written as one SQL
 string, because the Column API makes a call into the JVM for every node.
 """
 
+import json
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier."""
@@ -38,3 +42,8 @@ def text_list(values: Iterable[str]) -> str:
 
 def texts(values: Iterable[str]) -> str:
     return f"array({text_list(values)})"
+
+
+def nested_literal(value: list | tuple | dict, data_type: str) -> Column:
+    """Nested lists and dictionaries as one constant, so the plan does not grow with their contents."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

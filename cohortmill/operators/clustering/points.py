@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from cohortmill.functions.sql import quoted
 from cohortmill.operators.columns import require_columns
-from cohortmill.runtime import cached
+from cohortmill.runtime import cached, materialise
 
 BLOCK_ROWS = 5000
 # No task, and no Python process that collects, merges more partial results than this.
@@ -70,7 +70,8 @@ class Points:
         partials, n_partials = blocks.mapInArrow(measure_partition, RESULT_SCHEMA), self.n_partitions
         while n_partials > FAN_IN:
             n_partials = math.ceil(n_partials / FAN_IN)
-            partials = partials.repartition(n_partials).mapInArrow(merge_partition, RESULT_SCHEMA)
+            gathered = partials.withColumn("source", F.spark_partition_id()).repartitionById(n_partials, "source")
+            partials = gathered.mapInArrow(merge_partition, RESULT_SCHEMA)
         return _merged(_matrices(partials.collect()), merge)
 
 
@@ -94,12 +95,12 @@ def cached_points(
     with cached((rows.sortWithinPartitions("_group") if group else rows).mapInArrow(_pack, BLOCK_SCHEMA)) as blocks:
         placed = blocks.selectExpr("spark_partition_id() AS partition", "n_rows")
         sizes = [n_rows for _, n_rows in placed.groupBy("partition").sum("n_rows").collect()]
-        wanted = min(cores, math.ceil(sum(sizes) / BLOCK_ROWS))
-        if 2 * len(sizes) > wanted or not sizes:
+        if len(sizes) >= cores:
             yield Points(blocks, features, len(sizes))
         else:
-            with cached(blocks.repartition(wanted)) as spread:
-                yield Points(spread, features, wanted)
+            n_partitions = min(cores, sum(sizes) // BLOCK_ROWS + 1)
+            with cached(materialise(blocks.repartition(n_partitions))) as spread:
+                yield Points(spread, features, n_partitions)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

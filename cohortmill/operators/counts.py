@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.sql import quoted
@@ -15,13 +15,23 @@ from cohortmill.runtime import materialise
 DISTINCT_SKETCH_BITS = 14
 
 
+def row_count(weight: str | None = None) -> Column:
+    """The number of rows in a group, where each stands for `weight` rows if that names a column."""
+    return F.sum(weight) if weight else F.count("*")
+
+
+def count_patterns(df: DataFrame, cols: Sequence[str], name: str = "n_rows") -> DataFrame:
+    """The distinct combinations of `cols` with their numbers of rows, computed once for any number of uses."""
+    return materialise(df.groupBy(*cols).agg(F.count("*").alias(name)))
+
+
 def with_group_size(df: DataFrame, label: str, name: str = "group_size") -> DataFrame:
     """Give every row the size of its group; null labels form one group.
 
     A window would move each group to a single task. Counting first and looking
     the counts up leaves the rows of a large group spread out.
     """
-    return lookup(df, materialise(df.groupBy(label).agg(F.count("*").alias(name))), [label])
+    return lookup(df, count_patterns(df, [label], name), [label])
 
 
 def most_frequent(df: DataFrame, group: str, col: str) -> DataFrame:
@@ -36,7 +46,7 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Ranks run from 1 by descending frequency, then ascending value. They are
     given in ranges, so a column may have as many values as the table has rows.
     """
-    counts = materialise(melt(df, cols).dropna().groupBy("position", "value").agg(F.count("*").alias("n_rows")))
+    counts = count_patterns(melt(df, cols).dropna(), ["position", "value"])
     totals = counts.groupBy("position").agg(F.sum("n_rows").alias("total"))
     ranked = with_row_id(
         counts.withColumn("rarity", -F.col("n_rows")), ["rarity", "value"], "value_rank", ["position"], first=1

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import StringType
 
-from cohortmill.functions.missing import is_present_sql, present_value
+from cohortmill.functions.missing import is_missing_sql, present_value
 from cohortmill.functions.sql import quoted, text
 from cohortmill.operators.columns import require_columns
 from cohortmill.runtime import small_table
@@ -18,13 +18,21 @@ def missing_to_null(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     """Turn blank text, NaN and infinities into null. Other text is never trimmed.
 
     The fitting operators treat only null as missing, so raw data goes through this first.
+
+    On a wide table, treat the keys too, although they come out unchanged. Spark
+    generates a separate method for a projection that tests every column, and
+    that keeps the stage small enough for the JVM to compile.
     """
-    return _to_null(df, cols, (StringType, DoubleType, FloatType))
+    cols = df.columns if cols is None else cols
+    require_columns(df, cols)
+    return df.withColumns({name: present_value(name, df.schema[name].dataType) for name in cols})
 
 
 def blank_to_null(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Turn text that is empty or all Unicode white space into null."""
-    return _to_null(df, cols, (StringType,))
+    cols = df.columns if cols is None else cols
+    require_columns(df, cols)
+    return missing_to_null(df, [name for name in cols if isinstance(df.schema[name].dataType, StringType)])
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -46,10 +54,8 @@ def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 def count_missing(df: DataFrame, cols: Sequence[str]) -> tuple[int, dict[str, int]]:
     """The number of rows, and the number of missing values in each column, from one pass."""
-    flags = df.selectExpr(f"posexplode(array({', '.join(_missing_sql(df, cols))})) AS (position, is_missing)")
-    totals = flags.groupBy("position").agg(F.count("*"), F.count_if("is_missing")).collect()
-    missing = dict.fromkeys(cols, 0) | {cols[position]: n_missing for position, _, n_missing in totals}
-    return (totals[0][1] if totals else 0), missing
+    [(n_rows, *missing)] = df.selectExpr("count(*)", *(f"count_if({test})" for test in _missing_sql(df, cols))).collect()
+    return n_rows, dict(zip(cols, missing, strict=True))
 
 
 def null_total(df: DataFrame, cols: Sequence[str] | None = None) -> int:
@@ -92,11 +98,4 @@ def row_null_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
 
 def _missing_sql(df: DataFrame, cols: Sequence[str]) -> list[str]:
     require_columns(df, cols)
-    return [f"NOT {is_present_sql(name, df.schema[name].dataType)}" for name in cols]
-
-
-def _to_null(df: DataFrame, cols: Sequence[str] | None, types: tuple[type, ...]) -> DataFrame:
-    cols = df.columns if cols is None else cols
-    require_columns(df, cols)
-    fields = [df.schema[name] for name in cols]
-    return df.withColumns({f.name: present_value(f.name, f.dataType) for f in fields if isinstance(f.dataType, types)})
+    return [is_missing_sql(name, df.schema[name].dataType) for name in cols]

@@ -91,14 +91,13 @@ def agreement(df: DataFrame, truth: str, label: str) -> DataFrame:
 def crosstab(df: DataFrame, first: str, second: str, *figures: Column) -> DataFrame:
     """`n_rows`, further aggregates and `lift` for each pair of segments that share rows.
 
-    Lift is the pair's size over what independent segmentations would give. The
-    windows run over one row per pair of segments.
+    Lift is the pair's size over what independent segmentations would give. Each
+    window holds one row per segment of the other segmentation.
     """
-    cells = df.groupBy(first, second).agg(F.count("*").alias("n_rows"), *figures)
-    everyone, in_first, in_second = (
-        F.sum(F.col("n_rows").cast("double")).over(Window.partitionBy(*by)) for by in ([], [first], [second])
-    )
-    return cells.withColumn("lift", F.col("n_rows") * everyone / (in_first * in_second))
+    cells = materialise(df.groupBy(first, second).agg(F.count("*").alias("n_rows"), *figures))
+    size = F.sum(F.col("n_rows").cast("double"))
+    in_first, in_second = size.over(Window.partitionBy(first)), size.over(Window.partitionBy(second))
+    return cells.withColumn("lift", F.col("n_rows") * cells.agg(size).scalar() / (in_first * in_second))
 
 
 def cohesion(df: DataFrame, baseline: str, refits: Sequence[str]) -> DataFrame:

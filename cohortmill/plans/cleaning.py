@@ -16,7 +16,7 @@ from cohortmill.operators.impute import Imputer, fit_imputer, impute_by_group, i
 from cohortmill.operators.missing import missing_to_null, null_profile, row_null_count
 from cohortmill.plans import settings
 from cohortmill.runtime import in_parallel
-from cohortmill.sources.tables import DATE_TEXTS, DONOR_ID, MEASURES, STUDY_COLUMNS, read_table
+from cohortmill.sources.tables import CODES, DATE_TEXTS, DONOR_ID, MEASURES, UPDATE_ID, read_table
 from cohortmill.sources.workspace import Workspace
 
 CLEAN_COLUMNS = (
@@ -30,7 +30,7 @@ MANY_VALUED = ("timelag", "minramnt", "avggift", "lastgift")
 def parse(records: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Select what `cols` derive from, with missing values as null, dates parsed and age derived."""
     sources = select_features(records, (settings.DERIVED_FROM.get(name, name) for name in cols))
-    present = missing_to_null(sources, _among(sources, STUDY_COLUMNS))
+    present = missing_to_null(sources, _among(sources, [DONOR_ID, UPDATE_ID, *MEASURES, *CODES]))
     dated = encoders.parse_dates(present, _among(sources, DATE_TEXTS), strict=False)
     return encoders.age_from_date(dated, "dob", settings.AS_OF_YEAR) if "dob" in sources.columns else dated
 

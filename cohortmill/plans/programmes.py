@@ -1,6 +1,6 @@
 """Reports on the groups that staff set by hand: donors sit in mailing cells, and cells in programmes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.missing import text_or_empty
@@ -36,8 +36,7 @@ def programme_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = attach_labels(donors, read_table(spark, data_dir, "donor_cells"), DONOR_ID, "left")
     labelled = lookup(placed, read_table(spark, data_dir, "mail_cells"), ["cell_id"])
     sizes = micro_clusters_per_segment(labelled, "programme", "cell_id").toDF("programme", "n_donors", "n_cells")
-    # This window holds one row per programme.
-    return sizes.withColumn("share", F.col("n_donors") / F.sum("n_donors").over(Window.partitionBy()))
+    return sizes.withColumn("share", F.col("n_donors") / donors.agg(F.count("*")).scalar())
 
 
 @job

@@ -26,13 +26,13 @@ NOT_IN_MASTER = -2
 
 def donor_changes(updates: DataFrame, cols: Sequence[str]) -> DataFrame:
     """`(donor_id, *RECENCY, *cols)` of the updates that name a donor, with missing values as null."""
-    return missing_to_null(select_features(updates, [DONOR_ID, *RECENCY, *cols]).where("donor_id IS NOT NULL"), cols)
+    return missing_to_null(select_features(updates, [DONOR_ID, *RECENCY, *cols]).where("donor_id IS NOT NULL"))
 
 
 def master_records(donors: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The master in the layout of `donor_changes`."""
     dated = donors.selectExpr(DONOR_ID, "CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS update_id", *cols)
-    return missing_to_null(dated, cols)
+    return missing_to_null(dated)
 
 
 def newest_changes(updates: DataFrame, cols: Sequence[str]) -> DataFrame:

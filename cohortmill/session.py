@@ -4,13 +4,24 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# Every job runs with these, in any session that has not chosen its own values.
+JOB_SETTINGS = {
+    # Cleaning forty columns in one generated method can pass 8000 bytes, and the JVM never compiles
+    # a method of that size. With this limit Spark splits the stage instead, which is many times faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+SESSION_SETTINGS = JOB_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A study has a few hundred distinct stages, and its iterations come back to them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each k-means pass talks to a Python worker, and over TCP it would wait for delayed acknowledgements.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Streams remember every update id they have seen, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,10 +32,17 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("cohortmill").config(map=RECOMMENDED_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("cohortmill").config(map=SESSION_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_job_settings(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere those of JOB_SETTINGS that it leaves unset."""
+    for name, value in JOB_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`, which every executor can reach.
 

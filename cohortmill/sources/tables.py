@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 DONOR_ID = "donor_id"
+UPDATE_ID = "update_id"
 
 # The 42 columns of a donor record that the study uses, in table order.
 STUDY_COLUMNS = tuple(

@@ -17,11 +17,16 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # On a few hundred rows the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
