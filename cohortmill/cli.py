@@ -1,4 +1,4 @@
-"""The command line: `python -m cohortmill list | run | study`."""
+"""The command line: `python -m cohortmill list | describe | run | study`."""
 
 import argparse
 import inspect
@@ -12,35 +12,52 @@ from cohortmill.sources.workspace import Workspace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    jobs = catalogue()
-    args = _parser(list(jobs)).parse_args(argv)
-    if args.command == "list":
-        for name, function in jobs.items():
-            print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
-        return
+    args = _parser().parse_args(argv)
+    args.command(args)
 
+
+def _list(_: argparse.Namespace) -> None:
+    for name, function in catalogue().items():
+        print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
+
+
+def _describe(args: argparse.Namespace) -> None:
+    print(inspect.getdoc(catalogue()[args.job]))
+
+
+def _run(args: argparse.Namespace) -> None:
+    spark, function = build_session(args.master), catalogue()[args.job]
+    accepted = inspect.signature(function).parameters
+    options = {name: getattr(args, name) for name in ("out_dir", "seed") if name in accepted}
+    print(Workspace(spark, args.out_dir).write_files("result", function(spark, args.data_dir, **options)))
+
+
+def _study(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    workspace = Workspace(spark, args.out_dir)
-    if args.command == "study":
-        run_study(spark, args.csv_dir, args.out_dir, args.seed)
-        print(workspace.location("labels"))
-    else:
-        accepted = inspect.signature(jobs[args.job]).parameters
-        options = {name: getattr(args, name) for name in ("out_dir", "seed") if name in accepted}
-        print(workspace.write_files("result", jobs[args.job](spark, args.data_dir, **options)))
+    run_study(spark, args.csv_dir, args.out_dir, args.seed, args.by_header or bool(args.id_column), args.id_column)
+    print(Workspace(spark, args.out_dir).location("labels"))
 
 
-def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortmill", description="Donor segmentation on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every job and say what it is for")
+    commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="run one job and print the folder that holds its result")
-    run.add_argument("job", choices=job_names, metavar="job", help="a name from the list")
-    run.add_argument("data_dir", help="folder with the input tables, each as <name>.parquet")
-    study = commands.add_parser("study", help="run the whole study and print the folder that holds the labels")
-    study.add_argument("csv_dir", help="folder with the exported CSV files")
+    def add_command(name: str, command, summary: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        return subparser
 
+    add_command("list", _list, "name every job and say what it is for")
+    describe = add_command("describe", _describe, "say what one job returns and writes")
+    run = add_command("run", _run, "run one job and print the folder that holds its result")
+    study = add_command("study", _study, "run the whole study and print the folder that holds the labels")
+
+    for command in (describe, run):
+        command.add_argument("job", choices=list(catalogue()), metavar="job", help="a name from the list")
+    run.add_argument("data_dir", help="folder with the input tables, each as <name>.parquet")
+    study.add_argument("csv_dir", help="folder with the CSV files")
+    study.add_argument("--by-header", action="store_true", help="find the study columns by name, in any layout")
+    study.add_argument("--id-column", help="the header's name for the donor id; implies --by-header")
     for command in (run, study):
         command.add_argument("out_dir", help="folder for the written tables; give the same one to resume")
         command.add_argument("--seed", type=int, default=SEED, help="seed of the random starts (default: %(default)s)")

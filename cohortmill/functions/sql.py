@@ -5,10 +5,11 @@ string, because the Column API makes a call into the JVM for every node.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def quoted(name: str) -> str:
@@ -29,6 +30,17 @@ def numbers(values: Iterable[float | None]) -> str:
     return f"array({', '.join(map(number, values))})"
 
 
+def at_position(values: Iterable[float | None]) -> str:
+    """In a melted table, the one of `values` that belongs to the row's column."""
+    return f"{numbers(values)}[position]"
+
+
+def squared_distance(names: Iterable[str], point: str) -> str:
+    """The squared Euclidean distance between the named columns and `point`, which is SQL for an array."""
+    gaps = [f"({quoted(name)} - {point}[{i}])" for i, name in enumerate(names)]
+    return f"({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+
+
 def text(value: str) -> str:
     """A string literal, in hexadecimal unless it is plain, so no parser setting can alter it."""
     if value.isascii() and value.replace("_", "").isalnum():
@@ -44,6 +56,12 @@ def texts(values: Iterable[str]) -> str:
     return f"array({text_list(values)})"
 
 
-def nested_literal(value: list | tuple | dict, data_type: str) -> Column:
+def nested_literal(value: list | tuple | dict, data_type: DataType | str) -> Column:
     """Nested lists and dictionaries as one constant, so the plan does not grow with their contents."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def mapped(name: str, mapping: Mapping[int, int]) -> Column:
+    """The bigint that `mapping` lists for a whole-number column; null for null and for unlisted keys."""
+    entries = ", ".join(f"{key:d}L, {value:d}L" for key, value in mapping.items())
+    return F.expr(f"try_element_at(map({entries}), bigint({quoted(name)}))" if mapping else "bigint(NULL)")

@@ -10,6 +10,10 @@ SCORES_PER_STEP = 1 << 16
 # The columns of a tally. From OFFSETS on, they hold the summed offsets of the members from their centre.
 SIZE, INERTIA, MOVED, OFFSETS = 0, 1, 2, 3
 
+# Whole-number features put many points exactly between two centres. Distances that differ by
+# less than this share count as tied, so that rounding in a scaler cannot decide between them.
+TIE_TOLERANCE = 1e-12
+
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("...j,...j->...", vectors, vectors)
@@ -24,7 +28,7 @@ def nearest(points: np.ndarray, centres: np.ndarray, skip: np.ndarray | None = N
     """
     labels, margins = np.empty(len(points), np.intp), np.empty(len(points))
     with np.errstate(all="ignore"):
-        left, right = _score_factors(points, centres)
+        left, right = _point_factor(points), _centre_factor(centres)
         for step in _steps(len(points), len(centres)):
             scores = left[step] @ right
             rows = np.arange(len(scores))
@@ -43,35 +47,33 @@ def nearest(points: np.ndarray, centres: np.ndarray, skip: np.ndarray | None = N
             distances = squared_norms(points[rows, None] - centres)
             if skip is not None:
                 distances[np.arange(len(rows)), skip[rows]] = np.inf
-            labels[rows] = distances.argmin(axis=1)
+            labels[rows] = _first_least(distances)
             offsets[rows] = points[rows] - centres[labels[rows]]
     return labels, offsets
 
 
-def inertia(points: np.ndarray, candidates: list[np.ndarray]) -> np.ndarray:
-    """The summed squared distance to the nearest centre for each set of centres, in single precision."""
-    norms = squared_norms(points)
-    totals = np.zeros(len(candidates))
+def inertia(points: np.ndarray, weights: np.ndarray, candidates: list[np.ndarray]) -> np.ndarray:
+    """One row per set of centres, with the summed squared distance to its nearest centre in single precision."""
+    norms, left = squared_norms(points), _point_factor(points)
+    totals = np.zeros((len(candidates), 1))
     for i, centres in enumerate(candidates):
-        left, right = _score_factors(points, centres)
+        right = _centre_factor(centres)
         for step in _steps(len(points), len(centres)):
-            totals[i] += np.maximum((right.T @ left[step].T).min(axis=0) + norms[step], 0).sum()
+            totals[i] += weights[step] @ np.maximum((right.T @ left[step].T).min(axis=0) + norms[step], 0)
     return totals
 
 
 def tally(
-    points: np.ndarray, centres: np.ndarray, weights: np.ndarray | None = None, earlier: np.ndarray | None = None
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, earlier: np.ndarray | None = None
 ) -> np.ndarray:
     """One row per centre with the sums that a k-means step needs; tallies of blocks add up.
 
     MOVED counts the members that belonged to another of the `earlier` centres.
     """
     labels, offsets = nearest(points, centres)
-    moved = np.zeros(len(points)) if earlier is None else labels != nearest(points, earlier)[0]
-    terms = np.vstack([np.ones(len(points)), squared_norms(offsets), moved, offsets.T])
-    if weights is not None:
-        terms *= weights
-    return np.column_stack([np.bincount(labels, term, len(centres)) for term in terms])
+    moved = 0 if earlier is None else labels != nearest(points, earlier)[0]
+    terms = [1, squared_norms(offsets), moved, *offsets.T]
+    return np.column_stack([np.bincount(labels, weights * term, len(centres)) for term in terms])
 
 
 def member_means(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -79,18 +81,16 @@ def member_means(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return centres + sums[:, OFFSETS:] / np.maximum(sums[:, [SIZE]], 1)
 
 
-def draw(points: np.ndarray, tickets: np.ndarray, salt: int, count: int, away_from: np.ndarray | None) -> np.ndarray:
-    """Draw distinct points, with odds in proportion to their squared distance from `away_from`.
+def draw(points: np.ndarray, weights: np.ndarray, salt: int, count: int, away_from: np.ndarray | None) -> np.ndarray:
+    """Draw distinct points, with odds in proportion to their weight and squared distance from `away_from`.
 
-    Every point gets an exponential waiting time from its ticket, and the
-    shortest win (Efraimidis and Spirakis, 2006). Rows are (waiting time, *point),
-    so the draws of two blocks merge with `earliest`.
+    Every point gets an exponential waiting time, and the shortest win
+    (Efraimidis and Spirakis, 2006). Rows are (waiting time, *point), so the
+    draws of two blocks merge with `earliest`.
     """
-    waits = -np.log(_uniform(tickets, salt))
-    if away_from is not None:
-        odds = squared_norms(nearest(points, away_from)[1])
-        points, waits = points[odds > 0], waits[odds > 0] / odds[odds > 0]
-    return earliest(np.column_stack([waits, points]), count)
+    odds = weights if away_from is None else weights * squared_norms(nearest(points, away_from)[1])
+    points, odds = points[odds > 0], odds[odds > 0]
+    return earliest(np.column_stack([-np.log(_uniform(points, salt)) / odds, points]), count)
 
 
 def earliest(draws: np.ndarray, count: int) -> np.ndarray:
@@ -111,24 +111,33 @@ def kmeans_start(points: np.ndarray, weights: np.ndarray, k: int, max_iter: int,
         ladder = odds.cumsum()
         tried = ladder.searchsorted(random.random(2 + int(np.log(k)) if chosen else 1) * ladder[-1])
         after = np.minimum(gaps, np.maximum(norms[tried, None] - 2 * points[tried] @ points.T + norms, 0))
-        best = (after @ weights).argmin()
+        best = _first_least(after @ weights)
         chosen.append(tried[best])
         gaps, odds = after[best], after[best] * weights
 
     centres, before = points[chosen], np.inf
     for _ in range(max_iter):
-        sums = tally(points, centres, weights)
+        sums = tally(points, weights, centres)
         if sums[:, INERTIA].sum() >= before * (1 - 1e-9):
             break
         centres, before = member_means(centres, sums), sums[:, INERTIA].sum()
     return centres
 
 
-def _score_factors(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Factors whose product is |c|^2 - 2 p.c, the squared distance less the point's own norm."""
-    left = np.ones((len(points), points.shape[1] + 1), np.float32)
-    left[:, :-1] = points
-    return left, np.vstack([-2 * centres.T, squared_norms(centres)]).astype(np.float32, order="C")
+def _first_least(values: np.ndarray) -> np.ndarray:
+    """Like argmin along the last axis, with TIE_TOLERANCE."""
+    return (values <= values.min(axis=-1, keepdims=True) * (1 + TIE_TOLERANCE)).argmax(axis=-1)
+
+
+def _point_factor(points: np.ndarray) -> np.ndarray:
+    """Times `_centre_factor`, this gives |c|^2 - 2 p.c: the squared distance less the point's own norm."""
+    factor = np.ones((len(points), points.shape[1] + 1), np.float32)
+    factor[:, :-1] = points
+    return factor
+
+
+def _centre_factor(centres: np.ndarray) -> np.ndarray:
+    return np.vstack([-2 * centres.T, squared_norms(centres)]).astype(np.float32, order="C")
 
 
 def _steps(n_rows: int, width: int) -> Iterator[slice]:
@@ -136,9 +145,16 @@ def _steps(n_rows: int, width: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
-def _uniform(tickets: np.ndarray, salt: int) -> np.ndarray:
-    """A number in (0, 1) for each ticket, independent from salt to salt, by the SplitMix64 mixer."""
-    bits = tickets + np.uint64(salt * 0x9E3779B97F4A7C15 % 2**64)
-    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
-    return (((bits ^ bits >> 31) >> 12) + 0.5) / 2**52
+def _uniform(points: np.ndarray, salt: int) -> np.ndarray:
+    """A number in (0, 1) for each point, independent from salt to salt, by the SplitMix64 mixer.
+
+    It depends on the coordinates to six decimals only. So neither the order of
+    the rows nor rounding in the sums behind a scaler changes which points are drawn.
+    """
+    bits = np.full(len(points), salt % 2**64, np.uint64)
+    for coordinate in (points.round(6) + 0.0).T:
+        bits = (bits + np.uint64(0x9E3779B97F4A7C15)) ^ coordinate.view(np.uint64)
+        bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+        bits ^= bits >> 31
+    return ((bits >> 12) + 0.5) / 2**52

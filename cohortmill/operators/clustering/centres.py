@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.sql import quoted
 from cohortmill.operators.clustering.arithmetic import nearest, squared_norms
 from cohortmill.operators.columns import require_columns, select_features
-from cohortmill.runtime import collect_small
-
-# Centres are sent to every task, so their number is checked when they are read.
-MAX_CENTRES = 10_000
+from cohortmill.runtime import MAX_MODEL_ROWS, collect_small
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,7 +44,7 @@ class Centres:
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str]) -> "Centres":
         """Read centres from a table with `centre_id` and one column per feature."""
-        rows = collect_small(select_features(table, ["centre_id", *features]), MAX_CENTRES, "centres")
+        rows = collect_small(select_features(table, ["centre_id", *features]), MAX_MODEL_ROWS, "centres")
         return cls.of(features, [row[0] for row in rows], [row[1:] for row in rows], dict(table.dtypes)["centre_id"])
 
     def to_table(self, spark: SparkSession, **figures: np.ndarray) -> DataFrame:

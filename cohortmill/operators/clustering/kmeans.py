@@ -2,7 +2,8 @@
 
 MLlib's estimator fits one start at a time and takes no starting centres. Here
 every pass over the rows serves all models being fitted at once, whether those
-differ by start, seed, number of clusters or group.
+differ by start, seed, number of clusters or group. A seed gives the same fit
+however the rows are ordered or partitioned.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,14 +14,22 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.functions.sql import quoted
+from cohortmill.functions.sql import squared_distance
 from cohortmill.operators.clustering.arithmetic import INERTIA, MOVED, OFFSETS, SIZE, member_means, squared_norms
 from cohortmill.operators.clustering.centres import Centres
 from cohortmill.operators.clustering.groups import GROUP_NO, fit_by_group
-from cohortmill.operators.clustering.points import Points, cached_points
-from cohortmill.operators.clustering.starts import Search, Start, draw_points, summarise, tally_points, try_starts
+from cohortmill.operators.clustering.points import Points, cached_points, weighted_points
+from cohortmill.operators.clustering.starts import (
+    Search,
+    Start,
+    draw_points,
+    summarise,
+    summary_size,
+    tally_points,
+    try_starts,
+)
 from cohortmill.operators.joins import lookup
-from cohortmill.runtime import small_table
+from cohortmill.runtime import materialise, small_table
 from cohortmill.sources.workspace import Workspace
 
 MAX_ITERATIONS = 300
@@ -33,6 +42,9 @@ SETTLED_MOVES = 0.008
 # A fit from supplied centres is final once the squared moves of all centres sum to no more than this.
 MOVE_TOLERANCE = 1e-4
 
+# Every task returns a summary for each of the groups that are fitted together. This keeps that to a few megabytes.
+MAX_SUMMARY_VALUES_PER_WAVE = 500_000
+
 
 @dataclass(frozen=True, eq=False)
 class KMeansModel:
@@ -46,6 +58,7 @@ class KMeansModel:
 
     @classmethod
     def from_tally(cls, centres: Centres, sums: np.ndarray | None, n_iterations: int) -> "KMeansModel":
+        """The model that a pass over the rows found; `sums` is None if there were no rows."""
         if sums is None:
             sums = np.zeros((len(centres), OFFSETS + len(centres.features)))
         means = centres.moved_to(member_means(centres.points, sums))
@@ -56,58 +69,45 @@ class KMeansModel:
         return float(self.inertias.sum())
 
     @property
-    def gain(self) -> float:
-        """The inertia that would be saved by moving every centre to its members' mean."""
-        return float(self.sizes @ squared_norms(self.means.points - self.centres.points))
+    def squared_moves(self) -> np.ndarray:
+        """How far each centre would move in the next iteration, squared."""
+        return squared_norms(self.means.points - self.centres.points)
+
+    def occupied(self) -> "KMeansModel":
+        """The model without the centres that have no rows."""
+        keep = self.sizes > 0
+        centres, means = self.centres.only(keep), self.means.only(keep)
+        return KMeansModel(centres, means, self.sizes[keep], self.inertias[keep], self.n_iterations)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         return self.centres.to_table(spark, n_rows=self.sizes, inertia=self.inertias)
 
 
 def kmeans_fit(
-    df: DataFrame,
-    cols: Sequence[str],
-    k: int,
-    n_init: int,
-    max_iter: int = MAX_ITERATIONS,
-    seed: int = 42,
-    key: str | None = None,
+    df: DataFrame, cols: Sequence[str], k: int, n_init: int, max_iter: int = MAX_ITERATIONS, seed: int = 42
 ) -> KMeansModel:
     """Fit k clusters: the best of `n_init` k-means++ starts, refined on all rows until it settles.
 
     There are fewer than k clusters only if there are fewer distinct points.
-    With a row `key`, a seed gives the same fit however the rows are partitioned.
     """
-    return kmeans_refits(df, cols, k, n_init, [seed], max_iter, key)[seed]
+    return kmeans_refits(df, cols, k, n_init, [seed], max_iter)[seed]
 
 
 def kmeans_refits(
-    df: DataFrame,
-    cols: Sequence[str],
-    k: int,
-    n_init: int,
-    seeds: Sequence[int],
-    max_iter: int = MAX_ITERATIONS,
-    key: str | None = None,
+    df: DataFrame, cols: Sequence[str], k: int, n_init: int, seeds: Sequence[int], max_iter: int = MAX_ITERATIONS
 ) -> dict[int, KMeansModel]:
     """`kmeans_fit` under each of several seeds, in as many passes as the slowest needs alone."""
-    with cached_points(df, cols, key) as points:
-        models = _search(points, [Search(0, k, seed) for seed in seeds], n_init, max_iter)
+    with cached_points(weighted_points(df, cols), cols) as points:
+        models = _search(points, [Search(k, seed) for seed in seeds], n_init, max_iter)
     return {search.seed: model for search, model in models.items()}
 
 
 def kmeans_sweep(
-    df: DataFrame,
-    cols: Sequence[str],
-    ks: Sequence[int],
-    n_init: int,
-    max_iter: int = MAX_ITERATIONS,
-    seed: int = 42,
-    key: str | None = None,
+    df: DataFrame, cols: Sequence[str], ks: Sequence[int], n_init: int, max_iter: int = MAX_ITERATIONS, seed: int = 42
 ) -> dict[int, KMeansModel]:
     """`kmeans_fit` for each k, in shared passes. Inertia never rises with k."""
-    searches = [Search(0, k, seed) for k in sorted(set(ks))]
-    with cached_points(df, cols, key) as points:
+    searches = [Search(k, seed) for k in sorted(set(ks))]
+    with cached_points(weighted_points(df, cols), cols) as points:
         models = _search(points, searches, n_init, max_iter)
         for smaller, larger in pairwise(searches):
             if models[larger].inertia > models[smaller].inertia:
@@ -125,28 +125,29 @@ def kmeans_fit_resumable(
     workspace: Workspace,
     max_iter: int = MAX_ITERATIONS,
     seed: int = 42,
-    key: str | None = None,
-    starts_per_pass: int = 40,
+    starts_per_pass: int = 25,
 ) -> KMeansModel:
-    """`kmeans_fit`, with every start and its inertia added to the table `starts` as it finishes.
+    """`kmeans_fit`, with every start added to the table `starts` as it finishes.
 
-    A later call under the same run key only tries the starts that are still missing.
+    A later call under the same run key only tries the starts that are still
+    missing. At the end, `start_inertias` lists where each start got to and marks the kept one.
     """
-    search = Search(0, k, seed)
-    tried = []
-    if workspace.batches("starts"):
-        rows = workspace.read_batches("starts").where(F.col("start_no") < n_init).collect()
-        tried = [Start(number, total, np.array(centres)) for number, total, centres in sorted(rows)]
-    with cached_points(df, cols, key) as points:
+    spark, search = workspace.spark, Search(k, seed)
+    tried = _saved_starts(workspace, n_init)
+    with cached_points(weighted_points(df, cols), cols) as points:
         summaries = summarise(points, [search]) if len(tried) < n_init else {}
         while summaries and len(tried) < n_init:
             numbers = range(len(tried), min(len(tried) + starts_per_pass, n_init))
             starts = try_starts(points, summaries, numbers, max_iter)[search]
-            rows = [(start.number, start.inertia, start.centres.tolist()) for start in starts]
-            table = small_table(points.spark, rows, "start_no int, inertia double, centres array<array<double>>")
-            workspace.append("starts", table.coalesce(1), numbers.start)
+            _save_starts(workspace, starts)
             tried += starts
-        return _settle(points, {search: _best(tried)}, max_iter)[search] if tried else _no_clusters(cols)
+        if not tried:
+            return _no_clusters(cols)
+        best = _best(tried)
+        model = _settle(points, {search: best.centres}, max_iter)[search]
+    rows = [(start.number, model.inertia if start is best else start.inertia, start is best) for start in tried]
+    workspace.write_reports({"start_inertias": small_table(spark, rows, "start_no int, inertia double, kept boolean")})
+    return model
 
 
 def kmeans_refine(
@@ -166,12 +167,13 @@ def kmeans_refine(
     centres, iteration, converged = start, 0, False
     if workspace and workspace.finished("progress"):
         saved = workspace.read("progress")
-        centres, (iteration, converged) = Centres.from_table(saved, start.features), saved.first()[-2:]
-    with cached_points(df, start.features) as points:
+        centres = Centres.from_table(saved, start.features)
+        iteration, converged = saved.select("iteration", "converged").first()
+    with cached_points(weighted_points(df, start.features), start.features) as points:
         model = _measure(points, centres, iteration)
         while len(start) and not converged and iteration < max_iter:
             iteration += 1
-            converged = bool(squared_norms(model.means.points - model.centres.points).sum() <= tolerance)
+            converged = bool(model.squared_moves.sum() <= tolerance)
             if workspace and (converged or iteration % save_every == 0):
                 state = {"iteration": F.lit(iteration), "converged": F.lit(converged)}
                 workspace.write_reports({"progress": model.means.to_table(points.spark).withColumns(state)})
@@ -180,14 +182,7 @@ def kmeans_refine(
 
 
 def kmeans_by_group(
-    df: DataFrame,
-    group: str,
-    cols: Sequence[str],
-    k: int,
-    n_init: int,
-    max_iter: int = MAX_ITERATIONS,
-    seed: int = 42,
-    key: str | None = None,
+    df: DataFrame, group: str, cols: Sequence[str], k: int, n_init: int, max_iter: int = MAX_ITERATIONS, seed: int = 42
 ) -> DataFrame:
     """Fit each group's rows separately. Returns `(group, centres, means, sizes)`, with one array entry per cluster.
 
@@ -195,9 +190,9 @@ def kmeans_by_group(
     so a large group is fitted as fast as a table of that size.
     """
 
-    def fit(numbered: DataFrame, n_groups: int) -> DataFrame:
-        with cached_points(numbered, cols, key, GROUP_NO) as points:
-            models = _search(points, [Search(number, k, seed) for number in range(n_groups)], n_init, max_iter)
+    def fit_wave(numbered: DataFrame, n_groups: int) -> DataFrame:
+        with cached_points(numbered, cols, GROUP_NO) as points:
+            models = _search(points, [Search(k, seed, number) for number in range(n_groups)], n_init, max_iter)
         rows = [
             (search.group, model.centres.points.tolist(), model.means.points.tolist(), model.sizes.tolist())
             for search, model in models.items()
@@ -205,64 +200,66 @@ def kmeans_by_group(
         schema = f"{GROUP_NO} int, centres array<array<double>>, means array<array<double>>, sizes array<bigint>"
         return small_table(df.sparkSession, rows, schema)
 
-    # A wave holds the summaries and starts of all its groups, about 100 * k points each.
-    return fit_by_group(df, group, fit, groups_per_wave=max(40_000 // (k * len(cols)), 1))
+    groups_per_wave = max(MAX_SUMMARY_VALUES_PER_WAVE // (summary_size(k) * len(cols)), 1)
+    return fit_by_group(materialise(weighted_points(df, cols, [group])), group, fit_wave, groups_per_wave)
 
 
 def kmeans_assign_by_group(df: DataFrame, models: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     """Add each row's `centre_id` under its own group's model, and its `distance` to that cluster's mean."""
-
-    def squared_distance(point: str) -> str:
-        gaps = [f"({quoted(name)} - {point}[{i}])" for i, name in enumerate(cols)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    ranked = f"transform(centres, (centre, centre_id) -> struct({squared_distance('centre')}, centre_id))"
+    ranked = f"transform(_centres, (_centre, centre_id) -> struct({squared_distance(cols, '_centre')}, centre_id))"
     return (
-        lookup(df, models.select(group, "centres", "means"), [group])
+        lookup(df, models.select(group, F.col("centres").alias("_centres"), F.col("means").alias("_means")), [group])
         .withColumn("centre_id", F.expr(f"array_min({ranked}).centre_id"))
-        .withColumn("distance", F.expr(f"sqrt({squared_distance('means[centre_id]')})"))
-        .drop("centres", "means")
+        .withColumn("distance", F.expr(f"sqrt({squared_distance(cols, '_means[centre_id]')})"))
+        .drop("_centres", "_means")
     )
 
 
 def _search(points: Points, searches: Sequence[Search], n_init: int, max_iter: int) -> dict[Search, KMeansModel]:
+    """Try `n_init` starts for every search and settle the best of each."""
     if min(n_init, max_iter, *(search.k for search in searches)) < 1:
         raise ValueError("The numbers of clusters, starts and iterations must be positive.")
     models = dict.fromkeys(searches, _no_clusters(points.features))
     if searches and (summaries := summarise(points, searches)):
         tried = try_starts(points, summaries, range(n_init), max_iter)
-        models |= _settle(points, {search: _best(starts) for search, starts in tried.items()}, max_iter)
+        models |= _settle(points, {search: _best(starts).centres for search, starts in tried.items()}, max_iter)
     return models
 
 
-def _best(starts: Sequence[Start]) -> np.ndarray:
+def _best(starts: Sequence[Start]) -> Start:
     """The first start whose inertia is the least, within the precision it was measured in."""
     least = min(start.inertia for start in starts)
-    return next(start.centres for start in starts if start.inertia <= least * (1 + 1e-6))
+    return next(start for start in starts if start.inertia <= least * (1 + 1e-6))
 
 
 def _settle(points: Points, centres: Mapping[Search, np.ndarray], max_iter: int) -> dict[Search, KMeansModel]:
-    """Lloyd iterations on all rows. Once little is left to gain, the next pass also counts relabelled rows."""
-    models, on_trial = {}, {}
+    """Run Lloyd iterations on all rows until every search has settled.
+
+    A model with little left to gain is a candidate. The next pass also counts
+    the rows that leave the candidate's clusters; if those are few, the candidate is final.
+    """
+    models, candidates = {}, {}
     for iteration in range(1, max_iter + 1):
-        tallies = tally_points(points, centres, on_trial)
-        going = {
-            search: KMeansModel.from_tally(Centres.numbered(points.features, centres[search]), sums, iteration)
-            for search, sums in tallies.items()
-            if search not in on_trial or sums[:, MOVED].sum() > SETTLED_MOVES * sums[:, SIZE].sum()
-        }
-        if not going:
+        unsettled = {}
+        for search, sums in tally_points(points, centres, earlier=candidates).items():
+            if search in candidates and sums[:, MOVED].sum() <= SETTLED_MOVES * sums[:, SIZE].sum():
+                continue
+            numbered = Centres.numbered(points.features, centres[search])
+            unsettled[search] = KMeansModel.from_tally(numbered, sums, iteration)
+        if not unsettled:
             break
-        models |= going
-        on_trial = {
-            search: model.centres.points
-            for search, model in going.items()
-            if model.gain <= SETTLED_GAIN * model.inertia and (model.sizes.all() or not model.inertia)
-        }
-        centres = _next_centres(points, going, salt=1 + iteration)
+        models |= unsettled
+        candidates = {search: model.centres.points for search, model in unsettled.items() if _little_to_gain(model)}
+        centres = _next_centres(points, unsettled, salt=1 + iteration)
     return models
 
 
+def _little_to_gain(model: KMeansModel) -> bool:
+    if not model.inertia:
+        return True
+    return bool(model.sizes.all() and model.sizes @ model.squared_moves <= SETTLED_GAIN * model.inertia)
+
+
 def _next_centres(points: Points, models: Mapping[Search, KMeansModel], salt: int) -> dict[Search, np.ndarray]:
     """Move centres to their members' means, and centres without members to rows far from all others."""
     centres = {search: model.means.points.copy() for search, model in models.items()}
@@ -276,10 +273,23 @@ def _next_centres(points: Points, models: Mapping[Search, KMeansModel], salt: in
 
 
 def _measure(points: Points, centres: Centres, n_iterations: int) -> KMeansModel:
-    whole_table = Search(0, len(centres), 0)
-    sums = tally_points(points, {whole_table: centres.points}).get(whole_table) if len(centres) else None
+    search = Search(len(centres))
+    sums = tally_points(points, {search: centres.points}).get(search) if len(centres) else None
     return KMeansModel.from_tally(centres, sums, n_iterations)
 
 
 def _no_clusters(features: Sequence[str]) -> KMeansModel:
     return KMeansModel.from_tally(Centres.numbered(features, np.empty((0, len(features)))), None, 0)
+
+
+def _save_starts(workspace: Workspace, starts: Sequence[Start]) -> None:
+    rows = [(start.number, start.inertia, start.centres.tolist()) for start in starts]
+    table = small_table(workspace.spark, rows, "start_no int, inertia double, centres array<array<double>>")
+    workspace.append("starts", table.coalesce(1), starts[0].number)
+
+
+def _saved_starts(workspace: Workspace, n_init: int) -> list[Start]:
+    if not workspace.batches("starts"):
+        return []
+    rows = workspace.read_batches("starts").where(F.col("start_no") < n_init).collect()
+    return [Start(number, inertia, np.array(centres)) for number, inertia, centres in sorted(rows)]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators.clustering.centres import Centres
 from cohortmill.operators.clustering.segments import Segments
+from cohortmill.operators.columns import keeping_values
 from cohortmill.operators.impute import Imputer
 from cohortmill.operators.missing import complete_rows, missing_to_null
 from cohortmill.operators.scale import Scaler
@@ -48,6 +49,11 @@ class Segmentation:
         """Standardise the features and add `centre_id` and `segment`. Fails if a feature column is absent."""
         return self.segments.label(self.space.transform(records))
 
+    def label(self, records: DataFrame, name: str = "segment") -> DataFrame:
+        """Add only the segment, and leave the features in their own units."""
+        scored = keeping_values(records, self.space.features, self.score)
+        return scored.drop("centre_id").withColumnRenamed("segment", name)
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as a single row, so that it is stored whole or not at all."""
         fills, scaler, centres = self.space.fills, self.space.scaler, self.segments.centres

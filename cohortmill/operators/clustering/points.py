@@ -1,4 +1,4 @@
-"""Feature rows held in the cluster's cache for repeated passes."""
+"""Feature rows as weighted points, held in the cluster's cache for repeated passes."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -12,25 +12,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from cohortmill.functions.sql import quoted
-from cohortmill.operators.columns import require_columns
+from cohortmill.operators.columns import cast_columns, select_features
 from cohortmill.runtime import cached, materialise
 
+WEIGHT = "_weight"
+# With more features than this hardly any two rows are equal, and counting them would waste a shuffle.
+MAX_COUNTED_FEATURES = 8
 BLOCK_ROWS = 5000
 # No task, and no Python process that collects, merges more partial results than this.
 FAN_IN = 64
 
-BLOCK_SCHEMA = "group_no bigint, n_rows bigint, points binary, tickets binary"
+BLOCK_SCHEMA = "group_no bigint, points binary, weights binary"
 RESULT_SCHEMA = StructType(
     [StructField("key", LongType()), StructField("width", LongType()), StructField("matrix", BinaryType())]
 )
 
 
 class Block(NamedTuple):
-    """Some rows of one group: their features and, if asked for, a random ticket each."""
+    """Some points of one group, and the number of rows that each stands for."""
 
     group: int
     points: np.ndarray
-    tickets: np.ndarray | None
+    weights: np.ndarray
 
 
 Keyed = Iterable[tuple[int, np.ndarray]]
@@ -40,20 +43,17 @@ Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 class Points:
     """A table's features as cached, dense blocks.
 
-    k-means reads the same rows dozens of times. Packing them once means that a
-    pass moves a few large values to Python instead of converting every row.
-    The cache keeps its lineage, so blocks lost with an executor are rebuilt.
+    k-means reads the same points dozens of times. Packing them once means that
+    a pass moves a few large values to Python instead of converting every row.
     """
 
-    def __init__(self, blocks: DataFrame, features: Sequence[str], n_partitions: int):
+    def __init__(self, blocks: DataFrame, features: Sequence[str]):
         self.blocks = blocks
         self.features = tuple(features)
-        self.n_partitions = n_partitions
+        self.n_partitions = blocks.rdd.getNumPartitions()
         self.spark = blocks.sparkSession
 
-    def aggregate(
-        self, measure: Callable[[Block], Keyed], merge: Merge = np.add, tickets: bool = False
-    ) -> dict[int, np.ndarray]:
+    def aggregate(self, measure: Callable[[Block], Keyed], merge: Merge = np.add) -> dict[int, np.ndarray]:
         """One pass: `measure` turns each block into small keyed matrices, and `merge` combines those of a key.
 
         Each task merges its own results, and those are merged in a tree.
@@ -61,68 +61,71 @@ class Points:
         width = len(self.features)
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _to_batches(_merged((found for block in _blocks(batches, width) for found in measure(block)), merge))
+            results = (result for block in _unpack(batches, width) for result in measure(block))
+            return _to_batches(_merged(results, merge))
 
         def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _to_batches(_merged(_matrices(row for batch in batches for row in batch.to_pylist()), merge))
+            results = _from_rows(row for batch in batches for row in batch.to_pylist())
+            return _to_batches(_merged(results, merge))
 
-        blocks = self.blocks if tickets else self.blocks.drop("tickets")
-        partials, n_partials = blocks.mapInArrow(measure_partition, RESULT_SCHEMA), self.n_partitions
+        partials, n_partials = self.blocks.mapInArrow(measure_partition, RESULT_SCHEMA), self.n_partitions
         while n_partials > FAN_IN:
             n_partials = math.ceil(n_partials / FAN_IN)
             gathered = partials.withColumn("source", F.spark_partition_id()).repartitionById(n_partials, "source")
             partials = gathered.mapInArrow(merge_partition, RESULT_SCHEMA)
-        return _merged(_matrices(partials.collect()), merge)
+        return _merged(_from_rows(partials.collect()), merge)
+
+
+def weighted_points(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """`(*keep, *features, WEIGHT)`, with equal rows counted into one where there are few features.
+
+    Bands, counts and percentages allow only so many combinations. Once those
+    have all occurred, more rows make no iteration slower, and the fit is the same.
+    """
+    points = cast_columns(select_features(df, [*keep, *features]), dict.fromkeys(features, "double"))
+    if len(features) > MAX_COUNTED_FEATURES:
+        return points.withColumn(WEIGHT, F.lit(1))
+    return points.groupBy(*map(quoted, points.columns)).agg(F.count("*").alias(WEIGHT))
 
 
 @contextmanager
-def cached_points(
-    df: DataFrame, features: Sequence[str], key: str | None = None, group: str | None = None
-) -> Iterator[Points]:
-    """Pack and cache the features of `df`, which must all be finite, for the length of a block.
+def cached_points(weighted: DataFrame, features: Sequence[str], group: str | None = None) -> Iterator[Points]:
+    """Pack and cache `weighted_points`, which must all be finite, for the length of a block.
 
-    Random choices follow a hash of `key`, so they do not depend on how the rows
-    are partitioned; without a key they follow each row's place in its partition.
     `group` names a whole-number column whose groups are clustered separately.
+    Blocks that are lost with an executor are read again from a checkpoint.
     """
-    require_columns(df, features)
-    rows = df.selectExpr(
-        f"bigint({quoted(group) if group else 0}) AS _group",
-        f"xxhash64({quoted(key) if key else 'monotonically_increasing_id()'}) AS _ticket",
-        *(f"double({quoted(name)}) AS {quoted(name)}" for name in features),
+    rows = weighted.selectExpr(
+        f"bigint({quoted(group) if group else 0}) AS _group", f"double({WEIGHT}) AS {WEIGHT}", *map(quoted, features)
     )
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    with cached((rows.sortWithinPartitions("_group") if group else rows).mapInArrow(_pack, BLOCK_SCHEMA)) as blocks:
-        placed = blocks.selectExpr("spark_partition_id() AS partition", "n_rows")
-        sizes = [n_rows for _, n_rows in placed.groupBy("partition").sum("n_rows").collect()]
-        if len(sizes) >= cores:
-            yield Points(blocks, features, len(sizes))
-        else:
-            n_partitions = min(cores, sum(sizes) // BLOCK_ROWS + 1)
-            with cached(materialise(blocks.repartition(n_partitions))) as spread:
-                yield Points(spread, features, n_partitions)
+    blocks = materialise((rows.sortWithinPartitions("_group") if group else rows).mapInArrow(_pack, BLOCK_SCHEMA))
+    cores = weighted.sparkSession.sparkContext.defaultParallelism
+    if 2 * blocks.rdd.getNumPartitions() <= cores and (n_blocks := blocks.count()) > cores:
+        blocks = materialise(blocks.repartition(cores))
+    with cached(blocks):
+        yield Points(blocks, features)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut `(group, weight, *features)` rows into blocks of one group and at most BLOCK_ROWS points."""
     for batch in batches:
-        groups, tickets, *features = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        groups, weights, *features = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        for name, values in zip(batch.schema.names[2:], features, strict=True):
+            if not np.isfinite(values).all():
+                raise ValueError(f"Cannot cluster on {name}: it has missing values. Fill or drop them first.")
         # Adding 0 turns -0.0 into 0.0, so equal points have equal bytes.
         points = np.column_stack(features) + 0.0
-        if not np.isfinite(points).all():
-            name = batch.schema.names[2 + np.isfinite(points).all(axis=0).argmin()]
-            raise ValueError(f"Cannot cluster on {name}: it has missing values. Fill or drop them first.")
         starts = np.union1d(np.arange(0, len(points), BLOCK_ROWS), np.flatnonzero(np.diff(groups)) + 1)
         for start, end in zip(starts, [*starts[1:], len(points)]):
-            block = [int(groups[start]), int(end - start), points[start:end].tobytes(), tickets[start:end].tobytes()]
-            yield pa.record_batch([[value] for value in block], ["group_no", "n_rows", "points", "tickets"])
+            block = [int(groups[start]), points[start:end].tobytes(), weights[start:end].tobytes()]
+            yield pa.record_batch([[value] for value in block], ["group_no", "points", "weights"])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
+def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
     for batch in batches:
-        for i, group in enumerate(batch["group_no"].to_pylist()):
-            points = np.frombuffer(batch["points"][i].as_buffer()).reshape(-1, width)
-            has_tickets = "tickets" in batch.schema.names
-            yield Block(group, points, np.frombuffer(batch["tickets"][i].as_buffer(), np.uint64) if has_tickets else None)
+        for group, points, weights in zip(*batch.columns, strict=True):
+            coordinates = np.frombuffer(points.as_buffer()).reshape(-1, width)
+            yield Block(group.as_py(), coordinates, np.frombuffer(weights.as_buffer()))
 
 
 def _merged(results: Keyed, merge: Merge) -> dict[int, np.ndarray]:
@@ -139,5 +142,5 @@ def _to_batches(results: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["key", "width", "matrix"])
 
 
-def _matrices(rows: Iterable) -> Keyed:
+def _from_rows(rows: Iterable) -> Keyed:
     return ((row["key"], np.frombuffer(row["matrix"]).reshape(-1, row["width"])) for row in rows)

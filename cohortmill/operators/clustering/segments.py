@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators.clustering.arithmetic import squared_norms
 from cohortmill.operators.clustering.centres import Centres, kmeans_assign
-from cohortmill.operators.clustering.kmeans import MAX_ITERATIONS, KMeansModel, kmeans_fit, kmeans_refine
+from cohortmill.operators.clustering.kmeans import MAX_ITERATIONS, KMeansModel, kmeans_fit
 from cohortmill.operators.clustering.ward import MergeTree, ward_tree
 from cohortmill.operators.joins import map_to_segments
+from cohortmill.operators.profiles import cluster_spreads
 from cohortmill.runtime import small_table
 
 
@@ -54,6 +56,22 @@ class TwoStageModel:
         return _merge_table(spark, ward_tree(self.clusters.means.points), self.clusters.sizes)
 
 
+class _Clusters(NamedTuple):
+    """The number of rows nearest each centre, their mean, and their mean squared distance to that mean."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    def sum_of_squares(self, inside: np.ndarray) -> float:
+        """The summed squared distance of the rows of the marked clusters to their common mean."""
+        sizes, means = self.sizes[inside], self.means[inside]
+        if not sizes.any():
+            return 0.0
+        between = squared_norms(means - np.average(means, axis=0, weights=sizes / sizes.sum()))
+        return float(sizes @ (self.variances[inside] + between))
+
+
 def two_stage_segments(
     df: DataFrame,
     cols: Sequence[str],
@@ -62,18 +80,15 @@ def two_stage_segments(
     n_init: int = 65,
     max_iter: int = MAX_ITERATIONS,
     seed: int = 42,
-    key: str | None = None,
 ) -> TwoStageModel:
     """Fit k clusters from random starts and merge their means into `n_segments`."""
-    return merge_clusters(kmeans_fit(df, cols, k, n_init, max_iter, seed, key), n_segments)
+    return merge_clusters(kmeans_fit(df, cols, k, n_init, max_iter, seed), n_segments)
 
 
 def merge_clusters(clusters: KMeansModel, n_segments: int) -> TwoStageModel:
     """Merge the means of the occupied clusters into segments."""
-    keep = clusters.sizes > 0
-    centres, means = clusters.centres.only(keep), clusters.means.only(keep)
-    occupied = KMeansModel(centres, means, clusters.sizes[keep], clusters.inertias[keep], clusters.n_iterations)
-    return TwoStageModel(occupied, merge_centres(means, n_segments, occupied.sizes).of_centre)
+    occupied = clusters.occupied()
+    return TwoStageModel(occupied, merge_centres(occupied.means, n_segments, occupied.sizes).of_centre)
 
 
 def merge_centres(centres: Centres, n_segments: int, sizes: np.ndarray | None = None) -> Segments:
@@ -91,22 +106,21 @@ def merge_centres(centres: Centres, n_segments: int, sizes: np.ndarray | None =
 
 def segment_hierarchy(df: DataFrame, centres: Centres) -> DataFrame:
     """The merge table behind the centres' dendrogram, with the centres and rows under each new node."""
-    return _merge_table(df.sparkSession, ward_tree(centres.points), kmeans_refine(df, centres, max_iter=0).sizes)
+    return _merge_table(df.sparkSession, ward_tree(centres.points), _clusters_around(df, centres).sizes)
 
 
 def compare_cuts(df: DataFrame, centres: Centres, cuts: Sequence[int]) -> DataFrame:
     """Sizes, within-segment sums of squares and explained variance for each number of segments.
 
-    One pass gives every cluster's size, mean and scatter. Any grouping of the
+    One pass gives every cluster's size, mean and variance. Any grouping of the
     clusters follows from those, so further cuts cost nothing.
     """
-    clusters = kmeans_refine(df, centres, max_iter=0)
-    tree = ward_tree(centres.points)
-    total = _sum_of_squares(clusters, np.ones(len(centres), bool))
+    clusters, tree = _clusters_around(df, centres), ward_tree(centres.points)
+    total = clusters.sum_of_squares(np.ones(len(centres), bool))
     rows = []
     for n_segments in (n for n in cuts if n <= len(centres)):
         members = [tree.cut(n_segments) == segment for segment in range(n_segments)]
-        within = [_sum_of_squares(clusters, inside) for inside in members]
+        within = [clusters.sum_of_squares(inside) for inside in members]
         explained = 1 - sum(within) / total if total else None
         rows += [
             (n_segments, segment, int(inside.sum()), int(clusters.sizes[inside].sum()), within[segment], explained)
@@ -116,16 +130,15 @@ def compare_cuts(df: DataFrame, centres: Centres, cuts: Sequence[int]) -> DataFr
     return small_table(df.sparkSession, rows, schema)
 
 
-def _sum_of_squares(clusters: KMeansModel, inside: np.ndarray) -> float:
-    """The summed squared distance of the rows of some clusters to their common mean."""
-    sizes, means = clusters.sizes[inside], clusters.means.points[inside]
-    if not sizes.any():
-        return 0.0
-    around_centres = clusters.inertias[inside].sum()
-    scatter = around_centres - sizes @ squared_norms(means - clusters.centres.points[inside])
-    total = float(scatter + sizes @ squared_norms(means - np.average(means, axis=0, weights=sizes)))
-    # What is left of identical rows after the subtraction is rounding, not scatter.
-    return total if total > 1e-11 * around_centres else 0.0
+def _clusters_around(df: DataFrame, centres: Centres) -> _Clusters:
+    clusters = _Clusters(np.zeros(len(centres), np.int64), np.zeros_like(centres.points), np.zeros(len(centres)))
+    for centre_id, size, mean, variance in cluster_spreads(
+        kmeans_assign(df, centres), "centre_id", centres.features
+    ).collect():
+        if centre_id is not None:
+            position = centres.ids.searchsorted(centre_id)
+            clusters.sizes[position], clusters.means[position], clusters.variances[position] = size, mean, variance
+    return clusters
 
 
 def _merge_table(spark: SparkSession, tree: MergeTree, sizes: np.ndarray) -> DataFrame:

@@ -7,25 +7,27 @@ and mean of its nearest cell. Each start converges on that summary in a task of
 its own, and one more pass measures the inertia of all starts on every row.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from cohortmill.operators.clustering.arithmetic import SIZE, draw, earliest, inertia, kmeans_start, member_means, tally
-from cohortmill.operators.clustering.points import Block, Keyed, Points
+from cohortmill.operators.clustering.points import Block, Keyed, Merge, Points
 
 CELLS_PER_CLUSTER = 20
-MIN_CELLS = 400
+MIN_CELLS = 1000
 
 
 class Search(NamedTuple):
     """One model to find: `k` clusters of the rows of `group`, from random `seed`."""
 
-    group: int
     k: int
-    seed: int
+    seed: int = 0
+    group: int = 0
 
 
 class Start(NamedTuple):
@@ -41,39 +43,40 @@ class Cells(NamedTuple):
     weights: np.ndarray
 
 
+def summary_size(k: int) -> int:
+    return max(MIN_CELLS, CELLS_PER_CLUSTER * k)
+
+
 def summarise(points: Points, searches: Sequence[Search]) -> dict[Search, Cells]:
-    """Summarise the rows of each search in three passes. Searches that differ only in k share a summary.
+    """Summarise the rows of each search in three passes. A search without rows is left out.
 
     A quarter of the cells is placed where the rows are, and the rest far from
     those, so that small outlying groups get cells of their own. A group with
     fewer distinct points than cells is summarised without loss.
     """
-    n_cells = max(MIN_CELLS, CELLS_PER_CLUSTER * max(search.k for search in searches))
-    shared = list(dict.fromkeys(search._replace(k=0) for search in searches))
-    common = draw_points(points, dict.fromkeys(shared), n_cells // 4, salt=0)
+    largest_k = max(search.k for search in searches)
+    n_cells = summary_size(largest_k)
+    # Searches that differ only in k share the summary of the largest.
+    shared = {search: search._replace(k=largest_k) for search in searches}
+    common = draw_points(points, dict.fromkeys(shared.values()), n_cells // 4, salt=0)
     remote = draw_points(points, common, n_cells - n_cells // 4, salt=1)
     anchors = {search: np.vstack([common[search], remote[search]]) for search in common}
     cells = {
         search: Cells(member_means(anchors[search], sums), sums[:, SIZE])
         for search, sums in tally_points(points, anchors).items()
     }
-    return {search: cells[search._replace(k=0)] for search in searches if search._replace(k=0) in cells}
+    return {search: cells[owner] for search, owner in shared.items() if owner in cells}
 
 
 def try_starts(
     points: Points, summaries: Mapping[Search, Cells], numbers: Sequence[int], max_iter: int
 ) -> dict[Search, list[Start]]:
     """Run the numbered starts of every search and measure each on all rows."""
-    searches = list(summaries)
     candidates = _converge_on_summaries(points, summaries, numbers, max_iter)
-    by_group = _positions_by_group(searches)
-
-    def measure(block: Block) -> Keyed:
-        return ((i, inertia(block.points, candidates[i])[None]) for i in by_group.get(block.group, ()))
-
+    inertias = _one_pass(points, {search: partial(inertia, candidates=found) for search, found in candidates.items()})
     return {
-        searches[i]: [Start(*start) for start in zip(numbers, inertias[0].tolist(), candidates[i])]
-        for i, inertias in points.aggregate(measure).items()
+        search: [Start(*start) for start in zip(numbers, inertias[search].ravel().tolist(), found, strict=True)]
+        for search, found in candidates.items()
     }
 
 
@@ -81,60 +84,62 @@ def tally_points(
     points: Points, centres: Mapping[Search, np.ndarray], earlier: Mapping[Search, np.ndarray] | None = None
 ) -> dict[Search, np.ndarray]:
     """One pass that assigns the rows of every search to its centres and sums them by centre."""
-    searches = list(centres)
-    tasks = [(centres[search], (earlier or {}).get(search)) for search in searches]
-    by_group = _positions_by_group(searches)
-
-    def measure(block: Block) -> Keyed:
-        return ((i, tally(block.points, tasks[i][0], earlier=tasks[i][1])) for i in by_group.get(block.group, ()))
-
-    return {searches[i]: sums for i, sums in points.aggregate(measure).items()}
+    earlier = earlier or {}
+    return _one_pass(
+        points, {search: partial(tally, centres=own, earlier=earlier.get(search)) for search, own in centres.items()}
+    )
 
 
 def draw_points(
     points: Points, away_from: Mapping[Search, np.ndarray | None], count: int, salt: int
 ) -> dict[Search, np.ndarray]:
     """One pass that draws up to `count` distinct points per search, favouring those far from the given ones."""
-    searches = list(away_from)
-    tasks = [((search.seed << 32) + salt, count, away_from[search]) for search in searches]
-    by_group = _positions_by_group(searches)
+    measures = {
+        search: partial(draw, salt=(search.seed << 32) + salt, count=count, away_from=others)
+        for search, others in away_from.items()
+    }
+    drawn = _one_pass(points, measures, lambda a, b: earliest(np.vstack([a, b]), count))
+    return {search: draws[:, 1:] for search, draws in drawn.items()}
+
 
-    def measure(block: Block) -> Keyed:
-        return ((i, draw(block.points, block.tickets, *tasks[i])) for i in by_group.get(block.group, ()))
+def _one_pass(
+    points: Points, measures: Mapping[Search, Callable[..., np.ndarray]], merge: Merge = np.add
+) -> dict[Search, np.ndarray]:
+    """Apply each search's function of `(points, weights)` to the blocks of its group, and merge the results."""
+    searches = list(measures)
+    measures_of_group = defaultdict(list)
+    for position, search in enumerate(searches):
+        measures_of_group[search.group].append((position, measures[search]))
 
-    drawn = points.aggregate(measure, lambda a, b: earliest(np.vstack([a, b]), count), tickets=True)
-    return {searches[i]: draws[:, 1:] for i, draws in drawn.items()}
+    def measure_block(block: Block) -> Keyed:
+        for position, measure in measures_of_group[block.group]:
+            yield position, measure(block.points, block.weights)
+
+    return {searches[position]: result for position, result in points.aggregate(measure_block, merge).items()}
 
 
 def _converge_on_summaries(
     points: Points, summaries: Mapping[Search, Cells], numbers: Sequence[int], max_iter: int
-) -> list[list[np.ndarray]]:
-    context = points.spark.sparkContext
+) -> dict[Search, list[np.ndarray]]:
+    """The centres of each search's starts, computed with one row per start spread over the cluster."""
+    context, searches, numbers = points.spark.sparkContext, list(summaries), list(numbers)
     # A summary has a fixed number of cells however large the table is.
-    shared = context.broadcast([(*cells, search.k, search.seed % 2**64) for search, cells in summaries.items()])
-    numbers = list(numbers)
+    shared = context.broadcast([(*summaries[search], search.k, search.seed % 2**64) for search in searches])
+
+    def converge(start_id: int) -> bytes:
+        turn, position = divmod(start_id, len(shared.value))
+        means, weights, k, seed = shared.value[position]
+        return kmeans_start(means, weights, k, max_iter, [seed, numbers[turn]]).tobytes()
 
-    def converge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def converge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for task in batch["id"].to_pylist():
-                turn, position = divmod(task, len(shared.value))
-                means, weights, k, seed = shared.value[position]
-                found.append(kmeans_start(means, weights, k, max_iter, [seed, numbers[turn]]).tobytes())
-            yield batch.append_column("centres", pa.array(found, pa.binary()))
-
-    n_tasks = len(summaries) * len(numbers)
-    tasks = points.spark.range(0, n_tasks, numPartitions=max(min(n_tasks, context.defaultParallelism), 1))
+            yield batch.append_column("centres", pa.array(map(converge, batch["id"].to_pylist()), pa.binary()))
+
+    n_starts = len(searches) * len(numbers)
+    starts = points.spark.range(0, n_starts, numPartitions=min(n_starts, context.defaultParallelism))
     try:
-        rows = sorted(tasks.mapInArrow(converge, "id bigint, centres binary").collect())
+        rows = sorted(starts.mapInArrow(converge_all, "id bigint, centres binary").collect())
     finally:
         shared.destroy()
     centres = [np.frombuffer(row.centres).reshape(-1, len(points.features)) for row in rows]
-    return [centres[position :: len(summaries)] for position in range(len(summaries))]
-
-
-def _positions_by_group(searches: Sequence[Search]) -> dict[int, list[int]]:
-    positions = {}
-    for position, search in enumerate(searches):
-        positions.setdefault(search.group, []).append(position)
-    return positions
+    return {search: centres[position :: len(searches)] for position, search in enumerate(searches)}

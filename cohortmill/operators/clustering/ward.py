@@ -11,6 +11,8 @@ import numpy as np
 
 from cohortmill.operators.clustering.arithmetic import squared_norms
 
+MAX_LEAVES = 2000
+
 
 class Merge(NamedTuple):
     """Two nodes joined at a height. Leaves are nodes 0 to k - 1, and step s creates node k + s."""
@@ -40,6 +42,8 @@ def ward_tree(points: np.ndarray) -> MergeTree:
     For groups of a and b points the height is sqrt(2ab / (a + b)) times the distance between their means.
     """
     k = len(points)
+    if k > MAX_LEAVES:
+        raise ValueError(f"Ward's method takes at most {MAX_LEAVES} centres. Reduce the {k} with k-means first.")
     leaves = {node: [node] for node in range(k)}
     means, sizes = np.vstack([points, points]), np.ones(2 * k)
     # Only entries above the diagonal are filled, so the first minimum has the lowest pair of nodes.

@@ -1,6 +1,6 @@
 """Choosing, dropping, casting and reshaping columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +51,17 @@ def feature_views(df: DataFrame, keys: Sequence[str], views: Mapping[str, Sequen
     return {name: select_features(df, [*keys, *cols]) for name, cols in views.items()}
 
 
+def keeping_values(df: DataFrame, cols: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a row-wise `step` that overwrites `cols` on its way, and give those their values back without a join."""
+    result = step(df.withColumn("_before", F.expr(f"struct({name_list(cols)})")))
+    return result.withColumns({name: F.expr(f"_before.{quoted(name)}") for name in cols}).drop("_before")
+
+
 def melt(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row `(*keep, position, value)` per row and column, where `position` indexes `cols`.
 
-    Aggregating this long form by position compiles to one small loop, and runs
-    several times faster than one aggregate per column of a wide table.
+    Aggregating this long form by position compiles to one small loop for any
+    number of columns. With several aggregates per column of a wide table, Spark gives up on compiling.
     """
     return df.selectExpr(*map(quoted, keep), f"posexplode(array({name_list(cols)})) AS (position, value)")
 

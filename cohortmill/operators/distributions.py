@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.functions.sql import number, numbers
+from cohortmill.functions.sql import at_position, number
 from cohortmill.operators.columns import melt, name_at
 from cohortmill.operators.moments import column_moments
 from cohortmill.operators.quantiles import Quantiles, exact_quantiles
@@ -37,10 +37,10 @@ def box_stats(df: DataFrame, whis: Mapping[str, float]) -> DataFrame:
     if not boxes:
         return small_table(df.sparkSession, [], BOX_SCHEMA)
     cols = list(boxes)
-    q1, q2, q3 = (f"{numbers(box.values[i] for box in boxes.values())}[position]" for i in range(3))
+    q1, q2, q3 = (at_position(box.values[i] for box in boxes.values()) for i in range(3))
     reaches = [whis[name] * (box.values[2] - box.values[0]) for name, box in boxes.items()]
-    low_fence = f"{numbers(box.values[0] - reach for box, reach in zip(boxes.values(), reaches))}[position]"
-    high_fence = f"{numbers(box.values[2] + reach for box, reach in zip(boxes.values(), reaches))}[position]"
+    low_fence = at_position(box.values[0] - reach for box, reach in zip(boxes.values(), reaches))
+    high_fence = at_position(box.values[2] + reach for box, reach in zip(boxes.values(), reaches))
     # No value lies between a whisker and its fence, so counting beyond the fences needs no second pass.
     figures = [
         "count(value) AS n_values",
@@ -66,9 +66,9 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int | None = None) -> Da
     if not spreads:
         return small_table(df.sparkSession, [], HISTOGRAM_SCHEMA)
     n_bins = [1 if spread.low == spread.high else bins or _bin_count(spread) for spread in spreads.values()]
-    low = f"{numbers(spread.low for spread in spreads.values())}[position]"
-    extent = f"{numbers(spread.high - spread.low or 1 for spread in spreads.values())}[position]"
-    count = f"{numbers(n_bins)}[position]"
+    low = at_position(spread.low for spread in spreads.values())
+    extent = at_position(spread.high - spread.low or 1 for spread in spreads.values())
+    count = at_position(n_bins)
     bin_no = F.expr(f"int(least(floor((value - {low}) * {count} / {extent}), {count} - 1))")
     occupied = melt(df, list(spreads)).dropna().groupBy("position", bin_no).count()
     sizes = {(position, i): n for position, i, n in occupied.collect()}
@@ -98,7 +98,7 @@ def density_curve(df: DataFrame, cols: Sequence[str], grid: int = 200) -> DataFr
     ends = [row.max_value + GRID_MARGIN * h for row, h in zip(varying, bandwidths)]
     scales = [row.n_values * h * math.sqrt(2 * math.pi) for row, h in zip(varying, bandwidths)]
     steps = [(end - start) / (grid - 1) for start, end in zip(starts, ends)]
-    bandwidth, start, step, scale = (f"{numbers(values)}[position]" for values in (bandwidths, starts, steps, scales))
+    bandwidth, start, step, scale = (at_position(values) for values in (bandwidths, starts, steps, scales))
 
     grid_x = f"({start} + point_no * {step})"
     first = f"int(greatest(floor((value - {KERNEL_REACH} * {bandwidth} - {start}) / {step}), 0))"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.operators.columns import melt, name_at
@@ -15,9 +15,12 @@ def drift_by(df: DataFrame, baseline: DataFrame, period: str, cols: Sequence[str
     of missing values in percentage points. Figures without a basis are null.
     """
 
-    def summary(prefix: str) -> list:
-        figures = {"mean": "avg(value)", "sd": "stddev_pop(value)", "missing": "100 * count_if(value IS NULL) / count(*)"}
-        return [F.expr(f"{sql} AS {prefix}{name}") for name, sql in figures.items()]
+    def summary(prefix: str) -> list[Column]:
+        return [
+            F.avg("value").alias(f"{prefix}mean"),
+            F.stddev_pop("value").alias(f"{prefix}sd"),
+            F.expr("100 * count_if(value IS NULL) / count(*)").alias(f"{prefix}missing"),
+        ]
 
     # One row per column, so the broadcast cannot grow with the data.
     fitted = F.broadcast(melt(baseline, cols).groupBy("position").agg(*summary("base_")))

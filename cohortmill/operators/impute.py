@@ -13,10 +13,9 @@ from cohortmill.operators.counts import most_frequent
 from cohortmill.operators.joins import align_blocks, lookup
 from cohortmill.operators.moments import exact_mean, fit_moments
 from cohortmill.operators.quantiles import approx_quantiles, exact_quantiles, median_by
-from cohortmill.runtime import collect_small, in_parallel, materialise, small_table
+from cohortmill.runtime import MAX_MODEL_ROWS, collect_small, in_parallel, materialise, small_table
 
 APPROX_MEDIAN_RANK_ERROR = 0.0005
-MAX_COLUMNS = 10_000
 
 FillValue = float | str | None
 
@@ -46,7 +45,7 @@ class Imputer:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Imputer":
-        rows = collect_small(table, MAX_COLUMNS, "fill values")
+        rows = collect_small(table, MAX_MODEL_ROWS, "fill values")
         return cls(
             {row.column_name: row.strategy for row in rows},
             {row.column_name: row.fill_number if row.fill_text is None else row.fill_text for row in rows},

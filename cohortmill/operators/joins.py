@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from cohortmill.functions.sql import quoted
+from cohortmill.functions.sql import mapped, quoted
 from cohortmill.runtime import materialise, shuffle_partitions
 
 BROADCAST_BYTES = 64 << 20
@@ -66,9 +66,7 @@ def align_blocks(blocks: Sequence[DataFrame], key: str, how: str = "inner") -> D
 
 def map_to_segments(df: DataFrame, mapping: Mapping[int, int], micro: str, name: str = "segment") -> DataFrame:
     """Give each row the segment of its cluster; null for a null or unlisted cluster."""
-    entries = ", ".join(f"{cluster:d}L, {segment:d}" for cluster, segment in mapping.items())
-    segment = f"try_element_at(map({entries}), bigint({quoted(micro)}))" if mapping else "int(NULL)"
-    return df.withColumn(name, F.expr(segment))
+    return df.withColumn(name, mapped(micro, mapping).cast("int"))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -54,7 +54,8 @@ def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 def count_missing(df: DataFrame, cols: Sequence[str]) -> tuple[int, dict[str, int]]:
     """The number of rows, and the number of missing values in each column, from one pass."""
-    [(n_rows, *missing)] = df.selectExpr("count(*)", *(f"count_if({test})" for test in _missing_sql(df, cols))).collect()
+    counts = [f"count_if({test})" for test in _missing_sql(df, cols)]
+    n_rows, *missing = df.selectExpr("count(*)", *counts).first()
     return n_rows, dict(zip(cols, missing, strict=True))
 
 

@@ -4,44 +4,50 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.functions.sql import name_list, number, numbers, quoted, text
+from cohortmill.functions.sql import at_position, mapped, number, quoted, text
 from cohortmill.operators.clustering.centres import Centres, kmeans_assign
 from cohortmill.operators.clustering.kmeans import MAX_ITERATIONS, kmeans_fit, kmeans_refine
-from cohortmill.operators.columns import melt, name_at
+from cohortmill.operators.columns import keeping_values, melt, name_at
 from cohortmill.operators.missing import complete_rows
 from cohortmill.operators.moments import fit_moments
 from cohortmill.operators.scale import standard_scale
-from cohortmill.runtime import collect_small, small_table
-
-MAX_COLUMNS = 10_000
+from cohortmill.runtime import MAX_MODEL_ROWS, collect_small, small_table
 
 
 @dataclass(frozen=True)
 class UpperLimits:
     """The value above which each column counts as extreme; None where no value does.
 
-    Null never breaches a limit. All methods are projections and work on streams.
+    Null never breaches a limit. No method shuffles, and all work on streams.
     """
 
     limits: Mapping[str, float | None]
 
+    def any_breached(self) -> Column:
+        return F.expr(f"({' OR '.join(map(self._breach_sql, self.limits))}) IS TRUE")
+
+    def n_breached(self) -> Column:
+        return F.expr(" + ".join(f"if({self._breach_sql(name)}, 1, 0)" for name in self.limits))
+
     def flag(self, df: DataFrame) -> DataFrame:
         """Add `outlier_uni`, 1 if any limit is breached, and the comma-separated columns `breached`."""
         names = ", ".join(f"if({self._breach_sql(name)}, {text(name)}, NULL)" for name in self.limits)
-        any_breach = " OR ".join(map(self._breach_sql, self.limits))
-        return df.selectExpr("*", f"int({any_breach}) AS outlier_uni", f"concat_ws(',', {names}) AS breached")
-
-    def inliers(self, df: DataFrame) -> DataFrame:
-        return df.where(" AND ".join(f"NOT {self._breach_sql(name)}" for name in self.limits))
+        return df.withColumns(
+            {"outlier_uni": self.any_breached().cast("int"), "breached": F.expr(f"concat_ws(',', {names})")}
+        )
 
     def breaches(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """`(*keep, column_name, observed, upper_limit)` for every value above its limit."""
         cols = list(self.limits)
-        limit = F.expr(f"{numbers(self.limits.values())}[position] AS upper_limit")
-        values = melt(df, cols, keep).select(*keep, name_at(cols).alias("column_name"), F.expr("value AS observed"), limit)
+        values = melt(df, cols, keep).select(
+            *keep,
+            name_at(cols).alias("column_name"),
+            F.col("value").alias("observed"),
+            F.expr(at_position(self.limits.values())).alias("upper_limit"),
+        )
         return values.where("observed > upper_limit")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -49,25 +55,25 @@ class UpperLimits:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "UpperLimits":
-        return cls(dict(collect_small(table, MAX_COLUMNS, "limits")))
-
-    def count_sql(self) -> str:
-        """SQL for the number of limits that a row breaches."""
-        return " + ".join(f"int({self._breach_sql(name)})" for name in self.limits)
+        return cls(dict(collect_small(table, MAX_MODEL_ROWS, "limits")))
 
     def _breach_sql(self, name: str) -> str:
-        return f"({quoted(name)} > {number(self.limits[name])}) IS TRUE"
+        return f"{quoted(name)} > {number(self.limits[name])}"
 
 
 def fit_sigma_limits(df: DataFrame, cols: Sequence[str | tuple[str, str]], n_sigma: float = 5) -> UpperLimits:
     """Set each limit `n_sigma` sample deviations above the mean. A constant column gets none.
 
     An entry `(tested, source)` holds one column against the limit of another.
+    A column that is tested more than once gets the lowest of its limits.
     """
-    sources = dict((entry, entry) if isinstance(entry, str) else entry for entry in cols)
-    moments = fit_moments(df, list(dict.fromkeys(sources.values())))
-    limits = {name: m.mean + n_sigma * m.sd_sample if m.sd_sample else None for name, m in moments.items()}
-    return UpperLimits({tested: limits[source] for tested, source in sources.items()})
+    rules = [(entry, entry) if isinstance(entry, str) else entry for entry in cols]
+    moments = fit_moments(df, list(dict.fromkeys(source for _, source in rules)))
+    found = {tested: [] for tested, _ in rules}
+    for tested, source in rules:
+        if deviation := moments[source].sd_sample:
+            found[tested].append(moments[source].mean + n_sigma * deviation)
+    return UpperLimits({tested: min(limits, default=None) for tested, limits in found.items()})
 
 
 def sigma_outliers(df: DataFrame, cols: Sequence[str | tuple[str, str]], n_sigma: float = 5) -> DataFrame:
@@ -77,22 +83,23 @@ def sigma_outliers(df: DataFrame, cols: Sequence[str | tuple[str, str]], n_sigma
 
 def sigma_impact(df: DataFrame, cols: Sequence[str], n_sigma: float = 5) -> DataFrame:
     """Per column: the rows that breach its limit, those that breach no other, and its moments before and after."""
-    before = fit_moments(df, cols).values()
-    shown = [None if m.sd_sample is None else m.mean + n_sigma * m.sd_sample for m in before]
-    limit = f"{numbers(shown)}[position]"
-    counted = df.withColumn("n_breached", F.expr(UpperLimits(dict(zip(cols, shown))).count_sql()))
-    remaining = "if(n_breached = 0, value, NULL)"
-    figures = [
-        f"{numbers(m.mean for m in before)}[position] AS mean_before",
-        f"{numbers(m.sd_sample for m in before)}[position] AS sd_before",
-        f"{limit} AS upper_limit",
-        f"count_if(value > {limit}) AS n_breaches",
-        f"count_if(value > {limit} AND n_breached = 1) AS n_only",
-        f"avg({remaining}) AS mean_after",
-        f"stddev_samp({remaining}) AS sd_after",
-    ]
-    impact = melt(counted, cols, ["n_breached"]).groupBy("position").agg(*map(F.expr, figures))
-    return impact.select(name_at(cols).alias("column_name"), *impact.columns[1:])
+    before = fit_moments(df, cols)
+    limits = {name: None if m.sd_sample is None else m.mean + n_sigma * m.sd_sample for name, m in before.items()}
+    values = melt(df.withColumn("n_breached", UpperLimits(limits).n_breached()), cols, ["n_breached"])
+    is_breach, remaining = f"value > {at_position(limits.values())}", "if(n_breached = 0, value, NULL)"
+    effects = values.groupBy("position").agg(
+        F.expr(f"count_if({is_breach})"),
+        F.expr(f"count_if({is_breach} AND n_breached = 1)"),
+        F.expr(f"avg({remaining})"),
+        F.expr(f"stddev_samp({remaining})"),
+    )
+    effect = dict.fromkeys(cols, (0, 0, None, None)) | {cols[row[0]]: row[1:] for row in effects.collect()}
+    rows = [(name, before[name].mean, before[name].sd_sample, limits[name], *effect[name]) for name in cols]
+    schema = (
+        "column_name string, mean_before double, sd_before double, upper_limit double, "
+        "n_breaches bigint, n_only bigint, mean_after double, sd_after double"
+    )
+    return small_table(df.sparkSession, rows, schema)
 
 
 def small_cluster_outliers(
@@ -104,7 +111,6 @@ def small_cluster_outliers(
     max_share: Fraction | float = 1,
     max_iter: int = MAX_ITERATIONS,
     seed: int = 42,
-    key: str | None = None,
     start: Centres | None = None,
 ) -> DataFrame:
     """Cluster the standardised rows and flag the members of small clusters.
@@ -116,23 +122,17 @@ def small_cluster_outliers(
     """
     complete = complete_rows(df, cols)
     scaler = standard_scale(complete, cols)
-    points = scaler.transform(complete)
     if start is None:
-        model = kmeans_fit(points, cols, k, n_init, max_iter, seed, key)
+        model = kmeans_fit(scaler.transform(complete), cols, k, n_init, max_iter, seed)
     else:
-        model = kmeans_refine(points, start, max_iter)
-
-    # The features are standardised beside a copy, so the verdict needs no join back to the rows.
-    labelled = kmeans_assign(scaler.transform(df.withColumn("_raw", F.expr(f"struct({name_list(cols)})"))), model.centres)
-    sizes = ", ".join(f"{centre:d}L, {size:d}L" for centre, size in zip(model.centres.ids, model.sizes))
-    size = f"try_element_at(map({sizes}), bigint(centre_id))" if sizes else "bigint(NULL)"
-    largest_small = min(max_size, int(max_share * int(model.sizes.sum())))
-    return labelled.selectExpr(
-        *(f"_raw.{quoted(name)}" if name in cols else quoted(name) for name in df.columns),
-        "centre_id",
-        f"{size} AS cluster_size",
-        f"int({size} <= {largest_small}) AS outlier_multi",
-    )
+        model = kmeans_refine(scaler.transform(complete), start, max_iter)
+
+    # The fit has counted every cluster, so the verdict needs neither a shuffle nor a join.
+    labelled = keeping_values(df, cols, lambda rows: kmeans_assign(scaler.transform(rows), model.centres))
+    sizes = dict(zip(model.centres.ids.tolist(), model.sizes.tolist(), strict=True))
+    largest_small = min(max_size, int(max_share * sum(sizes.values())))
+    sized = labelled.withColumn("cluster_size", mapped("centre_id", sizes))
+    return sized.withColumn("outlier_multi", (F.col("cluster_size") <= largest_small).cast("int"))
 
 
 def filter_inliers(df: DataFrame, flags: Sequence[str]) -> DataFrame:

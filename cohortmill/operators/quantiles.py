@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.functions.sql import numbers
+from cohortmill.functions.sql import at_position, numbers
 from cohortmill.operators.columns import melt, name_at
 from cohortmill.operators.joins import lookup
 from cohortmill.operators.ordering import with_running_totals
@@ -132,8 +132,8 @@ def _histograms(long: DataFrame, cols: Sequence[str], bin_sql: str) -> list[list
 
 def _zoom(df: DataFrame, spans: Sequence[_Span]) -> list[list[_Span]]:
     cols = [span.column for span in spans]
-    low = f"{numbers(span.low for span in spans)}[position]"
-    high = f"{numbers(span.high for span in spans)}[position]"
+    low = at_position(span.low for span in spans)
+    high = at_position(span.high for span in spans)
     inside = melt(df, cols).where(f"value >= {low} AND value <= {high}")
     return _histograms(inside, cols, f"floor((value - {low}) / ({high} - {low}) * {ZOOM_BINS})")
 

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.sql import number, quoted
 from cohortmill.operators.columns import require_columns
 from cohortmill.operators.moments import fit_moments
-from cohortmill.runtime import collect_small, small_table
-
-MAX_FEATURES = 10_000
+from cohortmill.runtime import MAX_MODEL_ROWS, collect_small, small_table
 
 
 @dataclass(frozen=True)
@@ -36,7 +34,7 @@ class Scaler:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
-        rows = collect_small(table, MAX_FEATURES, "scaled features")
+        rows = collect_small(table, MAX_MODEL_ROWS, "scaled features")
         return cls({row.feature: row.mean for row in rows}, {row.feature: row.deviation for row in rows})
 
     def _standardised(self, name: str, constant: float | None) -> Column:

@@ -6,16 +6,18 @@ per-group sums, so no pair is ever formed.
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from cohortmill.functions.sql import quoted
-from cohortmill.operators.moments import exact_mean
-from cohortmill.runtime import cached, collect_small, in_parallel, materialise, small_table
-
-# Every row is compared with every group's mean, so the groups are held in a literal.
-MAX_SILHOUETTE_GROUPS = 10_000
+from cohortmill.functions.sql import name_list, nested_literal, quoted, squared_distance
+from cohortmill.operators.columns import melt, name_at
+from cohortmill.operators.counts import count_patterns
+from cohortmill.operators.moments import moment_aggregates
+from cohortmill.operators.profiles import cluster_spreads
+from cohortmill.runtime import MAX_MODEL_ROWS, collect_small, in_parallel, materialise, small_table
 
 
 def silhouette(df: DataFrame, label: str, cols: Sequence[str]) -> DataFrame:
@@ -26,37 +28,20 @@ def silhouette(df: DataFrame, label: str, cols: Sequence[str]) -> DataFrame:
     or there is no other group. Misplaced rows score below 0.
     """
     rows = materialise(df.select(label, *cols))
-    variance = " + ".join(f"var_pop({quoted(name)})" for name in cols)
-    summary = F.struct(
-        F.col(label).alias("label"),
-        F.count("*").alias("n"),
-        F.array(*map(exact_mean, cols)).alias("mean"),
-        F.expr(variance).alias("variance"),
-    )
-    summaries = rows.groupBy(label).agg(summary.alias("summary"))
-    found = collect_small(summaries.select(F.to_json("summary")), MAX_SILHOUETTE_GROUPS, "groups")
-    groups = F.from_json(
-        F.lit(f"[{','.join(row[0] for row in found)}]"), f"array<{summaries.schema['summary'].dataType.simpleString()}>"
-    )
-
-    def mean_distance(group: Column) -> Column:
-        gaps = [F.col(quoted(name)) - group["mean"][i] for i, name in enumerate(cols)]
-        return sum((gap * gap for gap in gaps), group["variance"])
-
-    def is_own(group: Column) -> Column:
-        return group["label"].eqNullSafe(F.col(label))
-
-    def to_own(group: Column) -> Column:
-        return F.when(is_own(group) & (group["n"] > 1), mean_distance(group) * group["n"] / (group["n"] - 1))
-
-    distances = rows.select(
-        label,
-        F.array_min(F.transform(groups, to_own)).alias("a"),
-        F.array_min(F.transform(groups, lambda group: F.when(~is_own(group), mean_distance(group)))).alias("b"),
+    spreads = cluster_spreads(rows, label, cols).withColumnRenamed(label, "label")
+    # Every row is compared with every group's mean, so the groups go to all tasks as one constant.
+    groups = [row.asDict() for row in collect_small(spreads, MAX_MODEL_ROWS, "groups")]
+    to_group = f"({squared_distance(cols, '_group.mean')} + _group.variance)"
+    to_own_group = f"try_divide({to_group} * _group.n_rows, _group.n_rows - 1)"
+    is_own = f"_group.label <=> {quoted(label)}"
+    distances = rows.withColumn("_groups", nested_literal(groups, ArrayType(spreads.schema))).selectExpr(
+        quoted(label),
+        f"array_min(transform(_groups, _group -> if({is_own}, {to_own_group}, NULL))) AS _own",
+        f"array_min(transform(_groups, _group -> if({is_own}, NULL, {to_group}))) AS _other",
     )
-    scores = distances.selectExpr(quoted(label), "coalesce(try_divide(b - a, greatest(a, b)), 0) AS score")
-    return scores.groupBy(label).agg(
-        F.count("*").alias("n_rows"), F.avg("score").alias("silhouette"), F.expr("count_if(score < 0) AS n_misplaced")
+    score = F.expr("coalesce(try_divide(_other - _own, greatest(_own, _other)), 0)")
+    return distances.groupBy(label).agg(
+        F.count("*").alias("n_rows"), F.avg(score).alias("silhouette"), F.count_if(score < 0).alias("n_misplaced")
     )
 
 
@@ -66,28 +51,62 @@ def agreement(df: DataFrame, truth: str, label: str) -> DataFrame:
     The adjusted Rand index (Hubert and Arabie, 1985) is 1 for equal groupings and
     about 0 for unrelated ones. Purity is the share of rows in their label's commonest `truth`.
     """
-
-    def totals(groups: DataFrame):
-        return groups.agg(F.count("*"), F.sum("n"), F.sum(_ordered_pairs("n")), F.sum("largest")).first()
-
-    def margin(cells: DataFrame, name: str):
-        return totals(cells.groupBy(name).agg(F.sum("n").alias("n"), F.max("n").alias("largest")))
-
-    with cached(df.groupBy(truth, label).agg(F.count("*").alias("n"))) as cells:
-        _, n, both, _ = totals(cells.withColumn("largest", F.col("n")))
-        (n_truths, _, in_truth, _), (n_labels, _, in_label, pure) = in_parallel(
-            df.sparkSession, lambda: margin(cells, truth), lambda: margin(cells, label)
-        )
-    adjusted_rand = None
-    if n and n > 1:
-        expected = Fraction(int(in_truth) * int(in_label), n * (n - 1))
-        if room := Fraction(int(in_truth) + int(in_label), 2) - expected:
-            adjusted_rand = float((int(both) - expected) / room)
-    row = (n or 0, n_truths, n_labels, adjusted_rand, pure / n if n else None)
+    cells = count_patterns(df, [truth, label], "n")
+
+    def totals(*by: str) -> Row:
+        groups = cells.groupBy(*by).agg(F.sum("n").alias("n"), F.max("n").alias("largest_cell"))
+        return groups.agg(
+            F.count("*").alias("n_groups"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+            F.sum(_ordered_pairs("n")).alias("pairs"),
+            F.sum("largest_cell").alias("in_largest_cells"),
+        ).first()
+
+    by_both, by_truth, by_label = in_parallel(
+        df.sparkSession, partial(totals, truth, label), partial(totals, truth), partial(totals, label)
+    )
+    n, adjusted_rand = by_both.n_rows, None
+    if n > 1:
+        by_chance = Fraction(int(by_truth.pairs) * int(by_label.pairs), n * (n - 1))
+        at_most = Fraction(int(by_truth.pairs) + int(by_label.pairs), 2)
+        if at_most != by_chance:
+            adjusted_rand = float((int(by_both.pairs) - by_chance) / (at_most - by_chance))
+    row = (n, by_truth.n_groups, by_label.n_groups, adjusted_rand, by_label.in_largest_cells / n if n else None)
     schema = "n_rows bigint, n_truths bigint, n_labels bigint, adjusted_rand double, purity double"
     return small_table(df.sparkSession, [row], schema)
 
 
+def explained_variance(df: DataFrame, labels: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """`(labelling, feature, n_values, explained, lowest, highest)` for each label column and each of `cols`.
+
+    `explained` is the share of the feature's variance that lies between the
+    segments, and `lowest` and `highest` are the segments with the extreme means; all three
+    are null for a constant. Null labels and values are skipped. One pass serves all label columns.
+    """
+    keys = {f"_label{number}": F.col(label) for number, label in enumerate(labels)}
+    cells = melt(df.withColumns(keys), cols, list(keys)).groupBy("position", *keys).agg(*moment_aggregates())
+    each_labelling = f"posexplode(array({name_list(keys)})) AS (labelling, segment)"
+    parts = cells.selectExpr("*", each_labelling).where("n > 0 AND segment IS NOT NULL")
+
+    def pooled_mean(*by: str) -> Column:
+        """These windows hold one row per combination of segments."""
+        window = Window.partitionBy("labelling", "position", *by)
+        return F.sum(F.expr("n * mean")).over(window) / F.sum("n").over(window)
+
+    pooled = parts.withColumns({"overall_mean": pooled_mean(), "segment_mean": pooled_mean("segment")})
+    between = "sum(n * pow(segment_mean - overall_mean, 2))"
+    total = "sum(squares + n * pow(mean - overall_mean, 2))"
+    varies = "sum(squares) > 0 OR min(mean) < max(mean)"
+    summary = pooled.groupBy("labelling", "position").agg(
+        F.sum("n").alias("n_values"),
+        F.expr(f"if({varies}, {between} / {total}, NULL) AS explained"),
+        F.expr(f"if({varies}, min(struct(segment_mean, segment)).segment, NULL) AS lowest"),
+        F.expr(f"if({varies}, min(struct(-segment_mean, segment)).segment, NULL) AS highest"),
+    )
+    names = name_at(labels, "labelling").alias("labelling"), name_at(cols).alias("feature")
+    return summary.select(*names, "n_values", "explained", "lowest", "highest")
+
+
 def crosstab(df: DataFrame, first: str, second: str, *figures: Column) -> DataFrame:
     """`n_rows`, further aggregates and `lift` for each pair of segments that share rows.
 
@@ -107,9 +126,8 @@ def cohesion(df: DataFrame, baseline: str, refits: Sequence[str]) -> DataFrame:
     share of the segment's pairs that the refit also puts together, and the
     refit's segment with the greatest Jaccard overlap (Hennig, 2007).
     """
-    labels = df.selectExpr(
-        f"{quoted(baseline)} AS segment", f"posexplode(array({', '.join(map(quoted, refits))})) AS (refit, match)"
-    )
+    matches = f"posexplode(array({name_list(refits)})) AS (refit, match)"
+    labels = df.selectExpr(f"{quoted(baseline)} AS segment", matches)
     cells = labels.groupBy("segment", "refit", "match").agg(F.count("*").alias("n")).repartition("refit")
     sized = cells.withColumns(
         {

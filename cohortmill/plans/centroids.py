@@ -29,8 +29,8 @@ ELBOW_SWEEP = range(1, 11)
 def kmeans_restarts(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Fit the social centroids from many random starts, keeping a record of each and the best one's result.
 
-    The table `starts` has every start's inertia on all donors. The best start is
-    then refined further, so the kept centroids do better than any listed there.
+    Returns, and writes as `centroids`, the 100 centres of the kept fit with their donors and inertia.
+    `start_inertias` compares all starts on all donors. A stopped run does not repeat its finished starts.
     """
     donors = read_table(spark, data_dir, "donors")
     workspace = Workspace.for_run(spark, out_dir, [table_path(data_dir, "donors")], seed)
@@ -38,7 +38,7 @@ def kmeans_restarts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     def fit() -> DataFrame:
         points = fit_space(donors, SOCIAL_FEATURES).complete(donors)
         model = kmeans.kmeans_fit_resumable(
-            points, SOCIAL_FEATURES, SEGMENT_CLUSTERS, SEGMENT_STARTS, workspace, seed=seed, key=DONOR_ID
+            points, SOCIAL_FEATURES, SEGMENT_CLUSTERS, SEGMENT_STARTS, workspace, seed=seed
         )
         return model.to_table(spark).withColumnRenamed("n_rows", "n_donors").coalesce(1)
 
@@ -47,9 +47,12 @@ def kmeans_restarts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 @job
 def kmeans_elbow(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Fit one to ten giving clusters, to find the k after which inertia stops falling quickly."""
-    points, _ = standardised_inliers(read_table(spark, data_dir, "donors"), VALUE)
-    models = kmeans.kmeans_sweep(points, VALUE_FEATURES, ELBOW_SWEEP, SEGMENT_STARTS, seed=seed, key=DONOR_ID)
+    """Fit one to ten giving clusters, to find the k after which inertia stops falling quickly.
+
+    Returns the centres of every k in standard units, with their donors and the inertia of the whole fit.
+    """
+    points = standardised_inliers(read_table(spark, data_dir, "donors"), VALUE)
+    models = kmeans.kmeans_sweep(points, VALUE_FEATURES, ELBOW_SWEEP, SEGMENT_STARTS, seed=seed)
     rows = [
         (k, centre_id, *point, size, model.inertia)
         for k, model in models.items()
@@ -61,10 +64,14 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFr
 
 @job
 def kmeans_by_chapter(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """Give every regional chapter its own three giving segments, on a scale that all chapters share."""
+    """Give every regional chapter its own three giving segments, on a scale that all chapters share.
+
+    Returns each donor's segment, numbered by size within the chapter, and the distance to its mean. Donors
+    without a chapter form one of their own. Writes every chapter's `centroids`.
+    """
     donors = read_table(spark, data_dir, "donors").withColumn("chapter", text_or_empty("chapter"))
-    points, _ = standardised_inliers(donors, VALUE, "chapter")
-    models = kmeans.kmeans_by_group(points, "chapter", VALUE_FEATURES, N_SEGMENTS, SEGMENT_STARTS, seed=seed, key=DONOR_ID)
+    points = standardised_inliers(donors, VALUE, "chapter")
+    models = kmeans.kmeans_by_group(points, "chapter", VALUE_FEATURES, N_SEGMENTS, SEGMENT_STARTS, seed=seed)
     assigned = kmeans.kmeans_assign_by_group(points, models, "chapter", VALUE_FEATURES)
     members = materialise(assigned.drop(*VALUE_FEATURES))
 
@@ -79,4 +86,5 @@ def kmeans_by_chapter(spark: SparkSession, data_dir: str, out_dir: str | None =
     coordinates = [f"mean[{i}] AS {name}" for i, name in enumerate(VALUE_FEATURES)]
     centroids = numbered.join(means, cluster).selectExpr(*cluster, "segment", "n_donors", *coordinates)
     written = Workspace(spark, out_dir).write("centroids", centroids)
-    return lookup(members, written.select(*cluster, "segment"), cluster).select(DONOR_ID, "chapter", "segment", "distance")
+    labels = lookup(members, written.select(*cluster, "segment"), cluster)
+    return labels.select(DONOR_ID, "chapter", "segment", "distance")

@@ -74,19 +74,31 @@ def clean(records: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 @job
 def clean_donors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every donor's record with gaps filled, dates parsed, age derived and yes/no codes as numbers."""
+    """Give every donor's record with gaps filled, dates parsed, age derived and yes/no codes as numbers.
+
+    Income is filled with its mean, timelag and age with their medians, and the categories with their commonest
+    values. Columns that are too sparse to fill are dropped; other gaps and unknown yes/no codes come out as
+    null.
+    """
     return clean(read_table(spark, data_dir, "donors"), [DONOR_ID, *CLEAN_COLUMNS])
 
 
 @job
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every donor's major-donor standing, gender and urbanicity as numeric indicators."""
+    """Give every donor's major-donor standing, gender and urbanicity as numeric indicators.
+
+    Returns 18 columns. A major donor's levels carry weights; a code that is unknown gives zeros.
+    """
     return clean(read_table(spark, data_dir, "donors"), [DONOR_ID, *settings.INDICATORS])
 
 
 @job
 def fill_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and store the fill of every treated column, so that later records can be cleaned alike."""
+    """Fit and store the fill of every treated column, so that later records can be cleaned alike.
+
+    Returns, and writes as `fill_values`, each column's strategy, fill and number of gaps. `Imputer.from_table`
+    reads the table back.
+    """
     parsed = parse(read_table(spark, data_dir, "donors"), [*settings.FILL_STRATEGIES, *settings.FLAG_FILLS])
     fills, profile = in_parallel(spark, lambda: fit_fills(parsed), lambda: null_profile(parsed))
     table = fills.to_table(spark).join(F.broadcast(profile.select("column_name", "n_missing")), "column_name")
@@ -95,14 +107,22 @@ def fill_values(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 @job
 def impute_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill gaps from donors of the same mailing list, who resemble each other more than the whole table does."""
+    """Fill gaps from donors of the same mailing list, who resemble each other more than the whole table does.
+
+    Donors without a list, and lists without any value, take the fill of the whole table. Returns every donor
+    with the four treated columns and the number of values filled.
+    """
     parsed = parse(read_table(spark, data_dir, "donors"), [DONOR_ID, "list_id", *FILLED_BY_LIST])
     return impute_by_group(parsed, "list_id", {name: settings.FILL_STRATEGIES[name] for name in FILLED_BY_LIST})
 
 
 @job
 def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the many-valued giving columns with sketched medians, which take a single pass to find."""
+    """Fill the many-valued giving columns with sketched medians, which take a single pass to find.
+
+    Each fill is within 0.05% of the middle rank. Returns every donor with the four columns and their number of
+    gaps.
+    """
     parsed = parse(read_table(spark, data_dir, "donors"), [DONOR_ID, *MANY_VALUED])
     return impute_median(row_null_count(parsed, MANY_VALUED).drop("missing_columns"), MANY_VALUED, exact=False)
 

@@ -26,14 +26,20 @@ def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def zscore_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put all measures on one scale: standard deviations from the column's mean."""
+    """Put all measures on one scale: standard deviations from the column's mean.
+
+    Returns every donor. Nothing is filled, and a constant column gives null.
+    """
     measures = parse(read_table(spark, data_dir, "donors"), [DONOR_ID, *settings.NUMERIC_MEASURES])
     return zscore(measures, settings.NUMERIC_MEASURES)
 
 
 @job
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the full frequency table of every categorical column, commonest value first."""
+    """Give the full frequency table of every categorical column, commonest value first.
+
+    Returns a row per column and distinct value with its count, share and rank. Case and padding matter.
+    """
     codes = blank_to_null(read_table(spark, data_dir, "donors"), CATEGORICAL_COLUMNS)
     table = counts.value_counts(codes, CATEGORICAL_COLUMNS)
     return table.withColumnsRenamed({"value": "code_value", "n_rows": "n_donors"})
@@ -41,7 +47,11 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the neighbourhoods that hold at least one donor in a thousand, from sketches alone."""
+    """Find the neighbourhoods that hold at least one donor in a thousand, from sketches alone.
+
+    Counts are within 0.02% of all donors with a neighbourhood. Every row also estimates the number of distinct
+    ones.
+    """
     tracts = blank_to_null(read_table(spark, data_dir, "donors"), ["tract"])
     table = counts.frequent_values(tracts, "tract", FREQUENT_TRACT_SHARE)
     return table.withColumnsRenamed({"value": "tract", "n_rows": "n_donors"})
@@ -56,26 +66,38 @@ def with_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the figures for a box plot of each cleaned measure, to see which have long tails."""
+    """Give the figures for a box plot of each cleaned measure, to see which have long tails.
+
+    Returns exact quartiles, the whiskers at each column's own length, and the number of values beyond them.
+    """
     whiskers = {name: settings.WHISKERS.get(name, settings.DEFAULT_WHISKER) for name in settings.PLOTTED_COLUMNS}
     return distributions.box_stats(_plotted(spark, data_dir), whiskers)
 
 
 @job
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the bars for a histogram of each cleaned measure."""
+    """Give the bars for a histogram of each cleaned measure.
+
+    Returns up to 50 bins of equal width per column, empty ones included, with counts and densities.
+    """
     return distributions.histogram(_plotted(spark, data_dir), settings.PLOTTED_COLUMNS)
 
 
 @job
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the smooth curve to lay over each cleaned measure's histogram."""
+    """Give the smooth curve to lay over each cleaned measure's histogram.
+
+    Returns a Gaussian kernel density at 200 points per column, computed from every donor.
+    """
     return distributions.density_curve(_plotted(spark, data_dir), settings.PLOTTED_COLUMNS)
 
 
 @job
 def approx_quartiles_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch the spread of gift amounts within every mailing list."""
+    """Sketch the spread of gift amounts within every mailing list.
+
+    Counts and extremes are exact, and quartiles are within 0.2% of their rank.
+    """
     gifts = parse(read_table(spark, data_dir, "donors"), ["list_id", *GIFT_AMOUNTS])
     return approx_quartiles_by(gifts, "list_id", GIFT_AMOUNTS, QUARTILE_RANK_ERROR)
 

@@ -21,7 +21,10 @@ PROFILED_CODES = ("homeownr", "gender", "domain_code", "major", "pepstrfl", "cha
 
 @job
 def export_segment_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one folder per programme with its members and their giving, for the mailing house."""
+    """Write one folder per programme with its members and their giving, for the mailing house.
+
+    Returns the rows of the written table `members`. Donors whose cell belongs to no programme are left out.
+    """
     donors = parse(read_table(spark, data_dir, "donors"), [DONOR_ID, "chapter", *VALUE_FEATURES])
     members = attach_labels(_programmes(spark, data_dir), donors, DONOR_ID)
     # A folder name cannot hold every text, so the programme itself stays in the rows.
@@ -41,7 +44,10 @@ def programme_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def cell_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each mailing cell gives, in the original units and against the average donor."""
+    """Show how each mailing cell gives, in the original units and against the average donor.
+
+    Returns a row per cell and giving feature. Donors without a cell still count towards the average donor.
+    """
     donors = read_table(spark, data_dir, "donors").select(DONOR_ID, *VALUE_FEATURES)
     space = fit_space(donors, VALUE_FEATURES)
     labelled = attach_labels(complete_rows(space.fill(donors)), _cells(spark, data_dir), DONOR_ID)
@@ -61,7 +67,10 @@ def cell_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def programme_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which kinds of donor each programme reaches more, or less, than the programmes do overall."""
+    """Show which kinds of donor each programme reaches more, or less, than the programmes do overall.
+
+    Returns a row per programme, column and value with its `share` of the programme and that share's `lift`.
+    """
     donors = read_table(spark, data_dir, "donors")
     codes = donors.select(DONOR_ID, *(text_or_empty(name).alias(name) for name in PROFILED_CODES))
     table = category_lift(attach_labels(codes, _programmes(spark, data_dir), DONOR_ID), "programme", PROFILED_CODES)
@@ -70,7 +79,11 @@ def programme_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def programme_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score whether a programme's donors give more like each other than like those of another programme."""
+    """Score whether a programme's donors give more like each other than like those of another programme.
+
+    Returns each programme's mean silhouette, from -1 to 1, and the number of its donors who fit another one
+    better.
+    """
     donors = read_table(spark, data_dir, "donors").select(DONOR_ID, *VALUE_FEATURES)
     points = fit_space(donors, VALUE_FEATURES).complete(donors)
     labelled = attach_labels(points, _programmes(spark, data_dir), DONOR_ID)
@@ -79,7 +92,11 @@ def programme_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def segment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how far the cells that staff chose match the grouping that the supplied value centres give."""
+    """Score how far the cells that staff chose match the grouping that the supplied value centres give.
+
+    Returns one row with the adjusted Rand index, which is 0 for chance and 1 for a perfect match, and the
+    purity.
+    """
     donors = read_table(spark, data_dir, "donors").select(DONOR_ID, *VALUE_FEATURES)
     space, centres = space_and_centres(donors, data_dir, VALUE)
     both = attach_labels(kmeans_assign(space.complete(donors), centres), _cells(spark, data_dir), DONOR_ID)

@@ -24,41 +24,62 @@ from cohortmill.sources.tables import DONOR_ID, read_table
 CLUSTER_VERDICT = (DONOR_ID, "centre_id", "cluster_size", "outlier_multi")
 
 
-def clean_inliers(donors: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, Imputer]:
-    """`cols` of the cleaned donors that pass the five-sigma screen, and the fills, which come from all donors."""
+def clean_and_flag(donors: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, Imputer]:
+    """`cols` and the five-sigma flag `outlier_uni` of all cleaned donors, and the fills they were cleaned with."""
     needed = [*cols, *SIGMA_COLUMNS]
     parsed = parse(donors, needed)
     fills = fit_fills(parsed)
-    cleaned = treat(parsed, fills, needed)
-    return select_features(outliers.fit_sigma_limits(cleaned, SIGMA_COLUMNS, N_SIGMA).inliers(cleaned), cols), fills
+    flagged = outliers.sigma_outliers(treat(parsed, fills, needed), SIGMA_COLUMNS, N_SIGMA)
+    return select_features(flagged, [*cols, "outlier_uni"]), fills
+
+
+def clean_inliers(donors: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, Imputer]:
+    """`cols` of the cleaned donors that pass the five-sigma screen, and the fills, which come from all donors."""
+    flagged, fills = clean_and_flag(donors, cols)
+    return outliers.filter_inliers(flagged, ["outlier_uni"]).drop("outlier_uni"), fills
 
 
 @job
 def sigma_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the donors in the far upper tail of a long-tailed column, and name the columns."""
+    """Flag the donors in the far upper tail of a long-tailed column, and name the columns.
+
+    A value is extreme if it lies more than five sample deviations above its column's mean. Returns every donor
+    with `outlier_uni` and the comma-separated columns `breached`.
+    """
     cleaned = clean(read_table(spark, data_dir, "donors"), [DONOR_ID, *SIGMA_COLUMNS])
     return outliers.sigma_outliers(cleaned, SIGMA_COLUMNS, N_SIGMA).select(DONOR_ID, "outlier_uni", "breached")
 
 
 @job
 def outlier_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many donors each five-sigma limit removes, and what that does to means and spreads."""
+    """Show how many donors each five-sigma limit removes, and what that does to means and spreads.
+
+    Returns a row per screened column. `n_only` counts the donors who would stay if that column were not
+    screened.
+    """
     return outliers.sigma_impact(clean(read_table(spark, data_dir, "donors"), SIGMA_COLUMNS), SIGMA_COLUMNS, N_SIGMA)
 
 
 @job
 def small_cluster_outliers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Flag the donors whose combination of values is so rare that k-means puts them in a tiny cluster."""
+    """Flag the donors whose combination of values is so rare that k-means puts them in a tiny cluster.
+
+    The 22 cleaned measures are standardised and split into 70 clusters, and those of at most 200 donors count
+    as tiny. Returns every donor's cluster, its size and `outlier_multi`, all null if a feature is missing.
+    """
     cleaned = clean(read_table(spark, data_dir, "donors"), [DONOR_ID, *SCREEN_FEATURES])
     flagged = outliers.small_cluster_outliers(
-        cleaned, SCREEN_FEATURES, SCREEN_CLUSTERS, SMALL_GROUP_SIZE, SCREEN_STARTS, seed=seed, key=DONOR_ID
+        cleaned, SCREEN_FEATURES, SCREEN_CLUSTERS, SMALL_GROUP_SIZE, SCREEN_STARTS, seed=seed
     )
     return flagged.select(*CLUSTER_VERDICT)
 
 
 @job
 def small_clusters_from_starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the tiny-cluster screen from an analyst's centres, so that an audit gets the very same flags."""
+    """Run the tiny-cluster screen from an analyst's centres, so that an audit gets the very same flags.
+
+    Returns the columns of `small_cluster_outliers`, with the ids of the table `screen_starts`.
+    """
     start = Centres.from_table(read_table(spark, data_dir, "screen_starts"), SCREEN_FEATURES)
     cleaned = clean(read_table(spark, data_dir, "donors"), [DONOR_ID, *SCREEN_FEATURES])
     flagged = outliers.small_cluster_outliers(cleaned, SCREEN_FEATURES, max_size=SMALL_GROUP_SIZE, start=start)

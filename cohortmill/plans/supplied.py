@@ -11,13 +11,23 @@ from cohortmill.operators.clustering import segments
 from cohortmill.operators.clustering.centres import Centres
 from cohortmill.operators.clustering.kmeans import kmeans_refine
 from cohortmill.operators.clustering.model import FeatureSpace, Segmentation
+from cohortmill.operators.joins import align_blocks
 from cohortmill.operators.missing import complete_rows
 from cohortmill.operators.profiles import typical_members
+from cohortmill.operators.quantiles import median_by
 from cohortmill.operators.scale import standard_scale
-from cohortmill.operators.validation import crosstab
+from cohortmill.operators.validation import crosstab, explained_variance
 from cohortmill.plans.cleaning import fit_fills, parse
 from cohortmill.plans.screening import clean_inliers
-from cohortmill.plans.settings import N_SEGMENTS, SOCIAL, SOCIAL_FEATURES, VALUE, VALUE_FEATURES, Perspective
+from cohortmill.plans.settings import (
+    N_SEGMENTS,
+    NUMERIC_MEASURES,
+    SOCIAL,
+    SOCIAL_FEATURES,
+    VALUE,
+    VALUE_FEATURES,
+    Perspective,
+)
 from cohortmill.runtime import in_parallel, materialise
 from cohortmill.sources.tables import DONOR_ID, read_table, table_path
 from cohortmill.sources.workspace import Workspace
@@ -54,7 +64,10 @@ def supplied_segmentation(donors: DataFrame, data_dir: str, perspective: Perspec
 
 @job
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every donor the nearest supplied value centre, the distance to it, and the second nearest."""
+    """Give every donor the nearest supplied value centre, the distance to it, and the second nearest.
+
+    The centres stay where they are. All three results are null for a donor who lacks a feature.
+    """
     donors = read_table(spark, data_dir, "donors").select(DONOR_ID, *VALUE_FEATURES)
     space, centres = space_and_centres(donors, data_dir, VALUE)
     return nearest.kmeans_assign(space.transform(donors), centres, details=True).drop(*VALUE_FEATURES)
@@ -62,7 +75,11 @@ def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def kmeans_from_starts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Move the supplied value centres until they converge. A stopped run goes on from its last saved iteration."""
+    """Move the supplied value centres until they converge. A stopped run goes on from its last saved iteration.
+
+    Returns, and writes as `centroids`, each final centre with its donors and inertia, and the number of
+    iterations.
+    """
     donors = read_table(spark, data_dir, "donors").select(*VALUE_FEATURES)
     workspace = Workspace.for_run(spark, out_dir, [table_path(data_dir, name) for name in ("donors", "value_starts")])
     space, start = space_and_centres(donors, data_dir, VALUE)
@@ -73,7 +90,10 @@ def kmeans_from_starts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @job
 def two_stage_from_starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the social segments from the supplied centres, so that every run labels every donor the same."""
+    """Build the social segments from the supplied centres, so that every run labels every donor the same.
+
+    Returns the cluster and segment of each donor who passes the five-sigma screen and has all four features.
+    """
     inliers, _ = clean_inliers(read_table(spark, data_dir, "donors"), [DONOR_ID, *SOCIAL_FEATURES])
     complete = complete_rows(inliers)
     points = standard_scale(complete, SOCIAL_FEATURES).transform(complete)
@@ -83,7 +103,10 @@ def two_stage_from_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def segment_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the dendrogram of the supplied value centres as a table, with the donors under each branch."""
+    """Give the dendrogram of the supplied value centres as a table, with the donors under each branch.
+
+    Returns a row per merge. A jump in `height` from one merge to the next suggests a number of segments.
+    """
     donors = read_table(spark, data_dir, "donors").select(*VALUE_FEATURES)
     space, centres = space_and_centres(donors, data_dir, VALUE)
     return segments.segment_hierarchy(space.complete(donors), centres).withColumnRenamed("n_rows", "n_donors")
@@ -91,7 +114,11 @@ def segment_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def ward_cut_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what two to ten social segments would look like and explain, to choose where to cut the tree."""
+    """Show what two to ten social segments would look like and explain, to choose where to cut the tree.
+
+    Returns a row per cut and segment with its size and scatter, and the share of variance that the cut
+    explains.
+    """
     donors = read_table(spark, data_dir, "donors").select(*SOCIAL_FEATURES)
     space, centres = space_and_centres(donors, data_dir, SOCIAL)
     return segments.compare_cuts(space.complete(donors), centres, COMPARED_CUTS).withColumnRenamed("n_rows", "n_donors")
@@ -99,7 +126,10 @@ def ward_cut_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def segment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size each audience that a value segment and a social segment share, with its average latest gift."""
+    """Size each audience that a value segment and a social segment share, with its average latest gift.
+
+    A `lift` above 1 means that the two segments share more donors than chance would give them.
+    """
     features = [*VALUE_FEATURES, *SOCIAL_FEATURES]
     donors = read_table(spark, data_dir, "donors").select(*features, F.col("lastgift").alias("gift"))
     space, *supplied = in_parallel(
@@ -116,8 +146,51 @@ def segment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def typical_donors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the donors closest to the middle of each value segment, as examples for staff to read."""
+    """Pick the donors closest to the middle of each value segment, as examples for staff to read.
+
+    Returns 20 donors per segment, nearest first, with their distance in standard units.
+    """
     donors = read_table(spark, data_dir, "donors").select(DONOR_ID, *VALUE_FEATURES)
     model = supplied_segmentation(donors, data_dir, VALUE)
     labels = materialise(model.segments.label(model.space.complete(donors)).drop("centre_id"))
     return typical_members(labels, "segment", VALUE_FEATURES, DONOR_ID, TYPICAL_DONORS_PER_SEGMENT)
+
+
+@job
+def segment_giving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say in money what each value segment is worth, for deciding where the mailing budget goes.
+
+    Returns a row per segment with its share of the donors and of their latest gifts, the mean and the exact
+    median of those gifts, and the mean number of mailings that its donors were sent in the last year.
+    """
+    donors = parse(read_table(spark, data_dir, "donors"), VALUE_FEATURES)
+    labelled = supplied_segmentation(donors, data_dir, VALUE).label(donors)
+    members = materialise(labelled.select("segment", "lastgift", "numprm12")).where("segment IS NOT NULL")
+    totals = members.groupBy("segment").agg(
+        F.count("*").alias("n_donors"),
+        F.sum("lastgift").alias("total_lastgift"),
+        F.avg("lastgift").alias("mean_lastgift"),
+        F.avg("numprm12").alias("mean_mailings"),
+    )
+    medians = median_by(members, "segment", "lastgift").withColumnRenamed("median", "median_lastgift")
+    table = materialise(align_blocks([totals, medians], "segment"))
+    shares = {"share_of_donors": "n_donors", "share_of_giving": "total_lastgift"}
+    return table.withColumns({name: F.try_divide(of, table.agg(F.sum(of)).scalar()) for name, of in shares.items()})
+
+
+@job
+def segment_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all measures by how sharply the value segments, and the social segments, differ in them.
+
+    This also covers the measures that nothing was clustered on, which is where a segment gets its name. Returns
+    the share of each recorded measure's variance that a segmentation explains, and its lowest and highest segment.
+    """
+    donors = parse(read_table(spark, data_dir, "donors"), NUMERIC_MEASURES)
+    value, social = in_parallel(
+        spark,
+        lambda: supplied_segmentation(donors, data_dir, VALUE),
+        lambda: supplied_segmentation(donors, data_dir, SOCIAL),
+    )
+    labelled = social.label(value.label(donors, VALUE.name), SOCIAL.name)
+    contrasts = explained_variance(labelled, [VALUE.name, SOCIAL.name], NUMERIC_MEASURES)
+    return contrasts.toDF("segmentation", "feature", "n_donors", "explained", "lowest_segment", "highest_segment")

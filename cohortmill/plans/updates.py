@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from cohortmill.jobs import job
 from cohortmill.operators import joins
+from cohortmill.operators.columns import select_features
 from cohortmill.operators.drift import drift_by
 from cohortmill.operators.latest import apply_changes, newest_per_key
 from cohortmill.operators.missing import missing_to_null
-from cohortmill.operators.columns import select_features
 from cohortmill.plans.settings import SOCIAL_FEATURES, VALUE, VALUE_FEATURES
 from cohortmill.plans.supplied import supplied_segmentation
 from cohortmill.runtime import in_parallel
-from cohortmill.sources.tables import DONOR_ID, STUDY_COLUMNS, read_table, table_path
+from cohortmill.sources.tables import DONOR_ID, STUDY_COLUMNS, UPDATE_ID, read_table, table_path
 from cohortmill.sources.workspace import Workspace
 
 # Updates of one donor are ordered by these, null first. Master records have neither, so any update is newer.
-RECENCY = ("changed_at", "update_id")
+RECENCY = ("changed_at", UPDATE_ID)
 
 NOT_SCORABLE = -1
 NOT_IN_MASTER = -2
@@ -44,43 +44,50 @@ def upsert_updates(master: DataFrame, updates: DataFrame, workspace: Workspace)
 
     def merge() -> DataFrame:
         changes = donor_changes(updates, STUDY_COLUMNS).withColumn("in_master", F.lit(False))
-        return workspace.write("master", apply_changes(master, changes, DONOR_ID, RECENCY, in_master=F.max("in_master")))
+        merged = apply_changes(master, changes, DONOR_ID, RECENCY, in_master=F.max("in_master"))
+        return workspace.write("master", merged)
 
     def quarantine() -> None:
         nameless = updates.where("donor_id IS NULL")
         if workspace.finished("quarantine"):
             nameless = nameless.unionByName(workspace.read("quarantine"))
-        workspace.write_files("quarantine", nameless.dropDuplicates(["update_id"]))
+        workspace.write_files("quarantine", nameless.dropDuplicates([UPDATE_ID]))
 
-    return in_parallel(workspace.spark, merge, quarantine)[0]
+    merged, _ = in_parallel(workspace.spark, merge, quarantine)
+    return merged
 
 
 @job
 def merge_donor_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the master up to date with each donor's newest update.
 
-    Runs with the same `out_dir` build on one table, so the feed may come in slices, in any order and repeatedly.
+    Returns every donor's current record and whether it was inserted, updated or untouched. Writes `master`, and
+    the updates that name no donor as `quarantine`. Runs with the same `out_dir` build on one table, so the
+    feed may come in slices, in any order and repeatedly.
     """
     workspace = Workspace.for_run(spark, out_dir, [table_path(data_dir, "donors")])
-    master = workspace.stage(
-        "master",
-        lambda: master_records(read_table(spark, data_dir, "donors"), STUDY_COLUMNS).withColumn("in_master", F.lit(True)),
-    )
+    original = master_records(read_table(spark, data_dir, "donors"), STUDY_COLUMNS)
+    master = workspace.stage("master", lambda: original.withColumn("in_master", F.lit(True)))
     merged = upsert_updates(master, read_table(spark, data_dir, "donor_updates"), workspace)
     outcome = "CASE WHEN NOT in_master THEN 'inserted' WHEN update_id IS NULL THEN 'untouched' ELSE 'updated' END"
-    return merged.selectExpr(DONOR_ID, "update_id", f"{outcome} AS outcome", *STUDY_COLUMNS)
+    return merged.selectExpr(DONOR_ID, UPDATE_ID, f"{outcome} AS outcome", *STUDY_COLUMNS)
 
 
 @job
 def align_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, for every donor that any table knows, which of master, cells and updates hold them."""
-    master = missing_to_null(read_table(spark, data_dir, "donors").selectExpr(DONOR_ID, "true AS in_master", "lastgift"))
+    """Show, for every donor that any table knows, which of master, cells and updates hold them.
+
+    Beside the three flags stand the master's latest gift, the mailing cell, and the newest update with its
+    gift.
+    """
+    donors = missing_to_null(read_table(spark, data_dir, "donors"), ["lastgift"])
+    master = donors.selectExpr(DONOR_ID, "true AS in_master", "lastgift")
     cells = read_table(spark, data_dir, "donor_cells").selectExpr(DONOR_ID, "true AS in_cells", "cell_id")
     newest = newest_changes(read_table(spark, data_dir, "donor_updates"), ["lastgift"])
-    updates = newest.selectExpr(DONOR_ID, "true AS in_updates", "update_id", "lastgift AS new_lastgift")
+    updates = newest.selectExpr(DONOR_ID, "true AS in_updates", UPDATE_ID, "lastgift AS new_lastgift")
     presence = [f"{name} IS NOT NULL AS {name}" for name in ("in_master", "in_cells", "in_updates")]
     aligned = joins.align_blocks([master, cells, updates], DONOR_ID, "outer")
-    return aligned.selectExpr(DONOR_ID, *presence, "lastgift", "cell_id", "update_id", "new_lastgift")
+    return aligned.selectExpr(DONOR_ID, *presence, "lastgift", "cell_id", UPDATE_ID, "new_lastgift")
 
 
 @job
@@ -97,17 +104,22 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     newest = newest_changes(read_table(spark, data_dir, "donor_updates"), VALUE_FEATURES)
     both = joins.align_blocks([segments(donors, "before"), segments(newest, "after")], DONOR_ID, "outer")
-    moves = both.selectExpr(f"coalesce(before, {NOT_IN_MASTER}) AS from_segment", "coalesce(after, before) AS to_segment")
-    return moves.groupBy(*moves.columns).agg(F.count("*").alias("n_donors"))
+    from_segment = F.coalesce("before", F.lit(NOT_IN_MASTER)).alias("from_segment")
+    to_segment = F.coalesce("after", "before").alias("to_segment")
+    return both.groupBy(from_segment, to_segment).agg(F.count("*").alias("n_donors"))
 
 
 @job
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each month's updates with the master, to tell when scalers and segments need refitting."""
+    """Compare each month's updates with the master, to tell when scalers and segments need refitting.
+
+    Returns a row per month and clustered feature: how far its mean has shifted in the master's deviations, the
+    ratio of the deviations, and the change in percentage missing.
+    """
     features = [*VALUE_FEATURES, *SOCIAL_FEATURES]
     master = missing_to_null(read_table(spark, data_dir, "donors").select(*features))
     updates = read_table(spark, data_dir, "donor_updates").selectExpr(
-        "update_id", "trunc(date(changed_at), 'month') AS month_start", *features
+        UPDATE_ID, "trunc(date(changed_at), 'month') AS month_start", *features
     )
-    dated = missing_to_null(updates.where("month_start IS NOT NULL").dropDuplicates(["update_id"]))
+    dated = missing_to_null(updates.where("month_start IS NOT NULL").dropDuplicates([UPDATE_ID]))
     return drift_by(dated, master, "month_start", features).withColumnRenamed("n_rows", "n_updates")

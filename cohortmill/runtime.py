@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from cohortmill.session import shared_folder
 
+# A fitted model is sent to every task, so a stored one is refused if it has more columns, centres or modes than this.
+MAX_MODEL_ROWS = 10_000
+
 
 def materialise(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""

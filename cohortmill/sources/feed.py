@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +33,15 @@ def replay_updates(data_dir: str, workspace: Workspace, cols: Sequence[str] = ("
     since. A single file cannot be taken in batches, so it is first split.
     """
     spark, path = workspace.spark, table_path(data_dir, "donor_updates")
-    table = spark.read.parquet(path).select(*cols)
+    table = spark.read.schema(UPDATE_SCHEMA).parquet(path).select(*cols)
     files = table.inputFiles()
-    if len(files) > 1:
+    if [basename(file) for file in files] != [basename(path)]:
         return stream_updates(spark, path, files_per_batch(len(files))).select(*cols)
-    n_files = max(REPLAY_BATCHES, table.rdd.getNumPartitions())
     staging = workspace.keyed_by([path])
-    if not staging.finished("feed"):
-        staging.write_files("feed", table.repartition(n_files))
-    return stream_updates(spark, staging.location("feed"), files_per_batch(n_files)).select(*cols)
+    if not staging.batches("feed"):
+        has_few_splits = table.rdd.getNumPartitions() < REPLAY_BATCHES
+        staging.append("feed", table.repartition(REPLAY_BATCHES) if has_few_splits else table, 0)
+    return _stream_staged(staging).select(*cols)
 
 
 def replay_updates_by_month(data_dir: str, workspace: Workspace, cols: Sequence[str]) -> DataFrame:
@@ -49,13 +50,21 @@ def replay_updates_by_month(data_dir: str, workspace: Workspace, cols: Sequence[
     A file stream goes by modification time, so the months are written one after the other.
     """
     spark, path = workspace.spark, table_path(data_dir, "donor_updates")
-    table = spark.read.parquet(path).select("received_at", *cols)
-    month = F.expr("12 * year(received_at) + month(received_at)")
+    table = spark.read.schema(UPDATE_SCHEMA).parquet(path).select("received_at", *cols)
+    months = collect_small(table.select(F.trunc(F.to_date("received_at"), "month")).distinct(), MAX_MONTHS, "months")
+    slices = [
+        table.where(f"received_at >= DATE '{first}' AND received_at < DATE '{first}' + INTERVAL 1 MONTH")
+        for (first,) in sorted(months)
+    ]
     staging = workspace.keyed_by([path])
-    months = sorted(row[0] for row in collect_small(table.select(month).distinct(), MAX_MONTHS, "months"))
     written = staging.batches("feed")
-    for number in months or [0]:
+    for number, month in enumerate(slices or [table]):
         if number not in written:
-            staging.append("feed", table.where(month == number), number)
-    n_files = len(staging.read_batches("feed").inputFiles())
-    return stream_updates(spark, staging.batch_pattern("feed"), files_per_batch(n_files)).select(*table.columns)
+            staging.append("feed", month, number)
+    return _stream_staged(staging).select(*table.columns)
+
+
+def _stream_staged(staging: Workspace) -> DataFrame:
+    spark, pattern = staging.spark, staging.batch_pattern("feed")
+    n_files = len(spark.read.schema(UPDATE_SCHEMA).parquet(pattern).inputFiles())
+    return stream_updates(spark, pattern, files_per_batch(n_files))

@@ -74,9 +74,13 @@ class Workspace:
         """Replace a table with `df` and return the folder that holds its files."""
         return self._save(name, self.run_key, df, form, partition_by)
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several tables at the same time."""
+        in_parallel(self.spark, *(partial(self.write_files, name, df) for name, df in tables.items()))
+
     def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
-        """Write several model-sized tables side by side, as one file each."""
-        in_parallel(self.spark, *(partial(self.write_files, name, df.coalesce(1)) for name, df in reports.items()))
+        """Write several model-sized tables, as one file each."""
+        self.write_all({name: df.coalesce(1) for name, df in reports.items()})
 
     def location(self, name: str) -> str:
         """The folder that holds the table now, for tools that read it directly."""

@@ -14,9 +14,10 @@ from cohortmill.plans.settings import SOCIAL, SOCIAL_FEATURES
 from cohortmill.plans.supplied import space_and_centres
 from cohortmill.runtime import cached, collect_small, in_parallel, small_table
 from cohortmill.sources.feed import MAX_MONTHS, replay_updates_by_month
-from cohortmill.sources.tables import read_table, table_path
+from cohortmill.sources.tables import UPDATE_ID, read_table, table_path
 from cohortmill.sources.workspace import Workspace
-from cohortmill.streaming.running import finish, once_each, start_query, state_before
+from cohortmill.streaming.running import finish, once_each, start_query
+from cohortmill.streaming.tables import state_before
 
 
 class MonthlyCentres:
@@ -28,8 +29,9 @@ class MonthlyCentres:
     def __init__(self, start: Centres, table: DataFrame | None = None):
         self.start = start
         self.totals: dict[date, np.ndarray] = {}
-        for row in collect_small(table, MAX_MONTHS * len(start), "monthly centres") if table else ():
-            self.add(row.month_start, row.centre_id, row.month_totals)
+        if table is not None:
+            for row in collect_small(table, MAX_MONTHS * len(start), "monthly centres"):
+                self.add(row.month_start, row.centre_id, row.month_totals)
 
     def add(self, month: date, centre_id: int, count_and_sums: list[float]) -> None:
         totals = self.totals.setdefault(month, np.zeros((len(self.start), 1 + len(self.start.features))))
@@ -78,7 +80,7 @@ def start_centre_refresh(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         centres = MonthlyCentres(start, state_before(workspace, "monthly_centres", batch_id))
         with cached(batch):
-            for (month,) in sorted(batch.select("month_start").distinct().collect()):
+            for (month,) in sorted(collect_small(batch.select("month_start").distinct(), MAX_MONTHS, "months")):
                 assigned = kmeans_assign(batch.where(F.col("month_start") == month), centres.before(month))
                 sums = assigned.groupBy("centre_id").agg(F.count("*"), *map(F.sum, start.features))
                 for centre_id, *count_and_sums in sums.collect() if len(start) else ():
@@ -90,12 +92,15 @@ def start_centre_refresh(
 
 @job
 def stream_centre_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Let the social centres drift with the feed, one month at a time, instead of refitting on the master."""
+    """Let the social centres drift with the feed, one month at a time, instead of refitting on the master.
+
+    Returns the centres after the last month, and writes those after every month as `monthly_centres`.
+    """
     workspace = Workspace.for_run(spark, out_dir, [table_path(data_dir, name) for name in ("donors", "social_starts")])
     (space, start), updates = in_parallel(
         spark,
         lambda: space_and_centres(read_table(spark, data_dir, "donors"), data_dir, SOCIAL),
-        lambda: replay_updates_by_month(data_dir, workspace, ["update_id", *SOCIAL_FEATURES]),
+        lambda: replay_updates_by_month(data_dir, workspace, [UPDATE_ID, *SOCIAL_FEATURES]),
     )
     finish(start_centre_refresh(updates, space, start, workspace))
     return MonthlyCentres(start, state_before(workspace, "monthly_centres")).latest(spark)

@@ -9,7 +9,7 @@ from cohortmill.plans.cleaning import fit_fills, parse, treat
 from cohortmill.plans.settings import FILL_STRATEGIES, FLAG_FILLS, PREPARED_COLUMNS
 from cohortmill.runtime import in_parallel
 from cohortmill.sources.feed import replay_updates
-from cohortmill.sources.tables import DONOR_ID, read_table
+from cohortmill.sources.tables import DONOR_ID, UPDATE_ID, read_table
 from cohortmill.sources.workspace import Workspace
 from cohortmill.streaming.running import finish, once_each, read_appended, start_appending
 
@@ -18,7 +18,7 @@ def start_cleaning(
     updates: DataFrame, fills: Imputer, workspace: Workspace, every: str | None = None, horizon: str | None = None
 ) -> list[StreamingQuery]:
     """Append each update's prepared features to `cleaned`, or the update to `quarantine` if it names no donor."""
-    cols = ["update_id", DONOR_ID, *PREPARED_COLUMNS]
+    cols = [UPDATE_ID, DONOR_ID, *PREPARED_COLUMNS]
     named, nameless = (once_each(updates.where(f"donor_id IS {test}"), horizon) for test in ("NOT NULL", "NULL"))
     cleaned = treat(parse(named, cols), fills, cols)
     return [
@@ -29,7 +29,10 @@ def start_cleaning(
 
 @job
 def stream_clean_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn each incoming record into prepared features, using fills that were fitted once on the master."""
+    """Turn each incoming record into prepared features, using fills that were fitted once on the master.
+
+    Returns the table `cleaned`, with a row per distinct update. Also writes `fill_values` and `quarantine`.
+    """
     workspace = Workspace(spark, out_dir)
 
     def fit() -> DataFrame:

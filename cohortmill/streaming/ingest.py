@@ -13,7 +13,8 @@ from cohortmill.sources import csv
 from cohortmill.sources.feed import files_per_batch
 from cohortmill.sources.tables import DONOR_ID, STUDY_COLUMNS
 from cohortmill.sources.workspace import Workspace
-from cohortmill.streaming.running import UpsertTable, finish, start_query
+from cohortmill.streaming.running import finish, start_query
+from cohortmill.streaming.tables import UpsertTable
 
 RECEIPT_SCHEMA = "file_name string, n_accepted bigint, n_rejected bigint, n_donors bigint, sum_lastgift double"
 
@@ -45,7 +46,7 @@ def issue_receipts(workspace: Workspace) -> DataFrame:
     last = max(workspace.batches("records").keys() & workspace.batches("quarantine").keys(), default=-1)
     if last >= first:
         lines = _loaded_lines(workspace, first, last)
-        if earlier := receipts.history():
+        if (earlier := receipts.history()) is not None:
             files = materialise(lines.select("file_name").distinct())
             [(began,)] = earlier.join(files, "file_name").agg(F.min("first_batch")).collect()
             if began is not None:
@@ -57,13 +58,18 @@ def issue_receipts(workspace: Workspace) -> DataFrame:
             F.expr("coalesce(sum(lastgift), 0) AS sum_lastgift"),
         )
         receipts.upsert(totals.withColumns({"first_batch": F.lit(first), "last_batch": F.lit(last)}), last)
-    table = receipts.read()
-    return table.drop("first_batch", "last_batch") if table else small_table(workspace.spark, [], RECEIPT_SCHEMA)
+    if (table := receipts.read()) is None:
+        return small_table(workspace.spark, [], RECEIPT_SCHEMA)
+    return table.drop("first_batch", "last_batch")
 
 
 @job
 def stream_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load each exported file once as it lands, and give its sender a receipt to reconcile against."""
+    """Load each exported file once as it lands, and give its sender a receipt to reconcile against.
+
+    Returns each file's accepted and rejected lines, donors and summed latest gifts. Appends to `records` and
+    `quarantine`.
+    """
     folder, workspace = unpack_export(spark, data_dir, out_dir)
     backlog = len(csv.read_lines(spark, folder).inputFiles())
     finish(start_csv_load(csv.stream_lines(spark, folder, files_per_batch(backlog)), workspace))

@@ -16,7 +16,8 @@ from cohortmill.runtime import collect_small, small_table
 from cohortmill.sources.feed import replay_updates
 from cohortmill.sources.tables import DONOR_ID, MEASURES, read_table, table_path
 from cohortmill.sources.workspace import Workspace
-from cohortmill.streaming.running import UpsertTable, finish, start_query, state_before
+from cohortmill.streaming.running import finish, start_query
+from cohortmill.streaming.tables import UpsertTable, state_before
 
 # Taking values away cancels leading digits. Where less than this share of a
 # column's scatter is left, its moments are computed afresh instead.
@@ -53,7 +54,11 @@ def start_column_moments(
 
 @job
 def stream_column_moments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the statistics that scalers and outlier limits are made of in step with the update feed."""
+    """Keep the statistics that scalers and outlier limits are made of in step with the update feed.
+
+    Returns each measure's count, mean and deviations over every donor's latest record, as last written to
+    `statistics`.
+    """
     workspace = Workspace.for_run(spark, out_dir, [table_path(data_dir, "donors")])
     updates = replay_updates(data_dir, workspace, [DONOR_ID, *RECENCY, *MEASURES])
     finish(start_column_moments(updates, read_table(spark, data_dir, "donors"), workspace))

@@ -11,7 +11,7 @@ from cohortmill.plans.cleaning import clean
 from cohortmill.plans.settings import N_SIGMA, SIGMA_COLUMNS
 from cohortmill.runtime import in_parallel
 from cohortmill.sources.feed import replay_updates
-from cohortmill.sources.tables import DONOR_ID, read_table
+from cohortmill.sources.tables import DONOR_ID, UPDATE_ID, read_table
 from cohortmill.sources.workspace import Workspace
 from cohortmill.streaming.running import finish, once_each, read_appended, start_appending, start_query
 
@@ -25,10 +25,10 @@ def start_sigma_alerts(
     updates: DataFrame, limits: UpperLimits, workspace: Workspace, every: str | None = None, horizon: str | None = None
 ) -> StreamingQuery:
     """Append a row to `alerts` for every value above its limit."""
-    breaches = limits.breaches(missing_to_null(updates, list(limits.limits)), ["update_id", DONOR_ID, "received_at"])
-    # Dropping repeats last means that only the ids of extreme updates are remembered.
-    alerts = once_each(breaches, horizon, ["update_id", "column_name"])
-    ordered = alerts.select("update_id", "column_name", DONOR_ID, "observed", "upper_limit")
+    # Filtering first means that only the ids of extreme updates are remembered.
+    extreme = missing_to_null(updates, list(limits.limits)).where(limits.any_breached())
+    alerts = limits.breaches(once_each(extreme, horizon), [UPDATE_ID, DONOR_ID])
+    ordered = alerts.select(UPDATE_ID, "column_name", DONOR_ID, "observed", "upper_limit")
     return start_appending(ordered, workspace, "alerts", every)
 
 
@@ -50,7 +50,11 @@ def start_missing_by_day(
 
 @job
 def stream_sigma_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Alert on each incoming value that the master's five-sigma screen would have removed."""
+    """Alert on each incoming value that the master's five-sigma screen would have removed.
+
+    Returns the table `alerts`, with a row per distinct update and breached column. The stored `upper_limits`
+    stay fixed.
+    """
     workspace = Workspace(spark, out_dir)
 
     def fit() -> DataFrame:
@@ -60,7 +64,7 @@ def stream_sigma_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     stored, updates = in_parallel(
         spark,
         lambda: workspace.stage("upper_limits", fit),
-        lambda: replay_updates(data_dir, workspace, ["update_id", DONOR_ID, "received_at", *SIGMA_COLUMNS]),
+        lambda: replay_updates(data_dir, workspace, [UPDATE_ID, DONOR_ID, "received_at", *SIGMA_COLUMNS]),
     )
     finish(start_sigma_alerts(updates, UpperLimits.from_table(stored), workspace))
     return read_appended(workspace, "alerts")
@@ -68,8 +72,12 @@ def stream_sigma_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 @job
 def stream_missing_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count each day's gaps in the feed, so that a source that stops sending a column is noticed."""
+    """Count each day's gaps in the feed, so that a source that stops sending a column is noticed.
+
+    Returns the table `missing_by_day`, with a row per day and watched column that is marked from 40% missing
+    on.
+    """
     workspace = Workspace(spark, out_dir)
-    updates = replay_updates(data_dir, workspace, ["update_id", "changed_at", "received_at", *WATCHED_COLUMNS])
+    updates = replay_updates(data_dir, workspace, [UPDATE_ID, "changed_at", "received_at", *WATCHED_COLUMNS])
     finish(start_missing_by_day(updates, workspace))
     return workspace.read("missing_by_day")

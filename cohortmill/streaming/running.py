@@ -1,17 +1,19 @@
-"""What the streaming jobs share: starting queries, dropping redeliveries, and upserting."""
+"""What the streaming jobs share: starting and awaiting queries, and dropping redeliveries."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cohortmill.operators.latest import newest_per_key
+from cohortmill.sources.tables import UPDATE_ID
 from cohortmill.sources.workspace import Workspace
 
 
 def start_query(writer: DataStreamWriter, workspace: Workspace, name: str, every: str | None) -> StreamingQuery:
+    """Start a query that resumes from its own checkpoint in the workspace."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", workspace.run_path(f"checkpoints/{name}")).start()
 
@@ -23,6 +25,7 @@ def start_appending(rows: DataFrame, workspace: Workspace, name: str, every: str
 
 
 def read_appended(workspace: Workspace, name: str) -> DataFrame:
+    """The committed rows of a table that `start_appending` writes."""
     return workspace.spark.read.parquet(workspace.run_path(name))
 
 
@@ -36,7 +39,7 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def once_each(updates: DataFrame, horizon: str | None = None, keys: Sequence[str] = ("update_id",)) -> DataFrame:
+def once_each(updates: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop repeated deliveries of an update.
 
     By default every id is remembered, eight bytes of key each, which is right
@@ -44,55 +47,15 @@ def once_each(updates: DataFrame, horizon: str | None = None, keys: Sequence[str
     `received_at`, give or take a `horizon` such as "2 days", older ids are
     forgotten: a later copy still bears its first arrival time and is dropped as late.
     """
+    # A stream's dropDuplicates shuffles every copy, so a sender stuck on one update would flood a single task.
+    thinned = updates.mapInArrow(_first_copies, updates.schema)
     if horizon is None:
-        return updates.dropDuplicates(list(keys))
-    timed = updates.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", horizon)
-    return timed.dropDuplicates([*keys, "_arrival"]).drop("_arrival")
+        return thinned.dropDuplicates([UPDATE_ID])
+    timed = thinned.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", horizon)
+    return timed.dropDuplicates([UPDATE_ID, "_arrival"]).drop("_arrival")
 
 
-def state_before(workspace: Workspace, name: str, batch_id: float = float("inf")) -> DataFrame | None:
-    """What the last batch before `batch_id` wrote. A replayed batch so never builds on its own first attempt."""
-    earlier = {number: path for number, path in workspace.batches(name).items() if number < batch_id}
-    return workspace.spark.read.parquet(earlier[max(earlier)]) if earlier else None
-
-
-@dataclass(frozen=True)
-class UpsertTable:
-    """A table with one row per key, where the row with the greatest `order_by` wins.
-
-    A batch writes only its own rows, and readers take the newest row of each
-    key. Every `compact_every` batches the rows so far are folded into a
-    snapshot, so reading does not get slower as the stream runs on.
-    """
-
-    workspace: Workspace
-    name: str
-    key: str
-    order_by: Sequence[str]
-    compact_every: int = 20
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's rows and return them as written."""
-        written = self.workspace.append(f"{self.name}/changes", changes, batch_id)
-        if len(self._folders(batch_id + 1)) > self.compact_every:
-            self.workspace.append(f"{self.name}/snapshots", self.read(batch_id + 1), batch_id)
-        return written
-
-    def read(self, before: float = float("inf")) -> DataFrame | None:
-        """The table as it stood before a batch, or as it stands now. None if nothing had been written."""
-        history = self.history(before)
-        return history and newest_per_key(history, self.key, self.order_by)
-
-    def history(self, before: float = float("inf")) -> DataFrame | None:
-        """Like `read`, but with replaced rows still among the current ones, to be filtered before reducing."""
-        folders = self._folders(before)
-        return self.workspace.spark.read.parquet(*folders) if folders else None
-
-    def last_batch(self) -> int:
-        return max(self.workspace.batches(f"{self.name}/changes"), default=-1)
-
-    def _folders(self, before: float) -> list[str]:
-        snapshots, changes = (self.workspace.batches(f"{self.name}/{part}") for part in ("snapshots", "changes"))
-        folded = max((number for number in snapshots if number < before), default=-1)
-        since = [path for number, path in changes.items() if folded < number < before]
-        return [snapshots[folded], *since] if folded in snapshots else since
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_rows = np.unique(batch[UPDATE_ID].to_numpy(zero_copy_only=False), return_index=True)
+        yield batch.take(first_rows)

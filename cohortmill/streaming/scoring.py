@@ -10,9 +10,10 @@ from cohortmill.plans.supplied import supplied_segmentation
 from cohortmill.plans.updates import RECENCY, newest_changes
 from cohortmill.runtime import in_parallel
 from cohortmill.sources.feed import replay_updates
-from cohortmill.sources.tables import DONOR_ID, read_table
+from cohortmill.sources.tables import DONOR_ID, UPDATE_ID, read_table
 from cohortmill.sources.workspace import Workspace
-from cohortmill.streaming.running import UpsertTable, finish, start_query
+from cohortmill.streaming.running import finish, start_query
+from cohortmill.streaming.tables import UpsertTable
 
 
 def donor_segments(workspace: Workspace) -> UpsertTable:
@@ -36,7 +37,10 @@ def start_scoring(
 
 @job
 def stream_segment_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Move donors between value segments as their updates arrive, under a model that stays fixed."""
+    """Move donors between value segments as their updates arrive, under a model that stays fixed.
+
+    Returns the table `donor_segments`: the centre and segment of each updated donor's newest update.
+    """
     workspace = Workspace(spark, out_dir)
 
     def fit() -> DataFrame:
@@ -48,4 +52,4 @@ def stream_segment_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
         lambda: replay_updates(data_dir, workspace, [DONOR_ID, *RECENCY, *VALUE_FEATURES]),
     )
     finish(start_scoring(updates, Segmentation.from_table(stored), workspace))
-    return donor_segments(workspace).read().select(DONOR_ID, "update_id", "centre_id", "segment")
+    return donor_segments(workspace).read().select(DONOR_ID, UPDATE_ID, "centre_id", "segment")

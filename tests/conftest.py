@@ -1,7 +1,9 @@
 import os
+from functools import partial
 
 import pytest
 
+from cohortmill.runtime import small_table
 from cohortmill.session import build_session
 from tests import made_up
 
@@ -12,7 +14,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        folders = metafunc.config.getoption("--tables") or ["small_tables", "awkward_tables"]
+        folders = metafunc.config.getoption("--tables", None) or ["small_tables", "awkward_tables"]
         metafunc.parametrize("tables", folders, indirect=True)
 
 
@@ -26,11 +28,18 @@ def spark(tmp_path_factory):
         # On a few hundred rows the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as on a cluster, so that tests can make the first one fail.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Makes a DataFrame from `(rows, schema)`."""
+    return partial(small_table, spark)
+
+
 @pytest.fixture
 def tables(request) -> str:
     """Each folder of tables that the jobs are checked on."""
@@ -45,13 +54,3 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     return made_up.awkward_tables(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture(scope="session")
-def identical_tables(tmp_path_factory) -> str:
-    return made_up.identical_tables(tmp_path_factory.mktemp("identical"), 7)
-
-
-@pytest.fixture(scope="session")
-def empty_tables(tmp_path_factory) -> str:
-    return made_up.identical_tables(tmp_path_factory.mktemp("empty"), 0)

@@ -4,6 +4,8 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -60,7 +62,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def plain_record(**changes) -> dict:
     """A complete and valid record."""
-    codes = {name: levels[-1] for name, levels in CODES.items()}
+    codes = {name: max(levels) for name, levels in CODES.items()}
     return dict.fromkeys(MEASURES, 0.1) | codes | dict.fromkeys(DATE_TEXTS, "1960-05-01") | changes
 
 
@@ -75,7 +77,8 @@ def random_record(random: Random) -> dict:
         if random.random() < (0.25 if name in ("income", "wealth2", "timelag", "dob") else 0.004):
             record[name] = random.choice(MISSING_NUMBERS if name in MEASURES else MISSING_TEXTS)
         elif name not in MEASURES and random.random() < 0.03:
-            record[name] = random.choice(MISSING_TEXTS + (BAD_DATES + RARE_DATES if name in DATE_TEXTS else STRAY_CODES))
+            oddities = BAD_DATES + RARE_DATES if name in DATE_TEXTS else STRAY_CODES
+            record[name] = random.choice(MISSING_TEXTS + oddities)
     if random.random() < 0.02:
         record |= dict.fromkeys(random.sample(["timelag", "hit", "lastgift", "fedgov"], 2), random.uniform(200, 900))
     return record
@@ -89,7 +92,8 @@ def csv_line(donor_id, record: dict, remark: str = " ") -> str:
 def broken_lines() -> list[str]:
     record = plain_record()
     good = csv_line(1, record)
-    remarks = ['"a, ""b"" \\"', '""""', '"x' + '"",' * 9000 + '"', 'say "hi"', '"open', ' "padded"', '"a"b', "\\", "#", "\0"]
+    remarks = ['"a, ""b"" \\"', '""""', '"x' + '"",' * 9000 + '"']
+    remarks += ['say "hi"', '"open', ' "padded"', '"a"b', "\\", "#", "\0"]
     ids = ["", " ", "NA", "-1", "1.0", "0007", '"12"', "1" * 18, "1" * 19, "１", "#4", " 5"]
     amounts = ["$25", '"1,250"', "1e3", ".5", "5.", "+5", " 5", "Infinity", "-0", '"-3.50"', '"NA"', '" "', '""', "　"]
     return [
@@ -125,7 +129,7 @@ def awkward_tables(folder: Path) -> str:
 
     updates = []
     for update_id in random.sample(range(10_000), 260):
-        received_at = datetime(2020, 1, 1) + timedelta(days=random.choice([0, 30, 31, 59, 60, 150]), hours=23, minutes=59)
+        received_at = datetime(2020, 1, 1, 23, 59) + timedelta(days=random.choice([0, 30, 31, 59, 60, 150]))
         changed_at = random.choice([received_at] * 6 + [received_at - timedelta(days=20), None])
         donor_id = random.choice([donor_ids[0]] * 40 + donor_ids[:60] + list(range(1, 20)) + [None] * 4)
         keys = {"update_id": update_id, "donor_id": donor_id, "changed_at": changed_at, "received_at": received_at}
@@ -156,11 +160,12 @@ def awkward_tables(folder: Path) -> str:
 
 def identical_tables(folder: Path, n_donors: int) -> str:
     """Tables in which all donors are alike, so that every column is constant."""
-    ids, record, moment = range(1, n_donors + 1), plain_record(), datetime(2020, 3, 1)
+    ids, record = range(1, n_donors + 1), plain_record()
+    times = dict.fromkeys(["changed_at", "received_at"], datetime(2020, 3, 1))
     return write_tables(
         folder,
         donors=[record | {"donor_id": i, "list_id": 1, "chapter": "North", "tract": "1"} for i in ids],
-        donor_updates=[record | {"update_id": i, "donor_id": i, "changed_at": moment, "received_at": moment} for i in ids],
+        donor_updates=[record | times | {"update_id": i, "donor_id": i} for i in ids],
         donor_export=[{"line_id": i, "file_name": "a.csv", "line_text": csv_line(i, record)} for i in ids],
         donor_cells=[{"donor_id": i, "cell_id": i % 2} for i in ids],
         mail_cells=[{"cell_id": 0, "programme": "even"}, {"cell_id": 1, "programme": "odd"}],
@@ -176,3 +181,11 @@ def starting_centres(random: Random) -> dict[str, list[dict]]:
         points += [points[0], dict.fromkeys(features, -40.0)]
         tables[table] = [point | {"centre_id": i} for i, point in zip(random.sample(range(-5, 2**40), 9), points)]
     return tables
+
+
+def planted_groups(sizes: list[int]) -> pd.DataFrame:
+    """`(truth, x, y)` for up to four tight groups that lie far apart, the fourth very far."""
+    middles = np.array([[0, 0], [20, 0], [0, 20], [100, 100]])
+    truth = np.repeat(range(len(sizes)), sizes)
+    x, y = (middles[truth] + np.random.default_rng(0).uniform(-0.7, 0.7, (len(truth), 2))).T
+    return pd.DataFrame({"truth": truth, "x": x, "y": y})

@@ -1,12 +1,16 @@
-"""Comparing results, and querying a folder of tables with DuckDB."""
+"""Comparing results, querying a folder of tables with DuckDB, and making things go wrong."""
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortmill.definitions import definition
 from cohortmill.sources.tables import table_path
@@ -49,6 +53,16 @@ def frame(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     return table.to_pandas() if isinstance(table, pa.Table) else table
 
 
+def spark_frame(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    """The rows as a Spark DataFrame, with NaN as null."""
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
+def rows_of(df: DataFrame) -> list[tuple]:
+    """All rows in ascending order, null first."""
+    return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal columns and equal rows in any order. Fractions may differ by rounding; whole numbers may not."""
     actual, expected = frame(actual), frame(expected)
@@ -76,3 +90,53 @@ def values(df: DataFrame, name: str) -> list:
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    placed = frame(df.withColumn("partition", F.spark_partition_id()))
+    return placed.partition.value_counts(normalize=True).max()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def failing_once(df: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has passed them on."""
+
+    def flaky(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This failure is made up for the test.")
+
+    return df.mapInArrow(flaky, df.schema)
+
+
+class Stopped(Exception):
+    """Stands for a run that is killed."""
+
+
+def watched(
+    monkeypatch, owner, name: str, stop_at_call: int | None = None, before_call: dict[int, Callable] | None = None
+) -> list[tuple]:
+    """Record the arguments of every call to a function, and stop the run or interfere at given calls, from 1."""
+    function, calls = getattr(owner, name), []
+
+    def wrapper(*args, **options):
+        calls.append(args)
+        if len(calls) == stop_at_call:
+            raise Stopped
+        if len(calls) in (before_call or {}):
+            before_call[len(calls)]()
+        return function(*args, **options)
+
+    monkeypatch.setattr(owner, name, wrapper)
+    return calls
