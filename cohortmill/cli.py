@@ -1,11 +1,13 @@
 """The command line: `python -m cohortmill list | describe | run | study`."""
 
 import argparse
+import dataclasses
 import inspect
+import logging
 from collections.abc import Sequence
 
 from cohortmill.jobs import catalogue
-from cohortmill.plans.settings import SEED
+from cohortmill.plans.settings import SEED, StudyConfig
 from cohortmill.plans.study import run_study
 from cohortmill.session import build_session
 from cohortmill.sources.workspace import Workspace
@@ -13,6 +15,8 @@ from cohortmill.sources.workspace import Workspace
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cohortmill").setLevel(logging.INFO)
     args.command(args)
 
 
@@ -33,8 +37,9 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _study(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
-    run_study(spark, args.csv_dir, args.out_dir, args.seed, args.by_header or bool(args.id_column), args.id_column)
+    config = StudyConfig(**{field.name: getattr(args, field.name) for field in dataclasses.fields(StudyConfig)})
+    spark, by_header = build_session(args.master), args.by_header or bool(args.id_column)
+    run_study(spark, args.csv_dir, args.out_dir, args.seed, config, by_header, args.id_column)
     print(Workspace(spark, args.out_dir).location("labels"))
 
 
@@ -58,6 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("csv_dir", help="folder with the CSV files")
     study.add_argument("--by-header", action="store_true", help="find the study columns by name, in any layout")
     study.add_argument("--id-column", help="the header's name for the donor id; implies --by-header")
+    for field in dataclasses.fields(StudyConfig):
+        flag = "--" + field.name.replace("_", "-")
+        study.add_argument(flag, type=field.type, default=field.default, metavar="N", help="default: %(default)s")
     for command in (run, study):
         command.add_argument("out_dir", help="folder for the written tables; give the same one to resume")
         command.add_argument("--seed", type=int, default=SEED, help="seed of the random starts (default: %(default)s)")

@@ -6,6 +6,7 @@ differ by start, seed, number of clusters or group. A seed gives the same fit
 however the rows are ordered or partitioned.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -32,6 +33,8 @@ from cohortmill.operators.joins import lookup
 from cohortmill.runtime import materialise, small_table
 from cohortmill.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 300
 
 # A fit from random starts is final once moving its centres to their members' means
@@ -178,6 +181,7 @@ def kmeans_refine(
                 state = {"iteration": F.lit(iteration), "converged": F.lit(converged)}
                 workspace.write_reports({"progress": model.means.to_table(points.spark).withColumns(state)})
             model = _measure(points, model.means, iteration)
+    log.info("k-means %s after %d iterations", "converged" if converged else "stopped", iteration)
     return model
 
 
@@ -247,10 +251,12 @@ def _settle(points: Points, centres: Mapping[Search, np.ndarray], max_iter: int)
             numbered = Centres.numbered(points.features, centres[search])
             unsettled[search] = KMeansModel.from_tally(numbered, sums, iteration)
         if not unsettled:
-            break
+            log.info("k-means on %d features settled after %d iterations", len(points.features), iteration)
+            return models
         models |= unsettled
         candidates = {search: model.centres.points for search, model in unsettled.items() if _little_to_gain(model)}
         centres = _next_centres(points, unsettled, salt=1 + iteration)
+    log.warning("k-means had not settled after %d iterations", max_iter)
     return models
 
 

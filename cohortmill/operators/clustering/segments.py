@@ -132,9 +132,8 @@ def compare_cuts(df: DataFrame, centres: Centres, cuts: Sequence[int]) -> DataFr
 
 def _clusters_around(df: DataFrame, centres: Centres) -> _Clusters:
     clusters = _Clusters(np.zeros(len(centres), np.int64), np.zeros_like(centres.points), np.zeros(len(centres)))
-    for centre_id, size, mean, variance in cluster_spreads(
-        kmeans_assign(df, centres), "centre_id", centres.features
-    ).collect():
+    one_row_per_centre = cluster_spreads(kmeans_assign(df, centres), "centre_id", centres.features)
+    for centre_id, size, mean, variance in one_row_per_centre.collect():
         if centre_id is not None:
             position = centres.ids.searchsorted(centre_id)
             clusters.sizes[position], clusters.means[position], clusters.variances[position] = size, mean, variance

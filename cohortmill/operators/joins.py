@@ -70,9 +70,11 @@ def map_to_segments(df: DataFrame, mapping: Mapping[int, int], micro: str, name:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    partition_rows = max(rows.count() / shuffle_partitions(rows.sparkSession), 1)
-    splits = F.ceil(F.count("*") / partition_rows).cast("int").alias("_splits")
-    return rows.groupBy(*keys).agg(splits).where("_splits > 1")
+    """The keys with more rows than an average partition, and the number of `_splits` that each needs."""
+    sizes = materialise(rows.groupBy(*keys).agg(F.count("*").alias("_size")))
+    partition_rows = sizes.agg(F.sum("_size")).scalar() / shuffle_partitions(rows.sparkSession)
+    splits = F.ceil(F.col("_size") / partition_rows).cast("int")
+    return sizes.select(*keys, splits.alias("_splits")).where("_splits > 1")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

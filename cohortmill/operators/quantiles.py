@@ -118,7 +118,7 @@ def median_by(df: DataFrame, group: str, col: str) -> DataFrame:
 
 
 def _histograms(long: DataFrame, cols: Sequence[str], bin_sql: str) -> list[list[_Span]]:
-    """The occupied bins, in ascending order, of each position of `long` that has values."""
+    """The occupied bins, ascending, of each position that has values. More rows do not make more bins."""
     bins = (
         long.where("value IS NOT NULL")
         .groupBy("position", F.expr(f"bigint({bin_sql})"))

@@ -27,12 +27,12 @@ FILLED_BY_LIST = ("income", "timelag", "wealth2", "domain_code")
 MANY_VALUED = ("timelag", "minramnt", "avggift", "lastgift")
 
 
-def parse(records: DataFrame, cols: Iterable[str]) -> DataFrame:
+def parse(records: DataFrame, cols: Iterable[str], as_of_year: int = settings.AS_OF_YEAR) -> DataFrame:
     """Select what `cols` derive from, with missing values as null, dates parsed and age derived."""
     sources = select_features(records, (settings.DERIVED_FROM.get(name, name) for name in cols))
     present = missing_to_null(sources, _among(sources, [DONOR_ID, UPDATE_ID, *MEASURES, *CODES]))
     dated = encoders.parse_dates(present, _among(sources, DATE_TEXTS), strict=False)
-    return encoders.age_from_date(dated, "dob", settings.AS_OF_YEAR) if "dob" in sources.columns else dated
+    return encoders.age_from_date(dated, "dob", as_of_year) if "dob" in sources.columns else dated
 
 
 def fit_fills(parsed: DataFrame) -> Imputer:

@@ -10,6 +10,7 @@ SEED = 42
 
 # Missing values
 
+# Age is counted up to this year, and never by the clock.
 AS_OF_YEAR = 2020
 # Too often missing to be of use, and not worth filling.
 SPARSE_COLUMNS = ("veterans", "pvastate", "pcowners")
@@ -30,7 +31,9 @@ FLAG_FILLS = {"major": "0", "pepstrfl": "0"}
 
 # Codes and their encodings
 
+# The number that each code of a yes/no column stands for.
 BINARY_CODES = {"homeownr": {"H": 1, "U": 0}, "major": {"X": 1}, "pepstrfl": {"X": 1}}
+# These gender codes are merged into O. F is the baseline of the two dummies.
 OTHER_GENDERS = ("C", "J", "U", "A")
 GENDER_DUMMIES = {"male": "M", "other": "O"}
 # Urbanicity (urban, suburb, town, rural, city) followed by the neighbourhood's standing.
@@ -76,8 +79,10 @@ WHISKERS = {"income": 1.5, "timelag": 1.5, "minramnt": 5, "hit": 1.5, "avggift":
 
 # Outlier screens
 
-N_SIGMA = 5
+# The long-tailed columns, and how many deviations above the mean a value in them may lie.
+N_SIGMA = 5.0
 SIGMA_COLUMNS = tuple("timelag minramnt hit avggift malevet localgov fedgov afc4 afc6 numprm12 lastgift".split())
+# The measures that are clustered to find rare combinations, and the size up to which a cluster is rare.
 SCREEN_FEATURES = tuple(
     """
     income timelag minramnt hit avggift cardprom malevet localgov stategov fedgov eth7
@@ -97,6 +102,7 @@ PREPARED_COLUMNS = (
     *("wealth2", "homeownr", "major", "pepstrfl", "lastdate", "maxadate"),
     *INDICATORS,
 )
+# Of each view's columns some are standardised, and of those a few weakly correlated ones are clustered.
 VALUE_VIEW = (
     *"income minramnt avggift cardprom numprom hit timelag numprm12 lastgift major lastdate maxadate wealth2".split(),
     *MAJOR_DONOR_INDICATORS,
@@ -131,3 +137,26 @@ class Perspective:
 
 VALUE = Perspective("value", VALUE_FEATURES, VALUE_FEATURES)
 SOCIAL = Perspective("social", SOCIAL_FEATURES, SOCIAL_SCALED)
+
+
+@dataclass(frozen=True)
+class StudyConfig:
+    """The numbers that an analyst may vary from one run of the study to the next."""
+
+    as_of_year: int = AS_OF_YEAR
+    n_sigma: float = N_SIGMA
+    screen_clusters: int = SCREEN_CLUSTERS
+    screen_starts: int = SCREEN_STARTS
+    small_cluster_size: int = SMALL_GROUP_SIZE
+    small_cluster_share: Fraction = SMALL_GROUP_SHARE
+    segment_clusters: int = SEGMENT_CLUSTERS
+    segment_starts: int = SEGMENT_STARTS
+    n_segments: int = N_SEGMENTS
+
+    def __post_init__(self):
+        for name, value in vars(self).items():
+            if value <= 0:
+                raise ValueError(f"{name} must be positive, not {value}.")
+
+
+DEFAULTS = StudyConfig()

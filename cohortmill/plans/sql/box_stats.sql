@@ -2,7 +2,8 @@
 -- Quartiles, whiskers and the counts beyond them.
 WITH boxes AS (
     SELECT
-        column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS q2, quantile_cont(value, 0.75) AS q3,
+        column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS q2,
+        quantile_cont(value, 0.75) AS q3,
         CASE
             WHEN column_name IN ('income', 'timelag', 'hit', 'avggift') THEN 1.5
             WHEN column_name = 'malevet' THEN 2.5

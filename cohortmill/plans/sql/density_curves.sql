@@ -1,7 +1,8 @@
 -- uses: plotted_values
 -- Gaussian kernel densities at 200 points, with Scott's bandwidth.
 WITH shapes AS (
-    SELECT column_name, count(*) AS n, min(value) AS lo, max(value) AS hi, stddev_samp(value) * pow(n, -0.2) AS bandwidth
+    SELECT column_name, count(*) AS n, min(value) AS lo, max(value) AS hi,
+        stddev_samp(value) * pow(n, -0.2) AS bandwidth
     FROM plotted_values
     GROUP BY column_name
     HAVING lo < hi

@@ -4,7 +4,8 @@ WITH shapes AS (
     SELECT
         column_name, count(*) AS n, min(value) AS lo, max(value) AS hi,
         quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr,
-        least(CASE WHEN lo = hi THEN 1 WHEN iqr = 0 THEN floor(sqrt(n)) ELSE ceil((hi - lo) / (2 * iqr / pow(n, 1 / 3))) END, 50)::INT AS b
+        least(CASE WHEN lo = hi THEN 1 WHEN iqr = 0 THEN floor(sqrt(n))
+            ELSE ceil((hi - lo) / (2 * iqr / pow(n, 1 / 3))) END, 50)::INT AS b
     FROM plotted_values
     GROUP BY column_name
 ),

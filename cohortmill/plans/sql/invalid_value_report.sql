@@ -18,6 +18,7 @@ WHERE NOT CASE column_name
     WHEN 'mdmaud_r' THEN bad_value IN ('C', 'L', 'D', 'I', 'X')
     WHEN 'mdmaud_f' THEN bad_value IN ('1', '2', '5', 'X')
     WHEN 'mdmaud_a' THEN bad_value IN ('L', 'C', 'M', 'T', 'X')
-    ELSE regexp_full_match(bad_value, '\d{4}-\d\d-\d\d') AND bad_value >= '0001' AND try_cast(bad_value AS DATE) IS NOT NULL
+    ELSE regexp_full_match(bad_value, '\d{4}-\d\d-\d\d') AND bad_value >= '0001'
+        AND try_cast(bad_value AS DATE) IS NOT NULL
 END
 GROUP BY ALL

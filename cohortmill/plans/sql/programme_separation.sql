@@ -5,7 +5,8 @@ WITH members AS (
     FROM value_points JOIN donor_programmes USING (donor_id)
     WHERE update_id IS NULL
 ),
-shapes AS (SELECT programme AS target, feature, count(*) AS n, avg(x) AS mean, var_pop(x) AS variance FROM members GROUP BY ALL),
+shapes AS (SELECT programme AS target, feature, count(*) AS n, avg(x) AS mean, var_pop(x) AS variance
+    FROM members GROUP BY ALL),
 distances AS (
     SELECT donor_id, programme, target, n, sum(pow(x - mean, 2) + variance) AS distance
     FROM members JOIN shapes USING (feature)

@@ -7,7 +7,8 @@ WITH recorded AS (
     )
 ),
 pairs AS (
-    SELECT a.column_name AS feature_a, b.column_name AS feature_b, a.value AS x, b.value AS y, x + y IS NOT NULL AS has_both
+    SELECT a.column_name AS feature_a, b.column_name AS feature_b, a.value AS x, b.value AS y,
+        x + y IS NOT NULL AS has_both
     FROM recorded a JOIN recorded b USING (donor_id)
 ),
 ranks AS (

@@ -1,6 +1,7 @@
 """The output folder of a job."""
 
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Callable, Container, Mapping, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from cohortmill.runtime import in_parallel
 from cohortmill.session import shared_folder
 
+log = logging.getLogger(__name__)
+
 VERSION_NAME = re.compile(r"(\d+)-(.+)")
 
 
@@ -39,6 +42,7 @@ class Workspace:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/cohortmill-{uuid.uuid4().hex}"
         self.run_key = run_key
+        # Nobody can come back to a folder that was made up here, so its inputs need no key.
         self._is_new = not root
 
     @classmethod
@@ -99,7 +103,10 @@ class Workspace:
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the table if this run has finished it, else build and write it."""
-        return self.read(name) if self.finished(name) else self.write(name, build())
+        if not self.finished(name):
+            return self.write(name, build())
+        log.info("Reusing %s/%s", self.root, name)
+        return self.read(name)
 
     # Tables that grow by numbered batches
 
@@ -134,6 +141,7 @@ class Workspace:
         path = f"{self.root}/{name}/{max(taken, default=0) + 1:06d}-{label}"
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, format=form, partitionBy=list(partition_by) or None)
+        log.info("Wrote %s", path)
         return path
 
     def _versions(self, name: str, finished_only: bool = True) -> list[Version]:
