@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.runtime import collect_small
+from cohortmill.sources.files import landing_reader
 from cohortmill.sources.tables import UPDATE_SCHEMA, table_path
 from cohortmill.sources.workspace import Workspace
 
@@ -18,7 +19,7 @@ MAX_MONTHS = 1200
 
 def stream_updates(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The updates in a folder of Parquet files, oldest file first."""
-    return spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    return landing_reader(spark, files_per_batch).schema(UPDATE_SCHEMA).parquet(str(folder))
 
 
 def files_per_batch(n_files: int) -> int:
@@ -35,6 +36,8 @@ def replay_updates(data_dir: str, workspace: Workspace, cols: Sequence[str] = ("
     spark, path = workspace.spark, table_path(data_dir, "donor_updates")
     table = spark.read.schema(UPDATE_SCHEMA).parquet(path).select(*cols)
     files = table.inputFiles()
+    if not files:
+        raise FileNotFoundError(f"No updates have landed in {path} yet.")
     if [basename(file) for file in files] != [basename(path)]:
         return stream_updates(spark, path, files_per_batch(len(files))).select(*cols)
     staging = workspace.keyed_by([path])

@@ -3,9 +3,11 @@
 import hashlib
 import logging
 import re
+import sys
 import uuid
-from collections.abc import Callable, Container, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from functools import partial
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +15,29 @@ from pyspark.sql import functions as F
 
 from cohortmill.runtime import in_parallel
 from cohortmill.session import shared_folder
+from cohortmill.sources.files import Files
 
 log = logging.getLogger(__name__)
 
-VERSION_NAME = re.compile(r"(\d+)-(.+)")
+ALL_BATCHES = range(sys.maxsize)
+NO_BATCH = -1
 
+_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<run_key>\w+)(?:-batch(?P<batch_id>\d+))?")
+
+
+class _Write(NamedTuple):
+    """One numbered folder of a table. It holds the whole table, or one batch of it."""
 
-class Version(NamedTuple):
     number: int
-    label: str
+    run_key: str
+    batch_id: int
     path: str
 
 
 class Workspace:
     """Named Parquet tables under one folder, written so that a job can stop at any moment.
 
-    Every write goes to a new numbered folder, `<root>/<table>/<number>-<label>`,
+    Every write goes to a new numbered folder, `<root>/<table>/<number>-<run key>`,
     and counts once Spark has put its `_SUCCESS` marker there. Readers take the
     newest such folder. So a rerun replaces a table in one step, a stopped write
     leaves the previous table whole, and nothing is ever deleted.
@@ -44,6 +53,7 @@ class Workspace:
         self.run_key = run_key
         # Nobody can come back to a folder that was made up here, so its inputs need no key.
         self._is_new = not root
+        self._files = Files(spark, self.root)
 
     @classmethod
     def for_run(cls, spark: SparkSession, root: str | None, inputs: Sequence[str], settings=None) -> "Workspace":
@@ -88,18 +98,18 @@ class Workspace:
 
     def location(self, name: str) -> str:
         """The folder that holds the table now, for tools that read it directly."""
-        versions = self._versions(name)
-        if not versions:
+        newest = next(self._finished_writes(name), None)
+        if newest is None:
             raise FileNotFoundError(f"No finished table '{name}' under {self.root}.")
-        return versions[-1].path
+        return newest.path
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 
     def finished(self, name: str) -> bool:
         """Whether the table as it stands was written by this run."""
-        versions = self._versions(name)
-        return bool(versions) and versions[-1].label == self.run_key
+        newest = next(self._finished_writes(name), None)
+        return newest is not None and newest.run_key == self.run_key
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the table if this run has finished it, else build and write it."""
@@ -111,47 +121,49 @@ class Workspace:
     # Tables that grow by numbered batches
 
     def append(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
-        """Add one batch to a table. Adding a batch again replaces it, so replays double nothing."""
+        """Add the next batch to a table. Adding a batch again replaces it, so replays double nothing."""
         path = self._save(name, f"{self.run_key}-batch{batch_id}", df)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def batches(self, name: str) -> dict[int, str]:
-        """The folder of each batch that this run has added to the table."""
-        prefix = f"{self.run_key}-batch"
-        return {
-            int(version.label.removeprefix(prefix)): version.path
-            for version in self._versions(name)
-            if version.label.startswith(prefix)
-        }
-
-    def read_batches(self, name: str, batch_ids: Container[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        paths = [path for batch_id, path in self.batches(name).items() if batch_ids is None or batch_id in batch_ids]
+    def batches(self, name: str, batch_ids: Container[int] = ALL_BATCHES) -> dict[int, str]:
+        """The folder of each of the given batches that this run has added to the table."""
+        return {write.batch_id: write.path for write in sorted(self._finished_writes(name, batch_ids))}
+
+    def last_batch(self, name: str, batch_ids: Container[int] = ALL_BATCHES) -> int:
+        """The last of the given batches that this run has added to the table, or NO_BATCH."""
+        return next((write.batch_id for write in self._finished_writes(name, batch_ids)), NO_BATCH)
+
+    def read_batches(self, name: str, batch_ids: Container[int] = ALL_BATCHES) -> DataFrame:
+        paths = self.batches(name, batch_ids).values()
         if not paths:
             raise FileNotFoundError(f"No finished batch of '{name}' under {self.root}.")
         return self.spark.read.parquet(*paths)
 
     def batch_pattern(self, name: str) -> str:
         """One glob that matches the folders of all batches, for readers that take a single path."""
-        folders = ",".join(path.rpartition("/")[2] for path in self.batches(name).values())
+        folders = ",".join(map(basename, self.batches(name).values()))
         return f"{self.root}/{name}/{{{folders}}}"
 
     def _save(self, name: str, label: str, df: DataFrame, form="parquet", partition_by: Sequence[str] = ()) -> str:
-        taken = [version.number for version in self._versions(name, finished_only=False)]
-        path = f"{self.root}/{name}/{max(taken, default=0) + 1:06d}-{label}"
+        number = max((write.number for write in self._writes(name)), default=0) + 1
+        path = f"{self.root}/{name}/{number:06d}-{label}"
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, format=form, partitionBy=list(partition_by) or None)
         log.info("Wrote %s", path)
         return path
 
-    def _versions(self, name: str, finished_only: bool = True) -> list[Version]:
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        table = hadoop_path(f"{self.root}/{name}")
-        files = table.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        versions = []
-        for entry in files.listStatus(table) if files.exists(table) else ():
-            if found := VERSION_NAME.fullmatch(entry.getPath().getName()):
-                path = f"{self.root}/{name}/{found[0]}"
-                if not finished_only or files.exists(hadoop_path(path, "_SUCCESS")):
-                    versions.append(Version(int(found[1]), found[2], path))
-        return sorted(versions)
+    def _writes(self, name: str) -> Iterator[_Write]:
+        for folder in self._files.names_in(f"{self.root}/{name}"):
+            if found := _FOLDER_NAME.fullmatch(folder):
+                batch_id = int(found["batch_id"] or NO_BATCH)
+                yield _Write(int(found["number"]), found["run_key"], batch_id, f"{self.root}/{name}/{folder}")
+
+    def _finished_writes(self, name: str, batch_ids: Container[int] | None = None) -> Iterator[_Write]:
+        """Newest first: all writes of the whole table, or this run's writes of the given batches."""
+        for write in sorted(self._writes(name), reverse=True):
+            if batch_ids is None:
+                is_wanted = write.batch_id == NO_BATCH
+            else:
+                is_wanted = write.run_key == self.run_key and write.batch_id in batch_ids
+            if is_wanted and self._files.exists(f"{write.path}/_SUCCESS"):
+                yield write

@@ -43,7 +43,7 @@ def issue_receipts(workspace: Workspace) -> DataFrame:
     """
     receipts = UpsertTable(workspace, "receipts", "file_name", ["last_batch"])
     first = receipts.last_batch() + 1
-    last = max(workspace.batches("records").keys() & workspace.batches("quarantine").keys(), default=-1)
+    last = min(workspace.last_batch("records"), workspace.last_batch("quarantine"))
     if last >= first:
         lines = _loaded_lines(workspace, first, last)
         if (earlier := receipts.history()) is not None:

@@ -1,19 +1,20 @@
 """Tables that a stream updates batch by batch, such that replaying a batch changes nothing."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from cohortmill.operators.latest import newest_per_key
-from cohortmill.sources.workspace import Workspace
+from cohortmill.sources.workspace import ALL_BATCHES, NO_BATCH, Workspace
 
+NOW = ALL_BATCHES.stop
 
-def state_before(workspace: Workspace, name: str, batch_id: float = math.inf) -> DataFrame | None:
+
+def state_before(workspace: Workspace, name: str, batch_id: int = NOW) -> DataFrame | None:
     """What the last batch before `batch_id` wrote, so that a replayed batch never builds on its own first attempt."""
-    earlier = {number: path for number, path in workspace.batches(name).items() if number < batch_id}
-    return workspace.spark.read.parquet(earlier[max(earlier)]) if earlier else None
+    last = workspace.last_batch(name, range(batch_id))
+    return None if last == NO_BATCH else workspace.read_batches(name, [last])
 
 
 @dataclass(frozen=True)
@@ -38,21 +39,22 @@ class UpsertTable:
             self.workspace.append(f"{self.name}/snapshots", self.read(batch_id + 1), batch_id)
         return written
 
-    def read(self, before: float = math.inf) -> DataFrame | None:
+    def read(self, before: int = NOW) -> DataFrame | None:
         """The table as it stood before a batch, or as it stands now. None if nothing had been written."""
         history = self.history(before)
         return None if history is None else newest_per_key(history, self.key, self.order_by)
 
-    def history(self, before: float = math.inf) -> DataFrame | None:
+    def history(self, before: int = NOW) -> DataFrame | None:
         """Like `read`, but with replaced rows still among the current ones, to be filtered before reducing."""
         folders = self._folders(before)
         return self.workspace.spark.read.parquet(*folders) if folders else None
 
     def last_batch(self) -> int:
-        return max(self.workspace.batches(f"{self.name}/changes"), default=-1)
-
-    def _folders(self, before: float) -> list[str]:
-        snapshots, changes = (self.workspace.batches(f"{self.name}/{part}") for part in ("snapshots", "changes"))
-        folded = max((number for number in snapshots if number < before), default=-1)
-        since = [path for number, path in changes.items() if folded < number < before]
-        return [snapshots[folded], *since] if folded in snapshots else since
+        return self.workspace.last_batch(f"{self.name}/changes")
+
+    def _folders(self, before: int) -> list[str]:
+        """The last snapshot before a batch, and the changes since that snapshot."""
+        folded = self.workspace.last_batch(f"{self.name}/snapshots", range(before))
+        snapshot = self.workspace.batches(f"{self.name}/snapshots", [folded])
+        since = self.workspace.batches(f"{self.name}/changes", range(folded + 1, before))
+        return [*snapshot.values(), *since.values()]

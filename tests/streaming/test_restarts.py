@@ -1,6 +1,8 @@
 """A stream that stops between writing a batch and committing it loses and doubles nothing when it goes on."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -73,19 +75,20 @@ def test_centres_do_not_depend_on_where_a_month_is_cut_or_the_stream_stops(spark
     assert_same_rows(centres, JOBS["stream_centre_refresh"](spark, awkward_tables))
 
 
-def test_files_are_loaded_once_and_a_file_in_parts_gets_one_receipt(spark, tmp_path):
+def test_files_of_any_age_are_loaded_once_and_a_file_in_parts_gets_one_receipt(spark, tmp_path):
     landing, workspace = tmp_path / "landing", Workspace(spark, tmp_path / "out")
     (landing / "file=big.csv").mkdir(parents=True)
 
-    def deliver(**files: list) -> list[tuple]:
+    def deliver(days_old: int, **files: list) -> list[tuple]:
         for name, donor_ids in files.items():
             lines = [made_up.csv_line(donor_id, made_up.plain_record(lastgift=5.0)) for donor_id in donor_ids]
             path = landing / "file=big.csv" / name if name.startswith("part") else landing / f"{name}.csv"
             path.write_text("\n".join([made_up.HEADER, *lines]))
+            os.utime(path, (time.time() - days_old * 86400,) * 2)
         finish(start_csv_load(csv.stream_lines(spark, landing, 10), workspace))
         return rows_of(issue_receipts(workspace))
 
-    assert deliver(small=[1, 1, "bad"], part1=[2, 3]) == [("big.csv", 2, 0, 2, 10), ("small.csv", 2, 1, 1, 10)]
+    assert deliver(0, small=[1, 1, "bad"], part1=[2, 3]) == [("big.csv", 2, 0, 2, 10), ("small.csv", 2, 1, 1, 10)]
     lose_last_commits(tmp_path / "out")
-    assert deliver(part2=[3, 4], empty=[]) == [("big.csv", 4, 0, 3, 20), ("small.csv", 2, 1, 1, 10)]
+    assert deliver(90, part2=[3, 4], empty=[]) == [("big.csv", 4, 0, 3, 20), ("small.csv", 2, 1, 1, 10)]
     assert rows_of(workspace.read_batches("records").select("donor_id")) == [(1,), (1,), (2,), (3,), (3,), (4,)]

@@ -19,17 +19,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-@pytest.mark.parametrize("name", JOB_SETTINGS)
-def test_job_settings_never_override_the_sessions_own(spark, name):
-    session = spark.newSession()
-    session.conf.unset(name)
-    own_choice = session.conf.get(name)
+def test_job_settings_fill_gaps_but_never_override_the_sessions_own(spark):
+    session, own_choice = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    for name in JOB_SETTINGS:
+        session.conf.unset(name)
+    session.conf.set(own_choice, "65535")
     apply_job_settings(session)
-    assert session.conf.get(name) == JOB_SETTINGS[name] != own_choice
-
-    session.conf.set(name, own_choice)
-    apply_job_settings(session)
-    assert session.conf.get(name) == own_choice
+    assert {name: session.conf.get(name) for name in JOB_SETTINGS} == JOB_SETTINGS | {own_choice: "65535"}
 
 
 def test_a_table_that_should_be_small_is_not_fetched_if_it_is_large(spark):
