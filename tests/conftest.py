@@ -6,6 +6,7 @@ import pytest
 from cohortmill.runtime import small_table
 from cohortmill.session import build_session
 from tests import made_up
+from tests.support import Run, run_jobs
 
 
 def pytest_addoption(parser):
@@ -43,7 +44,19 @@ def table(spark):
 @pytest.fixture
 def tables(request) -> str:
     """Each folder of tables that the jobs are checked on."""
-    return request.param if os.path.isdir(request.param) else request.getfixturevalue(request.param)
+    return _folder(request, request.param)
+
+
+@pytest.fixture
+def run(selected_runs, job, tables) -> Run:
+    """The outcome of the job that the test checks."""
+    return selected_runs[job, tables].result()
+
+
+@pytest.fixture(scope="session")
+def selected_runs(request, spark):
+    selected = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
+    return run_jobs(spark, [(params["job"], _folder(request, params["tables"])) for params in selected])
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +67,7 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     return made_up.awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+def _folder(request, path_or_fixture: str) -> str:
+    return path_or_fixture if os.path.isdir(path_or_fixture) else request.getfixturevalue(path_or_fixture)

@@ -1,23 +1,54 @@
-"""Comparing results, querying a folder of tables with DuckDB, and making things go wrong."""
+"""Running jobs, comparing results, querying a folder of tables with DuckDB, and making things go wrong."""
 
+import inspect
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.definitions import definition
+from cohortmill.jobs import catalogue
 from cohortmill.sources.tables import table_path
+from cohortmill.sources.workspace import Workspace
 
 TABLES = "donors donor_export donor_updates donor_cells mail_cells value_starts social_starts screen_starts".split()
 
 
+class Run(NamedTuple):
+    """What a job returned and what it wrote."""
+
+    rows: pa.Table
+    written: Workspace
+
+
+def run_jobs(spark: SparkSession, wanted: Iterable[tuple[str, str]]) -> dict[tuple[str, str], Future[Run]]:
+    """Run each `(job, folder of tables)`. On small tables planning is nearly all the work, so several run at a time."""
+    jobs = catalogue()
+
+    def run(name: str, data_dir: str) -> Run:
+        written = Workspace(spark)
+        options = {"out_dir": written.root} if "out_dir" in inspect.signature(jobs[name]).parameters else {}
+        return Run(jobs[name](spark, data_dir, **options).toArrow(), written)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {pair: pool.submit(run, *pair) for pair in dict.fromkeys(wanted)}
+
+
+def checks(*jobs: str) -> pytest.MarkDecorator:
+    """Name the jobs whose outcome a test gets as the fixture `run`."""
+    return pytest.mark.parametrize("job", jobs)
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
