@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from cohortmill.functions.sql import quoted
 from cohortmill.operators.columns import cast_columns, select_features
-from cohortmill.runtime import cached, materialise
+from cohortmill.runtime import cached, materialise_for_iterating
 
 WEIGHT = "_weight"
 # With more features than this hardly any two rows are equal, and counting them would waste a shuffle.
@@ -98,11 +98,8 @@ def cached_points(weighted: DataFrame, features: Sequence[str], group: str | Non
     rows = weighted.selectExpr(
         f"bigint({quoted(group) if group else 0}) AS _group", f"double({WEIGHT}) AS {WEIGHT}", *map(quoted, features)
     )
-    blocks = materialise((rows.sortWithinPartitions("_group") if group else rows).mapInArrow(_pack, BLOCK_SCHEMA))
-    cores = weighted.sparkSession.sparkContext.defaultParallelism
-    if 2 * blocks.rdd.getNumPartitions() <= cores and (n_blocks := blocks.count()) > cores:
-        blocks = materialise(blocks.repartition(cores))
-    with cached(blocks):
+    packed = (rows.sortWithinPartitions("_group") if group else rows).mapInArrow(_pack, BLOCK_SCHEMA)
+    with cached(materialise_for_iterating(packed, min_rows_per_core=1)) as blocks:
         yield Points(blocks, features)
 
 

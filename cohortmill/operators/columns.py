@@ -78,18 +78,16 @@ def find_duplicate_columns(df: DataFrame, cols: Sequence[str], key: str) -> dict
     One pass fingerprints every column together with the row key. Only columns
     with the same fingerprint are then compared value by value.
     """
-    types = {name: df.schema[name].dataType for name in cols}
-
-    def comparable(name: str) -> str:
-        # Adding 0 turns -0.0 into 0.0.
-        return f"double({quoted(name)}) + 0" if isinstance(types[name], NumericType) else quoted(name)
 
     def family(name: str) -> str:
-        return "number" if isinstance(types[name], NumericType) else types[name].simpleString()
-
-    hashes = ", ".join(f"xxhash64({quoted(key)}, {comparable(name)})" for name in cols)
-    long = df.selectExpr(f"posexplode(array({hashes})) AS (position, hash)")
-    prints = {cols[position]: xor for position, xor in long.groupBy("position").agg(F.bit_xor("hash")).collect()}
+        data_type = df.schema[name].dataType
+        return "number" if isinstance(data_type, NumericType) else data_type.simpleString()
+
+    as_numbers = [f"double({quoted(name)})" if family(name) == "number" else f"hash({quoted(name)})" for name in cols]
+    long = df.selectExpr(f"{quoted(key)} AS key", f"posexplode(array({', '.join(as_numbers)})) AS (position, value)")
+    # Adding 0 turns -0.0 into 0.0.
+    fingerprints = long.groupBy("position").agg(F.expr("bit_xor(xxhash64(key, value + 0))"))
+    prints = {cols[position]: fingerprint for position, fingerprint in fingerprints.collect()}
     suspects = [
         (name, earlier)
         for position, name in enumerate(cols)

@@ -22,6 +22,14 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialise_for_iterating(df: DataFrame, min_rows_per_core: int) -> DataFrame:
+    """`materialise`, spread over all cores if the table has enough rows for them but too few partitions."""
+    table, cores = materialise(df), df.sparkSession.sparkContext.defaultParallelism
+    if 2 * table.rdd.getNumPartitions() <= cores and table.count() > min_rows_per_core * cores:
+        return materialise(table.repartition(cores))
+    return table
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached for the length of a block. Lost partitions are recomputed."""
