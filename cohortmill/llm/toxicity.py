@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortmill.llm.arrays import bounds_of, distinct, lists_of, small_batches, struct_of
+from cohortmill.llm.arrays import bounds_of, distinct, lists_of, owners, ranges, small_batches, struct_of
 from cohortmill.llm.frames import per_text, stored
-from cohortmill.llm.words import ODD
+from cohortmill.llm.words import ODD, split_words
 from cohortmill.runtime import materialise, spread
 
 EXAMPLES_PER_TASK = 20_000
@@ -26,29 +26,25 @@ EXAMPLES_PER_TASK = 20_000
 
 @dataclass(frozen=True)
 class CharacterGrams:
-    """The distinct n-grams of a lower-cased text with a space at either end, hashed into 2**bits buckets."""
+    """The n-grams of a text's lower-cased words, each with a space at either end, hashed into 2**bits buckets.
 
-    sizes: tuple[int, ...] = (3, 4, 5)
+    Keeping within words leaves out the countless chance n-grams, so sizes can be long enough to hold a stem.
+    """
+
+    sizes: tuple[int, ...] = (3, 4, 5, 6, 7, 8, 9)
     bits: int = 22
 
     def __call__(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Ascending `(row, bucket)` pairs, of all buckets or of those that the mask `wanted` marks."""
-        lower = pc.utf8_lower(texts)
-        ends = np.cumsum(pc.utf8_length(lower).to_numpy() + 2)
-        joined = "".join(f" {text} " for text in lower.to_pylist())
-        # Line ends, tabs and other control characters count as spaces.
-        characters = np.maximum(np.frombuffer(joined.encode("utf-32-le"), "<u4"), ord(" ")).astype(np.uint64)
-        found, hashes = [], np.zeros(len(characters) + 1, np.uint64)
-        for size in range(1, max(self.sizes) + 1):
-            hashes = (hashes[:-1] + characters[size - 1 :]) * ODD
-            if size in self.sizes:
-                buckets = (hashes >> (64 - self.bits)).view(np.int64)
-                starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted[buckets])
-                counts = np.diff(np.searchsorted(starts, ends), prepend=0)
-                pairs = np.repeat(np.arange(len(ends)) << self.bits, counts) | buckets[starts]
-                found.append(pairs[starts + size <= np.repeat(ends, counts)])
-        pairs = distinct(np.concatenate(found).astype(np.min_scalar_type(len(ends) << self.bits))).astype(np.int64)
-        return pairs >> self.bits, pairs & ((1 << self.bits) - 1)
+        """Distinct, ascending `(row, bucket)` pairs, of all buckets or of those that the mask `wanted` marks."""
+        words = split_words(texts)
+        coded = words.values.dictionary_encode()
+        buckets, counts = self._of_words(pc.utf8_lower(coded.dictionary), wanted)
+        codes = coded.indices.to_numpy()
+        rows, codes = np.divmod(distinct((owners(np.diff(words.bounds)) << 32 | codes)[counts[codes] > 0]), 1 << 32)
+        narrow = np.min_scalar_type(len(texts) << self.bits)
+        pairs = np.repeat((rows << self.bits).astype(narrow), counts[codes])
+        pairs = distinct(pairs | buckets.astype(narrow)[ranges(bounds_of(counts)[codes], counts[codes])])
+        return (pairs >> self.bits).astype(np.int64), (pairs & ((1 << self.bits) - 1)).astype(np.int64)
 
     def among(self, buckets: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function that gives `(row, position in buckets)` for the n-grams that fall into these ascending buckets."""
@@ -61,6 +57,22 @@ class CharacterGrams:
 
         return find
 
+    def _of_words(self, words: pa.Array, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of each word's n-grams, word after word, and their number for each word."""
+        lengths = pc.utf8_length(words).to_numpy() + 2
+        joined = "".join(f" {word} " for word in words.to_numpy(zero_copy_only=False))
+        characters = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64)
+        word_at, hashes, found = owners(lengths), np.zeros(len(characters) + 1, np.uint64), []
+        for size in range(1, max(self.sizes) + 1):
+            hashes = (hashes[:-1] + characters[size - 1 :]) * ODD
+            if size in self.sizes:
+                starts = np.flatnonzero(word_at[: len(hashes)] == word_at[size - 1 :])
+                buckets = (hashes[starts] >> (64 - self.bits)).view(np.int64)
+                kept = slice(None) if wanted is None else wanted[buckets]
+                found.append(word_at[starts[kept]] << self.bits | buckets[kept])
+        pairs = np.sort(np.concatenate(found), kind="stable")
+        return pairs & ((1 << self.bits) - 1), np.bincount(pairs >> self.bits, minlength=len(words))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -92,33 +104,37 @@ def fit_toxicity_model(
     smoothing: float = 1.0,
     min_evidence: float = 10.0,
     min_ratio: float = 1.5,
-    penalty: float = 10.0,
+    penalty: float = 20.0,
+    balance: float = 0.75,
 ) -> ToxicityModel:
     """Fit on `(text, label)` rows.
 
     An n-gram becomes a feature if its log-count ratio is at least `min_ratio` either
     way and its G statistic at least `min_evidence`. Otherwise the thousands of harmless
     n-grams in a long text would outweigh a few insults. `penalty` is the L2 penalty on
-    the summed loss. The model's size is bounded by the number of buckets.
+    the summed loss. At a `balance` of 0 all examples weigh the same, and at 1 both classes
+    do. The model's size is bounded by the number of buckets.
 
     Without features, as with a single label, every text scores the share of label 1; without examples, 0.
     """
     examples = spread(stored(examples))
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    nothing = np.zeros(0, np.int64), np.zeros(0)
-    if n_toxic in (0, n_examples):
+    n_clean, nothing = n_examples - n_toxic, (np.zeros(0, np.int64), np.zeros(0))
+    if not (n_toxic and n_clean):
         return ToxicityModel(grams, *nothing, np.inf if n_toxic else -np.inf)
 
-    rated = log_count_ratios(examples, grams, n_toxic, n_examples - n_toxic, smoothing)
+    rated = log_count_ratios(examples, grams, n_toxic, n_clean, smoothing)
     telling = rated.where((F.col("evidence") >= min_evidence) & (F.abs("ratio") >= min_ratio))
     table = telling.select("bucket", "ratio").toArrow().sort_by("bucket")
     if not table.num_rows:
-        return ToxicityModel(grams, *nothing, np.log(n_toxic / (n_examples - n_toxic)))
+        return ToxicityModel(grams, *nothing, np.log(n_toxic / n_clean))
 
     buckets, ratios = (values.to_numpy() for values in table.columns)
     vectors = _scaled_vectors(examples, grams, buckets, ratios).repartition(-(-n_examples // EXAMPLES_PER_TASK))
-    regression = LogisticRegression(regParam=penalty / n_examples, standardization=False, maxIter=60, tol=1e-5)
-    fitted = regression.fit(materialise(vectors))
+    toxic_weight = (n_clean / n_toxic) ** balance
+    regression = LogisticRegression(weightCol="weight", standardization=False, maxIter=60, tol=1e-5)
+    regression.setRegParam(penalty / (n_clean + toxic_weight * n_toxic))
+    fitted = regression.fit(materialise(vectors).withColumn("weight", F.pow(toxic_weight, "label")))
     return ToxicityModel(grams, buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
