@@ -93,9 +93,10 @@ def _as_block(words: Sequence[str]) -> bytes:
 
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
-    # Small tables keep a call on a few hundred bytes down to microseconds.
+    # Small tables keep a call down to microseconds. With a target length this strategy leaves literals
+    # uncoded, so that a saving measures matched wording and not the luck of a Huffman table.
     effort = zstandard.ZstdCompressionParameters(
-        window_log=17, hash_log=11, chain_log=11, search_log=4, min_match=4, strategy=zstandard.STRATEGY_LAZY
+        window_log=17, hash_log=13, min_match=4, target_length=1, strategy=zstandard.STRATEGY_FAST
     )
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=effort)
