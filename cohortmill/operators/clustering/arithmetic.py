@@ -6,9 +6,10 @@ import numpy as np
 
 # Point-by-centre scores are computed in pieces of this many, which stay in the CPU cache.
 SCORES_PER_STEP = 1 << 16
+TILE_POINTS = 512
 
 # The columns of a tally. From OFFSETS on, they hold the summed offsets of the members from their centre.
-SIZE, INERTIA, MOVED, OFFSETS = 0, 1, 2, 3
+SIZE, INERTIA, OFFSETS = 0, 1, 2
 
 # Whole-number features put many points exactly between two centres. Distances that differ by
 # less than this share count as tied, so that rounding in a scaler cannot decide between them.
@@ -52,28 +53,51 @@ def nearest(points: np.ndarray, centres: np.ndarray, skip: np.ndarray | None = N
     return labels, offsets
 
 
-def inertia(points: np.ndarray, weights: np.ndarray, candidates: list[np.ndarray]) -> np.ndarray:
-    """One row per set of centres, with the summed squared distance to its nearest centre in single precision."""
-    norms, left = squared_norms(points), _point_factor(points)
-    totals = np.zeros((len(candidates), 1))
-    for i, centres in enumerate(candidates):
-        right = _centre_factor(centres)
-        for step in _steps(len(points), len(centres)):
-            totals[i] += weights[step] @ np.maximum((right.T @ left[step].T).min(axis=0) + norms[step], 0)
-    return totals
+def tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre with the sums that a k-means step needs; tallies of blocks add up."""
+    labels, offsets = nearest(points, centres)
+    terms = [1, squared_norms(offsets), *offsets.T]
+    return np.column_stack([np.bincount(labels, weights * term, len(centres)) for term in terms])
 
 
-def tally(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, earlier: np.ndarray | None = None
-) -> np.ndarray:
-    """One row per centre with the sums that a k-means step needs; tallies of blocks add up.
+class QuickTally:
+    """`tally` for many sets of centres over one block, three times as fast, with distances to about five digits.
 
-    MOVED counts the members that belonged to another of the `earlier` centres.
+    The points are laid out once. Each distance carries its centre's number in its last
+    bits, so a minimum across all points at once finds distances and labels together.
+    Tiles all have one shape, so that a point is rounded alike wherever it lies.
     """
-    labels, offsets = nearest(points, centres)
-    moved = 0 if earlier is None else labels != nearest(points, earlier)[0]
-    terms = [1, squared_norms(offsets), moved, *offsets.T]
-    return np.column_stack([np.bincount(labels, weights * term, len(centres)) for term in terms])
+
+    def __init__(self, points: np.ndarray, weights: np.ndarray, origin: np.ndarray):
+        shifted = points - origin
+        self._origin, self._weights = origin, weights
+        self._weighted = np.ascontiguousarray(shifted.T) * weights
+        factor = np.column_stack([shifted, np.ones(len(points)), squared_norms(shifted)])
+        tiles = np.pad(factor, [(0, -len(points) % TILE_POINTS), (0, 0)]).reshape(-1, TILE_POINTS, factor.shape[1])
+        with np.errstate(over="ignore"):
+            self._tiles = tiles.transpose(0, 2, 1).astype(np.float32, order="C")
+
+    def __call__(self, centres: np.ndarray) -> np.ndarray:
+        k, shifted = len(centres), centres - self._origin
+        label_bits = (1 << (k - 1).bit_length()) - 1
+        numbers = np.arange(k, dtype=np.int32).repeat(TILE_POINTS).reshape(k, TILE_POINTS)
+        least = np.empty((len(self._tiles), TILE_POINTS), np.int32)
+        at_once = max(SCORES_PER_STEP // numbers.size, 1)
+        room = np.empty((at_once, k, TILE_POINTS), np.float32)
+        with np.errstate(all="ignore"):
+            factor = np.column_stack([-2 * shifted, squared_norms(shifted), np.ones(k)]).astype(np.float32)
+            for first in range(0, len(self._tiles), at_once):
+                tiles = self._tiles[first : first + at_once]
+                distances = np.matmul(factor, tiles, out=room[: len(tiles)]).view(np.int32)
+                distances &= 0x7FFFFFFF - label_bits
+                distances |= numbers
+                distances.min(axis=1, out=least[first : first + at_once])
+            least = least.ravel()[: len(self._weights)]
+            labels = (least & label_bits).astype(np.intp)
+            terms = [self._weights, self._weights * least.view(np.float32), *self._weighted]
+        sums = np.column_stack([np.bincount(labels, term, k) for term in terms])
+        sums[:, OFFSETS:] -= sums[:, [SIZE]] * shifted
+        return sums
 
 
 def member_means(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -100,8 +124,8 @@ def earliest(draws: np.ndarray, count: int) -> np.ndarray:
     return draws[np.sort(np.unique(as_bytes, return_index=True)[1])[:count]]
 
 
-def kmeans_start(points: np.ndarray, weights: np.ndarray, k: int, max_iter: int, seed: list[int]) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007), then Lloyd steps, on weighted points."""
+def choose_seeds(points: np.ndarray, weights: np.ndarray, k: int, seed: list[int]) -> np.ndarray:
+    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) among weighted candidates."""
     if len(points) <= k:
         return points
     random = np.random.default_rng(seed)
@@ -114,14 +138,7 @@ def kmeans_start(points: np.ndarray, weights: np.ndarray, k: int, max_iter: int,
         best = _first_least(after @ weights)
         chosen.append(tried[best])
         gaps, odds = after[best], after[best] * weights
-
-    centres, before = points[chosen], np.inf
-    for _ in range(max_iter):
-        sums = tally(points, weights, centres)
-        if sums[:, INERTIA].sum() >= before * (1 - 1e-9):
-            break
-        centres, before = member_means(centres, sums), sums[:, INERTIA].sum()
-    return centres
+    return points[chosen]
 
 
 def _first_least(values: np.ndarray) -> np.ndarray:

@@ -7,47 +7,36 @@ however the rows are ordered or partitioned.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.sql import squared_distance
-from cohortmill.operators.clustering.arithmetic import INERTIA, MOVED, OFFSETS, SIZE, member_means, squared_norms
+from cohortmill.operators.clustering.arithmetic import INERTIA, OFFSETS, SIZE, member_means, squared_norms
 from cohortmill.operators.clustering.centres import Centres
 from cohortmill.operators.clustering.groups import GROUP_NO, fit_by_group
+from cohortmill.operators.clustering.lloyd import MAX_ITERATIONS, MOVE_TOLERANCE, converge
 from cohortmill.operators.clustering.points import Points, cached_points, weighted_points
-from cohortmill.operators.clustering.starts import (
-    Search,
-    Start,
-    draw_points,
-    summarise,
-    summary_size,
-    tally_points,
-    try_starts,
-)
+from cohortmill.operators.clustering.starts import Search, seed_starts, summarise, summary_size, tally_points
 from cohortmill.operators.joins import lookup
 from cohortmill.runtime import materialise, small_table
 from cohortmill.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 300
-
-# A fit from random starts is final once moving its centres to their members' means
-# would neither lower the inertia nor relabel the rows by more than these shares.
-SETTLED_GAIN = 0.0005
-SETTLED_MOVES = 0.008
-
-# A fit from supplied centres is final once the squared moves of all centres sum to no more than this.
-MOVE_TOLERANCE = 1e-4
-
-# Every task returns a summary for each of the groups that are fitted together. This keeps that to a few megabytes.
+# Every task returns sums for each of the groups that are fitted together. This keeps that to a few megabytes.
 MAX_SUMMARY_VALUES_PER_WAVE = 500_000
 
+_START_SCHEMA = (
+    "start_no int, inertia double, n_iterations int, centres array<array<double>>, means array<array<double>>,"
+    " sizes array<bigint>, inertias array<double>"
+)
+
 
 @dataclass(frozen=True, eq=False)
 class KMeansModel:
@@ -89,7 +78,7 @@ class KMeansModel:
 def kmeans_fit(
     df: DataFrame, cols: Sequence[str], k: int, n_init: int, max_iter: int = MAX_ITERATIONS, seed: int = 42
 ) -> KMeansModel:
-    """Fit k clusters: the best of `n_init` k-means++ starts, refined on all rows until it settles.
+    """Fit k clusters: the best of `n_init` k-means++ starts, each run to convergence on all rows.
 
     There are fewer than k clusters only if there are fewer distinct points.
     """
@@ -116,7 +105,8 @@ def kmeans_sweep(
             if models[larger].inertia > models[smaller].inertia:
                 # Start again from the better fit. Its repeated centres get no rows, and so are moved elsewhere.
                 padded = np.resize(models[smaller].centres.points, models[larger].centres.points.shape)
-                models |= _settle(points, {larger: padded}, max_iter)
+                *_, finished = _descend(points, {larger: padded}, {0: padded.mean(axis=0)}, max_iter)
+                models |= finished
     return {search.k: model for search, model in models.items()}
 
 
@@ -128,29 +118,26 @@ def kmeans_fit_resumable(
     workspace: Workspace,
     max_iter: int = MAX_ITERATIONS,
     seed: int = 42,
-    starts_per_pass: int = 25,
+    save_every: int = 10,
 ) -> KMeansModel:
-    """`kmeans_fit`, with every start added to the table `starts` as it finishes.
+    """`kmeans_fit`, with the starts that have converged added to the table `starts` every `save_every` passes.
 
-    A later call under the same run key only tries the starts that are still
-    missing. At the end, `start_inertias` lists where each start got to and marks the kept one.
+    A later call under the same run key only runs the starts that are missing there.
+    At the end, `start_inertias` lists the final inertia of each start and marks the kept one.
     """
-    spark, search = workspace.spark, Search(k, seed)
-    tried = _saved_starts(workspace, n_init)
-    with cached_points(weighted_points(df, cols), cols) as points:
-        summaries = summarise(points, [search]) if len(tried) < n_init else {}
-        while summaries and len(tried) < n_init:
-            numbers = range(len(tried), min(len(tried) + starts_per_pass, n_init))
-            starts = try_starts(points, summaries, numbers, max_iter)[search]
-            _save_starts(workspace, starts)
-            tried += starts
-        if not tried:
-            return _no_clusters(cols)
-        best = _best(tried)
-        model = _settle(points, {search: best.centres}, max_iter)[search]
-    rows = [(start.number, model.inertia if start is best else start.inertia, start is best) for start in tried]
+    spark, tried = workspace.spark, _saved_starts(workspace, cols, n_init)
+    if missing := [number for number in range(n_init) if number not in tried]:
+        with cached_points(weighted_points(df, cols), cols) as points:
+            for passes in batched(_run_starts(points, [Search(k, seed)], missing, max_iter), save_every):
+                if new := {search.start: model for finished in passes for search, model in finished.items()}:
+                    _save_starts(workspace, new)
+                    tried |= new
+    if not tried:
+        return _no_clusters(cols)
+    best = _best(tried)
+    rows = [(number, model.inertia, model is best) for number, model in sorted(tried.items())]
     workspace.write_reports({"start_inertias": small_table(spark, rows, "start_no int, inertia double, kept boolean")})
-    return model
+    return best
 
 
 def kmeans_refine(
@@ -204,7 +191,7 @@ def kmeans_by_group(
         schema = f"{GROUP_NO} int, centres array<array<double>>, means array<array<double>>, sizes array<bigint>"
         return small_table(df.sparkSession, rows, schema)
 
-    groups_per_wave = max(MAX_SUMMARY_VALUES_PER_WAVE // (summary_size(k) * len(cols)), 1)
+    groups_per_wave = max(MAX_SUMMARY_VALUES_PER_WAVE // (max(summary_size(k), n_init * k) * len(cols)), 1)
     return fit_by_group(materialise(weighted_points(df, cols, [group])), group, fit_wave, groups_per_wave)
 
 
@@ -220,62 +207,39 @@ def kmeans_assign_by_group(df: DataFrame, models: DataFrame, group: str, cols: S
 
 
 def _search(points: Points, searches: Sequence[Search], n_init: int, max_iter: int) -> dict[Search, KMeansModel]:
-    """Try `n_init` starts for every search and settle the best of each."""
+    """The best of `n_init` starts for every search."""
     if min(n_init, max_iter, *(search.k for search in searches)) < 1:
         raise ValueError("The numbers of clusters, starts and iterations must be positive.")
-    models = dict.fromkeys(searches, _no_clusters(points.features))
-    if searches and (summaries := summarise(points, searches)):
-        tried = try_starts(points, summaries, range(n_init), max_iter)
-        models |= _settle(points, {search: _best(starts).centres for search, starts in tried.items()}, max_iter)
-    return models
-
-
-def _best(starts: Sequence[Start]) -> Start:
-    """The first start whose inertia is the least, within the precision it was measured in."""
-    least = min(start.inertia for start in starts)
-    return next(start for start in starts if start.inertia <= least * (1 + 1e-6))
-
+    tried = defaultdict(dict)
+    for finished in _run_starts(points, searches, range(n_init), max_iter):
+        for search, model in finished.items():
+            tried[search._replace(start=0)][search.start] = model
+    return {search: _best(tried[search]) if search in tried else _no_clusters(points.features) for search in searches}
 
-def _settle(points: Points, centres: Mapping[Search, np.ndarray], max_iter: int) -> dict[Search, KMeansModel]:
-    """Run Lloyd iterations on all rows until every search has settled.
 
-    A model with little left to gain is a candidate. The next pass also counts
-    the rows that leave the candidate's clusters; if those are few, the candidate is final.
-    """
-    models, candidates = {}, {}
-    for iteration in range(1, max_iter + 1):
-        unsettled = {}
-        for search, sums in tally_points(points, centres, earlier=candidates).items():
-            if search in candidates and sums[:, MOVED].sum() <= SETTLED_MOVES * sums[:, SIZE].sum():
-                continue
-            numbered = Centres.numbered(points.features, centres[search])
-            unsettled[search] = KMeansModel.from_tally(numbered, sums, iteration)
-        if not unsettled:
-            log.info("k-means on %d features settled after %d iterations", len(points.features), iteration)
-            return models
-        models |= unsettled
-        candidates = {search: model.centres.points for search, model in unsettled.items() if _little_to_gain(model)}
-        centres = _next_centres(points, unsettled, salt=1 + iteration)
-    log.warning("k-means had not settled after %d iterations", max_iter)
-    return models
+def _run_starts(
+    points: Points, searches: Sequence[Search], numbers: Sequence[int], max_iter: int
+) -> Iterator[dict[Search, KMeansModel]]:
+    """Seed the numbered starts of every search that has rows, and yield after each pass those that have converged."""
+    if searches and (summaries := summarise(points, searches)):
+        origins = {search.group: np.average(cells.means, 0, cells.weights) for search, cells in summaries.items()}
+        yield from _descend(points, seed_starts(points, summaries, numbers), origins, max_iter)
 
 
-def _little_to_gain(model: KMeansModel) -> bool:
-    if not model.inertia:
-        return True
-    return bool(model.sizes.all() and model.sizes @ model.squared_moves <= SETTLED_GAIN * model.inertia)
+def _descend(
+    points: Points, seeds: Mapping[Search, np.ndarray], origins: Mapping[int, np.ndarray], max_iter: int
+) -> Iterator[dict[Search, KMeansModel]]:
+    for finished in converge(points, seeds, origins, max_iter):
+        yield {
+            search: KMeansModel.from_tally(Centres.numbered(points.features, end.centres), end.sums, end.n_iterations)
+            for search, end in finished.items()
+        }
 
 
-def _next_centres(points: Points, models: Mapping[Search, KMeansModel], salt: int) -> dict[Search, np.ndarray]:
-    """Move centres to their members' means, and centres without members to rows far from all others."""
-    centres = {search: model.means.points.copy() for search, model in models.items()}
-    empty = {search: np.flatnonzero(model.sizes == 0) for search, model in models.items() if not model.sizes.all()}
-    if empty:
-        drawn = draw_points(points, {search: centres[search] for search in empty}, max(map(len, empty.values())), salt)
-        for search, rows in drawn.items():
-            for position, row in zip(empty[search], rows):
-                centres[search][position] = row
-    return centres
+def _best(starts: Mapping[int, KMeansModel]) -> KMeansModel:
+    """The first start whose inertia is the least. Starts that reach the same clusters differ by rounding."""
+    least = min(model.inertia for model in starts.values())
+    return starts[min(number for number, model in starts.items() if model.inertia <= least * (1 + 1e-12))]
 
 
 def _measure(points: Points, centres: Centres, n_iterations: int) -> KMeansModel:
@@ -288,14 +252,20 @@ def _no_clusters(features: Sequence[str]) -> KMeansModel:
     return KMeansModel.from_tally(Centres.numbered(features, np.empty((0, len(features)))), None, 0)
 
 
-def _save_starts(workspace: Workspace, starts: Sequence[Start]) -> None:
-    rows = [(start.number, start.inertia, start.centres.tolist()) for start in starts]
-    table = small_table(workspace.spark, rows, "start_no int, inertia double, centres array<array<double>>")
-    workspace.append("starts", table.coalesce(1), starts[0].number)
+def _save_starts(workspace: Workspace, starts: Mapping[int, KMeansModel]) -> None:
+    rows = []
+    for number, model in starts.items():
+        arrays = model.centres.points, model.means.points, model.sizes, model.inertias
+        rows.append((number, model.inertia, model.n_iterations, *(array.tolist() for array in arrays)))
+    table = small_table(workspace.spark, rows, _START_SCHEMA)
+    workspace.append("starts", table.coalesce(1), workspace.last_batch("starts") + 1)
 
 
-def _saved_starts(workspace: Workspace, n_init: int) -> list[Start]:
+def _saved_starts(workspace: Workspace, features: Sequence[str], n_init: int) -> dict[int, KMeansModel]:
     if not workspace.batches("starts"):
-        return []
-    rows = workspace.read_batches("starts").where(F.col("start_no") < n_init).collect()
-    return [Start(number, inertia, np.array(centres)) for number, inertia, centres in sorted(rows)]
+        return {}
+    models = {}
+    for row in workspace.read_batches("starts").where(F.col("start_no") < n_init).collect():
+        centres, means = (Centres.numbered(features, np.array(points)) for points in (row.centres, row.means))
+        models[row.start_no] = KMeansModel(centres, means, *map(np.array, (row.sizes, row.inertias)), row.n_iterations)
+    return models

@@ -1,10 +1,9 @@
-"""Many k-means++ starts for the price of a few passes.
+"""Seeding many k-means++ starts in three passes, and passes that serve many models at once.
 
-Running 65 starts to convergence on the whole table would read it thousands of
-times. As in k-means|| (Bahmani et al., 2012), the table is instead summarised
-by far more cells than there are clusters: every row counts towards the weight
-and mean of its nearest cell. Each start converges on that summary in a task of
-its own, and one more pass measures the inertia of all starts on every row.
+Literal k-means++ reads the table once per centre. As in k-means|| (Bahmani et al.,
+2012), far more candidates than clusters are drawn from all rows instead, each is
+weighted by the rows nearest to it, and every start picks its seeds among them.
+The candidates serve for nothing else.
 """
 
 from collections import defaultdict
@@ -15,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from cohortmill.operators.clustering.arithmetic import SIZE, draw, earliest, inertia, kmeans_start, member_means, tally
+from cohortmill.operators.clustering.arithmetic import SIZE, choose_seeds, draw, earliest, member_means, tally
 from cohortmill.operators.clustering.points import Block, Keyed, Merge, Points
 
 CELLS_PER_CLUSTER = 20
@@ -23,19 +22,12 @@ MIN_CELLS = 1000
 
 
 class Search(NamedTuple):
-    """One model to find: `k` clusters of the rows of `group`, from random `seed`."""
+    """One model to find: `k` clusters of the rows of `group`, from the numbered `start` of a random `seed`."""
 
     k: int
     seed: int = 0
     group: int = 0
-
-
-class Start(NamedTuple):
-    """The centres that one start arrived at, and their inertia on all rows."""
-
-    number: int
-    inertia: float
-    centres: np.ndarray
+    start: int = 0
 
 
 class Cells(NamedTuple):
@@ -48,11 +40,10 @@ def summary_size(k: int) -> int:
 
 
 def summarise(points: Points, searches: Sequence[Search]) -> dict[Search, Cells]:
-    """Summarise the rows of each search in three passes. A search without rows is left out.
+    """The candidate seeds of each search, as cells of its rows. A search without rows is left out.
 
     A quarter of the cells is placed where the rows are, and the rest far from
-    those, so that small outlying groups get cells of their own. A group with
-    fewer distinct points than cells is summarised without loss.
+    those, so that small outlying groups get cells of their own.
     """
     largest_k = max(search.k for search in searches)
     n_cells = summary_size(largest_k)
@@ -68,26 +59,34 @@ def summarise(points: Points, searches: Sequence[Search]) -> dict[Search, Cells]
     return {search: cells[owner] for search, owner in shared.items() if owner in cells}
 
 
-def try_starts(
-    points: Points, summaries: Mapping[Search, Cells], numbers: Sequence[int], max_iter: int
-) -> dict[Search, list[Start]]:
-    """Run the numbered starts of every search and measure each on all rows."""
-    candidates = _converge_on_summaries(points, summaries, numbers, max_iter)
-    inertias = _one_pass(points, {search: partial(inertia, candidates=found) for search, found in candidates.items()})
-    return {
-        search: [Start(*start) for start in zip(numbers, inertias[search].ravel().tolist(), found, strict=True)]
-        for search, found in candidates.items()
-    }
+def seed_starts(points: Points, summaries: Mapping[Search, Cells], numbers: Sequence[int]) -> dict[Search, np.ndarray]:
+    """The first centres of the numbered starts of each search, chosen with the starts spread over the cluster."""
+    context, searches, numbers = points.spark.sparkContext, list(summaries), list(numbers)
+    # A summary has a fixed number of cells however large the table is.
+    shared = context.broadcast([(*summaries[search], search.k, search.seed % 2**64) for search in searches])
 
+    def choose(start_id: int) -> bytes:
+        turn, position = divmod(start_id, len(shared.value))
+        means, weights, k, seed = shared.value[position]
+        return choose_seeds(means, weights, k, [seed, numbers[turn]]).tobytes()
 
-def tally_points(
-    points: Points, centres: Mapping[Search, np.ndarray], earlier: Mapping[Search, np.ndarray] | None = None
-) -> dict[Search, np.ndarray]:
+    def choose_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("centres", pa.array(map(choose, batch["id"].to_pylist()), pa.binary()))
+
+    n_starts = len(searches) * len(numbers)
+    starts = points.spark.range(0, n_starts, numPartitions=min(n_starts, context.defaultParallelism))
+    try:
+        rows = sorted(starts.mapInArrow(choose_all, "id bigint, centres binary").collect())
+    finally:
+        shared.destroy()
+    centres = [np.frombuffer(row.centres).reshape(-1, len(points.features)) for row in rows]
+    return dict(zip((search._replace(start=number) for number in numbers for search in searches), centres, strict=True))
+
+
+def tally_points(points: Points, centres: Mapping[Search, np.ndarray]) -> dict[Search, np.ndarray]:
     """One pass that assigns the rows of every search to its centres and sums them by centre."""
-    earlier = earlier or {}
-    return _one_pass(
-        points, {search: partial(tally, centres=own, earlier=earlier.get(search)) for search, own in centres.items()}
-    )
+    return _one_pass(points, {search: partial(tally, centres=own) for search, own in centres.items()})
 
 
 def draw_points(
@@ -116,30 +115,3 @@ def _one_pass(
             yield position, measure(block.points, block.weights)
 
     return {searches[position]: result for position, result in points.aggregate(measure_block, merge).items()}
-
-
-def _converge_on_summaries(
-    points: Points, summaries: Mapping[Search, Cells], numbers: Sequence[int], max_iter: int
-) -> dict[Search, list[np.ndarray]]:
-    """The centres of each search's starts, computed with one row per start spread over the cluster."""
-    context, searches, numbers = points.spark.sparkContext, list(summaries), list(numbers)
-    # A summary has a fixed number of cells however large the table is.
-    shared = context.broadcast([(*summaries[search], search.k, search.seed % 2**64) for search in searches])
-
-    def converge(start_id: int) -> bytes:
-        turn, position = divmod(start_id, len(shared.value))
-        means, weights, k, seed = shared.value[position]
-        return kmeans_start(means, weights, k, max_iter, [seed, numbers[turn]]).tobytes()
-
-    def converge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("centres", pa.array(map(converge, batch["id"].to_pylist()), pa.binary()))
-
-    n_starts = len(searches) * len(numbers)
-    starts = points.spark.range(0, n_starts, numPartitions=min(n_starts, context.defaultParallelism))
-    try:
-        rows = sorted(starts.mapInArrow(converge_all, "id bigint, centres binary").collect())
-    finally:
-        shared.destroy()
-    centres = [np.frombuffer(row.centres).reshape(-1, len(points.features)) for row in rows]
-    return {search: centres[position :: len(searches)] for position, search in enumerate(searches)}

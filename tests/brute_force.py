@@ -1,6 +1,7 @@
 """Slow, literal versions of the clustering methods, for checking the distributed ones."""
 
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -32,9 +33,15 @@ def lloyd(points, centres, max_iter: int = 300) -> tuple[np.ndarray, int]:
     return centres, iteration
 
 
-def best_inertia(points, k: int, n_starts: int = 3) -> float:
+def best_inertia(points, k: int, n_starts: int = 65) -> float:
     """The least inertia among greedy k-means++ starts that each converge on all points."""
-    points, random, inertias = np.asarray(points, float), np.random.default_rng(0), []
+    points = np.ascontiguousarray(points, float)
+    return _best_inertia(points.tobytes(), points.shape[1], k, n_starts)
+
+
+@cache
+def _best_inertia(packed: bytes, width: int, k: int, n_starts: int) -> float:
+    points, random, inertias = np.frombuffer(packed).reshape(-1, width), np.random.default_rng(0), []
     for _ in range(n_starts):
         centres = [points[random.integers(len(points))]]
         gaps = squared_distances(points, centres)[:, 0]
