@@ -9,6 +9,7 @@ from cohortmill.functions.sql import quoted
 from cohortmill.operators.columns import melt, name_at
 from cohortmill.operators.joins import lookup
 from cohortmill.operators.ordering import with_row_id
+from cohortmill.operators.sketches import Sketch, merged_in_a_tree
 from cohortmill.runtime import materialise
 
 # 2^14 registers give the distinct count a standard error of 0.8%.
@@ -60,16 +61,20 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def frequent_values(df: DataFrame, col: str, min_share: float) -> DataFrame:
     """`(value, n_rows, n_values, n_distinct)` for every value that at least `min_share` of rows hold.
 
-    Two fixed-size sketches are filled in one pass and no value is shuffled.
+    Two fixed-size sketches are filled in one pass and merged in a tree; no value is shuffled.
     `n_rows` is never too low, and too high by less than a fifth of `min_share * n_values`.
     """
     value = quoted(col)
     # The frequent-items sketch errs by at most 3.5 * n / tracked.
     tracked = round(20 / min_share)
-    sketches = df.where(f"{value} IS NOT NULL").selectExpr(
-        f"approx_top_k({value}, {round(2 / min_share)}, {tracked}) AS top",
-        "count(*) AS n_values",
-        f"hll_sketch_estimate(hll_sketch_agg({value}, {DISTINCT_SKETCH_BITS})) AS n_distinct",
+    sketches = {
+        "top": Sketch(f"approx_top_k_accumulate({value}, {tracked})", f"approx_top_k_combine({{}}, {tracked})"),
+        "n_values": Sketch("count(*)", "sum({})"),
+        "seen": Sketch(f"hll_sketch_agg({value}, {DISTINCT_SKETCH_BITS})", "hll_union_agg({})"),
+    }
+    listed = merged_in_a_tree(df.where(f"{value} IS NOT NULL"), [], sketches).selectExpr(
+        f"inline(approx_top_k_estimate(top, {round(2 / min_share)})) AS (value, n_rows)",
+        "n_values",
+        "hll_sketch_estimate(seen) AS n_distinct",
     )
-    listed = sketches.selectExpr("inline(top) AS (value, n_rows)", "n_values", "n_distinct")
     return listed.where(F.col("n_rows") / F.col("n_values") >= min_share)

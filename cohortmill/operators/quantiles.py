@@ -17,12 +17,14 @@ from cohortmill.functions.sql import at_position, numbers
 from cohortmill.operators.columns import melt, name_at
 from cohortmill.operators.joins import lookup
 from cohortmill.operators.ordering import with_running_totals
+from cohortmill.operators.sketches import Sketch, merged_in_a_tree
 from cohortmill.runtime import materialise
 
 # The first histogram knows nothing of a column's range, so its bins grow with the values.
 # They are narrow enough to tell the whole numbers up to 255 apart.
 LOGARITHMIC_BIN = "signum(value) * ceil(256 * log1p(abs(value)))"
 ZOOM_BINS = 4096
+MAX_SKETCH_SIZE = 65_535
 
 
 @dataclass(frozen=True)
@@ -80,9 +82,14 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[
 def approx_quantiles(
     df: DataFrame, cols: Sequence[str], probabilities: Sequence[float], rank_error: float
 ) -> dict[str, list[float]]:
-    """Values whose rank is within `rank_error * n` of each quantile, from one pass of sketches."""
-    sketch = F.expr(f"percentile_approx(double(value), {numbers(probabilities)}, {math.ceil(1 / rank_error)})")
-    rows = melt(df, cols).dropna().groupBy("position").agg(sketch).collect()
+    """Values whose rank is within `rank_error * n` of each quantile, from one pass of sketches merged in a tree.
+
+    A KLL sketch of size k errs by under 3 / k in 99 cases of 100. This one is four times the size that would need.
+    """
+    size = min(math.ceil(12 / rank_error), MAX_SKETCH_SIZE)
+    kll = Sketch(f"kll_sketch_agg_double(double(value), {size})", f"kll_merge_agg_double({{}}, {size})")
+    sketches = merged_in_a_tree(melt(df, cols).dropna(), ["position"], {"kll": kll})
+    rows = sketches.selectExpr("position", f"kll_sketch_get_quantile_double(kll, {numbers(probabilities)})").collect()
     return {cols[position]: values for position, values in rows}
 
 
