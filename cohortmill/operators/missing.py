@@ -1,6 +1,6 @@
 """Finding, counting and clearing missing values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,10 +79,15 @@ def is_sparse(n_missing: Column | int, n_rows: Column | int, min_pct: int = SPAR
     return (n_rows > 0) & (n_missing * 100 >= n_rows * min_pct)
 
 
+def sparse_columns(n_rows: int, missing: Mapping[str, int], min_pct: int = SPARSE_PCT) -> list[str]:
+    """The columns that the result of `count_missing` shows to be sparse."""
+    return [name for name, n_missing in missing.items() if is_sparse(n_missing, n_rows, min_pct)]
+
+
 def drop_sparse_columns(df: DataFrame, min_pct: int = SPARSE_PCT, keep: Sequence[str] = ()) -> DataFrame:
     """Remove the columns that are at least `min_pct` percent missing, except those in `keep`."""
     n_rows, missing = count_missing(df, [name for name in df.columns if name not in keep])
-    return df.drop(*(name for name, n in missing.items() if is_sparse(n, n_rows, min_pct)))
+    return df.drop(*sparse_columns(n_rows, missing, min_pct))
 
 
 def row_null_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ per-group sums, so no pair is ever formed.
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from cohortmill.operators.columns import melt, name_at
 from cohortmill.operators.counts import count_patterns
 from cohortmill.operators.moments import moment_aggregates
 from cohortmill.operators.profiles import cluster_spreads
-from cohortmill.runtime import MAX_MODEL_ROWS, collect_small, in_parallel, materialise, small_table
+from cohortmill.runtime import MAX_MODEL_ROWS, in_parallel, materialise, small_table
 
 
 def silhouette(df: DataFrame, label: str, cols: Sequence[str]) -> DataFrame:
@@ -28,17 +29,20 @@ def silhouette(df: DataFrame, label: str, cols: Sequence[str]) -> DataFrame:
     or there is no other group. Misplaced rows score below 0.
     """
     rows = materialise(df.select(label, *cols))
-    spreads = cluster_spreads(rows, label, cols).withColumnRenamed(label, "label")
-    # Every row is compared with every group's mean, so the groups go to all tasks as one constant.
-    groups = [row.asDict() for row in collect_small(spreads, MAX_MODEL_ROWS, "groups")]
+    spreads = materialise(cluster_spreads(rows, label, cols).withColumnRenamed(label, "label"))
     to_group = f"({squared_distance(cols, '_group.mean')} + _group.variance)"
     to_own_group = f"try_divide({to_group} * _group.n_rows, _group.n_rows - 1)"
     is_own = f"_group.label <=> {quoted(label)}"
-    distances = rows.withColumn("_groups", nested_literal(groups, ArrayType(spreads.schema))).selectExpr(
-        quoted(label),
-        f"array_min(transform(_groups, _group -> if({is_own}, {to_own_group}, NULL))) AS _own",
-        f"array_min(transform(_groups, _group -> if({is_own}, NULL, {to_group}))) AS _other",
-    )
+    nearest = {
+        "_own": F.expr(f"least(_own, array_min(transform(_groups, _group -> if({is_own}, {to_own_group}, NULL))))"),
+        "_other": F.expr(f"least(_other, array_min(transform(_groups, _group -> if({is_own}, NULL, {to_group}))))"),
+    }
+    distances = rows.withColumns(dict.fromkeys(nearest, F.lit(None).cast("double")))
+    # Every row is compared with every group's mean. The groups go to all tasks as constants, a block to a pass.
+    for number, groups in enumerate(batched(spreads.toLocalIterator(), MAX_MODEL_ROWS)):
+        block = nested_literal([group.asDict() for group in groups], ArrayType(spreads.schema))
+        so_far = materialise(distances) if number else distances
+        distances = so_far.withColumn("_groups", block).withColumns(nearest).drop("_groups")
     score = F.expr("coalesce(try_divide(_other - _own, greatest(_own, _other)), 0)")
     return distances.groupBy(label).agg(
         F.count("*").alias("n_rows"), F.avg(score).alias("silhouette"), F.count_if(score < 0).alias("n_misplaced")

@@ -17,7 +17,9 @@ def rows() -> pd.DataFrame:
     return pd.DataFrame({"a": first, "b": second, "x": first + random.normal(size=60), "y": random.normal(size=60)})
 
 
-def test_silhouette_equals_its_definition_over_all_pairs(spark, rows):
+@pytest.mark.parametrize("groups_per_pass", [validation.MAX_MODEL_ROWS, 3])
+def test_silhouette_equals_its_definition_over_all_pairs(spark, rows, monkeypatch, groups_per_pass):
+    monkeypatch.setattr(validation, "MAX_MODEL_ROWS", groups_per_pass)
     distances = pd.DataFrame(squared_distances(rows[["x", "y"]], rows[["x", "y"]])).mask(np.eye(60, dtype=bool))
     scores = []
     for i, own in rows.a.items():
