@@ -7,8 +7,8 @@ import logging
 from collections.abc import Sequence
 
 from cohortmill.jobs import catalogue
-from cohortmill.plans.settings import SEED, StudyConfig
-from cohortmill.plans.study import run_study
+from cohortmill.plans.settings import DEFAULTS, GUIDED, SEED, StudyConfig
+from cohortmill.plans.study import run_guided_study, run_study
 from cohortmill.session import build_session
 from cohortmill.sources.workspace import Workspace
 
@@ -32,17 +32,25 @@ def _describe(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     spark, function = build_session(args.master), catalogue()[args.job]
     accepted = inspect.signature(function).parameters
-    options = {name: getattr(args, name) for name in ("out_dir", "seed") if name in accepted}
+    options = {name: getattr(args, name) for name in ("out_dir", "seed", "keep_model", "horizon") if name in accepted}
     print(Workspace(spark, args.out_dir).write_files("result", function(spark, args.data_dir, **options)))
 
 
 def _study(args: argparse.Namespace) -> None:
-    config = StudyConfig(**{field.name: getattr(args, field.name) for field in dataclasses.fields(StudyConfig)})
+    given = {name: value for name in vars(DEFAULTS) if (value := getattr(args, name)) is not None}
+    config = dataclasses.replace(GUIDED if args.guided else DEFAULTS, **given)
     spark, by_header = build_session(args.master), args.by_header or bool(args.id_column)
-    run_study(spark, args.csv_dir, args.out_dir, args.seed, config, by_header, args.id_column)
+    if args.guided:
+        run_guided_study(spark, args.csv_dir, args.out_dir, args.seed, config)
+    else:
+        run_study(spark, args.csv_dir, args.out_dir, args.seed, config, by_header, args.id_column)
     print(Workspace(spark, args.out_dir).location("labels"))
 
 
+def _names(listed: str) -> tuple[str, ...]:
+    return tuple(listed.split(",")) if listed else ()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortmill", description="Donor segmentation on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -60,12 +68,20 @@ def _parser() -> argparse.ArgumentParser:
     for command in (describe, run):
         command.add_argument("job", choices=list(catalogue()), metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="folder with the input tables, each as <name>.parquet")
+    run.add_argument("--keep-model", action="store_true", help="let a stream go on although the master has changed")
+    run.add_argument("--horizon", help="let a stream forget update ids after this long, such as '2 days'")
     study.add_argument("csv_dir", help="folder with the CSV files")
     study.add_argument("--by-header", action="store_true", help="find the study columns by name, in any layout")
     study.add_argument("--id-column", help="the header's name for the donor id; implies --by-header")
+    study.add_argument(
+        "--guided", action="store_true", help="read wide files without ids; the data choose features and date formats"
+    )
     for field in dataclasses.fields(StudyConfig):
         flag = "--" + field.name.replace("_", "-")
-        study.add_argument(flag, type=field.type, default=field.default, metavar="N", help="default: %(default)s")
+        if isinstance(field.default, tuple):
+            study.add_argument(flag, type=_names, metavar="A,B", help=f"default: {','.join(field.default)}")
+        else:
+            study.add_argument(flag, type=field.type, metavar="N", help=f"default: {field.default}")
     for command in (run, study):
         command.add_argument("out_dir", help="folder for the written tables; give the same one to resume")
         command.add_argument("--seed", type=int, default=SEED, help="seed of the random starts (default: %(default)s)")

@@ -8,6 +8,23 @@ from cohortmill.functions.sql import quoted
 # A cast alone would also accept padding, one-digit months, times of day and the year 0.
 ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+STRICT_ISO = "yyyy-MM-dd"
+# The pattern of each format, and how its groups spell year, month and day.
+DATE_FORMATS = {
+    STRICT_ISO: ("(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})", "$1-$2-$3"),
+    "y-m-d": ("(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", "$1-$2-$3"),
+    "y/m/d": ("(?!0000)([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})", "$1-$2-$3"),
+    "m/d/y": ("([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})", "$3-$1-$2"),
+    "d/m/y": ("([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})", "$3-$2-$1"),
+}
+
+
+def date_in_format_sql(name: str, date_format: str) -> str:
+    """SQL for the real day that the whole text spells in one of DATE_FORMATS, else null."""
+    column, (pattern, order) = quoted(name), DATE_FORMATS[date_format]
+    rearranged = f"regexp_replace({column}, r'{pattern}', '{order}')"
+    return rf"if({column} RLIKE r'^{pattern}\z', try_cast({rearranged} AS date), NULL)"
+
 
 def iso_date(name: str) -> Column:
     """The date that the text spells exactly as yyyy-MM-dd, else null."""

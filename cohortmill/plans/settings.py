@@ -1,10 +1,12 @@
 """The choices of the donor study: which columns get which treatment, and with what parameters."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+from cohortmill.functions.dates import DATE_FORMATS, STRICT_ISO
 from cohortmill.operators.encode import indicator_name
-from cohortmill.sources.tables import MEASURES
+from cohortmill.sources.tables import DATE_TEXTS, MEASURES
 
 SEED = 42
 
@@ -12,6 +14,8 @@ SEED = 42
 
 # Age is counted up to this year, and never by the clock.
 AS_OF_YEAR = 2020
+# The ways in which other systems write dates. Where several fit a file, the earliest is taken.
+COMMON_DATE_FORMATS = ("y-m-d", "y/m/d", "m/d/y", "d/m/y")
 # Too often missing to be of use, and not worth filling.
 SPARSE_COLUMNS = ("veterans", "pvastate", "pcowners")
 # Often missing as well, but kept because they are filled.
@@ -116,6 +120,8 @@ SOCIAL_FLAGS = ("homeownr", "pepstrfl", *GENDER_DUMMIES, *DOMAIN_PREFIXES)
 SOCIAL_VIEW = (*SOCIAL_SCALED, *SOCIAL_FLAGS)
 
 VIEWS = {"value": VALUE_VIEW, "social": SOCIAL_VIEW}
+SCALED = {"value": VALUE_SCALED, "social": SOCIAL_SCALED}
+CLUSTERABLE = {"value": tuple(name for name in VALUE_VIEW if name not in DATE_TEXTS), "social": SOCIAL_SCALED}
 STRONG_CORRELATION = 0.8
 
 # Segmentation
@@ -134,6 +140,10 @@ class Perspective:
     clustered: tuple[str, ...]
     profiled: tuple[str, ...]
 
+    def on(self, features: Sequence[str]) -> "Perspective":
+        """The same perspective, clustered on other features. Those are profiled too."""
+        return Perspective(self.name, tuple(features), tuple(dict.fromkeys([*self.profiled, *features])))
+
 
 VALUE = Perspective("value", VALUE_FEATURES, VALUE_FEATURES)
 SOCIAL = Perspective("social", SOCIAL_FEATURES, SOCIAL_SCALED)
@@ -141,7 +151,11 @@ SOCIAL = Perspective("social", SOCIAL_FEATURES, SOCIAL_SCALED)
 
 @dataclass(frozen=True)
 class StudyConfig:
-    """The numbers that an analyst may vary from one run of the study to the next."""
+    """What an analyst may vary from one run of the study to the next.
+
+    Where a view's features are left empty, its rank correlations choose them.
+    Files that are read by header each take the one of `date_formats` that fits them best.
+    """
 
     as_of_year: int = AS_OF_YEAR
     n_sigma: float = N_SIGMA
@@ -152,11 +166,21 @@ class StudyConfig:
     segment_clusters: int = SEGMENT_CLUSTERS
     segment_starts: int = SEGMENT_STARTS
     n_segments: int = N_SEGMENTS
+    value_features: tuple[str, ...] = VALUE_FEATURES
+    social_features: tuple[str, ...] = SOCIAL_FEATURES
+    date_formats: tuple[str, ...] = (STRICT_ISO,)
 
     def __post_init__(self):
+        choices = {f"{view}_features": cols for view, cols in CLUSTERABLE.items()} | {"date_formats": DATE_FORMATS}
         for name, value in vars(self).items():
-            if value <= 0:
-                raise ValueError(f"{name} must be positive, not {value}.")
+            if name not in choices:
+                if value <= 0:
+                    raise ValueError(f"{name} must be positive, not {value}.")
+            elif len(set(value).intersection(choices[name])) != len(value):
+                raise ValueError(f"{name} must be different ones of {', '.join(choices[name])}.")
+        if not self.date_formats:
+            raise ValueError("date_formats must not be empty.")
 
 
 DEFAULTS = StudyConfig()
+GUIDED = StudyConfig(value_features=(), social_features=(), date_formats=COMMON_DATE_FORMATS)

@@ -1,6 +1,8 @@
 """Small input tables full of awkward rows. Every donor, code and broken line here is made up for the tests."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 
 from cohortmill.plans.ingest import EXPORT_LAYOUT
 from cohortmill.plans.settings import SCREEN_FEATURES, SOCIAL_FEATURES, VALUE_FEATURES
+from cohortmill.plans.wide import HEADER_NAMES
 from cohortmill.sources.tables import DATE_TEXTS, MEASURES, STUDY_COLUMNS, table_path
 
 RECORD_FIELDS = [(name, pa.float64() if name in MEASURES else pa.string()) for name in STUDY_COLUMNS]
@@ -23,6 +26,7 @@ SCHEMAS = {
         *[("tract", TEXT), ("stgov_old", pa.int32()), ("numprom_old", pa.int32())],
     ],
     "donor_export": [("line_id", ID), ("file_name", TEXT), ("line_text", TEXT)],
+    "wide_export": [("line_id", ID), ("file_name", TEXT), ("line_text", TEXT)],
     "donor_updates": [("update_id", ID), ("donor_id", ID), ("changed_at", TIME), ("received_at", TIME), *RECORD_FIELDS],
     "donor_cells": [("donor_id", ID), ("cell_id", ID)],
     "mail_cells": [("cell_id", ID), ("programme", TEXT)],
@@ -107,6 +111,45 @@ def broken_lines() -> list[str]:
     ]
 
 
+def wide_file(records: list[dict], columns: Sequence[str] = STUDY_COLUMNS) -> list[str]:
+    """A header with upper-case names for the study columns, and a line for each record."""
+    lines = [",".join("" if record.get(name) is None else str(record[name]) for name in columns) for record in records]
+    return [",".join(HEADER_NAMES.get(name, name) for name in columns), *lines]
+
+
+def export_rows(files: dict[str, list[str]]) -> list[dict]:
+    """The lines of the files as rows, in no order."""
+    lines = enumerate((name, text) for name, own in files.items() for text in own)
+    rows = [{"line_id": 3 * i, "file_name": name, "line_text": text} for i, (name, text) in lines]
+    return Random(7).sample(rows, len(rows))
+
+
+def wide_files(random: Random) -> dict[str, list[str]]:
+    """Files that each have their own columns, order and date format, and some that cannot be loaded."""
+    extras = {"AREA 1": ["01", "1", "-0", "None"], "a.b": ["1", "1.0", "2.5"], "income": ["7", "x"], "EMPTY": [" "]}
+    extras |= {"LINE_NO": ["9" * 18, "9" * 17 + "8"], '"NOTE, ""A"""': ['"a, ""b"""', "01", "1", "#N/A N/A"]}
+    styles = {"a.csv": "{0}/{1}/{2}", "é 1+1%.csv": "{0}-{1}-{2}", "_c": "{1}/{2}/{0}", "d=1/e.csv": "{2}/{1}/{0}"}
+    files = {}
+    for file_name, style in styles.items():
+        columns = [*STUDY_COLUMNS, *random.sample(list(extras), 4)]
+        random.shuffle(columns)
+        records = [random_record(random) | {k: random.choice(v) for k, v in extras.items()} for _ in range(90)]
+        for record, name in product(records[2:], DATE_TEXTS):
+            if (record[name] or "").count("-") == 2:
+                year, month, day = record[name].split("-")
+                record[name] = style.format(year, month.lstrip("0"), day)
+        oddities = ["$25", '"1,250"', "1e3", "<NA>", '"-1.#IND"', '"3"', '4"', '"open', "1,2"]
+        header, *lines = wide_file([*records, *(records[5] | {"hit": odd} for odd in oddities)], columns)
+        files[file_name] = [header, "", *lines, header, " ", lines[0], lines[1][:30]]
+    header, line = wide_file([plain_record(dob="01/02/1960", lastdate=None, maxadate="3/4/2019")])
+    return files | {
+        "twice.csv": [f'{header},"INCOME"', f"{line},$1"],
+        "only_header.csv": [f"{header},UNUSED"],
+        "misquoted.csv": [f'{header},"', line],
+        "lacking.csv": wide_file([plain_record()], STUDY_COLUMNS[2:]),
+    }
+
+
 def awkward_tables(folder: Path) -> str:
     """A few hundred donors with every kind of dirt, and a third of the rows under one list, donor and cell."""
     random = Random(7)
@@ -155,6 +198,7 @@ def awkward_tables(folder: Path) -> str:
         mail_cells=[{"cell_id": i, "programme": programmes[i % 6]} for i in range(12)]
         + [{"cell_id": 20, "programme": "alone"}, {"cell_id": 21, "programme": "nobody"}],
         **starting_centres(random),
+        wide_export=export_rows(wide_files(random)),
     )
 
 
@@ -167,6 +211,7 @@ def identical_tables(folder: Path, n_donors: int) -> str:
         donors=[record | {"donor_id": i, "list_id": 1, "chapter": "North", "tract": "1"} for i in ids],
         donor_updates=[record | times | {"update_id": i, "donor_id": i} for i in ids],
         donor_export=[{"line_id": i, "file_name": "a.csv", "line_text": csv_line(i, record)} for i in ids],
+        wide_export=export_rows({"a.csv": wide_file([record] * n_donors)} if n_donors else {}),
         donor_cells=[{"donor_id": i, "cell_id": i % 2} for i in ids],
         mail_cells=[{"cell_id": 0, "programme": "even"}, {"cell_id": 1, "programme": "odd"}],
         **starting_centres(Random(7)),
