@@ -1,6 +1,7 @@
 """Batch work on the update feed: applying it to the master, and seeing what it changes."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from cohortmill.operators.missing import missing_to_null
 from cohortmill.plans.settings import SOCIAL_FEATURES, VALUE, VALUE_FEATURES
 from cohortmill.plans.supplied import supplied_segmentation
 from cohortmill.runtime import in_parallel
-from cohortmill.sources.tables import DONOR_ID, STUDY_COLUMNS, UPDATE_ID, read_table, table_path
+from cohortmill.sources.arrivals import take_arrivals
+from cohortmill.sources.tables import DONOR_ID, STUDY_COLUMNS, UPDATE_ID, UPDATE_SCHEMA, read_table, table_path
 from cohortmill.sources.workspace import Workspace
+from cohortmill.streaming.tables import UpsertTable
 
 # Updates of one donor are ordered by these, null first. Master records have neither, so any update is newer.
 RECENCY = ("changed_at", UPDATE_ID)
@@ -39,36 +42,44 @@ def newest_changes(updates: DataFrame, cols: Sequence[str]) -> DataFrame:
     return newest_per_key(donor_changes(updates, cols), DONOR_ID, RECENCY)
 
 
-def upsert_updates(master: DataFrame, updates: DataFrame, workspace: Workspace) -> DataFrame:
-    """Apply updates to the table `master`, and add those that name no donor to `quarantine`."""
+def upsert_updates(updates: DataFrame, number: int, workspace: Workspace) -> None:
+    """Add a delivery's newest update of each donor to the master, and those that name no donor to `quarantine`."""
+    nameless = updates.where("donor_id IS NULL").dropDuplicates([UPDATE_ID])
+    in_parallel(
+        workspace.spark,
+        lambda: _master_changes(workspace).upsert(newest_changes(updates, STUDY_COLUMNS), number),
+        lambda: workspace.append_files("quarantine", nameless, number),
+    )
+
 
-    def merge() -> DataFrame:
-        changes = donor_changes(updates, STUDY_COLUMNS).withColumn("in_master", F.lit(False))
-        merged = apply_changes(master, changes, DONOR_ID, RECENCY, in_master=F.max("in_master"))
-        return workspace.write("master", merged)
+def current_master(workspace: Workspace) -> DataFrame:
+    """The table `master` with the upserted changes applied; `in_master` is false for donors that those brought."""
+    changes = _master_changes(workspace).history().withColumn("in_master", F.lit(False))
+    master = workspace.read("master").withColumn("in_master", F.lit(True))
+    return apply_changes(master, changes, DONOR_ID, RECENCY, in_master=F.max("in_master"))
 
-    def quarantine() -> None:
-        nameless = updates.where("donor_id IS NULL")
-        if workspace.finished("quarantine"):
-            nameless = nameless.unionByName(workspace.read("quarantine"))
-        workspace.write_files("quarantine", nameless.dropDuplicates([UPDATE_ID]))
 
-    merged, _ = in_parallel(workspace.spark, merge, quarantine)
-    return merged
+def _master_changes(workspace: Workspace) -> UpsertTable:
+    return UpsertTable(workspace, "master", DONOR_ID, RECENCY)
 
 
 @job
 def merge_donor_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the master up to date with each donor's newest update.
 
-    Returns every donor's current record and whether it was inserted, updated or untouched. Writes `master`, and
-    the updates that name no donor as `quarantine`. Runs with the same `out_dir` build on one table, so the
-    feed may come in slices, in any order and repeatedly.
+    Returns every donor's current record and whether it was inserted, updated or untouched. `master` is written
+    once, and a run with the same `out_dir` adds only the updates that are new, so the feed may come in slices, in
+    any order and repeatedly. `current_master` reads the result. Updates that name no donor are added to `quarantine`.
     """
     workspace = Workspace.for_run(spark, out_dir, [table_path(data_dir, "donors")])
-    original = master_records(read_table(spark, data_dir, "donors"), STUDY_COLUMNS)
-    master = workspace.stage("master", lambda: original.withColumn("in_master", F.lit(True)))
-    merged = upsert_updates(master, read_table(spark, data_dir, "donor_updates"), workspace)
+    feed, upsert = table_path(data_dir, "donor_updates"), partial(upsert_updates, workspace=workspace)
+    donors = read_table(spark, data_dir, "donors")
+    in_parallel(
+        spark,
+        lambda: workspace.stage("master", lambda: master_records(donors, STUDY_COLUMNS)),
+        lambda: take_arrivals(feed, UPDATE_SCHEMA, [UPDATE_ID], workspace, upsert),
+    )
+    merged = current_master(workspace)
     outcome = "CASE WHEN NOT in_master THEN 'inserted' WHEN update_id IS NULL THEN 'untouched' ELSE 'updated' END"
     return merged.selectExpr(DONOR_ID, UPDATE_ID, f"{outcome} AS outcome", *STUDY_COLUMNS)
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.runtime import collect_small
+from cohortmill.sources.arrivals import take_arrivals
 from cohortmill.sources.files import landing_reader
-from cohortmill.sources.tables import UPDATE_SCHEMA, table_path
+from cohortmill.sources.tables import UPDATE_ID, UPDATE_SCHEMA, table_path
 from cohortmill.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
@@ -31,7 +32,7 @@ def replay_updates(data_dir: str, workspace: Workspace, cols: Sequence[str] = ("
     """Stream `cols` of the stored table `donor_updates`, in no particular order.
 
     A folder is streamed where it lies, and a later run picks up files added
-    since. A single file cannot be taken in batches, so it is first split.
+    since. A single file cannot be taken in batches, so its new rows are first split.
     """
     spark, path = workspace.spark, table_path(data_dir, "donor_updates")
     table = spark.read.schema(UPDATE_SCHEMA).parquet(path).select(*cols)
@@ -40,31 +41,33 @@ def replay_updates(data_dir: str, workspace: Workspace, cols: Sequence[str] = ("
         raise FileNotFoundError(f"No updates have landed in {path} yet.")
     if [basename(file) for file in files] != [basename(path)]:
         return stream_updates(spark, path, files_per_batch(len(files))).select(*cols)
-    staging = workspace.keyed_by([path])
-    if not staging.batches("feed"):
-        has_few_splits = table.rdd.getNumPartitions() < REPLAY_BATCHES
-        staging.append("feed", table.repartition(REPLAY_BATCHES) if has_few_splits else table, 0)
-    return _stream_staged(staging).select(*cols)
+
+    def stage(rows: DataFrame, number: int) -> None:
+        wanted = rows.select(*cols)
+        has_few_splits = wanted.rdd.getNumPartitions() < REPLAY_BATCHES
+        workspace.append_files("feed", wanted.repartition(REPLAY_BATCHES) if has_few_splits else wanted, number)
+
+    take_arrivals(path, UPDATE_SCHEMA, [UPDATE_ID], workspace, stage)
+    return _stream_staged(workspace).select(*cols)
 
 
 def replay_updates_by_month(data_dir: str, workspace: Workspace, cols: Sequence[str]) -> DataFrame:
     """Stream `received_at` and `cols` of the stored table so that no month comes before an earlier one.
 
-    A file stream goes by modification time, so the months are written one after the other.
+    One scan parts the rows that are new since the last run by month. A file
+    stream goes by modification time, so the months are then landed one after the other.
     """
-    spark, path = workspace.spark, table_path(data_dir, "donor_updates")
-    table = spark.read.schema(UPDATE_SCHEMA).parquet(path).select("received_at", *cols)
-    months = collect_small(table.select(F.trunc(F.to_date("received_at"), "month")).distinct(), MAX_MONTHS, "months")
-    slices = [
-        table.where(f"received_at >= DATE '{first}' AND received_at < DATE '{first}' + INTERVAL 1 MONTH")
-        for (first,) in sorted(months)
-    ]
-    staging = workspace.keyed_by([path])
-    written = staging.batches("feed")
-    for number, month in enumerate(slices or [table]):
-        if number not in written:
-            staging.append("feed", month, number)
-    return _stream_staged(staging).select(*table.columns)
+
+    def stage(rows: DataFrame, number: int) -> None:
+        dated = rows.selectExpr("received_at", *cols, "12 * year(received_at) + month(received_at) AS month_no")
+        parted = workspace.write("feed_by_month", dated, ["month_no"])
+        months = sorted(collect_small(parted.select("month_no").distinct(), MAX_MONTHS, "months"))
+        for position, (month_no,) in enumerate(months or [(0,)]):
+            month = parted.where(F.col("month_no") == month_no).drop("month_no")
+            workspace.append_files("feed", month, number * MAX_MONTHS + position)
+
+    take_arrivals(table_path(data_dir, "donor_updates"), UPDATE_SCHEMA, [UPDATE_ID], workspace, stage)
+    return _stream_staged(workspace).select("received_at", *cols)
 
 
 def _stream_staged(staging: Workspace) -> DataFrame:

@@ -1,6 +1,8 @@
 """Listing and watching folders on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
@@ -12,6 +14,12 @@ def landing_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReade
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
+def file_listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The path, size and modification time of every data file at or under the paths."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(str, paths)))
+    return files.select("path", "length", "modificationTime")
+
+
 class Files:
     """Read-only access to the Hadoop file system that holds `root`, for which PySpark has no API of its own."""
 

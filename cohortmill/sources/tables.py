@@ -21,6 +21,7 @@ DATE_TEXTS = ("lastdate", "maxadate", "dob")
 MEASURES = tuple(name for name in STUDY_COLUMNS if name not in CODES + DATE_TEXTS)
 
 RECORD_SCHEMA = ", ".join(f"{name} {'double' if name in MEASURES else 'string'}" for name in STUDY_COLUMNS)
+LINE_SCHEMA = "line_id bigint, file_name string, line_text string"
 UPDATE_SCHEMA = (
     f"update_id bigint, donor_id bigint, changed_at timestamp_ntz, received_at timestamp_ntz, {RECORD_SCHEMA}"
 )
@@ -33,3 +34,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be a file or a folder of files."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a stream whose first batch holds all of it. A stream reaches a single file only by a pattern."""
+    schema = read_table(spark, data_dir, name).schema
+    return spark.readStream.schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.runtime import in_parallel
 from cohortmill.session import shared_folder
-from cohortmill.sources.files import Files
+from cohortmill.sources.files import Files, file_listing
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ class Workspace:
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/cohortmill-{uuid.uuid4().hex}"
         self.run_key = run_key
         # Nobody can come back to a folder that was made up here, so its inputs need no key.
-        self._is_new = not root
+        self.is_resumable = bool(root)
         self._files = Files(spark, self.root)
 
     @classmethod
@@ -62,10 +62,10 @@ class Workspace:
 
     def keyed_by(self, inputs: Sequence[str], settings=None) -> "Workspace":
         """The same folder, under a run key made of the settings and the input files' names, sizes and times."""
-        if self._is_new:
+        if not self.is_resumable:
             return self
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(str, inputs)))
-        listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        files = file_listing(self.spark, inputs)
+        listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
         run_key = hashlib.sha256(repr((tuple(listing), settings)).encode()).hexdigest()[:12]
         return Workspace(self.spark, self.root, run_key)
 
@@ -106,6 +106,10 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 
+    def has(self, name: str) -> bool:
+        """Whether any run has written the table."""
+        return next(self._finished_writes(name), None) is not None
+
     def finished(self, name: str) -> bool:
         """Whether the table as it stands was written by this run."""
         newest = next(self._finished_writes(name), None)
@@ -122,8 +126,13 @@ class Workspace:
 
     def append(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
         """Add the next batch to a table. Adding a batch again replaces it, so replays double nothing."""
-        path = self._save(name, f"{self.run_key}-batch{batch_id}", df)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(self.append_files(name, df, batch_id))
+
+    def append_files(
+        self, name: str, df: DataFrame, batch_id: int, form: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> str:
+        """Like `append`, and return the folder that holds the batch's files."""
+        return self._save(name, f"{self.run_key}-batch{batch_id}", df, form, partition_by)
 
     def batches(self, name: str, batch_ids: Container[int] = ALL_BATCHES) -> dict[int, str]:
         """The folder of each of the given batches that this run has added to the table."""

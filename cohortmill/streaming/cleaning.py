@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortmill.jobs import job
+from cohortmill.operators.columns import select_features
 from cohortmill.operators.impute import Imputer
 from cohortmill.plans.cleaning import fit_fills, parse, treat
-from cohortmill.plans.settings import FILL_STRATEGIES, FLAG_FILLS, PREPARED_COLUMNS
+from cohortmill.plans.settings import DERIVED_FROM, FILL_STRATEGIES, FLAG_FILLS, PREPARED_COLUMNS
 from cohortmill.runtime import in_parallel
 from cohortmill.sources.feed import replay_updates
-from cohortmill.sources.tables import DONOR_ID, UPDATE_ID, read_table
+from cohortmill.sources.tables import DONOR_ID, UPDATE_ID, read_table, table_path
 from cohortmill.sources.workspace import Workspace
-from cohortmill.streaming.running import finish, once_each, read_appended, start_appending
+from cohortmill.streaming.running import finish, fixed_model, once_each, read_appended, start_appending
 
 
 def start_cleaning(
@@ -19,7 +20,9 @@ def start_cleaning(
 ) -> list[StreamingQuery]:
     """Append each update's prepared features to `cleaned`, or the update to `quarantine` if it names no donor."""
     cols = [UPDATE_ID, DONOR_ID, *PREPARED_COLUMNS]
-    named, nameless = (once_each(updates.where(f"donor_id IS {test}"), horizon) for test in ("NOT NULL", "NULL"))
+    sources = select_features(updates, ["received_at", *(DERIVED_FROM.get(name, name) for name in cols)])
+    named = once_each(sources.where("donor_id IS NOT NULL"), horizon)
+    nameless = once_each(updates.where("donor_id IS NULL"), horizon)
     cleaned = treat(parse(named, cols), fills, cols)
     return [
         start_appending(cleaned, workspace, "cleaned", every),
@@ -28,10 +31,13 @@ def start_cleaning(
 
 
 @job
-def stream_clean_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_clean_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_model: bool = False, horizon: str | None = None
+) -> DataFrame:
     """Turn each incoming record into prepared features, using fills that were fitted once on the master.
 
     Returns the table `cleaned`, with a row per distinct update. Also writes `fill_values` and `quarantine`.
+    A changed master is refused unless `keep_model` is set. For `horizon`, see `once_each`.
     """
     workspace = Workspace(spark, out_dir)
 
@@ -40,7 +46,9 @@ def stream_clean_updates(spark: SparkSession, data_dir: str, out_dir: str | None
         return fit_fills(parsed).to_table(spark).coalesce(1)
 
     stored, updates = in_parallel(
-        spark, lambda: workspace.stage("fill_values", fit), lambda: replay_updates(data_dir, workspace)
+        spark,
+        lambda: fixed_model(workspace, "fill_values", [table_path(data_dir, "donors")], fit, keep_model),
+        lambda: replay_updates(data_dir, workspace),
     )
-    finish(*start_cleaning(updates, Imputer.from_table(stored), workspace))
+    finish(*start_cleaning(updates, Imputer.from_table(stored), workspace, horizon=horizon))
     return read_appended(workspace, "cleaned")

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortmill.jobs import job
 from cohortmill.operators.columns import select_features
 from cohortmill.operators.joins import lookup
-from cohortmill.plans.ingest import EXPORT_LAYOUT, unpack_export
+from cohortmill.plans.ingest import EXPORT_LAYOUT
 from cohortmill.runtime import in_parallel, materialise, small_table
 from cohortmill.sources import csv
+from cohortmill.sources.arrivals import take_arrivals
 from cohortmill.sources.feed import files_per_batch
-from cohortmill.sources.tables import DONOR_ID, STUDY_COLUMNS
+from cohortmill.sources.tables import DONOR_ID, LINE_SCHEMA, STUDY_COLUMNS, table_path
 from cohortmill.sources.workspace import Workspace
 from cohortmill.streaming.running import finish, start_query
 from cohortmill.streaming.tables import UpsertTable
@@ -68,9 +69,15 @@ def stream_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Load each exported file once as it lands, and give its sender a receipt to reconcile against.
 
     Returns each file's accepted and rejected lines, donors and summed latest gifts. Appends to `records` and
-    `quarantine`.
+    `quarantine`. A later run with the same `out_dir` lays out and loads only the lines that have arrived since.
     """
-    folder, workspace = unpack_export(spark, data_dir, out_dir)
+    workspace = Workspace(spark, out_dir)
+
+    def land(lines: DataFrame, number: int) -> None:
+        workspace.append_files("csv_files", csv.in_parts(lines), number, "text", [csv.PARTS_FOLDER])
+
+    take_arrivals(table_path(data_dir, "donor_export"), LINE_SCHEMA, ["line_id", "file_name"], workspace, land)
+    folder = workspace.batch_pattern("csv_files")
     backlog = len(csv.read_lines(spark, folder).inputFiles())
     finish(start_csv_load(csv.stream_lines(spark, folder, files_per_batch(backlog)), workspace))
     return issue_receipts(workspace)

@@ -1,55 +1,57 @@
 """Means and deviations over every donor's latest record, kept current batch by batch."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortmill.functions.sql import name_list
 from cohortmill.jobs import job
-from cohortmill.operators.joins import fits_broadcast
+from cohortmill.operators.columns import melt
 from cohortmill.operators.latest import apply_changes
 from cohortmill.operators.moments import Moments, fit_moments, moment_aggregates
-from cohortmill.plans.updates import RECENCY, master_records, newest_changes
-from cohortmill.runtime import collect_small, small_table
+from cohortmill.plans.updates import RECENCY, donor_changes, master_records
+from cohortmill.runtime import cached, collect_small, shuffle_partitions, small_table
 from cohortmill.sources.feed import replay_updates
-from cohortmill.sources.tables import DONOR_ID, MEASURES, read_table, table_path
+from cohortmill.sources.tables import DONOR_ID, MEASURES, read_table, stream_table, table_path
 from cohortmill.sources.workspace import Workspace
+from cohortmill.streaming.records import DONORS_PER_BUCKET, ORDER, replacements, timed
 from cohortmill.streaming.running import finish, start_query
 from cohortmill.streaming.tables import UpsertTable, state_before
 
-# Taking values away cancels leading digits. Where less than this share of a
-# column's scatter is left, its moments are computed afresh instead.
-MIN_SCATTER_LEFT = 0.01
-# They are also computed afresh this often, so that rounding cannot build up.
-RECOUNT_EVERY = 100
+# Taking values away cancels leading digits. Once less than this share is left of the greatest
+# scatter that a column has had since it was last counted, all moments are computed afresh.
+MIN_SCATTER_LEFT = 0.001
+SPARE_BUCKETS_PER_TASK = 16
 
-STATISTICS_SCHEMA = "column_name string, n_values bigint, mean_value double, sd_sample double, sd_population double"
+STATISTICS_SCHEMA = (
+    "column_name string, n_values bigint, mean_value double, sd_sample double, sd_population double, peak double"
+)
 
 
 def start_column_moments(
-    updates: DataFrame, donors: DataFrame, workspace: Workspace, every: str | None = None
+    updates: DataFrame, data_dir: str, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Write `statistics` after each batch, by adding the batch's records and taking away those they replace.
 
-    Only the donors that a batch names are shuffled; the master is read to find their old records.
+    The first batch puts the table `donors` into keyed state. Later ones touch only the donors they name.
     """
-    master = master_records(donors, MEASURES)
-    applied = UpsertTable(workspace, "applied_updates", DONOR_ID, RECENCY)
+    spark = workspace.spark
+    master = timed(master_records(read_table(spark, data_dir, "donors"), MEASURES))
+    seeding = timed(master_records(stream_table(spark, data_dir, "donors"), MEASURES))
+    # The spare buckets keep every task busy, and leave room for new donors beside a small master.
+    n_buckets = f"{SPARE_BUCKETS_PER_TASK * shuffle_partitions(spark)} + count(*) div {DONORS_PER_BUCKET} AS n"
+    layout = workspace.stage("buckets", lambda: master.selectExpr(n_buckets))
+    swaps = replacements(seeding.union(timed(donor_changes(updates, MEASURES))), layout.first().n)
+    applied = UpsertTable(workspace, "applied_updates", DONOR_ID, ORDER)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changes = applied.upsert(newest_changes(batch, MEASURES), batch_id)
-        moments = None
-        if batch_id % RECOUNT_EVERY:
-            before = _from_table(state_before(workspace, "statistics", batch_id))
-            moments = _adjusted(before, master.unionByName(applied.history(batch_id)), changes)
-        if moments is None:
-            moments = fit_moments(apply_changes(master, applied.history(batch_id + 1), DONOR_ID, RECENCY), MEASURES)
-        rows = [(name, m.n, m.mean, m.sd_sample, m.sd_population) for name, m in moments.items()]
-        workspace.append("statistics", small_table(workspace.spark, rows, STATISTICS_SCHEMA).coalesce(1), batch_id)
+        with cached(batch):
+            applied.upsert(batch.where("NOT is_old").drop("is_old"), batch_id)
+            rows = batch_id and _adjusted(state_before(workspace, "statistics", batch_id), batch)
+        if not rows:
+            current = apply_changes(master, applied.history(batch_id + 1), DONOR_ID, ORDER)
+            rows = [_row(name, moments, moments.squares) for name, moments in fit_moments(current, MEASURES).items()]
+        workspace.append("statistics", small_table(spark, rows, STATISTICS_SCHEMA).coalesce(1), batch_id)
 
-    return start_query(updates.writeStream.foreachBatch(update), workspace, "statistics", every)
+    return start_query(swaps.writeStream.foreachBatch(update), workspace, "statistics", every)
 
 
 @job
@@ -61,31 +63,23 @@ def stream_column_moments(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     workspace = Workspace.for_run(spark, out_dir, [table_path(data_dir, "donors")])
     updates = replay_updates(data_dir, workspace, [DONOR_ID, *RECENCY, *MEASURES])
-    finish(start_column_moments(updates, read_table(spark, data_dir, "donors"), workspace))
-    return state_before(workspace, "statistics")
-
-
-def _from_table(statistics: DataFrame) -> dict[str, Moments]:
-    return {
-        row.column_name: Moments(row.n_values, row.mean_value, row.n_values * (row.sd_population or 0) ** 2)
-        for row in collect_small(statistics, len(MEASURES), "statistics")
-    }
-
-
-def _adjusted(moments: Mapping[str, Moments], earlier: DataFrame, changes: DataFrame) -> dict[str, Moments] | None:
-    """The moments once `changes` are applied to the `earlier` records, or None if too much precision would go."""
-    named = changes.select(DONOR_ID)
-    known = earlier.join(F.broadcast(named) if fits_broadcast(named) else named, DONOR_ID, "left_semi")
-    records = known.withColumn("is_known", F.lit(True)).unionByName(changes, allowMissingColumns=True)
-    values, recency = f"array({name_list(MEASURES)})", f"struct({name_list(RECENCY)})"
-    swaps = (
-        records.groupBy(DONOR_ID)
-        .agg(F.expr(f"array(max_by({values}, {recency}), max_by({values}, if(is_known, {recency}, NULL))) AS swap"))
-        .selectExpr("posexplode(swap) AS (is_old, record)")
-        .selectExpr("is_old", "posexplode(record) AS (position, value)")
-    )
-    sums = swaps.groupBy("is_old", "position").agg(*moment_aggregates()).collect()
+    finish(start_column_moments(updates, data_dir, workspace))
+    return state_before(workspace, "statistics").drop("peak")
+
+
+def _row(name: str, moments: Moments, peak: float) -> tuple:
+    return name, moments.n, moments.mean, moments.sd_sample, moments.sd_population, peak
+
+
+def _adjusted(statistics: DataFrame, swaps: DataFrame) -> list[tuple] | None:
+    """The statistics once the swaps are applied, or None if too much precision would go."""
+    sums = melt(swaps, MEASURES, ["is_old"]).groupBy("is_old", "position").agg(*moment_aggregates()).collect()
     new, old = ({MEASURES[row.position]: Moments(*row[2:]) for row in sums if row.is_old == side} for side in (0, 1))
-    grown = {name: moments[name] + new.get(name, Moments()) for name in MEASURES}
-    left = {name: grown[name] - old.get(name, Moments()) for name in MEASURES}
-    return left if all(left[name].squares >= MIN_SCATTER_LEFT * grown[name].squares for name in MEASURES) else None
+    rows = []
+    for name, n, mean, _, deviation, peak in collect_small(statistics, len(MEASURES), "statistics"):
+        grown = Moments(n, mean, n * (deviation or 0) ** 2) + new.get(name, Moments())
+        left, peak = grown - old.get(name, Moments()), max(peak, grown.squares)
+        if left.squares < MIN_SCATTER_LEFT * peak:
+            return None
+        rows.append(_row(name, left, peak))
+    return rows

@@ -11,9 +11,9 @@ from cohortmill.plans.cleaning import clean
 from cohortmill.plans.settings import N_SIGMA, SIGMA_COLUMNS
 from cohortmill.runtime import in_parallel
 from cohortmill.sources.feed import replay_updates
-from cohortmill.sources.tables import DONOR_ID, UPDATE_ID, read_table
+from cohortmill.sources.tables import DONOR_ID, UPDATE_ID, read_table, table_path
 from cohortmill.sources.workspace import Workspace
-from cohortmill.streaming.running import finish, once_each, read_appended, start_appending, start_query
+from cohortmill.streaming.running import finish, fixed_model, once_each, read_appended, start_appending, start_query
 
 # The columns whose gaps would bend a fill or leave a record without a segment.
 WATCHED_COLUMNS = tuple(
@@ -49,11 +49,13 @@ def start_missing_by_day(
 
 
 @job
-def stream_sigma_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_sigma_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_model: bool = False, horizon: str | None = None
+) -> DataFrame:
     """Alert on each incoming value that the master's five-sigma screen would have removed.
 
     Returns the table `alerts`, with a row per distinct update and breached column. The stored `upper_limits`
-    stay fixed.
+    stay fixed: a changed master is refused unless `keep_model` is set. For `horizon`, see `once_each`.
     """
     workspace = Workspace(spark, out_dir)
 
@@ -63,21 +65,23 @@ def stream_sigma_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 
     stored, updates = in_parallel(
         spark,
-        lambda: workspace.stage("upper_limits", fit),
+        lambda: fixed_model(workspace, "upper_limits", [table_path(data_dir, "donors")], fit, keep_model),
         lambda: replay_updates(data_dir, workspace, [UPDATE_ID, DONOR_ID, "received_at", *SIGMA_COLUMNS]),
     )
-    finish(start_sigma_alerts(updates, UpperLimits.from_table(stored), workspace))
+    finish(start_sigma_alerts(updates, UpperLimits.from_table(stored), workspace, horizon=horizon))
     return read_appended(workspace, "alerts")
 
 
 @job
-def stream_missing_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_missing_by_day(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: str | None = None
+) -> DataFrame:
     """Count each day's gaps in the feed, so that a source that stops sending a column is noticed.
 
     Returns the table `missing_by_day`, with a row per day and watched column that is marked from 40% missing
-    on.
+    on. For `horizon`, see `once_each`.
     """
     workspace = Workspace(spark, out_dir)
     updates = replay_updates(data_dir, workspace, [UPDATE_ID, "changed_at", "received_at", *WATCHED_COLUMNS])
-    finish(start_missing_by_day(updates, workspace))
+    finish(start_missing_by_day(updates, workspace, horizon=horizon))
     return workspace.read("missing_by_day")

@@ -1,6 +1,6 @@
-"""What the streaming jobs share: starting and awaiting queries, and dropping redeliveries."""
+"""What the streaming jobs share: starting and awaiting queries, fixing models, and dropping redeliveries."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,24 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def fixed_model(
+    workspace: Workspace, name: str, inputs: Sequence[str], fit: Callable[[], DataFrame], keep_model: bool
+) -> DataFrame:
+    """The stored model of a stream, which its first run fits.
+
+    The stream's output so far was made with that model, so it is never refitted.
+    If its inputs have changed since, the run fails unless `keep_model` is set.
+    """
+    keyed = workspace.keyed_by(inputs)
+    if not workspace.has(name):
+        return keyed.write(name, fit())
+    if keep_model or keyed.finished(name):
+        return workspace.read(name)
+    raise ValueError(
+        f"The tables that '{name}' was fitted on have changed. Use a new out_dir to refit, or keep_model to go on."
+    )
+
+
 def once_each(updates: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop repeated deliveries of an update.
 

@@ -10,9 +10,9 @@ from cohortmill.plans.supplied import supplied_segmentation
 from cohortmill.plans.updates import RECENCY, newest_changes
 from cohortmill.runtime import in_parallel
 from cohortmill.sources.feed import replay_updates
-from cohortmill.sources.tables import DONOR_ID, UPDATE_ID, read_table
+from cohortmill.sources.tables import DONOR_ID, UPDATE_ID, read_table, table_path
 from cohortmill.sources.workspace import Workspace
-from cohortmill.streaming.running import finish, start_query
+from cohortmill.streaming.running import finish, fixed_model, start_query
 from cohortmill.streaming.tables import UpsertTable
 
 
@@ -36,19 +36,23 @@ def start_scoring(
 
 
 @job
-def stream_segment_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_segment_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_model: bool = False
+) -> DataFrame:
     """Move donors between value segments as their updates arrive, under a model that stays fixed.
 
     Returns the table `donor_segments`: the centre and segment of each updated donor's newest update.
+    A changed master or changed centres are refused unless `keep_model` is set.
     """
     workspace = Workspace(spark, out_dir)
+    fitted_on = [table_path(data_dir, name) for name in ("donors", "value_starts")]
 
     def fit() -> DataFrame:
         return supplied_segmentation(read_table(spark, data_dir, "donors"), data_dir, VALUE).to_table(spark)
 
     stored, updates = in_parallel(
         spark,
-        lambda: workspace.stage("model", fit),
+        lambda: fixed_model(workspace, "model", fitted_on, fit, keep_model),
         lambda: replay_updates(data_dir, workspace, [DONOR_ID, *RECENCY, *VALUE_FEATURES]),
     )
     finish(start_scoring(updates, Segmentation.from_table(stored), workspace))

@@ -11,7 +11,7 @@ from cohortmill.plans import cleaning, ingest, preparation, programmes, quality,
 from cohortmill.sources.tables import STUDY_COLUMNS, table_path
 from cohortmill.sources.workspace import Workspace
 from tests import made_up
-from tests.support import Stopped, assert_same_rows, defined, frame, inliers, stored, values, watched
+from tests.support import Stopped, assert_same_rows, defined, frame, inliers, rows_under, stored, values, watched
 
 
 def test_a_load_accounts_for_every_line_and_a_rerun_replaces_it(spark, awkward_tables, tmp_path):
@@ -71,13 +71,19 @@ def test_the_feed_merges_in_slices_in_any_order_and_after_a_stop(spark, awkward_
     def merge(rows: list[dict]):
         return updates.merge_donor_updates(spark, made_up.write_tables(tmp_path, donor_updates=rows), tmp_path / "out")
 
-    watched(monkeypatch, updates, "apply_changes", stop_at_call=2)
+    watched(monkeypatch, updates, "newest_changes", stop_at_call=2)
     merge(feed[150:])
     with pytest.raises(Stopped):
         merge(feed[:200])
     assert_same_rows(merge(feed[:200]), defined(awkward_tables, "merge_donor_updates"))
     nameless = sorted({row["update_id"] for row in feed if row["donor_id"] is None})
-    assert sorted(values(Workspace(spark, tmp_path / "out").read("quarantine"), "update_id")) == nameless
+    written = Workspace.for_run(spark, tmp_path / "out", [table_path(tmp_path, "donors")])
+    assert sorted(values(written.read_batches("quarantine"), "update_id")) == nameless
+
+    before = rows_under(tmp_path / "out" / "master")
+    merged = merge([*feed, feed[0] | {"update_id": 10**6, "donor_id": 10**6}])
+    assert values(merged.where("donor_id = 1000000"), "outcome") == ["inserted"]
+    assert rows_under(tmp_path / "out" / "master") == before + 1
 
 
 def test_a_later_run_scores_with_the_stored_model(spark, awkward_tables, tmp_path, monkeypatch):

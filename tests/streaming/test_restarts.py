@@ -16,12 +16,13 @@ from cohortmill.sources import csv
 from cohortmill.sources.feed import stream_updates
 from cohortmill.sources.tables import read_table, table_path
 from cohortmill.sources.workspace import Workspace
+from cohortmill.streaming import moments
 from cohortmill.streaming.centres import MonthlyCentres, start_centre_refresh
 from cohortmill.streaming.ingest import issue_receipts, start_csv_load
 from cohortmill.streaming.running import finish
 from cohortmill.streaming.tables import state_before
 from tests import made_up
-from tests.support import assert_same_rows, defined, rows_of
+from tests.support import assert_same_rows, defined, rows_of, rows_under, watched
 
 JOBS = catalogue()
 
@@ -92,3 +93,40 @@ def test_files_of_any_age_are_loaded_once_and_a_file_in_parts_gets_one_receipt(s
     lose_last_commits(tmp_path / "out")
     assert deliver(90, part2=[3, 4], empty=[]) == [("big.csv", 4, 0, 3, 20), ("small.csv", 2, 1, 1, 10)]
     assert rows_of(workspace.read_batches("records").select("donor_id")) == [(1,), (1,), (2,), (3,), (3,), (4,)]
+
+
+def test_a_new_export_file_is_all_that_a_later_run_lays_out_and_loads(spark, awkward_tables, tmp_path):
+    lines, out = pq.read_table(table_path(awkward_tables, "donor_export")).to_pylist(), tmp_path / "out"
+    for delivered in ([line for line in lines if line["file_name"] != "001"], lines, lines):
+        receipts = JOBS["stream_csv_load"](spark, made_up.write_tables(tmp_path, donor_export=delivered), out)
+    assert_same_rows(receipts, defined(awkward_tables, "stream_csv_load"))
+    assert rows_under(out / "records") == len(defined(awkward_tables, "donor_csv_load"))
+    assert csv.read_lines(spark, out / "csv_files").count() == len(lines)
+
+
+def test_a_few_more_updates_are_all_that_the_centres_stage(spark, awkward_tables, tmp_path):
+    for table in ("donors", "social_starts"):
+        shutil.copy(table_path(awkward_tables, table), tmp_path)
+    feed = pq.read_table(table_path(awkward_tables, "donor_updates")).sort_by("received_at")
+    for delivered in (feed[:-10], feed):
+        pq.write_table(delivered, table_path(tmp_path, "donor_updates"))
+        centres = JOBS["stream_centre_refresh"](spark, tmp_path, tmp_path / "out")
+    assert len(feed) - 10 < rows_under(tmp_path / "out" / "feed") <= len(feed)
+    assert_same_rows(centres, JOBS["stream_centre_refresh"](spark, awkward_tables))
+
+
+def test_only_the_first_batch_of_the_moments_reads_the_master(spark, small_tables, monkeypatch):
+    recounts, queries = watched(monkeypatch, moments, "fit_moments"), watched(monkeypatch, moments, "finish")
+    assert_same_rows(moments.stream_column_moments(spark, small_tables), defined(small_tables, "stream_column_moments"))
+    from_master = [progress.sources[0].numInputRows for progress in queries[0][0].recentProgress]
+    assert from_master == [read_table(spark, small_tables, "donors").count(), 0, 0]
+    assert len(recounts) == 1
+
+
+@pytest.mark.parametrize("name", ["stream_clean_updates", "stream_segment_scoring", "stream_sigma_alerts"])
+def test_a_changed_master_is_refused_unless_the_model_is_to_be_kept(spark, tmp_path, name):
+    first = rows_of(JOBS[name](spark, made_up.identical_tables(tmp_path, 3), tmp_path / "out"))
+    made_up.write_tables(tmp_path, donors=[made_up.plain_record(donor_id=1, income=5.0)])
+    with pytest.raises(ValueError, match="have changed"):
+        JOBS[name](spark, tmp_path, tmp_path / "out")
+    assert rows_of(JOBS[name](spark, tmp_path, tmp_path / "out", keep_model=True)) == first

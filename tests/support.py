@@ -5,12 +5,14 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +81,11 @@ def stored(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(table_path(data_dir, name))
 
 
+def rows_under(folder: Path) -> int:
+    """The number of rows in all Parquet files that were ever written under a folder."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def frame(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return table.to_pandas() if isinstance(table, pa.Table) else table
