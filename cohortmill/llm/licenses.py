@@ -30,6 +30,8 @@ _FINDINGS = (
     "array<struct<license: string, status: string, begin: int, end: int, saving: double,"
     " missing: array<string>, added: array<string>>>"
 )
+# A block that holds over half of a template's words saves far more than this.
+_MIN_SAVING = 0.15
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "https": "http", "v": "version"}
 # A statement that differs from its template in one of these words may mean something else.
@@ -155,7 +157,7 @@ class _Scanner(NamedTuple):
             return (size - len(wording.compressor.compress(block))) / wording.full_saving
 
         alone, compared = _compressor(), []
-        savings = {wording: saving(wording) for wording in self.wordings}
+        savings = {wording: share for wording in self.wordings if (share := saving(wording)) >= _MIN_SAVING}
         for wording in sorted(savings, key=savings.get, reverse=True)[: self.n_winners]:
             pairs = _aligned(wording.words, words, around(wording.reach)[0], at)
             if 2 * len(pairs) <= len(wording.words):
