@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortmill.llm import queries
 from cohortmill.llm.jaccard_join import drop_near_duplicates
 from cohortmill.llm.substring_dedup import remove_duplicate_spans
+from cohortmill.session import build_session
 from cohortmill.sources.tables import read_table, table_path
 from cohortmill.sources.workspace import Workspace
 
@@ -68,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 def _documents(docs: DataFrame) -> DataFrame:
     return queries.for_text_work(docs.select(*DOCUMENT_COLUMNS))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="folder for each stage's table; give the same one to resume")
+    args, spark = parser.parse_args(), build_session()
+    run(spark, args.data_dir, args.out_dir)
+    print(Workspace(spark, args.out_dir).location(STAGES[-1][0]))
+
+
+if __name__ == "__main__":
+    main()
