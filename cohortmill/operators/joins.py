@@ -23,19 +23,25 @@ def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", max_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    max_bytes: int = BROADCAST_BYTES,
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of `table`, which has one row per key, to `rows`. A null key matches null.
 
     The table is measured first, so it should be cheap to read. If it is small
     it is broadcast and `rows` are not shuffled at all. Otherwise both sides are
     shuffled, with every key that outweighs one partition split over several.
+    Those are counted on `same_keys`, if a cheaper table than `rows` has the same keys.
     """
     if fits_broadcast(table, max_bytes):
         return _join(rows, F.broadcast(table), keys, how)
 
     # Fewer keys than there are partitions can each outweigh a partition, which bounds this broadcast.
-    hot = F.broadcast(materialise(_hot_keys(rows, keys)))
+    hot = F.broadcast(materialise(_hot_keys(rows if same_keys is None else same_keys, keys)))
     # Salting by input partition splits even identical rows, and gives a retried task the same salt.
     salted_rows = _join(rows, hot, keys, "left").withColumn(
         "_salt", F.expr("pmod(spark_partition_id(), coalesce(_splits, 1))")
