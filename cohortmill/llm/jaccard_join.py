@@ -5,15 +5,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortmill.llm import candidate_blocks
 from cohortmill.llm.components import connected_components
 from cohortmill.llm.frames import column, per_text, stored, text_of, with_group_summary
 from cohortmill.llm.minhash import Banding, signatures, verify_tile
 from cohortmill.runtime import materialise, shuffle_partitions
 
-# A task verifies two blocks of about this many words. A text counts as MIN_WORDS at least, which bounds their number.
-BLOCK_WORDS = 1 << 17
-MIN_WORDS = 256
-
 
 def jaccard_join(
     docs: DataFrame,
@@ -24,7 +21,8 @@ def jaccard_join(
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_words: int = BLOCK_WORDS,
+    count_links: bool = True,
+    block_words: int = candidate_blocks.BLOCK_WORDS,
 ) -> DataFrame:
     """`(id_col, class_id, n_links)` for each document.
 
@@ -34,48 +32,45 @@ def jaccard_join(
     is one with chance `recall`, and closer pairs more surely. Every link is verified in full.
 
     Copies are compared once. However many texts share a band, none is skipped: they are
-    verified block against block, and only counts and spanning edges leave a task.
+    verified block against block, and only counts and spanning edges leave a task. Counting
+    the links in a crowd of near copies takes quadratic time. Without `count_links` there is
+    no `n_links`, and the same classes are found with linear work within each large one.
 
     A text of fewer than `n` words is one n-gram, so it matches only its copies; null and
     empty texts are copies of one another. Ids are integers. Rows with a null id are
     left out, and rows with the same id are one document, with one of their texts.
     """
-    sign = partial(signatures, n=n, banding=Banding.for_recall(threshold, recall, max_hashes), seed=seed)
     texts = docs.select(column(id_col).cast("bigint"), _version(text_col), column(text_col))
     texts = texts.toDF("id", "version", "text").where("id IS NOT NULL")
-    signature = per_text(lambda: sign, "wording binary, size bigint, bands array<bigint>", "text")
-    signed = texts.select("id", "version", signature.alias("signature"))
-    one_per_id = signed.groupBy("id").agg(F.min(F.struct("version", "signature")).alias("first"))
-    signed = stored(one_per_id.select("id", "first.version", "first.signature.*"))
-
-    members = with_group_summary(signed, ["wording"], "id", node=F.min("id"), copies=F.count("*"))
-    members = materialise(members.select("id", "node", "copies"))
-    originals = signed.join(members.where("id = node").select("id", "copies"), "id")
-
-    candidates = _with_partner_blocks(_in_blocks(originals, block_words))
-    shipped = texts.join(candidates.hint("shuffle_hash"), ["id", "version"]).select(
-        "id", "copies", "bands", "block", text_of("text").alias("text"), F.explode("partners").alias("partner")
-    )
-    tiled = shipped.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    tiles = tiled.repartition(shuffle_partitions(docs.sparkSession), "low", "high").groupBy("low", "high")
-    verified = tiles.applyInArrow(lambda tile: verify_tile(tile, n, threshold), "id bigint, links bigint, root bigint")
-    linked = materialise(verified)
-
-    links = linked.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
-    classes = materialise(connected_components(linked.select("id", "root")).join(links, "node"))
+    signed = _signed(texts, n, Banding.for_recall(threshold, recall, max_hashes), seed)
+    members = with_group_summary(signed, ["wording"], "id", original=F.min("id"), copies=F.count("*"))
+    members = materialise(members.select("id", "original", "copies"))
+    originals = signed.join(members.where("id = original"), "id")
+
+    candidates = candidate_blocks.candidates_in_blocks(originals, block_words)
+    wanted = texts.join(originals.join(candidates, "id", "left_semi").hint("shuffle_hash"), ["id", "version"])
+    wanted = stored(wanted.select("id", "copies", "bands", text_of("text").alias("text")))
+    verify = partial(_verified, wanted, n=n, threshold=threshold)
+    if count_links or (crowds := candidate_blocks.crowds_dealt_twice(candidates)).count() == 0:
+        linked = verify(candidate_blocks.with_partners(candidates))
+    else:
+        early = verify(crowds)
+        known = connected_components(early.select("id", "root"))
+        regrouped = candidate_blocks.with_settled_classes(candidates, known, block_words)
+        linked = early.union(verify(candidate_blocks.with_partners(regrouped)))
+
+    links = linked.groupBy("id").agg(F.sum("links").alias("links"))
+    classes = materialise(connected_components(linked.select("id", "root")).toDF("id", "component").join(links, "id"))
     # Copies take over what their original found; all of them may share one.
-    found = members.join(classes.withColumnRenamed("node", "id"), "id", "left")
-    found = with_group_summary(found, ["node"], "id", class_id=F.min("component"), partners=F.max("links"))
-    return found.select(
-        F.col("id").alias(id_col),
-        F.coalesce("class_id", "node").alias("class_id"),
-        (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
+    found = members.join(classes, "id", "left")
+    found = with_group_summary(found, ["original"], "id", class_id=F.min("component"), partners=F.max("links"))
+    n_links = [(F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links")] if count_links else []
+    return found.select(F.col("id").alias(id_col), F.coalesce("class_id", "original").alias("class_id"), *n_links)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Keep one row for each class of `jaccard_join`: that with the least id. Rows with a null id all stay."""
-    classes = jaccard_join(docs, id_col=id_col, text_col=text_col, **options).toDF("id", "class_id", "n_links")
+    classes = jaccard_join(docs, id_col=id_col, text_col=text_col, count_links=False, **options).toDF("id", "class_id")
     rows = docs.select(column(id_col).cast("bigint"), _version(text_col), F.struct("*")).toDF("id", "version", "row")
     firsts = rows.join(classes.where("id = class_id").hint("shuffle_hash"), "id", "left_semi")
     once = firsts.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("version")))
@@ -87,25 +82,19 @@ def _version(text_col: str) -> Column:
     return F.xxhash64(column(text_col))
 
 
-def _in_blocks(originals: DataFrame, block_words: int) -> DataFrame:
-    """The texts that share a band with another, each with its `block` and its `shared` bands.
+def _signed(texts: DataFrame, n: int, banding: Banding, seed: int) -> DataFrame:
+    """One row per id with the signature of its text."""
+    sign = partial(signatures, n=n, banding=banding, seed=seed)
+    signature = per_text(lambda: sign, "wording binary, size bigint, bands array<bigint>", "text")
+    signed = texts.select("id", "version", signature.alias("signature"))
+    one_per_id = signed.groupBy("id").agg(F.min(F.struct("version", "signature")).alias("first"))
+    return stored(one_per_id.select("id", "first.version", "first.signature.*"))
 
-    Texts gather around the least id that they share a band with, so most candidate pairs
-    lie within a block and a text is shipped once, not once per band. Crowds are split.
-    """
-    banded = originals.select("id", F.explode("bands").alias("band"))
-    sharing = with_group_summary(banded, ["band"], "id", having=F.count("*") > 1, first=F.min("id"))
-    homes = sharing.groupBy("id").agg(F.min("first").alias("home"), F.collect_list("band").alias("shared"))
-    homed = materialise(originals.join(homes, "id"))
-    crowds = with_group_summary(homed, ["home"], "id", words=F.sum(F.greatest("size", F.lit(MIN_WORDS))))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.ceil(F.col("words") / block_words)))
-    return materialise(crowds.select("id", "version", "copies", "bands", "shared", block.alias("block")))
-
-
-def _with_partner_blocks(candidates: DataFrame) -> DataFrame:
-    """Add `partners`: the text's own block and every other in which it has a candidate."""
-    banded = candidates.select("id", "block", F.explode("shared").alias("band"))
-    spanning = F.min("block") < F.max("block")
-    met = with_group_summary(banded, ["band"], "id", having=spanning, blocks=F.collect_set("block"))
-    partners = met.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
-    return candidates.join(partners, "id", "left").withColumn("partners", F.coalesce("partners", F.array("block")))
+
+def _verified(texts: DataFrame, placed: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Send each text to the tile of its block with each partner, and verify the tiles."""
+    shipped = texts.join(placed.hint("shuffle_hash"), "id").withColumn("partner", F.explode("partners"))
+    tiled = shipped.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    tiles = tiled.drop("partner", "partners").repartition(shuffle_partitions(texts.sparkSession), "low", "high")
+    schema = "id bigint, links bigint, root bigint"
+    return materialise(tiles.groupBy("low", "high").applyInArrow(lambda tile: verify_tile(tile, n, threshold), schema))

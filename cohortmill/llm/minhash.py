@@ -76,7 +76,7 @@ def verify_tile(tile: pa.Table, n: int, threshold: float) -> pa.Table:
     blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     grams, bounds = gram_sets(tile["text"].combine_chunks(), n)
-    sizes, is_one_block = np.diff(bounds), (blocks == blocks[0]).all()
+    sizes, is_one_block = np.diff(bounds), tile["low"][0] == tile["high"][0]
 
     links, roots, held = np.zeros(len(ids), np.int64), np.arange(len(ids)), np.zeros(len(grams), bool)
     for i in range(1, len(ids)):

@@ -1,9 +1,11 @@
+import sys
+
 import pytest
 
 from cohortmill.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from cohortmill.llm.minhash import Banding
 from tests.llm.made_up import DOCS, ODD_TEXTS, edited, prose, words_of
-from tests.support import failing_once, rows_of
+from tests.support import failing_once, rows_of, watched
 
 
 def brute_force(texts: list[str | None]) -> list[tuple[int, int, int]]:
@@ -37,7 +39,18 @@ def test_classes_and_link_counts_equal_brute_force_when_crowds_span_many_blocks(
         edited(rng, long, 200),
     ]
     rng.shuffle(texts)
-    assert rows_of(jaccard_join(failing_once(documents(texts)), block_words=5000)) == brute_force(texts)
+    expected = brute_force(texts)
+    assert rows_of(jaccard_join(failing_once(documents(texts)), block_words=5000)) == expected
+    assert rows_of(jaccard_join(documents(texts), count_links=False, block_words=2000)) == [row[:2] for row in expected]
+
+
+def test_without_counts_a_crowd_of_near_copies_is_shipped_only_twice(documents, rng, monkeypatch):
+    base = prose(rng, 200)
+    docs = documents([*(edited(rng, base, 1) for _ in range(1500)), *(prose(rng, 50) for _ in range(3000))])
+    verified = watched(monkeypatch, sys.modules[jaccard_join.__module__], "_verified")
+    classes = jaccard_join(docs, count_links=False, block_words=5000)
+    assert rows_of(classes) == [(i, 0 if i < 1500 else i) for i in range(4500)]
+    assert [placed.selectExpr("explode(partners)").count() for _, placed in verified] == [3000, 0]
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(table, rng):
