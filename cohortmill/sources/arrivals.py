@@ -27,6 +27,8 @@ def take_arrivals(
     files = file_listing(workspace.spark, [path])
     if number:
         files = files.join(workspace.read_batches("arrivals/files"), files.columns, "left_anti")
+    # A file that changes during this run must be recorded as it was before.
+    files = materialise(files)
     paths = [row.path for row in files.select("path").collect()]
     if number and not paths:
         return
