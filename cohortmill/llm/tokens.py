@@ -1,22 +1,27 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
+import re
 from functools import partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.arrays import bounds_of, lists_of, ranges, strings_of
+from cohortmill.llm.arrays import bounds_of, lists_of, ranges, strings_of, utf8
 from cohortmill.llm.frames import column, per_text
 from cohortmill.llm.word_cache import WordCache
 from cohortmill.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
-_WORDS_PER_CALL = 256
+
+# Plain words are those of Latin letters, and these marks may follow them.
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LETTERS = "".join(filter(_PLAIN.match, map(chr, range(256))))
+_MARKS = ".,:;!?)\"#$%&*"
 _PROBE = "One  two,\tthree's\n\n4 5.6 (seven)\r\néight "
 
 
@@ -48,16 +53,18 @@ def token_pieces(
 
 
 class _Cutter:
+    """Takes the quickest way of tokenising that gives the library's own ids for a probing text."""
+
     def __init__(self, definition: str, max_tokens: int, end_id: int):
-        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = tokenizers.Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, _LETTERS, f"word{_MARKS}", *(f"Word{mark}" for mark in _MARKS), *added])
+        whole = partial(_encode_texts, tokenizer)
+        ways = (_ByWord(tokenizer, _spelling(tokenizer)), _ByWord(tokenizer, None), whole)
+        self._encode = next(way for way in ways if np.array_equal(way(probe)[0], whole(probe)[0]))
         self._max_tokens, self._end_id = max_tokens, end_id
-        self._cache = WordCache(partial(_encode_words, self._tokenizer))
-        # A tokenizer that drops white space gives the same ids word by word, and most words have been seen before.
-        probe = pa.array([_PROBE])
-        drops_spaces = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
-        self._encode = self._by_word if drops_spaces else self._by_text
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         ids, bounds = self._encode(texts)
@@ -67,21 +74,58 @@ class _Cutter:
         pieces = strings_of(ids, ID_TYPE.itemsize * np.append(starts, len(ids)), pa.binary())
         return lists_of(pieces, bounds_of(counts))
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+class _ByWord:
+    """For a tokenizer that drops white space: each distinct word is tokenised once.
+
+    Two thirds of the library's time go to normalising and splitting. With a `spelling`, a word
+    of plain letters is parted from the marks after it and goes straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer, spelling: dict[int, str] | None):
+        self._tokenizer, self._spelling = tokenizer, spelling
+        self._cache = WordCache(self._encode_new)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        ids, bounds = self._cache.tokens(words.values)
-        return ids, bounds[words.bounds]
-
-    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        ids = [np.array(encode(text).ids, ID_TYPE) for text in texts.to_pylist()]
-        return np.concatenate(ids), bounds_of(list(map(len, ids)))
-
-
-def _encode_words(tokenizer: tokenizers.Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids, sizes = [], [np.zeros(0, np.int64)]
-    for some in batched(words, _WORDS_PER_CALL):
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoded.ids
-        sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    return np.array(ids, ID_TYPE), np.concatenate(sizes)
+        coded = words.values.dictionary_encode()
+        ids, bounds = self._cache.tokens(self._stems_and_marks(coded.dictionary))
+        which = coded.indices.to_numpy()
+        sizes = np.diff(bounds[::2])[which]
+        return ids[ranges(bounds[::2][which], sizes)], bounds_of(sizes)[words.bounds]
+
+    def _stems_and_marks(self, words: pa.Array) -> pa.Array:
+        """Two strings for each word. The second is empty unless the first is plain."""
+        data, bounds = utf8(words)
+        cuts = np.repeat(bounds, 2)[1:]
+        if self._spelling:
+            stems = pc.ascii_rtrim(words, _MARKS)
+            is_plain = pc.match_substring_regex(stems, f"^{_PLAIN.pattern}$").to_numpy(zero_copy_only=False)
+            cuts[1::2] = np.where(is_plain, bounds[:-1] + pc.binary_length(stems).to_numpy(), bounds[1:])
+        return strings_of(data, cuts)
+
+    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds, tokenize = [], [0], self._tokenizer.model.tokenize
+        for word in words:
+            if self._spelling and _PLAIN.fullmatch(word):
+                ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return np.array(ids, ID_TYPE), np.diff(bounds)
+
+
+def _spelling(tokenizer: tokenizers.Tokenizer) -> dict[int, str]:
+    """What each plain letter has become when it reaches the tokenizer's model."""
+
+    def spelt(letter: str) -> str:
+        text = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        splitter = tokenizer.pre_tokenizer
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    return {ord(letter): spelt(letter) for letter in _LETTERS}
+
+
+def _encode_texts(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in texts.to_pylist()]
+    return np.concatenate(ids), bounds_of(list(map(len, ids)))

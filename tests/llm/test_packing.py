@@ -19,7 +19,9 @@ def assert_valid(packed, rules: PackingRules) -> None:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_librarys_ids_and_the_end_id(documents, tokenizer_file, rng, name):
-    texts = [*ODD_TEXTS, prose(rng, 20_000), "a " * 62 + "a", "a " * 63 + "a"]
+    parts = [*"aZÉßÿµ×.,!)*' \n1İ\u0301\u00a0", "the", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    jumbles = ["".join(rng.choices(parts, k=rng.randrange(8))) for _ in range(500)]
+    texts = [*ODD_TEXTS, *jumbles, prose(rng, 20_000), "a " * 62 + "a", "a " * 63 + "a"]
     pieces = frame(token_pieces(documents(texts), tokenizer_file(name), max_tokens=64, end_id=0))
     library = Tokenizer.from_file(tokenizer_file(name))
     for doc_id, text in enumerate(texts):
