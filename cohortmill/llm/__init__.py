@@ -1,5 +1,5 @@
 """Preparing text for language-model training: filters, deduplication, search, tokenising and packing.
 
-Every operator takes a DataFrame and the names of the columns it reads. A column
-that it adds replaces an input column of the same name; all others pass through.
+Every operator takes a DataFrame and the names of the columns it reads, and other
+columns never disturb it. A column that it adds replaces one of the same name.
 """

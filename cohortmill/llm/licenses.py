@@ -6,7 +6,7 @@ from version 3, so the templates that save most are then compared word by word.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from difflib import SequenceMatcher
 from functools import cache
 from typing import NamedTuple
@@ -77,7 +77,7 @@ def scan_licenses(
 
         def scan(texts: pa.Array) -> pa.Array:
             cued = pc.match_substring_regex(texts, cue, ignore_case=True).to_pylist()
-            return pa.array([list(scanner.scan(t.as_py())) if hit else [] for t, hit in zip(texts, cued)], result_type)
+            return pa.array([scanner.scan(t.as_py()) if hit else [] for t, hit in zip(texts, cued)], result_type)
 
         return scan
 
@@ -122,26 +122,22 @@ class _Scanner(NamedTuple):
     n_winners: int
     tolerance: float
 
-    def scan(self, text: str) -> Iterator[Finding]:
+    def scan(self, text: str) -> list[Finding]:
         found = list(_WORD.finditer(text))
         words = _plain([word.group() for word in found])
-        free_from, doubtful = 0, None
+        findings, free_from = [], 0
         for at, word in enumerate(words):
             if at < free_from or not self.cue.search(word) or not (best := self._best(words, at, free_from)):
                 continue
-            finding = best._replace(begin=found[best.begin].start(), end=found[best.end - 1].end())
-            # A doubtful statement keeps its words free, as it may be the start of a sure one.
-            if doubtful and (doubtful.end <= finding.begin or finding.status != UNCONFIRMED):
-                if doubtful.end <= finding.begin or doubtful.end - doubtful.begin > finding.end - finding.begin:
-                    yield doubtful
-                doubtful = None
-            if finding.status == UNCONFIRMED:
-                doubtful = doubtful or finding
-            else:
+            # Only a confirmed statement uses up its words, so only a doubtful one can be overlapped.
+            doubtful = findings[-1] if findings and best.begin < findings[-1].end else None
+            if best.status != UNCONFIRMED:
                 free_from = best.end
-                yield finding
-        if doubtful:
-            yield doubtful
+                if doubtful and doubtful.end - doubtful.begin <= best.end - best.begin:
+                    findings.pop()
+            if best.status != UNCONFIRMED or not doubtful:
+                findings.append(best)
+        return [each._replace(begin=found[each.begin].start(), end=found[each.end - 1].end()) for each in findings]
 
     def _best(self, words: list[str], at: int, free_from: int) -> Finding | None:
         """The closest of the templates that compress the words around a cue best, with its range in words."""
@@ -180,13 +176,9 @@ class _Scanner(NamedTuple):
 
 def _aligned(template: list[str], words: list[str], places: range, at: int) -> dict[int, int]:
     """The template's position for each matching word, in the run around `at` with most matches beyond its gaps."""
-    runs = [
-        range(start, start + len(template))
-        for start in range(max(at - len(template) + 1, places.start), at + 1)
-        if words[start] == template[0] and words[start : start + len(template)] == template
-    ]
-    if runs:
-        return dict(zip(runs[0], range(len(template))))
+    for start in range(max(at - len(template) + 1, places.start), at + 1):
+        if words[start] == template[0] and words[start : start + len(template)] == template:
+            return {start + i: i for i in range(len(template))}
     matcher = SequenceMatcher(None, template, words[places.start : places.stop], autojunk=False)
     pairs = {places.start + b + i: a + i for a, b, size in matcher.get_matching_blocks() for i in range(size)}
 
