@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,8 @@ from cohortmill.llm.frames import per_text, stored
 from cohortmill.llm.words import ODD, split_words
 from cohortmill.runtime import materialise, spread
 
-EXAMPLES_PER_TASK = 20_000
+EXAMPLES_PER_TASK = 10_000
+_COUNT_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -148,12 +150,19 @@ def log_count_ratios(
         for batch in small_batches(batches):
             rows, buckets = grams(batch["text"])
             np.add.at(counts, 2 * buckets + (batch["label"].to_numpy() == 1)[rows], np.int32(1))
-        clean, toxic = counts[0::2], counts[1::2]
-        seen = np.flatnonzero(clean | toxic)
-        yield pa.record_batch([seen, clean[seen], toxic[seen]], ["bucket", "clean", "toxic"])
-
-    partial = examples.mapInArrow(count, "bucket bigint, clean int, toxic int")
-    counted = partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        # A task meets most buckets, so its counts are far smaller as packed arrays than as rows.
+        packed = [zstandard.compress(part) for part in np.split(counts, _COUNT_RANGES)]
+        yield pa.record_batch([np.arange(_COUNT_RANGES), packed], ["range", "counts"])
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(((1 << grams.bits) // _COUNT_RANGES, 2), np.int64)
+        for packed in (packed for batch in batches for packed in batch["counts"]):
+            totals += np.frombuffer(zstandard.decompress(packed.as_py()), np.int32).reshape(-1, 2)
+        seen = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch([key[0].as_py() * len(totals) + seen, *totals[seen].T], ["bucket", "clean", "toxic"])
+
+    partial = examples.mapInArrow(count, "range bigint, counts binary")
+    counted = partial.groupBy("range").applyInArrow(add_up, "bucket bigint, clean bigint, toxic bigint")
     clean, toxic, n_examples = F.col("clean"), F.col("toxic"), n_toxic + n_clean
     # Smoothing both rates alike keeps a rare n-gram from seeming to speak for the smaller class.
     floor = smoothing / n_examples
