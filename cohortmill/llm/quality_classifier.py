@@ -15,6 +15,7 @@ from cohortmill.llm.arrays import small_batches
 from cohortmill.llm.frames import per_text
 from cohortmill.llm.statistics import count_statistics
 from cohortmill.operators.clustering.points import Block, Keyed, Points, cached_points, weighted_points
+from cohortmill.runtime import materialise
 
 # The classifier sees a document's length and these ratios of its statistics.
 RATIOS = (
@@ -32,6 +33,8 @@ RATIOS = (
 N_INPUTS = len(RATIOS) + 1
 # A ratio that hardly varies among the examples is not stretched further than this, or any change would look strange.
 MIN_DEVIATION = 0.1
+# Labelled documents lie thinly over a corpus, and a task's equations are the same size however few it has.
+EXAMPLES_PER_TASK = 20_000
 # Ridge scores are pooled into these bins for calibration; those beyond either end share the outermost.
 CALIBRATION_EDGES = np.linspace(-0.5, 1.5, 1001)
 
@@ -86,8 +89,9 @@ def fit_quality_model(
         for batch in small_batches(batches):
             yield pa.record_batch([*_inputs(batch["text"]).T, batch["label"]], names)
 
-    described = examples.mapInArrow(describe, ", ".join(f"{name} double" for name in names))
-    with cached_points(weighted_points(described, names), names) as points:
+    described = materialise(examples.mapInArrow(describe, ", ".join(f"{name} double" for name in names)))
+    gathered = described.repartition(1 + described.count() // EXAMPLES_PER_TASK)
+    with cached_points(weighted_points(gathered, names), names) as points:
         means, deviations = _moments(points)
         features = FourierFeatures.draw(bandwidth * np.maximum(deviations[:-1], MIN_DEVIATION), n_features, seed)
         intercept = means[-1]
