@@ -54,10 +54,9 @@ def jaccard_join(
     if count_links or (crowds := candidate_blocks.crowds_dealt_twice(candidates)).count() == 0:
         linked = verify(candidate_blocks.with_partners(candidates))
     else:
-        early = verify(crowds)
-        known = connected_components(early.select("id", "root"))
+        known = connected_components(verify(crowds).select("id", "root"))
         regrouped = candidate_blocks.with_settled_classes(candidates, known, block_words)
-        linked = early.union(verify(candidate_blocks.with_partners(regrouped)))
+        linked = verify(candidate_blocks.with_partners(regrouped)).union(known.select("node", F.lit(0), "component"))
 
     links = linked.groupBy("id").agg(F.sum("links").alias("links"))
     classes = materialise(connected_components(linked.select("id", "root")).toDF("id", "component").join(links, "id"))
