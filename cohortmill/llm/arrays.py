@@ -5,6 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from cohortmill.llm.memory import release_memory
+
 # Work on a text needs some tens of bytes for each of its own, so a batch is taken in slices of about this size.
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 256
@@ -64,5 +66,6 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded `text`."""
+    """A task's rows in batches of bounded `text`."""
+    release_memory()
     return (batch[part] for batch in batches for part in text_slices(batch["text"]))

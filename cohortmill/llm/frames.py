@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.sql import quoted
 from cohortmill.llm.arrays import text_slices
+from cohortmill.llm.memory import release_memory
 from cohortmill.operators.joins import lookup
 from cohortmill.sources.workspace import Workspace
 
@@ -29,6 +30,7 @@ def per_text(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type:
     """A column computed from whole texts in slices of bounded size. Each task calls `prepare` for its function."""
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         function = prepare()
         return (function(texts[part]) for texts in batches for part in text_slices(texts))
 

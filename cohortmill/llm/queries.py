@@ -37,7 +37,7 @@ URL_RULES = (
 HELD_OUT_FOLDS = {"quality": (3, 1), "toxic": (5, 0)}
 
 # Spark sends Python ten thousand rows at a time, which for whole documents is far more than is worked on at once.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from cohortmill.llm.arrays import bounds_of, ranges
 
-MAX_BYTES = 96 << 20
+MAX_BYTES = 48 << 20
 # What Python needs for a string and its entry in a dictionary, besides the characters.
 ENTRY_BYTES = 120
 
