@@ -22,7 +22,6 @@ from cohortmill.llm.frames import per_text, stored
 from cohortmill.llm.words import ODD, split_words
 from cohortmill.runtime import materialise, spread
 
-EXAMPLES_PER_TASK = 10_000
 _COUNT_RANGES = 64
 
 
@@ -108,6 +107,7 @@ def fit_toxicity_model(
     min_ratio: float = 1.5,
     penalty: float = 20.0,
     balance: float = 0.75,
+    n_fit_tasks: int = 5,
 ) -> ToxicityModel:
     """Fit on `(text, label)` rows.
 
@@ -117,6 +117,9 @@ def fit_toxicity_model(
     the summed loss. At a `balance` of 0 all examples weigh the same, and at 1 both classes
     do. The model's size is bounded by the number of buckets.
 
+    The regression iterates over `n_fit_tasks` partitions. Each ships a whole gradient in every
+    iteration, so a few are best for the bounded sample of `labelled_texts`.
+
     Without features, as with a single label, every text scores the share of label 1; without examples, 0.
     """
     examples = spread(stored(examples))
@@ -132,7 +135,7 @@ def fit_toxicity_model(
         return ToxicityModel(grams, *nothing, np.log(n_toxic / n_clean))
 
     buckets, ratios = (values.to_numpy() for values in table.columns)
-    vectors = _scaled_vectors(examples, grams, buckets, ratios).repartition(-(-n_examples // EXAMPLES_PER_TASK))
+    vectors = _scaled_vectors(examples, grams, buckets, ratios).repartition(n_fit_tasks)
     toxic_weight = (n_clean / n_toxic) ** balance
     regression = LogisticRegression(weightCol="weight", standardization=False, maxIter=60, tol=1e-5)
     regression.setRegParam(penalty / (n_clean + toxic_weight * n_toxic))
