@@ -68,4 +68,5 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's rows in batches of bounded `text`."""
     release_memory()
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    yield from (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    release_memory()

@@ -32,7 +32,10 @@ def per_text(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type:
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         release_memory()
         function = prepare()
-        return (function(texts[part]) for texts in batches for part in text_slices(texts))
+        yield from (function(texts[part]) for texts in batches for part in text_slices(texts))
+        # A worker may now lie idle beside busy ones.
+        del function
+        release_memory()
 
     # The mark keeps the optimiser from copying the call into a filter, which would run it twice.
     return F.arrow_udf(compute, result_type).asNondeterministic()(text_of(text_col))
