@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. The classifiers learn from the
 labelled documents in `sf_dir`, so a stage also works on documents from elsewhere.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
