@@ -21,7 +21,7 @@ def file_listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 class Files:
-    """Read-only access to the Hadoop file system that holds `root`, for which PySpark has no API of its own."""
+    """Access to the Hadoop file system that holds `root`, for which PySpark has no API of its own."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -34,3 +34,12 @@ class Files:
         """The entries of a folder. An absent folder has none."""
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
         return [entry.getPath().getName() for entry in entries]
+
+    def move(self, folder: str, target: str) -> None:
+        """Give a folder a new path, at which nothing may exist yet."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(folder), self._path(target)):
+            raise OSError(f"Could not move {folder} to {target}.")
+
+    def touch(self, path: str) -> None:
+        self._system.createNewFile(self._path(path))

@@ -92,6 +92,20 @@ class Workspace:
         """Write several tables at the same time."""
         in_parallel(self.spark, *(partial(self.write_files, name, df) for name, df in tables.items()))
 
+    def write_split(self, df: DataFrame, by: str, names: Sequence[str]) -> None:
+        """Replace the tables `names` in one pass over `df`. The column `by` names the table of each row.
+
+        The rows are written as partitions, and each partition's folder then becomes a table.
+        """
+        parts = self.write_files("_splits", df, partition_by=[by])
+        for name in names:
+            if self._files.exists(part := f"{parts}/{by}={name}"):
+                path = self._next_path(name, self.run_key)
+                self._files.move(part, path)
+                self._files.touch(f"{path}/_SUCCESS")
+            else:
+                self.write_files(name, df.drop(by).limit(0))
+
     def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
         """Write several model-sized tables, as one file each."""
         self.write_all({name: df.coalesce(1) for name, df in reports.items()})
@@ -115,10 +129,10 @@ class Workspace:
         newest = next(self._finished_writes(name), None)
         return newest is not None and newest.run_key == self.run_key
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """Return the table if this run has finished it, else build and write it."""
         if not self.finished(name):
-            return self.write(name, build())
+            return self.write(name, build(), partition_by)
         log.info("Reusing %s/%s", self.root, name)
         return self.read(name)
 
@@ -154,13 +168,19 @@ class Workspace:
         return f"{self.root}/{name}/{{{folders}}}"
 
     def _save(self, name: str, label: str, df: DataFrame, form="parquet", partition_by: Sequence[str] = ()) -> str:
-        number = max((write.number for write in self._writes(name)), default=0) + 1
-        path = f"{self.root}/{name}/{number:06d}-{label}"
+        path = self._next_path(name, label)
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, format=form, partitionBy=list(partition_by) or None)
+        if partition_by and form == "parquet" and not any("=" in entry for entry in self._files.names_in(path)):
+            # Without rows there is no partition, and so no file from which a reader could learn the columns.
+            return self._save(name, label, df.limit(0))
         log.info("Wrote %s", path)
         return path
 
+    def _next_path(self, name: str, label: str) -> str:
+        number = max((write.number for write in self._writes(name)), default=0) + 1
+        return f"{self.root}/{name}/{number:06d}-{label}"
+
     def _writes(self, name: str) -> Iterator[_Write]:
         for folder in self._files.names_in(f"{self.root}/{name}"):
             if found := _FOLDER_NAME.fullmatch(folder):
