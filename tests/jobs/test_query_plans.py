@@ -5,8 +5,10 @@ import re
 import pytest
 
 from cohortmill.jobs import catalogue
+from cohortmill.plans.preparation import split_by_verdict
 from cohortmill.plans.settings import SIGMA_COLUMNS
-from tests.support import plan_of, session_settings
+from cohortmill.sources.workspace import Workspace
+from tests.support import plan_of, rows_of, session_settings
 
 JOBS = catalogue()
 
@@ -36,3 +38,11 @@ def test_nothing_is_gathered_in_one_task_or_joined_pair_by_pair(spark, small_tab
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
     # Only the partial results of a whole-table aggregate, one row per task, may meet in one place.
     assert not re.search(r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])", plan)
+
+
+def test_kept_and_removed_records_are_each_read_without_the_other(spark, table, tmp_path):
+    screened = table([(1, True), (2, False)], "donor_id bigint, kept boolean")
+    for _ in ("written", "resumed"):
+        kept, removed = split_by_verdict(Workspace(spark, tmp_path), lambda: screened)
+        assert (rows_of(kept), rows_of(removed)) == ([(1, True)], [(2, False)])
+        assert all(re.search(r"PartitionFilters: \[[^]]*fate", plan_of(part)) for part in (kept, removed))
