@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortmill.llm.frames import column
+from cohortmill.operators.joins import lookup
 from cohortmill.runtime import materialise
 
+# A row whose repeats would fill more than this share of a shard is spread over all shards.
+FLOOD_SHARE = 1 / 16
+
 
 @dataclass(frozen=True)
 class PackingRules:
@@ -50,7 +54,8 @@ def pack_pieces(
 
     Pieces are dealt by a hash of the whole row into shards of about `shard_pieces`.
     Each shard has the same mix of lengths, however skewed the sources, and is packed
-    longest piece first. The result does not depend on how the input is partitioned.
+    longest piece first. A row that is repeated often enough to flood a shard is dealt by
+    position instead. Only then does the result depend on how the input is partitioned.
 
     Repeated rows are separate pieces. A piece whose length is null, negative
     or more than an empty sequence allows gets null in both columns.
@@ -58,7 +63,7 @@ def pack_pieces(
     given = materialise(pieces.drop("sequence_id", "offset"))
     n_shards = max(1, math.ceil(given.count() / shard_pieces))
     rows = given.select(F.struct("*").alias("row"), F.coalesce(column(length_col), F.lit(-1)).alias("length"))
-    rows = rows.withColumn("draw", F.xxhash64(F.to_json("row"))).withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+    rows = _with_shard(rows.withColumn("draw", F.xxhash64(F.to_json("row"))), n_shards, shard_pieces)
 
     def pack(shard: pa.Table) -> pa.Table:
         ordered = shard.sort_by([("length", "descending"), ("draw", "ascending")])
@@ -68,7 +73,7 @@ def pack_pieces(
 
     schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     # The rows are narrow and the work on them is not, so each shard is given a task whatever its size in bytes.
-    shards = rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(n_shards, "shard")
+    shards = rows.repartitionById(n_shards, "shard")
     return shards.groupBy("shard").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
 
@@ -111,3 +116,12 @@ def best_fit(lengths: list[int], rules: PackingRules) -> tuple[np.ndarray, np.nd
         bins[i], offsets[i] = chosen, rules.max_tokens - room[0, chosen]
         room[:, chosen] -= need
     return bins, offsets
+
+
+def _with_shard(rows: DataFrame, n_shards: int, shard_pieces: int) -> DataFrame:
+    counted = rows.groupBy("draw").agg(F.count("*").alias("repeats"))
+    floods = materialise(counted.where(F.col("repeats") > max(1, FLOOD_SHARE * shard_pieces)))
+    # The rows come from a checkpoint, so a retried task gives each the same position.
+    marked = lookup(rows.withColumn("position", F.monotonically_increasing_id()), floods, ["draw"])
+    lot = F.when(F.col("repeats").isNull(), F.col("draw")).otherwise(F.xxhash64("position"))
+    return marked.select(*rows.columns, F.pmod(lot, F.lit(n_shards)).cast("int").alias("shard"))

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from cohortmill.llm.packing import PackingRules, assemble_sequences, best_fit, pack_pieces
 from cohortmill.llm.tokens import token_pieces
 from tests.llm.made_up import ODD_TEXTS, prose
-from tests.support import frame, rows_of
+from tests.support import frame, largest_partition_share, rows_of
 
 
 def assert_valid(packed, rules: PackingRules) -> None:
@@ -56,6 +56,15 @@ def test_shards_come_close_to_the_fewest_sequences_however_the_input_is_split(ta
     assert rows_of(pack_pieces(pieces.repartition(5), shard_pieces=3000)) == rows_of(packed)
 
 
+def test_one_row_repeated_for_a_third_of_the_table_floods_no_shard(table, rng):
+    rows = [(None, 1000)] * 3000 + [(i, rng.randint(1, 2048)) for i in range(6000)]
+    packed = pack_pieces(table(rows, "doc_id bigint, length bigint"), shard_pieces=900)
+    assert largest_partition_share(packed) < 0.13
+    found = frame(packed)
+    assert (len(found), found.doc_id.isna().sum(), found.sequence_id.isna().sum()) == (9000, 3000, 0)
+    assert_valid(found, PackingRules())
+
+
 def test_all_three_capacities_hold_at_once(table, rng):
     rules = PackingRules(100, max_documents=4, max_attention=3000)
     pieces = table([(i, rng.randint(1, 54)) for i in range(500)], "doc_id bigint, length bigint")
