@@ -120,6 +120,15 @@ def test_every_job_and_the_pipeline_take_empty_tables(spark, corpus, results, tm
     assert corpus_pipeline.run(spark, empty).collect() == []
 
 
+def test_the_command_line_prints_where_the_last_table_is(spark, small_tables, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", small_tables, str(tmp_path)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main()
+    packed = frame(spark.read.parquet(capsys.readouterr().out.strip()))
+    assert set(packed.doc_id) == set(stored(small_tables, "documents").doc_id)
+
+
 def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, corpus, tmp_path):
     rng = random.Random(3)
     kinds = [junk, rude, prose, prose, prose, prose] * 100
