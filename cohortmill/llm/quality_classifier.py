@@ -53,7 +53,9 @@ class FourierFeatures:
         return cls(frequencies, random.uniform(0, 2 * np.pi, n_features))
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
-        return np.sqrt(2 / len(self.phases)) * np.cos(inputs @ self.frequencies + self.phases)
+        # Not `@`: BLAS rounds a row by its place in the batch, and equal texts must get equal scores.
+        angles = np.einsum("ij,jk->ik", inputs, self.frequencies) + self.phases
+        return np.sqrt(2 / len(self.phases)) * np.cos(angles)
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ class QualityModel:
         return docs.withColumn(score_col, per_text(lambda: self._score, "double", text_col))
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        ridge = self.features(_inputs(texts)) @ self.weights + self.intercept
+        ridge = (self.features(_inputs(texts)) * self.weights).sum(axis=1) + self.intercept
         return pa.array(np.interp(ridge, self.knots, self.probabilities))
 
 

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from cohortmill.llm.examples import labelled_texts
-from cohortmill.llm.quality_classifier import FourierFeatures, fit_quality_model, isotonic_curve
+from cohortmill.llm.quality_classifier import N_INPUTS, FourierFeatures, QualityModel, fit_quality_model, isotonic_curve
 from cohortmill.llm.toxicity import CharacterGrams, fit_toxicity_model, log_count_ratios
 from tests.llm.made_up import DOCS, ODD_TEXTS, junk, prose, rude
 from tests.support import failing_once, plan_of, rows_of, values
@@ -33,6 +33,14 @@ def test_unseen_texts_are_judged_rightly_and_odd_ones_get_a_score(table, documen
     assert model.transform(documents([])).collect() == []
 
 
+def test_a_quality_score_is_the_same_wherever_a_text_lies_in_its_batch(documents, rng):
+    features, weights = FourierFeatures.draw(np.ones(N_INPUTS), 512, seed=0), np.random.default_rng(0).normal(size=512)
+    model = QualityModel(features, weights, 0.0, np.array([-5.0, 5.0]), np.array([0.0, 1.0]))
+    texts = [prose(rng, 10 + i) for i in range(13)]
+    scores = values(model.transform(documents(texts * 7)), "score")
+    assert scores == scores[:13] * 7
+
+
 def test_insults_at_the_very_end_of_a_long_text_are_found(table, documents, rng):
     model = fit_toxicity_model(table(examples(rng, 600, [prose, rude]), EXAMPLES))
     assert values(model.transform(documents([f"{prose(rng, 200_000)} {rude(rng, 3).upper()}"])), "score")[0] > 0.5
