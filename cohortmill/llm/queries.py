@@ -6,14 +6,18 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmill.llm.alignment import SUPPORT, align_tokens, with_link_support
+from cohortmill.llm.digests import id_digests
 from cohortmill.llm.examples import labelled_texts
 from cohortmill.llm.frames import text_of
 from cohortmill.llm.jaccard_join import jaccard_join
 from cohortmill.llm.licenses import scan_licenses
 from cohortmill.llm.packing import PackingRules, pack_pieces
 from cohortmill.llm.pieces import encode_pieces
+from cohortmill.llm.prefix_trie import build_trie
 from cohortmill.llm.quality_classifier import QualityModel, fit_quality_model
 from cohortmill.llm.quality_rules import judge_documents
+from cohortmill.llm.sharding import assign_shards
 from cohortmill.llm.substring_dedup import remove_duplicate_spans
 from cohortmill.llm.tokens import token_pieces
 from cohortmill.llm.top_k import exact_top_k
@@ -24,7 +28,11 @@ from cohortmill.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
+N_SHARDS = 24
+# What a stored document takes besides its text.
+ID_BYTES = 8
 DECISION_THRESHOLD = 0.5
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -111,6 +119,39 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), rules)
 
 
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's byte-level tokens with its pieces, and tell how usual the pairs that end together are."""
+    paths = [_tokenizer_file(tokenizer_dir, name) for name in (BYTE_TOKENIZER, PIECE_MODEL)]
+    sizes = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "group_ends"}
+    outputs = [*sizes.values(), "notation", "linked_ids"]
+    digested = align_tokens(read_documents(spark, data_dir), *paths, "same_end", outputs).selectExpr(
+        "doc_id",
+        *(f"bigint(size({listed})) AS {name}" for name, listed in sizes.items()),
+        "if(notation = '', '', sha2(notation, 256)) AS groups_sha256",
+        "linked_ids",
+    )
+    return with_link_support(digested).select("doc_id", *sizes, *SUPPORT, "groups_sha256")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the documents into 24 shards whose row counts are at most one apart, with each one's size and checksum."""
+    content = "coalesce(binary(text), X'')"
+    listed = read_documents(spark, data_dir).selectExpr(
+        "doc_id", f"octet_length({content}) + {ID_BYTES}L AS size", f"crc32({content}) AS text_crc32"
+    )
+    return assign_shards(listed, N_SHARDS).selectExpr(
+        *listed.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "home_shard"
+    )
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Describe every node of the conversations' trie, with a digest of the ids of those that end there."""
+    trie = build_trie(turns, conversations)
+    described = trie.nodes.join(id_digests(trie.ends, "node", "conv_id"), "node", "left")
+    figures = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return described.selectExpr(*figures, "coalesce(sha256, sha2('', 256)) AS ends_sha256")
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality_model(_training_examples(spark, data_dir, "quality"))
 
