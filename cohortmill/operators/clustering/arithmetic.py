@@ -6,7 +6,6 @@ import numpy as np
 
 # Point-by-centre scores are computed in pieces of this many, which stay in the CPU cache.
 SCORES_PER_STEP = 1 << 16
-TILE_POINTS = 512
 
 # The columns of a tally. From OFFSETS on, they hold the summed offsets of the members from their centre.
 SIZE, INERTIA, OFFSETS = 0, 1, 2
@@ -55,49 +54,23 @@ def nearest(points: np.ndarray, centres: np.ndarray, skip: np.ndarray | None = N
 
 def tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """One row per centre with the sums that a k-means step needs; tallies of blocks add up."""
-    labels, offsets = nearest(points, centres)
+    near = centres_near(points.min(axis=0), points.max(axis=0), centres, slack=1000 * TIE_TOLERANCE)
+    labels, offsets = nearest(points, centres[near])
     terms = [1, squared_norms(offsets), *offsets.T]
-    return np.column_stack([np.bincount(labels, weights * term, len(centres)) for term in terms])
+    return np.column_stack([np.bincount(near[labels], weights * term, len(centres)) for term in terms])
 
 
-class QuickTally:
-    """`tally` for many sets of centres over one block, three times as fast, with distances to about five digits.
+def centres_near(low: np.ndarray, high: np.ndarray, centres: np.ndarray, slack: float) -> np.ndarray:
+    """The positions of the centres that may be nearest to a point in the box between two corners.
 
-    The points are laid out once. Each distance carries its centre's number in its last
-    bits, so a minimum across all points at once finds distances and labels together.
-    Tiles all have one shape, so that a point is rounded alike wherever it lies.
+    The centre nearest the middle is held against each other one, in the corner that favours the other
+    most. It must win there by more than rounding, which is `slack` times the squared magnitudes.
     """
-
-    def __init__(self, points: np.ndarray, weights: np.ndarray, origin: np.ndarray):
-        shifted = points - origin
-        self._origin, self._weights = origin, weights
-        self._weighted = np.ascontiguousarray(shifted.T) * weights
-        factor = np.column_stack([shifted, np.ones(len(points)), squared_norms(shifted)])
-        tiles = np.pad(factor, [(0, -len(points) % TILE_POINTS), (0, 0)]).reshape(-1, TILE_POINTS, factor.shape[1])
-        with np.errstate(over="ignore"):
-            self._tiles = tiles.transpose(0, 2, 1).astype(np.float32, order="C")
-
-    def __call__(self, centres: np.ndarray) -> np.ndarray:
-        k, shifted = len(centres), centres - self._origin
-        label_bits = (1 << (k - 1).bit_length()) - 1
-        numbers = np.arange(k, dtype=np.int32).repeat(TILE_POINTS).reshape(k, TILE_POINTS)
-        least = np.empty((len(self._tiles), TILE_POINTS), np.int32)
-        at_once = max(SCORES_PER_STEP // numbers.size, 1)
-        room = np.empty((at_once, k, TILE_POINTS), np.float32)
-        with np.errstate(all="ignore"):
-            factor = np.column_stack([-2 * shifted, squared_norms(shifted), np.ones(k)]).astype(np.float32)
-            for first in range(0, len(self._tiles), at_once):
-                tiles = self._tiles[first : first + at_once]
-                distances = np.matmul(factor, tiles, out=room[: len(tiles)]).view(np.int32)
-                distances &= 0x7FFFFFFF - label_bits
-                distances |= numbers
-                distances.min(axis=1, out=least[first : first + at_once])
-            least = least.ravel()[: len(self._weights)]
-            labels = (least & label_bits).astype(np.intp)
-            terms = [self._weights, self._weights * least.view(np.float32), *self._weighted]
-        sums = np.column_stack([np.bincount(labels, term, k) for term in terms])
-        sums[:, OFFSETS:] -= sums[:, [SIZE]] * shifted
-        return sums
+    with np.errstate(all="ignore"):
+        distances = squared_norms(centres - (low + high) / 2)
+        favourite = distances.argmin()
+        lead = (1 - slack) * distances - distances[favourite] - np.abs(centres - centres[favourite]) @ (high - low)
+        return np.flatnonzero(~(lead > 4 * slack * squared_norms(np.maximum(-low, high))))
 
 
 def member_means(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:

@@ -3,14 +3,15 @@
 MLlib's estimator fits one start at a time and takes no starting centres. Here
 every pass over the rows serves all models being fitted at once, whether those
 differ by start, seed, number of clusters or group. A seed gives the same fit
-however the rows are ordered or partitioned.
+however the rows are ordered or partitioned. Passes skip most distances, but only
+those that provably change no label; see `tiles` and `margins`.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,9 @@ from cohortmill.functions.sql import squared_distance
 from cohortmill.operators.clustering.arithmetic import INERTIA, OFFSETS, SIZE, member_means, squared_norms
 from cohortmill.operators.clustering.centres import Centres
 from cohortmill.operators.clustering.groups import GROUP_NO, fit_by_group
-from cohortmill.operators.clustering.lloyd import MAX_ITERATIONS, MOVE_TOLERANCE, converge
+from cohortmill.operators.clustering.lloyd import MAX_ITERATIONS, MOVE_TOLERANCE, Descent, converge
 from cohortmill.operators.clustering.points import Points, cached_points, weighted_points
+from cohortmill.operators.clustering.progress import Progress, load_progress, save_progress
 from cohortmill.operators.clustering.starts import Search, seed_starts, summarise, summary_size, tally_points
 from cohortmill.operators.joins import lookup
 from cohortmill.runtime import materialise, small_table
@@ -32,11 +34,6 @@ log = logging.getLogger(__name__)
 # Every task returns sums for each of the groups that are fitted together. This keeps that to a few megabytes.
 MAX_SUMMARY_VALUES_PER_WAVE = 500_000
 
-_START_SCHEMA = (
-    "start_no int, inertia double, n_iterations int, centres array<array<double>>, means array<array<double>>,"
-    " sizes array<bigint>, inertias array<double>"
-)
-
 
 @dataclass(frozen=True, eq=False)
 class KMeansModel:
@@ -105,8 +102,7 @@ def kmeans_sweep(
             if models[larger].inertia > models[smaller].inertia:
                 # Start again from the better fit. Its repeated centres get no rows, and so are moved elsewhere.
                 padded = np.resize(models[smaller].centres.points, models[larger].centres.points.shape)
-                *_, finished = _descend(points, {larger: padded}, {0: padded.mean(axis=0)}, max_iter)
-                models |= finished
+                models |= _descend(points, {larger: Descent(padded)}, {0: padded.mean(axis=0)}, max_iter)
     return {search.k: model for search, model in models.items()}
 
 
@@ -118,20 +114,18 @@ def kmeans_fit_resumable(
     workspace: Workspace,
     max_iter: int = MAX_ITERATIONS,
     seed: int = 42,
-    save_every: int = 10,
 ) -> KMeansModel:
-    """`kmeans_fit`, with the starts that have converged added to the table `starts` every `save_every` passes.
+    """`kmeans_fit`, with the state of every start saved after every pass, in `starts` and `running_starts`.
 
-    A later call under the same run key only runs the starts that are missing there.
-    At the end, `start_inertias` lists the final inertia of each start and marks the kept one.
+    A later call under the same run key repeats no finished start, continues the others where they stood, and
+    ends with the same fit. At the end, `start_inertias` lists the final inertia of each start and marks the kept one.
     """
-    spark, tried = workspace.spark, _saved_starts(workspace, cols, n_init)
-    if missing := [number for number in range(n_init) if number not in tried]:
+    spark, saved = workspace.spark, load_progress(workspace, n_init)
+    finished = saved.finished
+    if len(finished) < n_init:
         with cached_points(weighted_points(df, cols), cols) as points:
-            for passes in batched(_run_starts(points, [Search(k, seed)], missing, max_iter), save_every):
-                if new := {search.start: model for finished in passes for search, model in finished.items()}:
-                    _save_starts(workspace, new)
-                    tried |= new
+            finished = finished | _resume(points, Search(k, seed), n_init, max_iter, saved, workspace)
+    tried = {number: _model(cols, descent) for number, descent in finished.items()}
     if not tried:
         return _no_clusters(cols)
     best = _best(tried)
@@ -211,29 +205,45 @@ def _search(points: Points, searches: Sequence[Search], n_init: int, max_iter: i
     if min(n_init, max_iter, *(search.k for search in searches)) < 1:
         raise ValueError("The numbers of clusters, starts and iterations must be positive.")
     tried = defaultdict(dict)
-    for finished in _run_starts(points, searches, range(n_init), max_iter):
-        for search, model in finished.items():
-            tried[search._replace(start=0)][search.start] = model
+    for search, model in _descend(points, *_seeded(points, searches, range(n_init)), max_iter).items():
+        tried[search._replace(start=0)][search.start] = model
     return {search: _best(tried[search]) if search in tried else _no_clusters(points.features) for search in searches}
 
 
-def _run_starts(
-    points: Points, searches: Sequence[Search], numbers: Sequence[int], max_iter: int
-) -> Iterator[dict[Search, KMeansModel]]:
-    """Seed the numbered starts of every search that has rows, and yield after each pass those that have converged."""
-    if searches and (summaries := summarise(points, searches)):
-        origins = {search.group: np.average(cells.means, 0, cells.weights) for search, cells in summaries.items()}
-        yield from _descend(points, seed_starts(points, summaries, numbers), origins, max_iter)
+def _seeded(
+    points: Points, searches: Sequence[Search], numbers: Sequence[int]
+) -> tuple[dict[Search, Descent], dict[int, np.ndarray]]:
+    """The numbered starts of every search that has rows, and the mean of each group."""
+    if not (searches and numbers and (summaries := summarise(points, searches))):
+        return {}, {}
+    origins = {search.group: np.average(cells.means, 0, cells.weights) for search, cells in summaries.items()}
+    return {search: Descent(seeds) for search, seeds in seed_starts(points, summaries, numbers).items()}, origins
 
 
 def _descend(
-    points: Points, seeds: Mapping[Search, np.ndarray], origins: Mapping[int, np.ndarray], max_iter: int
-) -> Iterator[dict[Search, KMeansModel]]:
-    for finished in converge(points, seeds, origins, max_iter):
-        yield {
-            search: KMeansModel.from_tally(Centres.numbered(points.features, end.centres), end.sums, end.n_iterations)
-            for search, end in finished.items()
-        }
+    points: Points, descents: Mapping[Search, Descent], origins: Mapping[int, np.ndarray], max_iter: int
+) -> dict[Search, KMeansModel]:
+    passes = converge(points, descents, origins, max_iter)
+    return {search: _model(points.features, end) for standing in passes for search, end in standing.finished.items()}
+
+
+def _resume(
+    points: Points, search: Search, n_init: int, max_iter: int, saved: Progress, workspace: Workspace
+) -> dict[int, Descent]:
+    """Run the starts that are not finished to their ends, and save them all along the way."""
+    unseeded = [number for number in range(n_init) if number not in saved.finished | saved.running]
+    descents, origins = _seeded(points, [search], unseeded)
+    descents |= {search._replace(start=number): descent for number, descent in saved.running.items()}
+    origin, finished = origins.get(search.group, saved.origin), {}
+    for standing in converge(points, descents, {search.group: origin}, max_iter):
+        ended, running = ({own.start: descent for own, descent in part.items()} for part in standing)
+        save_progress(workspace, Progress(ended, running, origin))
+        finished |= ended
+    return finished
+
+
+def _model(features: Sequence[str], end: Descent) -> KMeansModel:
+    return KMeansModel.from_tally(Centres.numbered(features, end.centres), end.sums, end.n_iterations)
 
 
 def _best(starts: Mapping[int, KMeansModel]) -> KMeansModel:
@@ -250,22 +260,3 @@ def _measure(points: Points, centres: Centres, n_iterations: int) -> KMeansModel
 
 def _no_clusters(features: Sequence[str]) -> KMeansModel:
     return KMeansModel.from_tally(Centres.numbered(features, np.empty((0, len(features)))), None, 0)
-
-
-def _save_starts(workspace: Workspace, starts: Mapping[int, KMeansModel]) -> None:
-    rows = []
-    for number, model in starts.items():
-        arrays = model.centres.points, model.means.points, model.sizes, model.inertias
-        rows.append((number, model.inertia, model.n_iterations, *(array.tolist() for array in arrays)))
-    table = small_table(workspace.spark, rows, _START_SCHEMA)
-    workspace.append("starts", table.coalesce(1), workspace.last_batch("starts") + 1)
-
-
-def _saved_starts(workspace: Workspace, features: Sequence[str], n_init: int) -> dict[int, KMeansModel]:
-    if not workspace.batches("starts"):
-        return {}
-    models = {}
-    for row in workspace.read_batches("starts").where(F.col("start_no") < n_init).collect():
-        centres, means = (Centres.numbered(features, np.array(points)) for points in (row.centres, row.means))
-        models[row.start_no] = KMeansModel(centres, means, *map(np.array, (row.sizes, row.inertias)), row.n_iterations)
-    return models

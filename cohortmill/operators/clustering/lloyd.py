@@ -1,15 +1,16 @@
 """Running many k-means starts to convergence on all rows, in shared passes."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from contextlib import closing
 from dataclasses import dataclass
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
-from cohortmill.operators.clustering.arithmetic import INERTIA, SIZE, QuickTally, member_means, squared_norms, tally
-from cohortmill.operators.clustering.points import Block, Keyed, Points
+from cohortmill.operators.clustering.arithmetic import INERTIA, SIZE, member_means, squared_norms
+from cohortmill.operators.clustering.passes import Passes, Step
+from cohortmill.operators.clustering.points import Points
 from cohortmill.operators.clustering.starts import Search, draw_points
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,7 @@ class Descent:
 
     centres: np.ndarray
     is_exact: bool = False
+    n_passes: int = 0
     n_iterations: int = 0
     sums: np.ndarray | None = None
     last_means: np.ndarray | None = None
@@ -38,6 +40,7 @@ class Descent:
     def advance(self, sums: np.ndarray, max_iter: int) -> bool:
         """Take the tally of the present centres, and move on unless they are final, which is the answer."""
         self.sums, sizes, inertia = sums, sums[:, SIZE], sums[:, INERTIA].sum()
+        self.n_passes += 1
         means = member_means(self.centres, sums)
         moves = squared_norms(means - self.centres)
         is_still = moves.sum() <= MOVE_TOLERANCE and sizes @ moves <= GAIN_TOLERANCE * inertia
@@ -56,48 +59,36 @@ class Descent:
         return False
 
 
+class Standing(NamedTuple):
+    """The starts that a pass has finished, and those that go on."""
+
+    finished: dict[Search, Descent]
+    running: dict[Search, Descent]
+
+
 def converge(
-    points: Points, seeds: Mapping[Search, np.ndarray], origins: Mapping[int, np.ndarray], max_iter: int
-) -> Iterator[dict[Search, Descent]]:
-    """Advance all unfinished starts together, and yield after each pass those that it finished.
-
-    `origins` has a point in the middle of each group, which keeps single precision useful.
-    """
-    running = {search: Descent(centres) for search, centres in seeds.items()}
-    for n_passes in count(1):
-        exact = [search for search, descent in running.items() if descent.is_exact]
-        tallies = tally_descents(points, running, origins).items()
-        finished = {search: running.pop(search) for search, sums in tallies if running[search].advance(sums, max_iter)}
-        _move_empty_centres(points, {search: running[search] for search in exact if search in running}, 1 + n_passes)
-        yield finished
-        if not running:
-            log.info("%d k-means starts on %d features took %d passes", len(seeds), len(points.features), n_passes)
-            return
-
-
-def tally_descents(
-    points: Points, descents: Mapping[Search, Descent], origins: Mapping[int, np.ndarray]
-) -> dict[Search, np.ndarray]:
-    """One pass over all rows. A task returns one tally per start, however many rows it has."""
-    searches, models = list(descents), defaultdict(list)
-    for position, (search, descent) in enumerate(descents.items()):
-        models[search.group].append((position, descent.centres, descent.is_exact))
-
-    def measure(block: Block) -> Keyed:
-        if own := models.get(block.group):
-            quick = QuickTally(block.points, block.weights, origins[block.group])
-            for position, centres, is_exact in own:
-                yield position, tally(block.points, block.weights, centres) if is_exact else quick(centres)
-
-    return {searches[position]: sums for position, sums in points.aggregate(measure).items()}
-
-
-def _move_empty_centres(points: Points, descents: Mapping[Search, Descent], salt: int) -> None:
-    """Put centres without members on rows that are far from all others."""
+    points: Points, descents: Mapping[Search, Descent], origins: Mapping[int, np.ndarray], max_iter: int
+) -> Iterator[Standing]:
+    """Advance all starts together from where they stand, and yield after each pass."""
+    running = dict(descents)
+    with closing(Passes(points, origins)) as passes:
+        while running:
+            steps = {search: Step(descent.centres, descent.is_exact) for search, descent in running.items()}
+            ended = [search for search, sums in passes.tally(steps).items() if running[search].advance(sums, max_iter)]
+            finished = {search: running.pop(search) for search in ended}
+            _move_empty_centres(points, {search: own for search, own in running.items() if steps[search].is_exact})
+            yield Standing(finished, dict(running))
+    computed, possible = np.sum([(0, 0), *passes.work], axis=0)
+    log.info("%d k-means starts: %d passes, %d of %d distances", len(descents), len(passes.work), computed, possible)
+
+
+def _move_empty_centres(points: Points, descents: Mapping[Search, Descent]) -> None:
+    """Put centres without members on rows that are far from all others. A start's draw depends on its own passes."""
     empty = {search: np.flatnonzero(descent.sums[:, SIZE] == 0) for search, descent in descents.items()}
-    lacking = {search: descents[search].centres.copy() for search, positions in empty.items() if len(positions)}
-    if lacking:
-        for search, rows in draw_points(points, lacking, max(map(len, empty.values())), salt).items():
+    lacking = {search: descent for search, descent in descents.items() if len(empty[search])}
+    for n_passes in {descent.n_passes for descent in lacking.values()}:
+        moved = {search: descent.centres.copy() for search, descent in lacking.items() if descent.n_passes == n_passes}
+        for search, rows in draw_points(points, moved, max(map(len, empty.values())), 1 + n_passes).items():
             for position, row in zip(empty[search], rows):
-                lacking[search][position] = row
-            descents[search].centres = lacking[search]
+                moved[search][position] = row
+            descents[search].centres = moved[search]

@@ -1,5 +1,6 @@
 """Feature rows as weighted points, held in the cluster's cache for repeated passes."""
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -12,13 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from cohortmill.functions.sql import quoted
+from cohortmill.operators.clustering.tiles import MAX_TILED_FEATURES, tile_order, with_curve_position
 from cohortmill.operators.columns import cast_columns, select_features
-from cohortmill.runtime import cached, materialise_for_iterating
+from cohortmill.runtime import cached, materialise, materialise_for_iterating
 
 WEIGHT = "_weight"
 # With more features than this hardly any two rows are equal, and counting them would waste a shuffle.
 MAX_COUNTED_FEATURES = 8
 BLOCK_ROWS = 5000
+TILED_BLOCK_ROWS = 20_000
+# Tiled points are shared out among the cores, as far as each task gets a number of them in this range.
+TILED_TASK_ROWS = (3000, 2_000_000)
 # No task, and no Python process that collects, merges more partial results than this.
 FAN_IN = 64
 
@@ -29,11 +34,12 @@ RESULT_SCHEMA = StructType(
 
 
 class Block(NamedTuple):
-    """Some points of one group, and the number of rows that each stands for."""
+    """Some points of one group, the number of rows that each stands for, and what `with_notes` made of them."""
 
     group: int
     points: np.ndarray
     weights: np.ndarray
+    notes: pa.Buffer | None = None
 
 
 Keyed = Iterable[tuple[int, np.ndarray]]
@@ -47,12 +53,25 @@ class Points:
     a pass moves a few large values to Python instead of converting every row.
     """
 
-    def __init__(self, blocks: DataFrame, features: Sequence[str]):
+    def __init__(self, blocks: DataFrame, features: Sequence[str], n_partitions: int, is_tiled: bool):
         self.blocks = blocks
         self.features = tuple(features)
-        self.n_partitions = blocks.rdd.getNumPartitions()
+        self.n_partitions = n_partitions
+        self.is_tiled = is_tiled
         self.spark = blocks.sparkSession
 
+    def with_notes(self, note: Callable[[Block], bytes]) -> "Points":
+        """The same points, cached again with notes beside each block. The caller unpersists their `blocks`."""
+        width = len(self.features)
+
+        def note_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i, block in enumerate(_unpack([batch], width)):
+                    yield batch.slice(i, 1).append_column("notes", pa.array([note(block)]))
+
+        noted = self.blocks.mapInArrow(note_partition, f"{BLOCK_SCHEMA}, notes binary")
+        return Points(noted.persist(), self.features, self.n_partitions, self.is_tiled)
+
     def aggregate(self, measure: Callable[[Block], Keyed], merge: Merge = np.add) -> dict[int, np.ndarray]:
         """One pass: `measure` turns each block into small keyed matrices, and `merge` combines those of a key.
 
@@ -61,6 +80,7 @@ class Points:
         width = len(self.features)
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _exempt_imports_from_collection()
             results = (result for block in _unpack(batches, width) for result in measure(block))
             return _to_batches(_merged(results, merge))
 
@@ -92,37 +112,75 @@ def weighted_points(df: DataFrame, features: Sequence[str], keep: Sequence[str]
 def cached_points(weighted: DataFrame, features: Sequence[str], group: str | None = None) -> Iterator[Points]:
     """Pack and cache `weighted_points`, which must all be finite, for the length of a block.
 
-    `group` names a whole-number column whose groups are clustered separately.
-    Blocks that are lost with an executor are read again from a checkpoint.
+    `group` names a whole-number column whose groups are clustered separately. With few features, neighbouring
+    points are brought together in tiles. Blocks that are lost with an executor are read again from a checkpoint.
     """
     rows = weighted.selectExpr(
         f"bigint({quoted(group) if group else 0}) AS _group", f"double({WEIGHT}) AS {WEIGHT}", *map(quoted, features)
     )
-    packed = (rows.sortWithinPartitions("_group") if group else rows).mapInArrow(_pack, BLOCK_SCHEMA)
-    with cached(materialise_for_iterating(packed, min_rows_per_core=1)) as blocks:
-        yield Points(blocks, features)
+    if is_tiled := len(features) <= MAX_TILED_FEATURES:
+        packed = materialise(_along_the_curve(rows, features).mapInArrow(_pack_tiles, BLOCK_SCHEMA))
+    else:
+        in_groups = rows.sortWithinPartitions("_group") if group else rows
+        packed = materialise_for_iterating(in_groups.mapInArrow(_pack, BLOCK_SCHEMA), min_rows_per_core=1)
+    n_partitions = packed.rdd.getNumPartitions()
+    with cached(packed) as blocks:
+        yield Points(blocks, features, n_partitions, is_tiled)
+
+
+def _along_the_curve(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Give every task an equal stretch of the curve. Points that share a place on it are parted by their features."""
+    rows, (fewest, most) = materialise(rows), TILED_TASK_ROWS
+    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks, order = max(min(cores, n_rows // fewest), 1 + n_rows // most), ["_group", "_place", *map(quoted, features)]
+    if n_tasks == 1 and n_rows <= TILED_BLOCK_ROWS:
+        return rows.coalesce(1).sortWithinPartitions("_group")
+    placed = with_curve_position(rows, features, "_place")
+    return placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop("_place")
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut `(group, weight, *features)` rows into blocks of one group and at most BLOCK_ROWS points."""
+    return (_packed(block) for batch in batches for block in _blocks(batch, BLOCK_ROWS))
+
+
+def _pack_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        groups, weights, *features = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        for name, values in zip(batch.schema.names[2:], features, strict=True):
-            if not np.isfinite(values).all():
-                raise ValueError(f"Cannot cluster on {name}: it has missing values. Fill or drop them first.")
-        # Adding 0 turns -0.0 into 0.0, so equal points have equal bytes.
-        points = np.column_stack(features) + 0.0
-        starts = np.union1d(np.arange(0, len(points), BLOCK_ROWS), np.flatnonzero(np.diff(groups)) + 1)
-        for start, end in zip(starts, [*starts[1:], len(points)]):
-            block = [int(groups[start]), points[start:end].tobytes(), weights[start:end].tobytes()]
-            yield pa.record_batch([[value] for value in block], ["group_no", "points", "weights"])
-
-
-def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
+        while len(batch) < TILED_BLOCK_ROWS and (more := next(batches, None)) is not None:
+            batch = pa.Table.from_batches([batch, more]).combine_chunks().to_batches()[0]
+        for group, points, weights, _ in _blocks(batch, TILED_BLOCK_ROWS):
+            order = tile_order(points)
+            yield _packed(Block(group, points[order], weights[order]))
+
+
+def _blocks(batch: pa.RecordBatch, size: int) -> Iterator[Block]:
+    """Cut `(group, weight, *features)` rows into blocks of one group and at most `size` points."""
+    groups, weights, *features = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+    for name, values in zip(batch.schema.names[2:], features, strict=True):
+        if not np.isfinite(values).all():
+            raise ValueError(f"Cannot cluster on {name}: it has missing values. Fill or drop them first.")
+    # Adding 0 turns -0.0 into 0.0, so equal points have equal bytes.
+    points = np.column_stack(features) + 0.0
+    starts = np.union1d(np.arange(0, len(points), size), np.flatnonzero(np.diff(groups)) + 1)
+    for start, end in zip(starts, [*starts[1:], len(points)]):
+        yield Block(int(groups[start]), points[start:end], weights[start:end])
+
+
+def _packed(block: Block) -> pa.RecordBatch:
+    values = [[block.group], [block.points.tobytes()], [block.weights.tobytes()]]
+    return pa.record_batch(values, ["group_no", "points", "weights"])
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Block]:
     for batch in batches:
-        for group, points, weights in zip(*batch.columns, strict=True):
-            coordinates = np.frombuffer(points.as_buffer()).reshape(-1, width)
-            yield Block(group.as_py(), coordinates, np.frombuffer(weights.as_buffer()))
+        for group, *packed in zip(*batch.columns, strict=True):
+            points, weights, *notes = (value.as_buffer() for value in packed)
+            yield Block(group.as_py(), np.frombuffer(points).reshape(-1, width), np.frombuffer(weights), *notes)
+
+
+def _exempt_imports_from_collection() -> None:
+    """Spark has a worker collect garbage after every task, and walking its modules takes longer than most passes."""
+    if gc.get_freeze_count() < 10_000:
+        gc.freeze()
 
 
 def _merged(results: Keyed, merge: Merge) -> dict[int, np.ndarray]:

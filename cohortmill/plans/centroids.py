@@ -30,7 +30,8 @@ def kmeans_restarts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Fit the social centroids from many random starts, keeping a record of each and the best one's result.
 
     Returns, and writes as `centroids`, the 100 centres of the kept fit with their donors and inertia.
-    `start_inertias` compares all starts on all donors. A stopped run does not repeat its finished starts.
+    `start_inertias` compares all starts on all donors. Every pass is saved, so a stopped run that is given
+    the same `out_dir` repeats no finished start and continues the others where they stood.
     """
     donors = read_table(spark, data_dir, "donors")
     workspace = Workspace.for_run(spark, out_dir, [table_path(data_dir, "donors")], seed)

@@ -62,8 +62,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn model-sized rows into a DataFrame whose scans need no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(rows, struct), struct)
+
+
+def arrow_table(rows: Iterable[Sequence], struct: StructType) -> pa.Table:
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
 
 
 def collect_small(df: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -1,6 +1,7 @@
 """Listing and watching folders on any file system that Spark can read."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -41,5 +42,10 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(folder), self._path(target)):
             raise OSError(f"Could not move {folder} to {target}.")
 
+    def create(self, path: str, content: bytes) -> None:
+        """Write a small file, at whose path nothing may exist yet."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(content)
+
     def touch(self, path: str) -> None:
         self._system.createNewFile(self._path(path))

@@ -1,6 +1,7 @@
 """The output folder of a job."""
 
 import hashlib
+import io
 import logging
 import re
 import sys
@@ -10,10 +11,12 @@ from functools import partial
 from posixpath import basename
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortmill.runtime import in_parallel
+from cohortmill.runtime import arrow_table, in_parallel
 from cohortmill.session import shared_folder
 from cohortmill.sources.files import Files, file_listing
 
@@ -69,6 +72,10 @@ class Workspace:
         run_key = hashlib.sha256(repr((tuple(listing), settings)).encode()).hexdigest()[:12]
         return Workspace(self.spark, self.root, run_key)
 
+    def as_of(self, name: str) -> "Workspace":
+        """The same folder, under the key of the run that last wrote the table `name`."""
+        return Workspace(self.spark, self.root, _FOLDER_NAME.fullmatch(basename(self.location(name)))["run_key"])
+
     def within(self, name: str) -> "Workspace":
         """A subfolder for one part of the same run."""
         return Workspace(self.spark, f"{self.root}/{name}", self.run_key)
@@ -110,6 +117,13 @@ class Workspace:
         """Write several model-sized tables, as one file each."""
         self.write_all({name: df.coalesce(1) for name, df in reports.items()})
 
+    def write_rows(self, name: str, rows: Sequence[Sequence], schema: str, batch_id: int = NO_BATCH) -> None:
+        """Replace a model-sized table, or add a batch to it, without a Spark job: quick enough for every iteration."""
+        path = self._next_path(name, self.run_key if batch_id == NO_BATCH else f"{self.run_key}-batch{batch_id}")
+        pq.write_table(arrow_table(rows, StructType.fromDDL(schema)), content := io.BytesIO())
+        self._files.create(f"{path}/part-00000.parquet", content.getvalue())
+        self._files.touch(f"{path}/_SUCCESS")
+
     def location(self, name: str) -> str:
         """The folder that holds the table now, for tools that read it directly."""
         newest = next(self._finished_writes(name), None)
@@ -120,6 +134,13 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 
+    def read_own(self, name: str) -> DataFrame:
+        """The table as this run last wrote it, even if another run has replaced it since."""
+        newest = next((write for write in self._finished_writes(name) if write.run_key == self.run_key), None)
+        if newest is None:
+            raise FileNotFoundError(f"The run {self.run_key} has no finished table '{name}' under {self.root}.")
+        return self.spark.read.parquet(newest.path)
+
     def has(self, name: str) -> bool:
         """Whether any run has written the table."""
         return next(self._finished_writes(name), None) is not None

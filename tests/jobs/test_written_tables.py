@@ -5,9 +5,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cohortmill.operators.clustering import passes
 from cohortmill.operators.impute import Imputer
 from cohortmill.operators.scale import Scaler
-from cohortmill.plans import cleaning, ingest, preparation, programmes, quality, segments, settings, study, updates
+from cohortmill.plans import (
+    centroids,
+    cleaning,
+    ingest,
+    preparation,
+    programmes,
+    quality,
+    segments,
+    settings,
+    study,
+    updates,
+)
 from cohortmill.sources.tables import STUDY_COLUMNS, table_path
 from cohortmill.sources.workspace import Workspace
 from tests import made_up
@@ -93,6 +105,16 @@ def test_a_later_run_scores_with_the_stored_model(spark, awkward_tables, tmp_pat
     assert_same_rows(second, first)
 
 
+def test_the_restarts_job_goes_on_after_a_stop_without_its_finished_starts(spark, small_tables, tmp_path, monkeypatch):
+    made = watched(monkeypatch, passes, "_one_pass", stop_at_call=16)
+    with pytest.raises(Stopped):
+        centroids.kmeans_restarts(spark, small_tables, tmp_path)
+    resumed = centroids.kmeans_restarts(spark, small_tables, tmp_path)
+    stopped, continued = ({search: step.centres.tolist() for search, step in call[1].items()} for call in made[15:17])
+    assert 0 < len(stopped) < settings.SEGMENT_STARTS and continued == stopped
+    assert_same_rows(resumed, centroids.kmeans_restarts(spark, small_tables))
+
+
 def test_preparing_names_an_absent_study_column_before_any_work(spark, awkward_tables, tmp_path):
     stored(awkward_tables, "donors").drop(columns="pvastate").to_parquet(table_path(tmp_path, "donors"))
     with pytest.raises(ValueError, match="lacks these columns: pvastate"):
