@@ -1,29 +1,143 @@
-"""Strict date parsing and age."""
+"""Reading dates by pattern, and age.
+
+Patterns use Spark's letters, but become regular expressions. Spark's own parser goes through a timestamp, so the
+session's time zone can change the day; it also takes the year 0, and raises an exception for every text that fails.
+
+    yyyy yy     year                            H HH h hh a     hour of 24 or of 12, and AM or PM
+    M MM MMM    month, in digits or by name     m mm s ss S...  minute, second and its fraction
+    d dd        day                             E... X... Z     weekday, and offset from UTC
+
+A single letter takes one or two digits. Names are English, in full or in three letters, in any case. Text in single
+quotes is literal, and a time or other text in square brackets is optional. Without a month or day, the first is taken.
+A time must be valid but is dropped, like the weekday and offset, so the result is the day as written.
+"""
+
+import re
+from collections.abc import Sequence
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortmill.functions.sql import quoted
+from cohortmill.functions.sql import quoted, text
 
 # A cast alone would also accept padding, one-digit months, times of day and the year 0.
 ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 STRICT_ISO = "yyyy-MM-dd"
-# The pattern of each format, and how its groups spell year, month and day.
-DATE_FORMATS = {
-    STRICT_ISO: ("(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})", "$1-$2-$3"),
-    "y-m-d": ("(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", "$1-$2-$3"),
-    "y/m/d": ("(?!0000)([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})", "$1-$2-$3"),
-    "m/d/y": ("([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})", "$3-$1-$2"),
-    "d/m/y": ("([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})", "$3-$2-$1"),
+# The spellings that are recognised without being named. With slashes the month comes first wherever it can.
+ORDINARY_PATTERNS = (
+    "yyyy-M-d[ HH:mm:ss]",
+    "yyyy-M-d'T'HH:mm:ss",
+    "yyyyMMdd",
+    "M/d/yyyy",
+    "d/M/yyyy",
+    "d MMM yyyy",
+    "d-MMM-yyyy",
+    "MMM d, yyyy",
+)
+MIXED = "mixed"
+# Names that may be given in place of a pattern.
+NAMED_FORMATS = {
+    "y-m-d": ("yyyy-M-d",),
+    "y/m/d": ("yyyy/M/d",),
+    "m/d/y": ("M/d/yyyy",),
+    "d/m/y": ("d/M/yyyy",),
+    MIXED: ORDINARY_PATTERNS,
+}
+# Unless told otherwise, two digits stand for a year from 1969 to this one, as in POSIX.
+LATEST_SHORT_YEAR = 2068
+
+MONTHS = "january february march april may june july august september october november december".split()
+WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
+
+
+def _names(names: Sequence[str]) -> str:
+    return f"(?i:{'|'.join(f'{name}|{name[:3]}' for name in names)})"
+
+
+# What each run of letters stands for, if it is part of the date, and the text that it matches.
+_LETTERS = {
+    "yyyy": ("year", "(?!0000)[0-9]{4}"),
+    "yy": ("year", "[0-9]{2}"),
+    "M": ("month", "[0-9]{1,2}"),
+    "MM": ("month", "[0-9]{2}"),
+    "d": ("day", "[0-9]{1,2}"),
+    "dd": ("day", "[0-9]{2}"),
+    "H": (None, "[01]?[0-9]|2[0-3]"),
+    "HH": (None, "[01][0-9]|2[0-3]"),
+    "h": (None, "0?[1-9]|1[0-2]"),
+    "hh": (None, "0[1-9]|1[0-2]"),
+    "a": (None, "(?i:am|pm)"),
+    **dict.fromkeys(["MMM", "MMMM"], ("month", _names(MONTHS))),
+    **dict.fromkeys(["m", "s"], (None, "[0-5]?[0-9]")),
+    **dict.fromkeys(["mm", "ss"], (None, "[0-5][0-9]")),
+    **{"S" * n: (None, f"[0-9]{{1,{n}}}") for n in range(1, 10)},
+    **dict.fromkeys(["E", "EEE", "EEEE"], (None, _names(WEEKDAYS))),
+    **dict.fromkeys(["X", "XX", "XXX", "Z"], (None, "Z|[+-](?:0[0-9]|1[0-8])(?::?[0-5][0-9])?")),
 }
+_PIECE = re.compile(r"(?P<letters>([A-Za-z])\2*)|'(?P<quoted>[^']*)'|[^']")
+
+
+class DatePattern(NamedTuple):
+    """A pattern's regular expression, and the letters of the year, month and day in the order of its groups."""
+
+    regex: str
+    parts: dict[str, str]
+
+    def sql(self, value: str, latest_year: int) -> str:
+        """SQL for the real day that the whole of `value` spells, else null."""
+        regex, groups = text(self.regex), {part: group for group, part in enumerate(self.parts, 1)}
+
+        def number(part: str) -> str:
+            if part not in groups:
+                return "'1'"
+            found = f"regexp_extract({value}, {regex}, {groups[part]})"
+            if self.parts[part] == "yy":
+                return f"string({latest_year:d} - pmod({latest_year:d} - int({found}), 100))"
+            if self.parts[part].startswith("MMM"):
+                return f"string(find_in_set(lower(left({found}, 3)), '{','.join(name[:3] for name in MONTHS)}'))"
+            return found
+
+        if {"yy", "MMM", "MMMM"}.isdisjoint(self.parts.values()):
+            order = "-".join(f"${groups[part]}" if part in groups else "1" for part in ("year", "month", "day"))
+            rearranged = f"regexp_replace({value}, {regex}, '{order}')"
+        else:
+            rearranged = f"concat_ws('-', {number('year')}, {number('month')}, {number('day')})"
+        return f"if({value} RLIKE {regex}, try_cast({rearranged} AS date), NULL)"
+
+
+@cache
+def compile_pattern(pattern: str) -> DatePattern:
+    """Fails unless the letters are known, quotes and brackets are closed, and a year and no part twice is given."""
+    regex, parts, depth = "", {}, 0
+    for piece in _PIECE.finditer(pattern):
+        if letters := piece["letters"]:
+            if letters not in _LETTERS:
+                raise ValueError(f"The date pattern {pattern} has the unknown letters {letters}.")
+            part, matched = _LETTERS[letters]
+            if part and (depth or part in parts):
+                raise ValueError(f"The date pattern {pattern} must give its {part} once, and outside brackets.")
+            parts |= {part: letters} if part else {}
+            regex += f"({matched})" if part else f"(?:{matched})"
+        elif piece[0] == "[" or (piece[0] == "]" and depth):
+            regex, depth = (f"{regex}(?:", depth + 1) if piece[0] == "[" else (f"{regex})?", depth - 1)
+        else:
+            regex += re.escape(piece[0] if piece["quoted"] is None else piece["quoted"] or "'")
+    if depth or pattern.count("'") % 2 or "year" not in parts:
+        raise ValueError(f"The date pattern {pattern} needs a year, and its quotes and brackets closed.")
+    return DatePattern(rf"^{regex}\z", parts)
+
+
+def patterns_of(formats: Sequence[str]) -> list[DatePattern]:
+    """Each format is a pattern, or one of NAMED_FORMATS."""
+    return [compile_pattern(pattern) for form in formats for pattern in NAMED_FORMATS.get(form, (form,))]
 
 
-def date_in_format_sql(name: str, date_format: str) -> str:
-    """SQL for the real day that the whole text spells in one of DATE_FORMATS, else null."""
-    column, (pattern, order) = quoted(name), DATE_FORMATS[date_format]
-    rearranged = f"regexp_replace({column}, r'{pattern}', '{order}')"
-    return rf"if({column} RLIKE r'^{pattern}\z', try_cast({rearranged} AS date), NULL)"
+def date_in_formats_sql(value: str, formats: Sequence[str], latest_year: int = LATEST_SHORT_YEAR) -> str:
+    """SQL for the real day that the whole of `value` spells in the first format that gives one, else null."""
+    return f"coalesce({', '.join(pattern.sql(value, latest_year) for pattern in patterns_of(formats))})"
 
 
 def iso_date(name: str) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from cohortmill.functions.dates import DATE_FORMATS, STRICT_ISO
+from cohortmill.functions.dates import STRICT_ISO, patterns_of
 from cohortmill.operators.encode import indicator_name
 from cohortmill.sources.tables import DATE_TEXTS, MEASURES
 
@@ -154,7 +154,8 @@ class StudyConfig:
     """What an analyst may vary from one run of the study to the next.
 
     Where a view's features are left empty, its rank correlations choose them.
-    Files that are read by header each take the one of `date_formats` that fits them best.
+    `date_formats` are patterns or names from `functions.dates`, such as `dd.MM.yy` or `mixed`. Files that are read
+    by header each take the one that fits them best; in the export, each text takes the first that reads it.
     """
 
     as_of_year: int = AS_OF_YEAR
@@ -171,15 +172,16 @@ class StudyConfig:
     date_formats: tuple[str, ...] = (STRICT_ISO,)
 
     def __post_init__(self):
-        choices = {f"{view}_features": cols for view, cols in CLUSTERABLE.items()} | {"date_formats": DATE_FORMATS}
+        choices = {f"{view}_features": cols for view, cols in CLUSTERABLE.items()}
         for name, value in vars(self).items():
-            if name not in choices:
+            if name == "date_formats":
+                if not patterns_of(value):
+                    raise ValueError("date_formats must not be empty.")
+            elif name not in choices:
                 if value <= 0:
                     raise ValueError(f"{name} must be positive, not {value}.")
             elif len(set(value).intersection(choices[name])) != len(value):
                 raise ValueError(f"{name} must be different ones of {', '.join(choices[name])}.")
-        if not self.date_formats:
-            raise ValueError("date_formats must not be empty.")
 
 
 DEFAULTS = StudyConfig()
