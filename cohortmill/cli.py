@@ -1,13 +1,16 @@
-"""The command line: `python -m cohortmill list | describe | run | study`."""
+"""The command line: `python -m cohortmill list | describe | run | study | label | load`."""
 
 import argparse
 import dataclasses
 import inspect
 import logging
+import re
 from collections.abc import Sequence
 
 from cohortmill.jobs import catalogue
-from cohortmill.plans.settings import DEFAULTS, GUIDED, SEED, StudyConfig
+from cohortmill.plans.deliveries import label_delivery
+from cohortmill.plans.ingest import load_any_csv
+from cohortmill.plans.settings import COMMON_DATE_FORMATS, DEFAULTS, GUIDED, SEED, StudyConfig
 from cohortmill.plans.study import run_guided_study, run_study
 from cohortmill.session import build_session
 from cohortmill.sources.workspace import Workspace
@@ -47,8 +50,21 @@ def _study(args: argparse.Namespace) -> None:
     print(Workspace(spark, args.out_dir).location("labels"))
 
 
+def _label(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    label_delivery(spark, args.study_dir, args.csv_dir, args.out_dir, args.date_formats)
+    print(Workspace(spark, args.out_dir).location("labels"))
+
+
+def _load(args: argparse.Namespace) -> None:
+    workspace = Workspace(build_session(args.master), args.out_dir)
+    load_any_csv(args.csv_dir, workspace, args.as_text)
+    print(workspace.location("records"))
+
+
 def _names(listed: str) -> tuple[str, ...]:
-    return tuple(listed.split(",")) if listed else ()
+    """A comma that a space follows, as in the pattern `MMM d, yyyy`, parts nothing."""
+    return tuple(re.split(",(?! )", listed)) if listed else ()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -64,13 +80,19 @@ def _parser() -> argparse.ArgumentParser:
     describe = add_command("describe", _describe, "say what one job returns and writes")
     run = add_command("run", _run, "run one job and print the folder that holds its result")
     study = add_command("study", _study, "run the whole study and print the folder that holds the labels")
+    label = add_command("label", _label, "label wide CSV files with an earlier study, and print the labels' folder")
+    load = add_command("load", _load, "turn any CSV files into one typed table, and print its folder")
 
     for command in (describe, run):
         command.add_argument("job", choices=list(catalogue()), metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="folder with the input tables, each as <name>.parquet")
     run.add_argument("--keep-model", action="store_true", help="let a stream go on although the master has changed")
     run.add_argument("--horizon", help="let a stream forget update ids after this long, such as '2 days'")
-    study.add_argument("csv_dir", help="folder with the CSV files")
+    label.add_argument("study_dir", help="output folder of the study")
+    for command in (study, label, load):
+        command.add_argument("csv_dir", help="folder with the CSV files")
+    label.add_argument("--date-formats", type=_names, default=COMMON_DATE_FORMATS, metavar="A,B", help="tried by file")
+    load.add_argument("--as-text", type=_names, default=(), metavar="A,B", help="columns that are never numbers")
     study.add_argument("--by-header", action="store_true", help="find the study columns by name, in any layout")
     study.add_argument("--id-column", help="the header's name for the donor id; implies --by-header")
     study.add_argument(
@@ -83,7 +105,8 @@ def _parser() -> argparse.ArgumentParser:
         else:
             study.add_argument(flag, type=field.type, metavar="N", help=f"default: {field.default}")
     for command in (run, study):
-        command.add_argument("out_dir", help="folder for the written tables; give the same one to resume")
         command.add_argument("--seed", type=int, default=SEED, help="seed of the random starts (default: %(default)s)")
+    for command in (run, study, label, load):
+        command.add_argument("out_dir", help="folder for the written tables; give the same one to resume")
         command.add_argument("--master", help="Spark master, if spark-submit does not set it")
     return parser

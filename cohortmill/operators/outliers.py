@@ -3,7 +3,9 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from cohortmill.operators.clustering.kmeans import MAX_ITERATIONS, kmeans_fit, k
 from cohortmill.operators.columns import keeping_values, melt, name_at
 from cohortmill.operators.missing import complete_rows
 from cohortmill.operators.moments import fit_moments
-from cohortmill.operators.scale import standard_scale
+from cohortmill.operators.scale import Scaler, standard_scale
 from cohortmill.runtime import MAX_MODEL_ROWS, collect_small, small_table
 
 
@@ -102,7 +104,43 @@ def sigma_impact(df: DataFrame, cols: Sequence[str], n_sigma: float = 5) -> Data
     return small_table(df.sparkSession, rows, schema)
 
 
-def small_cluster_outliers(
+@dataclass(frozen=True, eq=False)
+class ClusterScreen:
+    """Clusters in the units of a scaler, with the number of fitted rows in each and whether that makes it small."""
+
+    scaler: Scaler
+    centres: Centres
+    sizes: np.ndarray
+    is_small: np.ndarray
+
+    def flag(self, df: DataFrame) -> DataFrame:
+        """Add the nearest `centre_id`, its `cluster_size` and `outlier_multi`, all null for rows that lack a feature.
+
+        The fit has counted every cluster, so this needs neither a shuffle nor a join, and works on a stream.
+        """
+        ids, features = self.centres.ids.tolist(), self.centres.features
+        labelled = keeping_values(df, features, lambda rows: kmeans_assign(self.scaler.transform(rows), self.centres))
+        size, is_small = (mapped("centre_id", dict(zip(ids, own.tolist()))) for own in (self.sizes, self.is_small))
+        return labelled.withColumns({"cluster_size": size, "outlier_multi": is_small.cast("int")})
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        return self.centres.to_table(spark, cluster_size=self.sizes, is_small=self.is_small)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, scaler: Scaler) -> "ClusterScreen":
+        rows, features = sorted(collect_small(table, MAX_MODEL_ROWS, "clusters")), list(scaler.means)
+        centres = Centres.of(features, [row.centre_id for row in rows], [[row[f] for f in features] for row in rows])
+        return cls(scaler, centres, *(np.array([row[name] for row in rows]) for name in ("cluster_size", "is_small")))
+
+
+class FittedScreen(NamedTuple):
+    """`members` gives the fitted rows the very clusters that were counted; `means` judges any row by their means."""
+
+    members: ClusterScreen
+    means: ClusterScreen
+
+
+def fit_cluster_screen(
     df: DataFrame,
     cols: Sequence[str],
     k: int = 70,
@@ -112,13 +150,11 @@ def small_cluster_outliers(
     max_iter: int = MAX_ITERATIONS,
     seed: int = 42,
     start: Centres | None = None,
-) -> DataFrame:
-    """Cluster the standardised rows and flag the members of small clusters.
+) -> FittedScreen:
+    """Cluster the standardised rows that have every feature, and find the small clusters.
 
-    Adds `centre_id`, `cluster_size` and `outlier_multi`, all null for rows that
-    lack a feature. A cluster is small if it has at most `max_size` rows and at
-    most `max_share` of all clustered rows. Given `start` centres in standard
-    units, the clustering runs from those and nothing is random.
+    A cluster is small if it has at most `max_size` rows and at most `max_share` of all clustered
+    rows. Given `start` centres in standard units, the clustering runs from those and nothing is random.
     """
     complete = complete_rows(df, cols)
     scaler = standard_scale(complete, cols)
@@ -126,13 +162,16 @@ def small_cluster_outliers(
         model = kmeans_fit(scaler.transform(complete), cols, k, n_init, max_iter, seed)
     else:
         model = kmeans_refine(scaler.transform(complete), start, max_iter)
+    largest_small, occupied = min(max_size, int(max_share * int(model.sizes.sum()))), model.occupied()
+    return FittedScreen(
+        ClusterScreen(scaler, model.centres, model.sizes, model.sizes <= largest_small),
+        ClusterScreen(scaler, occupied.means, occupied.sizes, occupied.sizes <= largest_small),
+    )
+
 
-    # The fit has counted every cluster, so the verdict needs neither a shuffle nor a join.
-    labelled = keeping_values(df, cols, lambda rows: kmeans_assign(scaler.transform(rows), model.centres))
-    sizes = dict(zip(model.centres.ids.tolist(), model.sizes.tolist(), strict=True))
-    largest_small = min(max_size, int(max_share * sum(sizes.values())))
-    sized = labelled.withColumn("cluster_size", mapped("centre_id", sizes))
-    return sized.withColumn("outlier_multi", (F.col("cluster_size") <= largest_small).cast("int"))
+def small_cluster_outliers(df: DataFrame, cols: Sequence[str], *args, **options) -> DataFrame:
+    """Flag the members of small clusters, as `fit_cluster_screen` finds them with the same arguments."""
+    return fit_cluster_screen(df, cols, *args, **options).members.flag(df)
 
 
 def filter_inliers(df: DataFrame, flags: Sequence[str]) -> DataFrame:
