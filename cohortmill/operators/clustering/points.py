@@ -85,15 +85,14 @@ class Points:
             return _to_batches(_merged(results, merge))
 
         def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            results = _from_rows(row for batch in batches for row in batch.to_pylist())
-            return _to_batches(_merged(results, merge))
+            return _to_batches(_merged(_from_batches(batches), merge))
 
         partials, n_partials = self.blocks.mapInArrow(measure_partition, RESULT_SCHEMA), self.n_partitions
         while n_partials > FAN_IN:
             n_partials = math.ceil(n_partials / FAN_IN)
             gathered = partials.withColumn("source", F.spark_partition_id()).repartitionById(n_partials, "source")
             partials = gathered.mapInArrow(merge_partition, RESULT_SCHEMA)
-        return _merged(_from_rows(partials.collect()), merge)
+        return _merged(_from_batches(partials.toArrow().to_batches()), merge)
 
 
 def weighted_points(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -179,7 +178,9 @@ def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Block]:
 
 def _exempt_imports_from_collection() -> None:
     """Spark has a worker collect garbage after every task, and walking its modules takes longer than most passes."""
-    if gc.get_freeze_count() < 10_000:
+    # Functions reach a worker by value, so the mark that this is done must lie on one of its own modules.
+    if not hasattr(gc, "imports_are_frozen"):
+        gc.imports_are_frozen = True
         gc.freeze()
 
 
@@ -197,5 +198,7 @@ def _to_batches(results: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["key", "width", "matrix"])
 
 
-def _from_rows(rows: Iterable) -> Keyed:
-    return ((row["key"], np.frombuffer(row["matrix"]).reshape(-1, row["width"])) for row in rows)
+def _from_batches(batches: Iterable[pa.RecordBatch]) -> Keyed:
+    for batch in batches:
+        for key, width, matrix in zip(*(batch[name].to_pylist() for name in RESULT_SCHEMA.names)):
+            yield key, np.frombuffer(matrix).reshape(-1, width)
