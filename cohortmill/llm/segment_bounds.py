@@ -1,4 +1,4 @@
-"""Exact top-k search that prunes with the means and deviations of ever finer vector segments.
+"""Searching one block of vectors, pruned by the means and deviations of ever finer segments.
 
 Cut two vectors into segments of length L. Their squared distance is at least
 L * sum((mean difference)^2 + (deviation difference)^2) over the segments (Hwang et al., 2012).
@@ -6,75 +6,21 @@ These statistics keep a vector's norm, so the same bound limits the inner produc
 """
 
 import math
+from collections import Counter
 from typing import Literal, NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
-
-from cohortmill.llm.arrays import owners, ranges
-from cohortmill.llm.frames import column
 
 Metric = Literal["inner_product", "squared_distance"]
 
-# A task holds about this many components of queries and as many of candidates.
-BLOCK_COMPONENTS = 1 << 21
+# An integer merit of this size stands for any that is too large to be told apart from it.
+OVERFLOW = 2**63 - 1
+
 _QUERIES_AT_ONCE, _ROWS_AT_ONCE, _COMPONENTS_AT_ONCE = 256, 2048, 1 << 16
+# Fetching a pair's vectors costs as much as this many entries of a matrix product.
+_PAIR_COST = 16
 # Bounds are widened by this share of the squared norms, which is far more than they can be rounded by.
 _SLACK = 1e-9
-_LARGEST_SCORE = 9 * 10**18
-
-
-def exact_top_k(
-    queries: DataFrame,
-    rows: DataFrame,
-    k: int,
-    metric: Metric = "inner_product",
-    exclude_self: bool = True,
-    id_col: str = "vec_id",
-    vector_col: str = "embedding",
-    block_components: int = BLOCK_COMPONENTS,
-) -> DataFrame:
-    """`(query_id, rank, id_col, score)`: the `k` best rows for each query, or all if fewer; ties to the smaller id.
-
-    Both tables are cut into blocks, and a task searches one block of rows for one
-    block of queries. Nothing is broadcast, so either side may be of any size.
-    Integer vectors get exact integer scores, which stop at ±9e18.
-
-    A row takes no part if its id or vector is null or it has a null or non-finite
-    component. Of rows with the same id, the greatest vector counts. A vector that
-    is shorter than others is taken to end in zeros.
-    """
-    if k < 1 or metric not in ("inner_product", "squared_distance"):
-        raise ValueError("k must be positive, and the metric inner_product or squared_distance.")
-    is_whole = all(isinstance(df.schema[vector_col].dataType.elementType, IntegralType) for df in (queries, rows))
-    number = "bigint" if is_whole else "double"
-    asked, searched = (_usable(df, id_col, vector_col, number) for df in (queries, rows))
-    n_query_blocks, n_row_blocks = (_n_blocks(df, vector_col, block_components) for df in (queries, rows))
-    # Spare cores get more blocks of queries, since pruning is the better the more rows a query meets in one task.
-    n_query_blocks = max(n_query_blocks, rows.sparkSession.sparkContext.defaultParallelism // n_row_blocks)
-
-    def tiles(df: DataFrame, own_blocks: int, other_blocks: int, tile: str, is_query: bool) -> DataFrame:
-        own, other = F.pmod(F.xxhash64("id"), F.lit(own_blocks)), F.expr(f"explode(sequence(0, {other_blocks - 1}))")
-        placed = df.withColumn("own", own).withColumn("other", other)
-        return placed.selectExpr(f"int({tile}) AS tile", f"{is_query} AS is_query", "id", "vector")
-
-    def search(tile: pa.Table) -> pa.Table:
-        is_query, ids, vectors = tile["is_query"].to_numpy(), tile["id"].to_numpy(), _matrix(tile["vector"])
-        sides = (Vectors.of(ids[side], vectors[side]) for side in (is_query, ~is_query))
-        return pa.table(list(search_block(*sides, k, metric, exclude_self)), ["query_id", "id", "merit"])
-
-    grid = tiles(asked, n_query_blocks, n_row_blocks, f"own * {n_row_blocks} + other", True).union(
-        tiles(searched, n_row_blocks, n_query_blocks, f"other * {n_row_blocks} + own", False)
-    )
-    by_tile = grid.repartitionById(n_query_blocks * n_row_blocks, "tile").groupBy("tile")
-    found = by_tile.applyInArrow(search, f"query_id bigint, id bigint, merit {number}")
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("merit"), "id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first))
-    score = F.col("merit") if metric == "inner_product" else 0 - F.col("merit")
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))
 
 
 class Vectors(NamedTuple):
@@ -105,17 +51,39 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return math.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)])
 
 
-def search_block(queries: Vectors, rows: Vectors, k: int, metric: Metric, exclude_self: bool) -> tuple[np.ndarray, ...]:
-    """Query ids, row ids and merits of each query's `k` best rows. A merit is a score for which more is better."""
+def best_in_box(statistics: np.ndarray, low: np.ndarray, high: np.ndarray, metric: Metric) -> np.ndarray:
+    """For each query's statistics, a merit that no row beats whose statistics lie between `low` and `high`."""
+    slack = _SLACK * (_products(statistics, statistics) + np.square(np.maximum(-low, high)).sum())
+    if metric == "inner_product":
+        return statistics @ ((low + high) / 2) + np.abs(statistics) @ ((high - low) / 2) + slack
+    gaps = statistics - np.clip(statistics, low, high)
+    return slack - _products(gaps, gaps)
+
+
+def search_block(
+    queries: Vectors,
+    rows: Vectors,
+    k: int,
+    metric: Metric,
+    exclude_self: bool,
+    bars: np.ndarray | None = None,
+    work: Counter | None = None,
+) -> tuple[np.ndarray, ...]:
+    """Query ids, row ids and merits of each query's `k` best rows. A merit is a score for which more is better.
+
+    Rows below a query's bar are not wanted. `work` counts the `pairs`, and those left after `level 1` and so on.
+    """
+    bars = np.full(len(queries.ids), -np.inf) if bars is None else bars.astype(float)
+    work = Counter() if work is None else work
     results = [(queries.ids[:0], rows.ids[:0], np.zeros(0, rows.values.dtype))]
     for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
         asked = queries.part(first, _QUERIES_AT_ONCE)
-        best, to_beat, start = results[0], np.full(len(asked.ids), -np.inf), 0
+        best, to_beat, start = results[0], bars[first : first + _QUERIES_AT_ONCE], 0
         while start < len(rows.ids):
             # The first few rows set a bar for the many that follow.
             met = rows.part(start, min(start + 4 * k, _ROWS_AT_ONCE))
             start += len(met.ids)
-            which, where = _survivors(asked, met, to_beat, metric)
+            which, where = _survivors(asked, met, to_beat, metric, work)
             merits = _merits(asked, met, which, where, metric)
             wanted = (merits >= to_beat[which]) & ~(exclude_self & (asked.ids[which] == met.ids[where]))
             new = which[wanted], met.ids[where[wanted]], merits[wanted]
@@ -128,53 +96,43 @@ def search_block(queries: Vectors, rows: Vectors, k: int, metric: Metric, exclud
     return tuple(map(np.concatenate, zip(*results)))
 
 
-def _survivors(queries: Vectors, rows: Vectors, to_beat: np.ndarray, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the pairs that no level rules out. Rows that a level rules out wholly skip the finer ones."""
+def _survivors(
+    queries: Vectors, rows: Vectors, to_beat: np.ndarray, metric: Metric, work: Counter
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the pairs that no level rules out. Once few are left, a finer level sees only those."""
     norms = queries.norms[:, None] + rows.norms
-    # The greatest squared distance at which a pair could still be as good as the query's k-th.
-    reach = _SLACK * norms + (norms - 2 * to_beat[:, None] if metric == "inner_product" else -to_beat[:, None])
-    alive, left = np.ones(norms.shape, bool), np.arange(len(rows.ids))
-    for query_level, row_level in zip(queries.levels, rows.levels, strict=True):
-        least_distance = norms - 2 * query_level @ row_level[left].T
-        alive &= ~(least_distance > reach)
-        if not (needed := alive.any(axis=0)).all():
-            alive, norms, reach, left = alive[:, needed], norms[:, needed], reach[:, needed], left[needed]
-    which, where = np.nonzero(alive)
-    return which, left[where]
+    # The least inner product of statistics with which a pair could still be as good as the query's k-th.
+    product = to_beat[:, None] if metric == "inner_product" else (norms + to_beat[:, None]) / 2
+    needed = (product - _SLACK * norms).ravel()
+    is_alive, n_alive = np.ones(len(needed), bool), len(needed)
+    work["pairs"] += n_alive
+    for level, (of_queries, of_rows) in enumerate(zip(queries.levels, rows.levels, strict=True), 1):
+        if _PAIR_COST * n_alive > len(needed):
+            is_alive &= ~((of_queries @ of_rows.T).ravel() < needed)
+        else:
+            for pairs in _in_steps(np.flatnonzero(is_alive), of_rows.shape[1]):
+                which, where = np.divmod(pairs, len(rows.ids))
+                is_alive[pairs] = ~(_products(of_queries[which], of_rows[where]) < needed[pairs])
+        work[f"level {level}"] += (n_alive := int(np.count_nonzero(is_alive)))
+    return np.divmod(np.flatnonzero(is_alive), len(rows.ids))
 
 
 def _merits(queries: Vectors, rows: Vectors, which: np.ndarray, where: np.ndarray, metric: Metric) -> np.ndarray:
-    def merit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", a, b) if metric == "inner_product" else np.einsum("ij,ij->i", a - b, b - a)
-
     merits = np.empty(len(which), rows.values.dtype)
-    may_overflow = merits.dtype.kind == "i" and 2 * (queries.norms.max() + rows.norms.max()) >= _LARGEST_SCORE
-    step = 1 + _COMPONENTS_AT_ONCE // rows.values.shape[1]
-    for start in range(0, len(which), step):
-        some = slice(start, start + step)
+    may_overflow = merits.dtype.kind == "i" and 4 * (queries.norms.max() + rows.norms.max()) >= OVERFLOW
+    for some in _in_steps(np.arange(len(which)), rows.values.shape[1]):
         a, b = queries.values[which[some]], rows.values[where[some]]
-        merits[some] = merit(a, b)
         if may_overflow:
-            rough = merit(a.astype(float), b.astype(float))
-            limit = np.where(rough > 0, _LARGEST_SCORE, -_LARGEST_SCORE)
-            merits[some] = np.where(np.abs(rough) < _LARGEST_SCORE, merits[some], limit)
+            a, b = a.astype(object), b.astype(object)
+        exact = _products(a, b) if metric == "inner_product" else _products(a - b, b - a)
+        merits[some] = np.clip(exact, -OVERFLOW, OVERFLOW) if may_overflow else exact
     return merits
 
 
-def _usable(df: DataFrame, id_col: str, vector_col: str, number: str) -> DataFrame:
-    vectors = df.select(column(id_col).cast("bigint"), column(vector_col).cast(f"array<{number}>")).toDF("id", "vector")
-    finite = vectors.where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
-    return finite.groupBy("id").agg(F.max("vector").alias("vector"))
-
-
-def _n_blocks(df: DataFrame, vector_col: str, block_components: int) -> int:
-    components = df.agg(F.sum(F.array_size(column(vector_col)) + 1)).first()[0]
-    return math.ceil((components or 1) / block_components)
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", a, b)
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    lists = vectors.combine_chunks()
-    sizes, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-    matrix = np.zeros((len(sizes), sizes.max(initial=1)), values.dtype)
-    matrix[owners(sizes), ranges(np.zeros_like(sizes), sizes)] = values
-    return matrix
+def _in_steps(pairs: np.ndarray, width: int) -> list[np.ndarray]:
+    step = 1 + _COMPONENTS_AT_ONCE // width
+    return [pairs[start : start + step] for start in range(0, len(pairs), step)]

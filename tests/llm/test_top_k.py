@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from cohortmill.llm import top_k
-from cohortmill.llm.top_k import Vectors, exact_top_k, search_block, segment_statistics
+from cohortmill.llm import segment_bounds
+from cohortmill.llm.segment_bounds import Vectors, search_block, segment_statistics
+from cohortmill.llm.top_k import exact_top_k, search_counter
 from tests.support import failing_once, rows_of, watched
 
 
@@ -25,6 +27,17 @@ def test_a_grid_of_blocks_finds_what_brute_force_does_among_many_ties(table, met
     assert rows_of(found) == brute_force(vectors, range(0, 900, 2), 5, metric)
 
 
+@pytest.mark.parametrize("metric", ["inner_product", "squared_distance"])
+def test_queries_of_clustered_vectors_are_sent_to_few_cells(spark, table, metric):
+    random = np.random.default_rng(6)
+    vectors = random.integers(-200, 200, (12, 40))[random.integers(12, size=2400)] + random.integers(-9, 9, (2400, 40))
+    df, counter = table(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<int>"), search_counter(spark)
+    found = exact_top_k(df.where("vec_id % 3 = 0"), df, 5, metric, block_components=6000, counter=counter)
+    assert rows_of(found) == brute_force(vectors, range(0, 2400, 3), 5, metric)
+    left = [counter.value[name] for name in ("pairs", "level 1", "level 2", "level 3")]
+    assert 0.2 * 800 * 2400 > left[0] >= left[1] >= left[2] > left[3] > 0
+
+
 def test_finer_segments_give_tighter_lower_bounds():
     a, b = np.random.default_rng(1).normal(size=(2, 200, 61))
     bounds = [((segment_statistics(a, n) - segment_statistics(b, n)) ** 2).sum(axis=1) for n in (64, 32, 8)]
@@ -33,7 +46,7 @@ def test_finer_segments_give_tighter_lower_bounds():
 
 def test_few_pairs_survive_the_bounds_when_neighbours_are_close(monkeypatch):
     walks = np.random.default_rng(2).integers(-9, 10, (6000, 64)).cumsum(axis=1)
-    exact = watched(monkeypatch, top_k, "_merits")
+    exact = watched(monkeypatch, segment_bounds, "_merits")
     rows = Vectors.of(np.arange(6000), walks)
     _, found, _ = search_block(rows.part(0, 300), rows, 3, "squared_distance", exclude_self=True)
     assert found.tolist() == [row[2] for row in brute_force(walks, range(300), 3, "squared_distance")]
@@ -51,6 +64,10 @@ def test_odd_vectors(table):
 
 def test_integer_scores_are_exact_beyond_doubles_and_never_wrap(table):
     big = 2**30 + 1
-    df = table([(0, [big, 1]), (1, [big, 0]), (2, [big, 1]), (3, [2**62, 0])], "vec_id bigint, embedding array<bigint>")
-    found = rows_of(exact_top_k(df.where("vec_id = 0"), df, 3))
-    assert found == [(0, 1, 3, 9 * 10**18), (0, 2, 2, big**2 + 1), (0, 3, 1, big**2)]
+    most = (2**63 - 2) // big
+    rows = [(0, [big, 1]), (1, [big, 0]), (2, [big, 1]), (3, [most, 0]), (4, [most, 1]), (5, [-(2**62), 0])]
+    df = table(rows, "vec_id bigint, embedding array<bigint>")
+    found = rows_of(exact_top_k(df.where("vec_id = 0"), df, 4))
+    assert found == [(0, 1, 4, big * most + 1), (0, 2, 3, big * most), (0, 3, 2, big**2 + 1), (0, 4, 1, big**2)]
+    with pytest.raises(PySparkException, match="does not fit a bigint"):
+        exact_top_k(df.where("vec_id = 0"), df, 5).collect()
