@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.frames import with_group_summary
-from cohortmill.runtime import materialise
+from cohortmill.llm.frames import stored, with_group_summary
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,9 +13,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The number of steps grows with the logarithm of a component's size, and no
     step gathers the neighbours of a node.
     """
-    links = materialise(_ordered(edges))
+    # A checkpoint would keep Spark's size estimate, and each step's joins would multiply its number of digits.
+    links = stored(_ordered(edges))
     while not _are_stars(links):
-        links = materialise(_small_star(_large_star(links)))
+        links = stored(_small_star(_large_star(links)))
     centres = links.select("low", "low").toDF("node", "component").distinct()
     return centres.union(links)
 

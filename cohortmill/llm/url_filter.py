@@ -41,7 +41,8 @@ def filter_urls(
     followed in either direction, leads to one. `blocked_alias` then names it.
 
     Everything else is allowed, including a null or malformed URL, whose host and
-    path are empty. Null HTML declares no alias, and repeated rows are judged alike.
+    path are empty. Null HTML declares no alias, and repeated rows are judged alike. A very long
+    page is searched whole and never shuffled for that. An empty table stays empty.
     """
     edges = alias_edges(pages, url_col, html_col)
     if redirects is not None:

@@ -1,11 +1,13 @@
 import re
+from itertools import pairwise
 from urllib.parse import urldefrag, urljoin
 
 import pytest
 
+from cohortmill.llm import components
 from cohortmill.llm.queries import URL_RULES
 from cohortmill.llm.url_filter import UrlRule, alias_edges, filter_urls, match_rules
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, watched
 
 # All addresses and pages here are made up.
 PAGES = "url string, html string"
@@ -75,6 +77,28 @@ def test_a_block_reaches_every_alias_but_those_allowed_by_a_rule(table):
         assert (row.verdict, row.blocked_alias) == (("block", blocked[7:]) if is_alias else ("allow", None)), row.url
 
 
+def test_long_chains_of_links_equal_union_find_and_never_swell_the_planners_estimates(table, rng, monkeypatch):
+    urls = [f"http://site{i}.{rng.choice(['net'] * 20 + ['org'])}/" for i in range(5600)]
+    urls[2500], urls[5300] = "http://a.com/de/", "http://b.com/de/"
+    targets = dict(pairwise(urls[:5001])) | {url: rng.choice(urls[5001:]) for url in urls[5001:5500]}
+    leaders = {url: url for url in urls}
+
+    def leader(url: str) -> str:
+        while leaders[url] != url:
+            leaders[url] = url = leaders[leaders[url]]
+        return url
+
+    for url, target in targets.items():
+        leaders[leader(url)] = leader(target)
+    tainted = {leader(url) for url in urls if "/de/" in url}
+    pages = table([(url, canonical(targets[url]) if url in targets else None) for url in urls], PAGES)
+    steps = watched(monkeypatch, components, "_are_stars")
+    blocked = rows_of(filter_urls(pages.coalesce(2), URL_RULES).where("verdict = 'block'").select("url"))
+    assert blocked == sorted((url,) for url in urls if leader(url) in tainted and ".org" not in url)
+    estimates = [links._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for (links,) in steps]
+    assert len(steps) <= 16 and max(estimates) < 10**7
+
+
 def test_clashing_columns_repeated_rows_and_an_empty_table(table):
     pages = table([("http://x.com/de/", None, 1, 2, 3)] * 2, f"{PAGES}, host int, node int, row int")
     expected = ("http://x.com/de/", None, "x.com", 2, 3, "/de/", "com/de/", "block", None)
