@@ -14,13 +14,18 @@ from cohortmill.runtime import materialise
 # A block holds about this many words. A text counts as MIN_WORDS at least, which bounds their number.
 BLOCK_WORDS = 1 << 17
 MIN_WORDS = 256
+# A band is crowded if its texts could fill more than this share of a block.
+CROWDED_SHARE = 1 / 4
 
 
 def candidates_in_blocks(signed: DataFrame, block_words: int) -> DataFrame:
-    """The texts that share a band with another, each with those `shared` bands and its `block`."""
+    """The texts that share a band with another, each with those `shared` bands, its `block` and `is_crowded`."""
     banded = signed.select("id", F.explode("bands").alias("band"))
-    sharing = with_group_summary(banded, ["band"], "id", having=F.count("*") > 1, first=F.min("id"))
-    homes = sharing.groupBy("id").agg(F.min("first").alias("home"), F.collect_list("band").alias("shared"))
+    is_crowded = F.count("*") > CROWDED_SHARE * block_words / MIN_WORDS
+    sharing = with_group_summary(banded, ["band"], "id", F.count("*") > 1, first=F.min("id"), is_crowded=is_crowded)
+    homes = sharing.groupBy("id").agg(
+        F.min("first").alias("home"), F.collect_list("band").alias("shared"), F.max("is_crowded").alias("is_crowded")
+    )
     homed = materialise(homes.join(signed.select("id", "size"), "id"))
     sized = with_group_summary(homed, ["home"], "id", n_parts=_n_parts(block_words))
     return materialise(_dealt(sized.withColumn("settled", F.lit(False))))
@@ -34,7 +39,7 @@ def crowds_dealt_twice(candidates: DataFrame) -> DataFrame:
 
 
 def with_settled_classes(candidates: DataFrame, classes: DataFrame, block_words: int) -> DataFrame:
-    """Give each known class that outweighs a block its own blocks, which need not be compared with each other."""
+    """Give each class or clique that outweighs a block its own blocks, which need not be compared with each other."""
     known = candidates.select("id", "size").join(classes.toDF("id", "known"), "id")
     n_parts = _n_parts(block_words)
     large = with_group_summary(known, ["known"], "id", having=n_parts > 1, known_parts=n_parts).drop("size")
@@ -47,7 +52,7 @@ def with_settled_classes(candidates: DataFrame, classes: DataFrame, block_words:
 
 
 def with_partners(candidates: DataFrame) -> DataFrame:
-    """`(id, block, partners)`: the blocks in which a text has candidates that are not known to be of its class."""
+    """`(id, block, partners)`: the blocks in which a text has candidates outside its own settled class."""
     settled = F.col("settled")
     side = F.when(settled, F.col("home")).otherwise(F.col("block"))
     met = with_group_summary(

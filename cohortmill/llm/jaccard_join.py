@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmill.llm import candidate_blocks
+from cohortmill.llm import candidate_blocks, cliques
 from cohortmill.llm.components import connected_components
 from cohortmill.llm.frames import column, per_text, stored, text_of, with_group_summary
 from cohortmill.llm.minhash import Banding, signatures, verify_tile
@@ -31,14 +31,16 @@ def jaccard_join(
     chain of links leads to. Candidates share a MinHash band; a pair right at the threshold
     is one with chance `recall`, and closer pairs more surely. Every link is verified in full.
 
-    Copies are compared once. However many texts share a band, none is skipped: they are
-    verified block against block, and only counts and spanning edges leave a task. Counting
-    the links in a crowd of near copies takes quadratic time. Without `count_links` there is
-    no `n_links`, and the same classes are found with linear work within each large one.
+    Copies are compared once. However many texts share a band, none is skipped: they are verified block
+    against block, and only counts and spanning edges leave a task. Before that, `cliques` settles in linear
+    work the near copies that are surely all linked, and the pages of a template that surely are not. Only the
+    rest of a crowd, whose pairs lie on both sides of the threshold, costs work that grows with its square.
+    Without `count_links` there is no `n_links`, and a large class is not compared within at all.
 
     A text of fewer than `n` words is one n-gram, so it matches only its copies; null and
     empty texts are copies of one another. Ids are integers. Rows with a null id are
-    left out, and rows with the same id are one document, with one of their texts.
+    left out, and rows with the same id are one document, with one of their texts. A very long text
+    is compared whole, in some tens of bytes of memory for each of its own. An empty table stays empty.
     """
     texts = docs.select(column(id_col).cast("bigint"), _version(text_col), column(text_col))
     texts = texts.toDF("id", "version", "text").where("id IS NOT NULL")
@@ -51,12 +53,21 @@ def jaccard_join(
     wanted = texts.join(originals.join(candidates, "id", "left_semi").hint("shuffle_hash"), ["id", "version"])
     wanted = stored(wanted.select("id", "copies", "bands", text_of("text").alias("text")))
     verify = partial(_verified, wanted, n=n, threshold=threshold)
-    if count_links or (crowds := candidate_blocks.crowds_dealt_twice(candidates)).count() == 0:
+    if candidates.where("is_crowded").count() == 0:
         linked = verify(candidate_blocks.with_partners(candidates))
     else:
-        known = connected_components(verify(crowds).select("id", "root"))
-        regrouped = candidate_blocks.with_settled_classes(candidates, known, block_words)
-        linked = verify(candidate_blocks.with_partners(regrouped)).union(known.select("node", F.lit(0), "component"))
+        crowded = wanted.join(candidates.where("is_crowded").select("id", "block").hint("shuffle_hash"), "id")
+        loners = cliques.loners(crowded, n, threshold)
+        if count_links:
+            known = cliques.cores(crowded.join(loners, "id", "left_anti"), n, threshold)
+        else:
+            dealt = candidate_blocks.crowds_dealt_twice(candidates.join(loners, "id", "left_anti"))
+            known = connected_components(verify(dealt).select("id", "root")).select("node", F.lit(0), "component")
+        known = known.toDF("id", "links", "root")
+        regrouped = candidate_blocks.with_settled_classes(candidates, known.drop("links").union(loners), block_words)
+        # A core that is too small to be settled is verified like any other texts, and must not count twice.
+        sure = known.join(regrouped.where("settled"), "id", "left_semi")
+        linked = verify(candidate_blocks.with_partners(regrouped)).union(sure)
 
     links = linked.groupBy("id").agg(F.sum("links").alias("links"))
     classes = materialise(connected_components(linked.select("id", "root")).toDF("id", "component").join(links, "id"))

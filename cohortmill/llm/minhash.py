@@ -54,6 +54,16 @@ def signatures(texts: pa.Array, n: int, banding: Banding, seed: int) -> pa.Struc
     )
 
 
+def gram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes of each text's n-grams, which mean the same in any task, and their bounds."""
+    words = split_words(texts)
+    hashes, bounds = _padded(hash_strings(words.values), words.bounds, n)
+    rows, starts = windows(bounds, n)
+    coded = pa.array(hash_grams(hashes, n)[starts].view(np.int64)).dictionary_encode()
+    members = distinct(rows << 32 | coded.indices.to_numpy())
+    return coded.dictionary.to_numpy()[members & 0xFFFFFFFF], bounds_of(np.bincount(members >> 32))
+
+
 def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of each text, numbered by their very words and not by a hash, and their bounds."""
     words = split_words(texts)

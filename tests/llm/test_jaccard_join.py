@@ -53,6 +53,17 @@ def test_without_counts_a_crowd_of_near_copies_is_shipped_only_twice(documents,
     assert [placed.selectExpr("explode(partners)").count() for _, placed in verified] == [3000, 0]
 
 
+def test_near_copies_and_template_pages_are_settled_without_comparing_their_pairs(documents, rng, monkeypatch):
+    base, template = prose(rng, 250), prose(rng, 170)
+    copies = [edited(rng, base, rng.randint(1, 2)) for _ in range(300)]
+    pages = [f"{template} {prose(rng, rng.randint(30, 40))}" for _ in range(300)]
+    texts = [*copies, *copies[:9], edited(rng, base, 4), *pages, edited(rng, pages[0], 1)]
+    verified = watched(monkeypatch, sys.modules[jaccard_join.__module__], "_verified")
+    assert rows_of(jaccard_join(documents(texts), block_words=5000)) == brute_force(texts)
+    [(_, placed)] = verified
+    assert placed.selectExpr("explode(partners)").count() < 2 * len(texts)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(table, rng):
     text = prose(rng, 200)
     rows = [(5, text, "a"), (5, text, "a"), (6, edited(rng, text, 1), "b"), (None, text, "c")]
