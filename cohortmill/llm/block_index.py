@@ -34,10 +34,9 @@ class BlockIndex:
     block_words: int
 
     def routes(self, texts: DataFrame) -> DataFrame:
-        """`(id, version, start, stop, source, holders)`: passages, each with a block of an earlier document.
+        """`(id, version, start, stop, source)`: passages, each with a block of an earlier document.
 
         Every window that an earlier document holds lies in a passage whose block holds it.
-        `holders` says how common the shared wording is.
         """
         stretches = stored(texts.select(*KEY, "text").mapInArrow(self._stretches, f"{_ENTRY}, anchor bigint"))
         in_several, varied = F.min("id") < F.max("id"), F.min("wording") < F.max("wording")
@@ -52,7 +51,6 @@ class BlockIndex:
         return passages.agg(
             F.min("start").alias("start"),
             F.max(F.col("start") + F.col("size") + (self.window - 1)).alias("stop"),
-            F.max("holders").alias("holders"),
         ).drop("block")
 
     def _block(self) -> Column:
@@ -60,7 +58,7 @@ class BlockIndex:
 
     def _with_source(self, entries: DataFrame, keys: list[str], having: Column | None = None) -> DataFrame:
         earliest = F.min(F.struct(*KEY, self._block()))
-        return with_group_summary(entries, keys, "id", having, source=earliest, holders=F.count("*"))
+        return with_group_summary(entries, keys, "id", having, source=earliest)
 
     def _stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Shorter anchors make longer stretches, but are shared by chance more often.

@@ -13,14 +13,15 @@ from pyspark.sql.types import StructType
 
 from cohortmill.llm.arrays import struct_of, text_slices
 from cohortmill.llm.block_index import KEY, BlockIndex
-from cohortmill.llm.frames import column
+from cohortmill.llm.frames import column, with_group_summary
 from cohortmill.llm.lempel_ziv import ReferenceBlock
 from cohortmill.llm.words import split_words
 from cohortmill.runtime import shuffle_partitions
 
 ADDED = ("n_words", "n_removed", "spans")
-# A block that more passages than this are parsed against is sent to several tasks.
+# A block that more passages or more words than this are parsed against is sent to several tasks.
 PASSAGES_PER_TASK = 1000
+WORDS_PER_TASK = 250_000
 
 _SPAN = "start int, stop int, source_id bigint, source_start int"
 _EXCERPT = (
@@ -40,7 +41,8 @@ def remove_duplicate_spans(
     Runs are judged on the input, word for word, and the rest of a text keeps its layout.
 
     A null text stays null. Ids are integers. Rows with the same id do not count
-    against each other, and a row with a null id neither loses words nor costs another any.
+    against each other, and a row with a null id neither loses words nor costs another any. A very long text
+    is indexed whole, in some tens of bytes of memory for each of its own. An empty table stays empty.
     """
     if min(window, block_words) < 1:
         raise ValueError("The window and the blocks must hold at least one word.")
@@ -66,8 +68,9 @@ def remove_duplicate_spans(
 def _factors(texts: DataFrame, index: BlockIndex) -> DataFrame:
     """Bring each reference block together with the passages routed to it, and parse those."""
     n_tasks = shuffle_partitions(texts.sparkSession)
-    n_parts = F.least(F.ceil(F.col("holders") / PASSAGES_PER_TASK), F.lit(n_tasks))
-    tile = F.col("source").withField("part", F.pmod(F.xxhash64("id"), n_parts))
+    load = F.greatest(F.count("*") / PASSAGES_PER_TASK, F.sum(F.col("stop") - F.col("start")) / WORDS_PER_TASK)
+    routes = with_group_summary(index.routes(texts), ["source"], "id", n_parts=F.least(F.ceil(load), F.lit(n_tasks)))
+    tile = F.col("source").withField("part", F.pmod(F.xxhash64("start", "id"), "n_parts"))
     first_word = F.col("source.block") * index.block_words
     block_end = first_word + (index.block_words + index.window - 1)
     passage = F.struct(*KEY, "start", "stop", F.lit(False).alias("is_reference"))
@@ -77,7 +80,7 @@ def _factors(texts: DataFrame, index: BlockIndex) -> DataFrame:
         block_end.alias("stop"),
         F.lit(True).alias("is_reference"),
     )
-    requests = index.routes(texts).select(tile.alias("tile"), F.inline(F.array(passage, block)))
+    requests = routes.select(tile.alias("tile"), F.inline(F.array(passage, block)))
     request = F.struct("tile", "is_reference", "start", "stop")
     wanted = requests.groupBy(*KEY).agg(F.collect_set(request).alias("wanted"))
     excerpts = _map_rows(texts.join(wanted.hint("shuffle_hash"), KEY), _excerpts, _EXCERPT)

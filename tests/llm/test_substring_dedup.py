@@ -2,10 +2,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortmill.llm import substring_dedup
 from cohortmill.llm.lempel_ziv import Factor, ReferenceBlock
 from cohortmill.llm.substring_dedup import remove_duplicate_spans
 from tests.llm.made_up import DOCS, ODD_TEXTS, edited, prose, words_of
-from tests.support import failing_once, rows_of
+from tests.support import failing_once, rows_of, watched
 
 WORDS = st.lists(st.sampled_from([b"a", b"a", b"b", b"c"]), max_size=40)
 
@@ -64,6 +65,16 @@ def test_copies_edits_and_a_passage_in_a_third_of_the_documents(documents, rng):
     assert_like_brute_force(remove_duplicate_spans(failing_once(documents(texts))), texts, 50)
 
 
+def test_a_block_from_which_many_different_excerpts_come_is_split_by_its_load(documents, rng, monkeypatch):
+    words = words_of(prose(rng, 1000))
+    texts = [" ".join(words), *(" ".join(words[start : start + 52]) for start in range(0, 900, 2))]
+    monkeypatch.setattr(substring_dedup, "PASSAGES_PER_TASK", 60)
+    mapped = watched(monkeypatch, substring_dedup, "_map_rows")
+    assert_like_brute_force(remove_duplicate_spans(documents(texts)), texts, 50)
+    requests = mapped[0][0].selectExpr("inline(wanted)").where("NOT is_reference")
+    assert max(n_passages for _, n_passages in requests.groupBy("tile").count().collect()) < 90
+
+
 @pytest.mark.parametrize(("window", "block_words"), [(12, 16), (9, 1024)])
 def test_texts_of_two_words_overlap_in_every_way(documents, rng, window, block_words):
     texts = [" ".join(rng.choices("ab", k=rng.randrange(70))) for _ in range(80)]
