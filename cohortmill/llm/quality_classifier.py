@@ -69,7 +69,11 @@ class QualityModel:
     probabilities: np.ndarray
 
     def transform(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
-        """Add the probability of label 1, without a shuffle. A null text scores as an empty one."""
+        """Add the probability of label 1, without a shuffle. A null text scores as an empty one.
+
+        Rows are independent, and an empty table stays empty. A very long text is measured whole,
+        in some tens of bytes of memory for each of its own.
+        """
         return docs.withColumn(score_col, per_text(lambda: self._score, "double", text_col))
 
     def _score(self, texts: pa.Array) -> pa.Array:

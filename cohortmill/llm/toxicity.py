@@ -4,6 +4,8 @@ The scaling (Wang and Manning, 2012) makes it cheap for the regression to lean o
 n-grams that are telling by themselves, and dear to lean on any other.
 """
 
+import logging
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,11 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortmill.llm.arrays import bounds_of, distinct, lists_of, owners, ranges, small_batches, struct_of
+from cohortmill.llm.arrays import bounds_of, distinct, lists_of, owners, ranges, small_batches, struct_of, text_slices
 from cohortmill.llm.frames import per_text, stored
 from cohortmill.llm.words import ODD, split_words
 from cohortmill.runtime import materialise, spread
 
+log = logging.getLogger(__name__)
+
+# Hashing takes some 250 bytes a character, so a longer text or word than this is hashed in chunks.
+CHUNK_SIZE = 1 << 18
+# Every task of the regression ships a whole gradient in each iteration, so each gets many examples.
+EXAMPLES_PER_TASK = 20_000
+MIN_FIT_TASKS = 5
+
 _COUNT_RANGES = 64
 
 
@@ -37,15 +47,12 @@ class CharacterGrams:
 
     def __call__(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Distinct, ascending `(row, bucket)` pairs, of all buckets or of those that the mask `wanted` marks."""
-        words = split_words(texts)
-        coded = words.values.dictionary_encode()
-        buckets, counts = self._of_words(pc.utf8_lower(coded.dictionary), wanted)
-        codes = coded.indices.to_numpy()
-        rows, codes = np.divmod(distinct((owners(np.diff(words.bounds)) << 32 | codes)[counts[codes] > 0]), 1 << 32)
-        narrow = np.min_scalar_type(len(texts) << self.bits)
-        pairs = np.repeat((rows << self.bits).astype(narrow), counts[codes])
-        pairs = distinct(pairs | buckets.astype(narrow)[ranges(bounds_of(counts)[codes], counts[codes])])
-        return (pairs >> self.bits).astype(np.int64), (pairs & ((1 << self.bits) - 1)).astype(np.int64)
+        is_long = pc.greater(pc.binary_length(texts), CHUNK_SIZE)
+        rows, buckets = self._of_short_texts(pc.if_else(is_long, "", texts), wanted)
+        for row in pc.indices_nonzero(is_long).to_pylist():
+            own, place = self._of_long_text(texts[row : row + 1], wanted), rows.searchsorted(row)
+            rows, buckets = np.insert(rows, place, np.full(len(own), row)), np.insert(buckets, place, own)
+        return rows, buckets
 
     def among(self, buckets: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function that gives `(row, position in buckets)` for the n-grams that fall into these ascending buckets."""
@@ -58,10 +65,32 @@ class CharacterGrams:
 
         return find
 
-    def _of_words(self, words: pa.Array, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    def _of_short_texts(self, texts: pa.Array, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(texts)
+        coded = words.values.dictionary_encode()
+        buckets, counts = self._of_words(_spaced(coded.dictionary), wanted)
+        codes = coded.indices.to_numpy()
+        rows, codes = np.divmod(distinct((owners(np.diff(words.bounds)) << 32 | codes)[counts[codes] > 0]), 1 << 32)
+        narrow = np.min_scalar_type(len(texts) << self.bits)
+        pairs = np.repeat((rows << self.bits).astype(narrow), counts[codes])
+        pairs = distinct(pairs | buckets.astype(narrow)[ranges(bounds_of(counts)[codes], counts[codes])])
+        return (pairs >> self.bits).astype(np.int64), (pairs & ((1 << self.bits) - 1)).astype(np.int64)
+
+    def _of_long_text(self, text: pa.Array, wanted: np.ndarray | None) -> np.ndarray:
+        """The text's buckets, found a chunk at a time. The chunks of a long word overlap, so no n-gram is lost."""
+        is_found, overlap = np.zeros(1 << self.bits, bool), max(self.sizes) - 1
+        words = split_words(text).values.unique()
+        for part in text_slices(words):
+            spaced = _spaced(words[part])
+            is_found[self._of_words([word for word in spaced if len(word) <= CHUNK_SIZE], wanted)[0]] = True
+            for word in (word for word in spaced if len(word) > CHUNK_SIZE):
+                for start in range(0, len(word), CHUNK_SIZE):
+                    is_found[self._of_words([word[start : start + CHUNK_SIZE + overlap]], wanted)[0]] = True
+        return np.flatnonzero(is_found)
+
+    def _of_words(self, words: list[str], wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The buckets of each word's n-grams, word after word, and their number for each word."""
-        lengths = pc.utf8_length(words).to_numpy() + 2
-        joined = "".join(f" {word} " for word in words.to_numpy(zero_copy_only=False))
+        lengths, joined = np.fromiter(map(len, words), np.int64), "".join(words)
         characters = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64)
         word_at, hashes, found = owners(lengths), np.zeros(len(characters) + 1, np.uint64), []
         for size in range(1, max(self.sizes) + 1):
@@ -75,6 +104,10 @@ class CharacterGrams:
         return pairs & ((1 << self.bits) - 1), np.bincount(pairs >> self.bits, minlength=len(words))
 
 
+def _spaced(words: pa.Array) -> list[str]:
+    return [f" {word} " for word in pc.utf8_lower(words).to_numpy(zero_copy_only=False)]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """What the presence of each of `buckets` adds to the log-odds: its coefficient times its log-count ratio."""
@@ -83,9 +116,14 @@ class ToxicityModel:
     buckets: np.ndarray
     weights: np.ndarray
     intercept: float
+    converged: bool = True
 
     def transform(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
-        """Add the probability of label 1, without a shuffle. A null or empty text gets that of the intercept."""
+        """Add the probability of label 1, without a shuffle. A null or empty text gets that of the intercept.
+
+        Rows are independent, and an empty table stays empty. A very long text is scored whole, with or
+        without spaces, in about ten bytes of memory for each of its own.
+        """
         return docs.withColumn(score_col, per_text(self._scorer, "double", text_col))
 
     def _scorer(self) -> Callable[[pa.Array], pa.Array]:
@@ -107,7 +145,7 @@ def fit_toxicity_model(
     min_ratio: float = 1.5,
     penalty: float = 20.0,
     balance: float = 0.75,
-    n_fit_tasks: int = 5,
+    max_iter: int = 60,
 ) -> ToxicityModel:
     """Fit on `(text, label)` rows.
 
@@ -117,8 +155,7 @@ def fit_toxicity_model(
     the summed loss. At a `balance` of 0 all examples weigh the same, and at 1 both classes
     do. The model's size is bounded by the number of buckets.
 
-    The regression iterates over `n_fit_tasks` partitions. Each ships a whole gradient in every
-    iteration, so a few are best for the bounded sample of `labelled_texts`.
+    If the regression is still improving after `max_iter` iterations, that is logged and the model is not `converged`.
 
     Without features, as with a single label, every text scores the share of label 1; without examples, 0.
     """
@@ -135,12 +172,15 @@ def fit_toxicity_model(
         return ToxicityModel(grams, *nothing, np.log(n_toxic / n_clean))
 
     buckets, ratios = (values.to_numpy() for values in table.columns)
-    vectors = _scaled_vectors(examples, grams, buckets, ratios).repartition(n_fit_tasks)
+    n_tasks = max(MIN_FIT_TASKS, math.ceil(n_examples / EXAMPLES_PER_TASK))
+    vectors = _scaled_vectors(examples, grams, buckets, ratios).repartition(n_tasks)
     toxic_weight = (n_clean / n_toxic) ** balance
-    regression = LogisticRegression(weightCol="weight", standardization=False, maxIter=60, tol=1e-5)
+    regression = LogisticRegression(weightCol="weight", standardization=False, maxIter=max_iter, tol=1e-5)
     regression.setRegParam(penalty / (n_clean + toxic_weight * n_toxic))
     fitted = regression.fit(materialise(vectors).withColumn("weight", F.pow(toxic_weight, "label")))
-    return ToxicityModel(grams, buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
+    if not (converged := fitted.summary.totalIterations < max_iter):
+        log.warning("The toxicity regression had not converged after %d iterations; max_iter allows more.", max_iter)
+    return ToxicityModel(grams, buckets, fitted.coefficients.toArray() * ratios, fitted.intercept, converged)
 
 
 def log_count_ratios(

@@ -1,12 +1,16 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from cohortmill.llm import quality_classifier, toxicity
 from cohortmill.llm.examples import labelled_texts
 from cohortmill.llm.quality_classifier import N_INPUTS, FourierFeatures, QualityModel, fit_quality_model, isotonic_curve
 from cohortmill.llm.toxicity import CharacterGrams, fit_toxicity_model, log_count_ratios
-from tests.llm.made_up import DOCS, ODD_TEXTS, junk, prose, rude
-from tests.support import failing_once, plan_of, rows_of, values
+from cohortmill.llm.words import ODD
+from tests.llm.made_up import DOCS, ODD_TEXTS, junk, prose, rude, words_of
+from tests.support import failing_once, plan_of, rows_of, values, watched
 
 EXAMPLES = "text string, label double"
 
@@ -89,3 +93,67 @@ def test_log_count_ratios_count_texts_and_no_gram_spans_two(table):
     x, e = grams(pa.array(["x", "é"]))[1]
     expected = {x: np.log((1 + 1 / 4) / (1 / 3 + 1 / 4)), e: np.log((1 / 4) / (1 / 3 + 1 / 4))}
     assert {row.bucket: row.ratio for row in rated.collect()} == pytest.approx(expected)
+
+
+def test_ridge_weights_and_left_out_scores_equal_dense_solves(table, rng, monkeypatch):
+    texts, labels = map(np.array, zip(*(rows := examples(rng, 60, [junk, prose]))))
+    curves = watched(monkeypatch, quality_classifier, "isotonic_curve")
+    model = fit_quality_model(table(rows, EXAMPLES), n_features=24, ridge=0.3)
+    mapped, targets = model.features(quality_classifier._inputs(pa.array(texts))), labels - labels.mean()
+
+    def solved(kept: np.ndarray) -> np.ndarray:
+        penalised = np.vstack([mapped[kept], 0.3**0.5 * np.eye(24)])
+        return np.linalg.lstsq(penalised, np.pad(targets[kept], (0, 24)))[0]
+
+    np.testing.assert_allclose(model.weights, solved(np.arange(60)), atol=1e-9)
+    left_out = labels.mean() + np.array([mapped[i] @ solved(np.arange(60) != i) for i in range(60)])
+    bins = quality_classifier.CALIBRATION_EDGES.searchsorted(left_out)
+    expected = [np.bincount(bins, summed, len(curves[0][0])) for summed in (None, left_out, labels)]
+    np.testing.assert_allclose(curves[0][0].T, expected, atol=1e-9)
+
+
+def plain_buckets(text: str, grams: CharacterGrams) -> list[int]:
+    found = set()
+    for word in (f" {word.lower()} " for word in words_of(text)):
+        for gram in (word[i : i + size] for size in grams.sizes for i in range(len(word) - size + 1)):
+            hashed = sum(ord(character) * ODD**power for power, character in enumerate(reversed(gram), 1))
+            found.add(hashed % 2**64 >> 64 - grams.bits)
+    return sorted(found)
+
+
+def test_toxicity_scores_equal_those_of_a_plain_model(table, documents, rng):
+    grams, (texts, labels) = CharacterGrams((3, 4), bits=12), zip(*(rows := examples(rng, 150, [prose, rude])))
+    held, is_toxic = np.zeros((len(rows), 1 << grams.bits)), np.array(labels) == 1
+    for row, text in zip(held, texts):
+        row[plain_buckets(text, grams)] = 1
+    ratios = np.log((held[is_toxic].mean(axis=0) + 1 / 150) / (held[~is_toxic].mean(axis=0) + 1 / 150))
+    scaled = np.column_stack([np.ones(150), (held * ratios)[:, abs(ratios) >= 1.5]])
+    weights, penalties = np.where(is_toxic, 4**0.75, 1), np.append(0, np.full(scaled.shape[1] - 1, 20.0))
+    coefficients = np.zeros(scaled.shape[1])
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-scaled @ coefficients))
+        curvature = scaled.T * (weights * scores * (1 - scores)) @ scaled + np.diag(penalties)
+        slope = scaled.T @ (weights * (scores - is_toxic)) + penalties * coefficients
+        coefficients -= np.linalg.lstsq(curvature, slope)[0]
+
+    model, cut_short = (fit_toxicity_model(table(rows, EXAMPLES), grams, min_evidence=-1, max_iter=n) for n in (99, 2))
+    np.testing.assert_allclose(values(model.transform(documents(texts)), "score"), scores, atol=5e-3)
+    assert (model.converged, cut_short.converged) == (True, False)
+
+
+def test_hashing_in_chunks_loses_no_gram_and_invents_none(rng, monkeypatch):
+    monkeypatch.setattr(toxicity, "CHUNK_SIZE", 20)
+    grams = CharacterGrams()
+    texts = ["a", prose(rng, 30), "", prose(rng, 40).replace(" ", "É"), "b c", "x" * 19, "x" * 21]
+    expected = [(row, bucket) for row, text in enumerate(texts) for bucket in plain_buckets(text, grams)]
+    assert list(zip(*grams(pa.array(texts)))) == expected
+
+
+def test_millions_of_characters_without_a_space_take_little_memory():
+    text = np.random.default_rng(0).integers(0x4E00, 0x4E03, 3_000_000, np.uint32).tobytes().decode("utf-32-le")
+    tracemalloc.start()
+    try:
+        CharacterGrams()(pa.array([text]))
+        assert tracemalloc.get_traced_memory()[1] < 120 << 20
+    finally:
+        tracemalloc.stop()
