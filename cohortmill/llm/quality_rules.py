@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.llm.frames import column, unused_name, with_looked_up
-from cohortmill.llm.quantile_sketch import build_sketches, merge_sketches, sketch_quantiles
+from cohortmill.llm.quantile_sketch import build_sketches, merge_sketches, quantile_buckets, sketch_quantiles
 from cohortmill.llm.statistics import with_statistics
 from cohortmill.operators.joins import lookup
 from cohortmill.runtime import materialise
@@ -37,8 +37,9 @@ class QualityRules:
     """A ratio fails if it lies more than `reach` interquartile ranges outside its group's quartiles.
 
     Unlike a fixed percentile, that removes nothing from a group without outliers.
-    A group with fewer than `min_group` values takes the limits of the next wider one:
-    `group_by` without its last column, and in the end the whole table.
+    Every group's sketch is merged with `n_borrowed` evenly spaced quantiles of the next wider one: `group_by`
+    without its last column, and in the end the whole table. So a group of n documents counts for
+    n / (n + n_borrowed) of its own limits, and there is no size at which the rule changes.
     """
 
     ratios: Sequence[RatioRule] = (
@@ -50,7 +51,7 @@ class QualityRules:
     )
     group_by: Sequence[str] = ("lang", "source")
     reach: float = 3.0
-    min_group: int = 50
+    n_borrowed: int = 32
     min_words: int = 20
     max_repeat_percent: int = 30
 
@@ -63,7 +64,8 @@ class QualityRules:
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text_col: str = "text") -> DataFrame:
     """Every row without its text, with its statistics and the verdict of `apply_limits`. Texts are read once.
 
-    To filter the texts themselves, or later data, use `apply_limits(with_statistics(docs), limits)`.
+    To filter the texts themselves, or later data, use `apply_limits(with_statistics(docs), limits)`. A very long
+    text is measured whole, in some tens of bytes of memory for each of its own. An empty table stays empty.
     """
     measured = materialise(with_statistics(docs, text_col).drop(text_col))
     return apply_limits(measured, fit_limits(sketch_ratios(measured, rules), rules), rules)
@@ -78,22 +80,19 @@ def sketch_ratios(measured: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def fit_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per group with a struct `(low, high)` for each ratio; null where even the whole table is too small."""
-    keys = list(rules.keys)
+    """One row per group with a struct `(low, high)` for each ratio; null if none of its documents has the ratio."""
+    keys, shares = list(rules.keys), [(i + 0.5) / rules.n_borrowed for i in range(rules.n_borrowed)]
     sketches = materialise(merge_sketches(sketches, [*keys, "ratio"]))
-
-    def quartiles(depth: int, name: str) -> DataFrame:
-        by = [*keys[:depth], "ratio"]
-        found = sketch_quantiles(merge_sketches(sketches, by), by, {"q1": 0.25, "q3": 0.75})
-        return found.select(*by, F.when(F.col("n") >= rules.min_group, F.struct("q1", "q3")).alias(name))
-
-    table = quartiles(len(keys), "box")
-    for depth in range(len(keys) - 1, 0, -1):
-        table = lookup(table, materialise(quartiles(depth, "wider")), [*keys[:depth], "ratio"])
-        table = table.withColumn("box", F.coalesce("box", "wider")).drop("wider")
+    blended = merge_sketches(sketches, [keys[0], "ratio"])
+    for depth in range(1, len(keys)):
+        wider, by = [*keys[:depth], "ratio"], [*keys[: depth + 1], "ratio"]
+        lent = lookup(sketches.select(*by).distinct(), materialise(quantile_buckets(blended, wider, shares)), wider)
+        borrowed = lent.select(*by, F.explode("buckets"), F.lit(1))
+        blended = merge_sketches(sketches.select(*by, "bucket", "n").union(borrowed), by)
+    table = sketch_quantiles(blended, [*keys, "ratio"], {"q1": 0.25, "q3": 0.75})
 
     def fences(ratio: RatioRule) -> Column:
-        q1, q3 = F.col("box.q1"), F.col("box.q3")
+        q1, q3 = F.col("q1"), F.col("q3")
         margin = rules.reach * F.greatest(q3 - q1, F.lit(ratio.min_spread))
         limits = F.struct(F.when(F.lit(ratio.two_sided), q1 - margin).alias("low"), (q3 + margin).alias("high"))
         return F.max(F.when(F.col("ratio") == ratio.name, limits)).alias(ratio.name)

@@ -8,7 +8,7 @@ which makes the result independent of partitioning and of retried tasks.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -33,10 +33,17 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def sketch_quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """`(*keys, n, *shares)`: for each share, the least value that so many of the `n` values do not exceed."""
+
+    def middle(bucket: Column) -> Column:
+        return F.when(bucket > _ZERO_BUCKET, 2 * F.pow(_GROWTH, bucket) / (_GROWTH + 1)).otherwise(0.0)
+
+    values = (middle(F.col("buckets")[i]).alias(name) for i, name in enumerate(shares))
+    return quantile_buckets(sketches, keys, list(shares.values())).select(*keys, "n", *values)
+
+
+def quantile_buckets(sketches: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """`(*keys, n, buckets)`, with the bucket of each share."""
     sketch = Window.partitionBy(*keys)
     counted = sketches.withColumns({"rank": F.sum("n").over(sketch.orderBy("bucket")), "all": F.sum("n").over(sketch)})
-    middle = F.when(F.col("bucket") > _ZERO_BUCKET, 2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1)).otherwise(0.0)
-    return counted.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        *(F.min(F.when(F.col("rank") >= share * F.col("all"), middle)).alias(name) for name, share in shares.items()),
-    )
+    buckets = ", ".join(f"min(if(rank >= {share!r}D * `all`, bucket, NULL))" for share in shares)
+    return counted.groupBy(*keys).agg(F.sum("n").alias("n"), F.expr(f"array({buckets}) AS buckets"))

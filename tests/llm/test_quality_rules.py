@@ -1,10 +1,18 @@
 import numpy as np
+import pandas as pd
 import pytest
 
-from cohortmill.llm.quality_rules import judge_documents
+from cohortmill.llm.quality_rules import (
+    QualityRules,
+    RatioRule,
+    apply_limits,
+    fit_limits,
+    judge_documents,
+    sketch_ratios,
+)
 from cohortmill.llm.quantile_sketch import RELATIVE_ERROR, build_sketches, merge_sketches, sketch_quantiles
 from tests.llm.made_up import junk, prose
-from tests.support import rows_of
+from tests.support import frame, rows_of, spark_frame
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 
@@ -20,6 +28,28 @@ def test_merged_sketches_equal_one_of_all_values_and_bound_the_error(table):
     assert n == len(numbers) and found == pytest.approx(exact, rel=1.001 * RELATIVE_ERROR)
 
 
+def test_verdicts_equal_those_from_exact_quantiles_in_groups_of_every_size(spark):
+    random, rules = np.random.default_rng(5), QualityRules([RatioRule("length", "word_chars", "n_words", 0.1, True)])
+    groups = [(f"lang{n % 3}", f"source{n}", n) for n in (1, 2, 5, 20, 49, 50, 51, 400, 900)]
+    rows = [(*keys, 100, 0, int(x)) for *keys, n in groups for x in 500 + n / 3 + 40 * random.standard_t(2, n).clip(-9)]
+    measured = pd.DataFrame(rows, columns=["lang", "source", "n_words", "n_repeat_words", "word_chars"])
+    df = spark_frame(spark, measured)
+    found = frame(apply_limits(df, fit_limits(sketch_ratios(df, rules), rules), rules))
+    found["ratio"] = found.word_chars / found.n_words
+
+    def blended(own: pd.Series, wider) -> list[float]:
+        shares = (np.arange(rules.n_borrowed) + 0.5) / rules.n_borrowed
+        return [*own, *np.quantile(wider, shares, method="inverted_cdf")]
+
+    for (lang, _), own in found.groupby(["lang", "source"]):
+        of_language = blended(found.ratio[found.lang == lang], found.ratio)
+        q1, q3 = np.quantile(blended(own.ratio, of_language), [0.25, 0.75], method="inverted_cdf")
+        beyond = np.maximum(q1 - own.ratio, own.ratio - q3) - rules.reach * (q3 - q1)
+        is_clear = beyond.abs() > (2 * rules.reach + 1) * RELATIVE_ERROR * q3
+        assert own.kept[is_clear].tolist() == (beyond[is_clear] < 0).tolist()
+    assert 10 < (~found.kept).sum() < 100
+
+
 def test_a_text_is_judged_by_its_own_group_or_else_by_a_wider_one(table, rng):
     def priced() -> str:
         return prose(rng, 100).replace(" ", " $")
@@ -43,7 +73,7 @@ def test_a_text_is_judged_by_its_own_group_or_else_by_a_wider_one(table, rng):
     assert (judged[490].base_failed, judged[490].failed_rules) == (False, ["symbols"])
 
 
-def test_a_tiny_table_has_only_the_base_rules_whatever_its_columns(table, rng):
+def test_the_base_rules_hold_in_a_tiny_table_whatever_its_columns(table, rng):
     fresh = [f"w{i}" for i in range(70)]
     at_limit, over = (" ".join([*"abcdefghijklmno", *middle, *"abcdefghijklmno"]) for middle in (fresh, fresh[1:]))
     rows = [(None, text, None, None, "k", "n", "r") for text in (at_limit, at_limit, over, "")]
