@@ -1,21 +1,47 @@
-"""The wording of common licences: short notices, standard headers and the briefest full texts."""
+"""The wording of common licences: short notices, standard headers and full texts.
 
+A template marks all that may differ: `[a|b]` is optional, `{a|b}` is a choice, and `<...>` stands for a name
+or an address. The longer licences lie unchanged, as their stewards publish them, in `license_texts`.
+"""
+
+import re
+from importlib.resources import files
 from typing import NamedTuple
 
+_INNERMOST_GROUP = re.compile(r"[\[{]([^\[\]{}]*)[\]}]")
+
 
 class Template(NamedTuple):
-    """One way of stating a licence, which is named by its SPDX identifier where it has one."""
+    """One way of stating a licence, which is named by its SPDX identifier where it has one.
+
+    `before` and `after` are all that may stand beside the `text` in its first and last sentence.
+    """
 
     license: str
     text: str
+    before: str = ""
+    after: str = ""
+
+    def wording(self, choice: int = 0) -> str:
+        """The text with the first of every choice and nothing optional. Higher numbers take the other parts in turn."""
 
+        def chosen(group: re.Match) -> str:
+            parts = [""] * group[0].startswith("[") + group[1].split("|")
+            return parts[min(choice, len(parts) - 1)]
 
+        text, n_groups = self.text, 1
+        while n_groups:
+            text, n_groups = _INNERMOST_GROUP.subn(chosen, text)
+        return text
+
+
+# The full name, short name and version of each GNU licence.
 _GNU = {
-    "GPL-2.0": ("General Public License", "2"),
-    "GPL-3.0": ("General Public License", "3"),
-    "LGPL-2.1": ("Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("Lesser General Public License", "3"),
-    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-2.0": ("General Public License", "GPL", "2"),
+    "GPL-3.0": ("General Public License", "GPL", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "LGPL", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "LGPL", "3"),
+    "AGPL-3.0": ("Affero General Public License", "AGPL", "3"),
 }
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -26,11 +52,19 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+_GRANT = """
+[License: | [[this|the|our|all] {work|project|software|program|library|package|file|code|source code|content|text|
+article|document|page|site|data|dataset|it} is] [licensed|released|distributed|published|available|made available|
+provided] under [the terms [and conditions] of]] [the|a|an]
+"""
+_HOLDER = "[Copyright <holder>]"
+
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
-published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
-version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
-implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details.
+This {program|library|file} is free software: you can redistribute it and/or modify it under the terms of the GNU
+%(name)s as published by the Free Software Foundation, either version %(version)s of the License, or (at your option)
+any later version. This {program|library|file} is distributed in the hope that it will be useful, but WITHOUT ANY
+WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+%(name)s for more details.
 """
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
@@ -39,54 +73,100 @@ applicable law or agreed to in writing, software distributed under the License i
 WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License.
 """
+_MPL_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice
-and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS
-PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
-MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
-HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
-ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+and this permission notice [(including the next paragraph)] shall be included in all copies or substantial portions of
+the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND {NONINFRINGEMENT|NON-INFRINGEMENT}.
+IN NO EVENT SHALL <THE AUTHORS OR COPYRIGHT HOLDERS> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN
+AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+DEALINGS IN THE SOFTWARE.
 """
-_ISC_GRANT = """
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
+_ISC = """
+Permission to use, copy, modify, {and/or|and} distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies. [THE SOFTWARE IS
+PROVIDED "AS IS" AND <THE AUTHOR> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <THE AUTHOR> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT,
+OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION
+OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.]
 """
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
-following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
-conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice,
+following conditions are met: [1.] Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. [2.] Redistributions in binary form must reproduce the above copyright notice,
 this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
 distribution.
 """
 _BSD_ENDORSEMENT = """
-Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
-derived from this software without specific prior written permission.
+[3.] Neither the name of <the copyright holder> nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+_BSD_DISCLAIMER = """
+[THIS SOFTWARE IS PROVIDED BY <THE COPYRIGHT HOLDERS AND CONTRIBUTORS> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL <THE COPYRIGHT HOLDER OR CONTRIBUTORS> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.]
 """
 
-_WORDINGS = (
-    Template("MIT", "under the MIT License"),
-    Template("MIT", _MIT),
-    Template("ISC", "under the ISC License"),
-    Template("ISC", _ISC_GRANT),
-    Template("BSD-2-Clause", "the BSD 2-Clause License"),
-    Template("BSD-2-Clause", _BSD_CONDITIONS),
-    Template("BSD-3-Clause", "the BSD 3-Clause License"),
-    Template("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT),
-    Template("Apache-2.0", "Apache License, Version 2.0"),
-    Template("Apache-2.0", _APACHE_HEADER),
-    Template("MPL-2.0", "Mozilla Public License, Version 2.0"),
-    Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-    *(Template(key, f"GNU {name}, version {version}") for key, (name, version) in _GNU.items()),
-    *(Template(key, _GNU_HEADER.format(name=name, version=version)) for key, (name, version) in _GNU.items()),
-    *(Template(f"CC-{code}-4.0", f"licensed under CC {code} 4.0") for code in _CREATIVE_COMMONS),
-    *(Template(f"CC-{code}-4.0", f"Creative Commons {name} 4.0") for code, name in _CREATIVE_COMMONS.items()),
+
+def _gnu_names(name: str, short: str, version: str) -> tuple[str, str]:
+    number = version if "." in version else f"{{{version}|{version}.0}}"
+    return f"GNU {name}, [{short}] {{version|}} {number}", f"[GNU] {short} {{version|}} {number}"
+
+
+def _full_text(published: str) -> str:
+    """Publishers change their address, and copies often lack the advice that follows the terms."""
+    plain = re.sub(r"[\[\]{}<>|]", " ", published)
+    addressed = re.sub(r"(?s)(Foundation, Inc\.).*?(Everyone is permitted)", r"\1 <address> \2", plain, count=1)
+    return re.sub(r"(?s)(END OF TERMS AND CONDITIONS)(.*)", r"[\1 [\2]]", addressed)
+
+
+# What notices call each licence.
+_NAMES = {
+    "MIT": ("MIT License [(MIT)]", "{License:|licensed under} MIT"),
+    "ISC": ("ISC License",),
+    **{f"BSD-{n}-Clause": (f"{{BSD {n}-Clause|{n}-Clause BSD}} License",) for n in (2, 3)},
+    "Apache-2.0": ("Apache License, {Version|} 2.0", "Apache 2.0 License"),
+    "MPL-2.0": ("Mozilla Public License, {Version|} 2.0",),
+    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    **{key: tuple(f"{name} [only|or later]" for name in _gnu_names(*names)) for key, names in _GNU.items()},
+    **{
+        f"CC-{code}-4.0": (f"CC {code} 4.0", f"Creative Commons {name} 4.0 [International]")
+        for code, name in _CREATIVE_COMMONS.items()
+    },
+}
+_TEXTS = (
+    ("MIT", _MIT),
+    ("ISC", _ISC),
+    ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
+    ("Apache-2.0", _APACHE_HEADER),
+    ("MPL-2.0", _MPL_HEADER),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((key, _GNU_HEADER % {"name": name, "version": version}) for key, (name, _, version) in _GNU.items()),
+    *sorted(
+        (file.name.removesuffix(".txt"), _full_text(file.read_text(encoding="utf-8")))
+        for file in (files(__package__) / "license_texts").iterdir()
+    ),
 )
+
+# This one is followed by an expression of identifiers, which names the licence.
+SPDX_TAG = Template("SPDX", "SPDX-License-Identifier:")
+RIGHTS_RESERVED = Template("All-Rights-Reserved", "All rights reserved.", before="[<holder>]")
 TEMPLATES = (
-    *_WORDINGS,
-    *(Template(key, f"SPDX-License-Identifier: {key}") for key in dict(_WORDINGS)),
-    Template("All-Rights-Reserved", "All rights reserved."),
+    *(Template(key, name, _GRANT, "[License]") for key, names in _NAMES.items() for name in names),
+    *(Template(key, text, _HOLDER) for key, text in _TEXTS),
+    SPDX_TAG,
+    RIGHTS_RESERVED,
 )

@@ -2,40 +2,39 @@
 
 A block that states a licence shrinks when that licence's wording is the compressor's
 dictionary, however it is wrapped or lightly edited. Compression cannot tell version 2
-from version 3, so the templates that save most are then compared word by word.
+from version 3, nor granted from denied, so the templates that save most are then compared word by word.
 """
 
 import re
 from collections.abc import Sequence
-from difflib import SequenceMatcher
 from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from cohortmill.llm.frames import per_text
-from cohortmill.llm.license_templates import TEMPLATES, Template
+from cohortmill.llm.license_templates import RIGHTS_RESERVED, SPDX_TAG, TEMPLATES, Template
+from cohortmill.llm.license_wording import LEAD_WORDS, RESTRICTING, Page, Wording, as_block, compressor
 
 # The words around one that holds any of these are a candidate block.
-CUES = ("license", "licence", "copyright", "rights", "permission", "redistribut", "commons", "domain")
-EXACT, VARIANT, UNCONFIRMED = "exact", "variant", "unconfirmed"
+CUES = ("license", "licence", "copyright", "rights", "permission", "redistribut", "commons", "domain", "gpl")
+EXACT, UNCONFIRMED = "exact", "unconfirmed"
+# A restriction within so many words of a statement may belong to it.
+RIDER_WORDS = 50
 
 _FINDINGS = (
     "array<struct<license: string, status: string, begin: int, end: int, saving: double,"
     " missing: array<string>, added: array<string>>>"
 )
-# A block that holds over half of a template's words saves far more than this.
-_MIN_SAVING = 0.15
-_WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "https": "http", "v": "version"}
-# A statement that differs from its template in one of these words may mean something else.
-_DECISIVE = {"not", "no", "never", "non", "only", "without", "except", "commercial", "lesser", "affero"}
+_RIDER = re.compile(rf"(?<!\S){RESTRICTING}(?!\S)")
+# The rest of an SPDX line, without the end of a comment.
+_EXPRESSION = re.compile(r"[:\s]*+([^\n\r]*[\w)+])?")
+_VERSION_RANGE = re.compile(r"(?<=GPL-\d\.\d)(-ONLY|-OR-LATER|\+)\Z")
 
 
 class Finding(NamedTuple):
@@ -52,28 +51,31 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     cues: Sequence[str] = CUES,
-    n_winners: int = 6,
-    tolerance: float = 0.1,
+    n_winners: int | None = 12,
+    min_saving: float | None = 0.15,
     text_col: str = "text",
 ) -> DataFrame:
     """Add `findings`, the statements in each whole text in order, and `licenses`, the sorted names of those confirmed.
 
-    A finding has its character range, its `saving` as a share of what the template saves
-    on itself, and the template's words that are `missing` and the words `added`. Case,
-    punctuation and layout are no differences. It is `exact` without differences, and a
-    `variant` if they are within `tolerance` of the template's length and touch no negation,
-    restriction or version. Otherwise it is `unconfirmed`, and left for a person to read.
+    A finding has its character range, its `saving` as a share of what the template saves on itself, and the
+    template's words that are `missing` and the words `added`. It is `exact` only if its whole sentences differ from
+    the template in nothing but case, punctuation, layout and the parts marked there, and no restriction stands
+    beside them. Otherwise it is `unconfirmed`: a person should read it, and no other statement of the text can confirm
+    its licence. An SPDX line is named by its whole expression, and is exact if all its identifiers are known.
 
-    A null or empty text has no findings. Rows are independent, and nothing is shuffled.
+    The `n_winners` templates that save most on a block, and at least `min_saving`, are compared; None lifts a limit.
+
+    A null or empty text has no findings, and an empty table stays empty. Rows are independent, and nothing is
+    shuffled. A very long text is scanned whole, in about thirty bytes of memory for each of its own if it has a cue.
     """
     cue = "|".join(re.escape(word.lower()) for word in cues)
     for template in templates:
-        if not any(re.search(cue, word) for word in _plain(_WORD.findall(template.text))):
+        if not re.search(cue, f"{template.before} {template.text} {template.after}".lower()):
             raise ValueError(f"A template of {template.license} holds no cue, so it could never be found.")
     result_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     def prepare():
-        scanner = _Scanner([_Wording(template) for template in templates], re.compile(cue), n_winners, tolerance)
+        scanner = Scanner(list(map(Wording, templates)), re.compile(cue), n_winners, min_saving)
 
         def scan(texts: pa.Array) -> pa.Array:
             cued = pc.match_substring_regex(texts, cue, ignore_case=True).to_pylist()
@@ -81,113 +83,88 @@ def scan_licenses(
 
         return scan
 
-    confirmed = F.filter("findings", lambda finding: finding["status"] != UNCONFIRMED)["license"]
-    scanned = docs.withColumn("findings", per_text(prepare, _FINDINGS, text_col))
-    return scanned.withColumn("licenses", F.array_sort(F.array_distinct(confirmed)))
-
-
-def _plain(words: Sequence[str]) -> list[str]:
-    return [_SPELLINGS.get(word, word) for word in map(str.lower, words)]
-
-
-def _as_block(words: Sequence[str]) -> bytes:
-    return f" {' '.join(words)} ".encode()
-
+    def named(status: str) -> str:
+        return f"filter(findings, finding -> finding.status = '{status}').license"
 
-def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
-    # Small tables keep a call down to microseconds. With a target length this strategy leaves literals
-    # uncoded, so that a saving measures matched wording and not the luck of a Huffman table.
-    effort = zstandard.ZstdCompressionParameters(
-        window_log=17, hash_log=13, min_match=4, target_length=1, strategy=zstandard.STRATEGY_FAST
-    )
-    raw = dictionary and zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(dict_data=raw, compression_params=effort)
-
-
-class _Wording:
-    """A template as plain words and as a compression dictionary."""
+    scanned = docs.withColumn("findings", per_text(prepare, _FINDINGS, text_col))
+    return scanned.withColumn("licenses", F.expr(f"array_sort(array_except({named(EXACT)}, {named(UNCONFIRMED)}))"))
 
-    def __init__(self, template: Template):
-        self.license, self.words = template.license, _plain(_WORD.findall(template.text))
-        block = _as_block(self.words)
-        self.compressor = _compressor(block)
-        self.full_saving = max(1, len(_compressor().compress(block)) - len(self.compressor.compress(block)))
-        # Its blocks reach this far from a cue. A power of two lets templates of like length share them.
-        self.reach = 1 << (len(self.words) * 5 // 4).bit_length()
 
+class Scanner(NamedTuple):
+    """Finds the statements of one text. Until the end, the ranges of its findings count words."""
 
-class _Scanner(NamedTuple):
-    wordings: list[_Wording]
+    wordings: list[Wording]
     cue: re.Pattern
-    n_winners: int
-    tolerance: float
+    n_winners: int | None
+    min_saving: float | None
 
     def scan(self, text: str) -> list[Finding]:
-        found = list(_WORD.finditer(text))
-        words = _plain([word.group() for word in found])
-        findings, free_from = [], 0
-        for at, word in enumerate(words):
-            if at < free_from or not self.cue.search(word) or not (best := self._best(words, at, free_from)):
-                continue
-            # Only a confirmed statement uses up its words, so only a doubtful one can be overlapped.
-            doubtful = findings[-1] if findings and best.begin < findings[-1].end else None
-            if best.status != UNCONFIRMED:
-                free_from = best.end
-                if doubtful and doubtful.end - doubtful.begin <= best.end - best.begin:
-                    findings.pop()
-            if best.status != UNCONFIRMED or not doubtful:
+        page, findings, free_from = Page(text), [], 0
+        for at, word in enumerate(page.words):
+            if at >= free_from and self.cue.search(word) and (best := self._best(page, at, free_from)):
                 findings.append(best)
-        return [each._replace(begin=found[each.begin].start(), end=found[each.end - 1].end()) for each in findings]
-
-    def _best(self, words: list[str], at: int, free_from: int) -> Finding | None:
-        """The closest of the templates that compress the words around a cue best, with its range in words."""
+                free_from = best.end
+        ends, begins = [0, *(own.end for own in findings)], [*(own.begin for own in findings[1:]), len(page.words)]
+        judged = (_with_rider(page, own, range(start, stop)) for own, start, stop in zip(findings, ends, begins))
+        return [own._replace(begin=page.spans[own.begin][0], end=page.spans[own.end - 1][1]) for own in judged]
+
+    def _best(self, page: Page, at: int, free_from: int) -> Finding | None:
+        """The longest exact statement around a cue, unless it is only a small part of an altered one."""
+        winners, exact, altered = self._winners(page, at, free_from), [], []
+        for wording, places, saving in winners:
+            if wording.template == SPDX_TAG:
+                if page.words[max(at - 1, 0) : at + 2] == wording.words:
+                    return self._expression(page, at - 1, at + 2, saving)
+            elif found := wording.exact_match(page, places, at):
+                finding = Finding(wording.template.license, EXACT, found.start, found.stop, saving, [], [])
+                exact.append((len(found), finding))
+        n_exact, best = max(exact, default=(0, None))
+        for wording, places, saving in winners:
+            is_rival = len(wording.words) > 2 * n_exact + LEAD_WORDS * bool(best) and wording.template != SPDX_TAG
+            if is_rival and (compared := wording.differences(page, places, at)):
+                around, missing, added = compared
+                finding = Finding(wording.template.license, UNCONFIRMED, around[0], around.stop, saving, missing, added)
+                altered.append((len(wording.words) - 2 * len(missing), -len(added), finding))
+        return max(altered)[-1] if altered else best
+
+    def _winners(self, page: Page, at: int, free_from: int) -> list[tuple[Wording, range, float]]:
+        """The templates that compress the words around a cue best, each with its block's places and its saving."""
 
         @cache
         def around(reach: int) -> tuple[range, bytes, int]:
-            places = range(max(at - reach, free_from), min(at + reach + 1, len(words)))
-            block = _as_block(words[places.start : places.stop])
+            places = range(max(at - LEAD_WORDS, free_from), min(at + reach + 1, len(page.words)))
+            block = as_block(page.words[places.start : places.stop])
             return places, block, len(alone.compress(block))
 
-        def saving(wording: _Wording) -> float:
-            _, block, size = around(wording.reach)
-            return (size - len(wording.compressor.compress(block))) / wording.full_saving
-
-        alone, compared = _compressor(), []
-        savings = {wording: share for wording in self.wordings if (share := saving(wording)) >= _MIN_SAVING}
-        for wording in sorted(savings, key=savings.get, reverse=True)[: self.n_winners]:
-            pairs = _aligned(wording.words, words, around(wording.reach)[0], at)
-            if 2 * len(pairs) <= len(wording.words):
-                continue
-            begin, end, matched = min(pairs), max(pairs) + 1, set(pairs.values())
-            missing = [word for i, word in enumerate(wording.words) if i not in matched]
-            added = [words[i] for i in range(begin, end) if i not in pairs]
-            status = self._status(len(wording.words), missing, added)
-            finding = Finding(wording.license, status, begin, end, savings[wording], missing, added)
-            compared.append((len(pairs) - 2 * (len(missing) + len(added)), status != UNCONFIRMED, finding))
-        return max(compared)[-1] if compared else None
-
-    def _status(self, n_words: int, missing: list[str], added: list[str]) -> str:
-        if not missing and not added:
-            return EXACT
-        is_close = max(len(missing), len(added)) <= self.tolerance * n_words
-        changes_terms = _DECISIVE.intersection(missing + added) or any(word[0].isdigit() for word in missing)
-        return VARIANT if is_close and not changes_terms else UNCONFIRMED
-
-
-def _aligned(template: list[str], words: list[str], places: range, at: int) -> dict[int, int]:
-    """The template's position for each matching word, in the run around `at` with most matches beyond its gaps."""
-    for start in range(max(at - len(template) + 1, places.start), at + 1):
-        if words[start] == template[0] and words[start : start + len(template)] == template:
-            return {start + i: i for i in range(len(template))}
-    matcher = SequenceMatcher(None, template, words[places.start : places.stop], autojunk=False)
-    pairs = {places.start + b + i: a + i for a, b, size in matcher.get_matching_blocks() for i in range(size)}
-
-    def best_reach(direction: range) -> int:
-        gain, best = 0, (0, at)
-        for place in direction:
-            gain += 1 if place in pairs else -1
-            best = (gain, place) if gain >= best[0] else best
-        return best[1]
-
-    first, last = best_reach(range(at - 1, places.start - 1, -1)), best_reach(range(at + 1, places.stop))
-    return {place: i for place, i in pairs.items() if first <= place <= last} if at in pairs else {}
+        def tried(wording: Wording) -> tuple[Wording, range, float]:
+            places, block, size = around(wording.reach)
+            return wording, places, (size - len(wording.compressor.compress(block))) / wording.full_saving
+
+        alone = compressor()
+        trials = [tried(wording) for wording in self.wordings if wording.is_worth_trying(page.words, at)]
+        saving = [trial for trial in trials if self.min_saving is None or trial[-1] >= self.min_saving]
+        return sorted(saving, key=lambda trial: -trial[-1])[: self.n_winners]
+
+    def _expression(self, page: Page, begin: int, end: int, saving: float) -> Finding:
+        """The finding for an SPDX tag and the rest of its line."""
+        line = _EXPRESSION.match(page.text, page.spans[end - 1][1])
+        while end < len(page.words) and page.spans[end][1] <= line.end():
+            end += 1
+        expression = " ".join((line[1] or "").split())
+        known = {wording.template.license.upper() for wording in self.wordings if wording.template != SPDX_TAG}
+        names = [name.strip("() ") for name in re.split(" AND | OR ", expression)]
+        unknown = [name for name in names if _VERSION_RANGE.sub("", name.upper()) not in known]
+        return Finding(expression, UNCONFIRMED if unknown else EXACT, begin, end, saving, [], unknown)
+
+
+def _with_rider(page: Page, finding: Finding, free: range) -> Finding:
+    """Withdraw the confirmation of a grant if the words beside it, outside other statements, restrict anything."""
+    if finding.status != EXACT or finding.license == RIGHTS_RESERVED.license:
+        return finding
+    after = range(finding.end, min(finding.end + RIDER_WORDS, free.stop))
+    for beside in (after, range(max(finding.begin - RIDER_WORDS, free.start), finding.begin)):
+        if rider := _RIDER.search(spelt := " ".join(page.words[beside.start : beside.stop])):
+            at = beside.start + spelt.count(" ", 0, rider.start())
+            sentence = page.sentences_around(at, at + 1)
+            return finding._replace(status=UNCONFIRMED, added=page.words[sentence.start : sentence.stop])
+    return finding

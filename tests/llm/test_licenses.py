@@ -1,20 +1,39 @@
+import inspect
+import re
 import textwrap
+from importlib.resources import files
 
 import pytest
 
-from cohortmill.llm.license_templates import TEMPLATES, Template
-from cohortmill.llm.licenses import scan_licenses
-from tests.llm.made_up import DOCS, ODD_TEXTS, prose
+from cohortmill.llm.license_templates import SPDX_TAG, TEMPLATES, Template
+from cohortmill.llm.license_wording import Wording
+from cohortmill.llm.licenses import CUES, Scanner, scan_licenses
+from tests.llm.made_up import DOCS, ODD_TEXTS, edited, prose
 from tests.support import plan_of, values
 
-MIT = max((template.text for template in TEMPLATES if template.license == "MIT"), key=len)
+WORDED = [template for template in TEMPLATES if template != SPDX_TAG]
+MIT = max((template.wording() for template in WORDED if template.license == "MIT"), key=len)
+BSD = max((template.wording(1) for template in WORDED if template.license == "BSD-3-Clause"), key=len)
 
 
-def test_every_template_is_told_from_its_siblings_inside_prose_however_it_is_wrapped(documents, rng):
-    wrapped = ["\n * ".join(textwrap.wrap(text.upper(), 40, break_long_words=False)) for _, text in TEMPLATES]
-    texts = [*(f"{prose(rng, 300)}\n{text}\n{prose(rng, 300)}" for text in wrapped), *(t.text for t in TEMPLATES)]
-    for template, row in zip(TEMPLATES * 2, scan_licenses(documents(texts)).collect(), strict=True):
-        assert [(found.license, found.status) for found in row.findings] == [(template.license, "exact")], template
+def published(name: str) -> str:
+    return (files("cohortmill.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+@pytest.fixture(scope="module")
+def scanner() -> Scanner:
+    """What a task of `scan_licenses` runs by default."""
+    limits = (inspect.signature(scan_licenses).parameters[name].default for name in ("n_winners", "min_saving"))
+    return Scanner(list(map(Wording, TEMPLATES)), re.compile("|".join(CUES)), *limits)
+
+
+def test_every_template_is_told_from_its_siblings_inside_prose_however_it_is_wrapped(scanner, rng):
+    for template in WORDED:
+        for text in dict.fromkeys(map(template.wording, range(4))):
+            stated = f"Licensed under {text}" if text.startswith("CC BY") else text
+            wrapped = "\n * ".join(textwrap.wrap(stated.upper(), 40, break_long_words=False))
+            for page in (stated, f"{prose(rng, 300)}\n{wrapped}\n{prose(rng, 300)}"):
+                assert [found[:2] for found in scanner.scan(page)] == [(template.license, "exact")], stated[:80]
 
 
 def test_statements_are_placed_also_at_the_end_of_a_long_text(documents, rng):
@@ -22,21 +41,72 @@ def test_statements_are_placed_also_at_the_end_of_a_long_text(documents, rng):
     row = scan_licenses(documents([text])).first()
     assert row.licenses == ["All-Rights-Reserved", "MIT"]
     quoted = [text[found.begin : found.end] for found in row.findings]
-    assert quoted == ["all rights reserved", "under the MIT licence", "All rights reserved"]
+    assert quoted == ["Été: all rights reserved", "Released under the MIT licence", "All rights reserved"]
+
+
+def test_only_what_a_text_grants_is_confirmed(documents):
+    # The holders and all alterations are made up for the test.
+    granted = {
+        f"MIT License\n\nCopyright (c) 2020 Ann Example\n{MIT}": ["MIT"],
+        f"Copyright 1999 Acme. All rights reserved. {BSD.replace('the copyright holder', 'Acme, Inc.')}": [
+            "All-Rights-Reserved",
+            "BSD-3-Clause",
+        ],
+        "MIT License": ["MIT"],
+        "Licensed under GPLv3.": ["GPL-3.0"],
+        "/* SPDX-License-Identifier: MIT AND GPL-3.0-only */\nint x;": ["MIT AND GPL-3.0-only"],
+        "# SPDX-License-Identifier: (Apache-2.0 OR GPL-2.0+)": ["(Apache-2.0 OR GPL-2.0+)"],
+        published("GPL-2.0").replace("51 Franklin Street, Fifth Floor", "59 Temple Place, Suite 330", 1): ["GPL-2.0"],
+        **{published(name): [name] for name in ("MPL-2.0", "CC0-1.0", "Apache-2.0", "GPL-3.0", "LGPL-3.0")},
+    }
+    doubtful = [
+        f"{MIT} Use for machine learning training is prohibited.",
+        f"For noncommercial purposes only.\n\n{MIT}",
+        MIT.replace("do so,", "do so, for noncommercial research purposes,"),
+        MIT.replace("Software. THE", "Software. Cats are exempt. THE"),
+        f"MIT License\n\n{MIT.replace('hereby granted', 'hereby denied')}",
+        BSD.replace("the copyright holder", "anyone except Acme"),
+        published("Apache-2.0").replace("no-charge, royalty-free, irrevocable", "revocable", 1),
+        "This work is NOT licensed under CC BY 4.0.",
+        "This work is not released under the\nMIT License.",
+        "Licensed under the MIT License on Tuesdays.",
+        "SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-License",
+        "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0",
+    ]
+    rows = scan_licenses(documents([*granted, *doubtful]).coalesce(2)).collect()
+    assert [row.licenses for row in rows] == [*granted.values(), *[[]] * len(doubtful)]
+    assert all(row.findings for row in rows)
 
 
-def test_differences_are_listed_and_those_that_change_the_terms_are_not_confirmed(documents):
+def test_differences_are_listed(scanner):
     # These licences are altered for the test.
     texts = [
         MIT.replace("merge, ", "").replace("sell", "rent"),
         MIT.replace("hereby granted", "hereby not granted"),
-        "This work is under the GNU General Public License, version 7.",
+        f"{MIT} Training is prohibited. Thank you.",
+        "This work is NOT licensed under CC BY-SA 4.0.",
+    ]
+    assert [[(f.license, f.status, f.missing, f.added) for f in scanner.scan(text)] for text in texts] == [
+        [("MIT", "unconfirmed", ["merge", "sell"], ["rent"])],
+        [("MIT", "unconfirmed", [], ["not"])],
+        [("MIT", "unconfirmed", [], ["training", "is", "prohibited"])],
+        [("CC-BY-SA-4.0", "unconfirmed", [], ["not"])],
     ]
-    light, negated, unknown = scan_licenses(documents(texts)).collect()
-    assert [(f.status, f.missing, f.added) for f in light.findings] == [("variant", ["merge", "sell"], ["rent"])]
-    assert [(f.license, f.status, f.added) for f in negated.findings] == [("MIT", "unconfirmed", ["not"])]
-    assert [f.status for f in unknown.findings] == ["unconfirmed"]
-    assert (light.licenses, negated.licenses, unknown.licenses) == (["MIT"], [], [])
+    [unknown] = scanner.scan("This work is under the GNU General Public License, version 7.")
+    assert (unknown.status, unknown.added) == ("unconfirmed", ["7"])
+
+
+def test_the_winners_find_what_comparing_with_every_template_does(scanner, rng):
+    short = [template for template in WORDED if len(template.text) < 3000]
+    stated = [f"{'Licensed under ' * bool(template.after)}{template.wording(rng.randrange(4))}." for template in short]
+    altered = [edited(rng, text, 1 + text.count(" ") // 8) for text in stated * 2]
+    texts = [f"{prose(rng, 40)} {text} {prose(rng, 40)}" for text in stated + altered]
+    found, expected = (
+        {(i, own.license, own.status) for i, text in enumerate(texts) for own in each.scan(text)}
+        for each in (scanner, scanner._replace(n_winners=None, min_saving=None))
+    )
+    assert len(found & expected) >= 0.97 * len(expected) > len(stated)
+    assert {own for own in found ^ expected if own[-1] == "exact"} == set()
 
 
 def test_odd_texts_and_passing_mentions_have_no_findings(table, documents):
