@@ -27,7 +27,8 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", roun
     pieces come from one character, the last has its span and the others are empty.
     `round_trip` also adds `decoded`, as `decode_pieces` would, in the same pass.
 
-    A null or empty text has no pieces. Rows are independent, and nothing is shuffled.
+    A null or empty text has no pieces, and an empty table stays empty. Rows are independent, and nothing is
+    shuffled. A very long text is encoded whole, in some tens of bytes of memory for each of its own.
     The model is read where the job is submitted and travels with the tasks.
     """
     serialised = Path(model_path).read_bytes()

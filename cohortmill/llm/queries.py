@@ -50,7 +50,7 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 <
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document with SentencePiece, and give digests of the ids and of the decoded text."""
-    model_path = _tokenizer_file(tokenizer_dir, PIECE_MODEL)
+    model_path = tokenizer_file(tokenizer_dir, PIECE_MODEL)
     return encode_pieces(read_documents(spark, data_dir), model_path, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
@@ -115,13 +115,13 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes. The ids are reduced to a checksum, so they are never shuffled."""
     rules = PackingRules()
-    pieces = token_pieces(docs, _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER), rules.max_tokens, END_ID)
+    pieces = token_pieces(docs, tokenizer_file(tokenizer_dir, PACKING_TOKENIZER), rules.max_tokens, END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), rules)
 
 
 def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Align each document's byte-level tokens with its pieces, and tell how usual the pairs that end together are."""
-    paths = [_tokenizer_file(tokenizer_dir, name) for name in (BYTE_TOKENIZER, PIECE_MODEL)]
+    paths = [tokenizer_file(tokenizer_dir, name) for name in (BYTE_TOKENIZER, PIECE_MODEL)]
     sizes = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "group_ends"}
     outputs = [*sizes.values(), "notation", "linked_ids"]
     digested = align_tokens(read_documents(spark, data_dir), *paths, "same_end", outputs).selectExpr(
@@ -176,7 +176,7 @@ def definition(name: str) -> str:
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _tokenizer_file(folder: str | None, name: str) -> str:
+def tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 

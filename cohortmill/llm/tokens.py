@@ -38,7 +38,8 @@ def token_pieces(
     `tokenizer_path` is a file of the tokenizers library; no special tokens are
     added. `ids` holds little-endian unsigned 32-bit integers, as training code
     maps them from disk. A null or empty text is one piece that holds only `end_id`.
-    Every row gets its own pieces, also if its id is null or repeated.
+    Every row gets its own pieces, also if its id is null or repeated, and an empty table has none.
+    A very long text is tokenised whole, in some tens of bytes of memory for each of its own.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     pieces = per_text(lambda: _Cutter(definition, max_tokens, end_id), "array<binary>", text_col)

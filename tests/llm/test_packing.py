@@ -45,6 +45,26 @@ def test_the_tightest_bin_wins_unless_another_capacity_forbids_it(choice):
     assert last_bin([4, 4, 7, 1], weights=(0, 0, 1)) == 1
 
 
+@pytest.mark.parametrize("choice", ["residual_norm", "dot_product"])
+def test_every_piece_takes_a_best_bin_among_all_that_could_hold_it(rng, choice):
+    rules = PackingRules(100, max_documents=5, max_attention=4000, choice=choice, weights=(1, 0.3, 0.5))
+    lengths, contents = [rng.randint(1, 60) for _ in range(600)], []
+
+    def shares(own: list[int]) -> np.ndarray:
+        return np.array([sum(own), len(own), sum(length**2 for length in own)]) / rules.capacity
+
+    def cost(own: list[int], length: int) -> float:
+        terms = (1 - shares([*own, length])) ** 2 if choice == "residual_norm" else -shares(own) * shares([length])
+        return terms @ rules.weights
+
+    for length, chosen, offset in zip(lengths, *best_fit(lengths, rules)):
+        costs = {i: cost(own, length) for i, own in enumerate(contents) if shares([*own, length]).max() <= 1}
+        if not costs:
+            costs, contents = {len(contents): 0}, [*contents, []]
+        assert (costs[chosen], offset) == (pytest.approx(min(costs.values())), sum(contents[chosen]))
+        contents[chosen].append(length)
+
+
 def test_shards_come_close_to_the_fewest_sequences_however_the_input_is_split(table, rng):
     lengths = [min(2048, 1 + int(rng.lognormvariate(6.2, 1))) for _ in range(9000)]
     pieces = table(list(enumerate(lengths)), "doc_id bigint, length bigint")

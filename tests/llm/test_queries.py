@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
@@ -17,17 +18,21 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cohortmill.llm import queries
 from cohortmill.llm.packing import PackingRules
+from cohortmill.llm.quality_classifier import QualityModel
+from cohortmill.llm.toxicity import ToxicityModel
 from cohortmill.sources.tables import table_path
 from cohortmill.sources.workspace import Workspace
+from tests.llm import test_alignment
 from tests.llm.made_up import ODD_TEXTS, edited, junk, prose, rude, words_of
 from tests.llm.test_jaccard_join import brute_force
 from tests.llm.test_packing import assert_valid
-from tests.support import assert_same_rows, frame, stored
+from tests.support import assert_same_rows, frame, stored, values, watched
 
 TABLES = ("documents", "labels", "embeddings", "pages")
 JOBS = """
     piece_round_trip url_verdicts quality_scores nearest_vectors rule_verdicts
     repeated_passages license_findings toxicity_scores near_duplicate_classes packed_sequences
+    token_alignments document_shards
 """.split()
 
 
@@ -96,6 +101,22 @@ def test_the_packing_holds_every_token_in_nearly_the_fewest_sequences(results, t
     assert packed.sequence_id.nunique() <= 1.01 * packed.length.sum() / 2048
 
 
+def test_alignments_and_their_support_equal_those_from_the_libraries(results, texts, tokenizer_file):
+    paths = [tokenizer_file(name) for name in (queries.BYTE_TOKENIZER, queries.PIECE_MODEL)]
+    aligned, expected = [test_alignment.brute_force(text, paths, "same_end") for text in texts.values()], []
+    for doc_id, own, support in zip(texts, aligned, test_alignment.support_of([own["linked_ids"] for own in aligned])):
+        digest = own["notation"] and sha256(own["notation"].encode()).hexdigest()
+        expected.append((doc_id, len(own["ids_a"]), len(own["ids_b"]), len(own["group_ends"]), *support, digest))
+    assert sorted(results["token_alignments"].itertuples(index=False)) == expected
+
+
+def test_shards_hold_every_document_and_differ_by_at_most_one(results, texts):
+    shards, contents = results["document_shards"].sort_values("doc_id"), [text.encode() for text in texts.values()]
+    assert list(zip(shards["size"], shards.text_crc32)) == [(len(own) + 8, zlib.crc32(own)) for own in contents]
+    slots = {shard: sorted(own) for shard, own in shards.groupby("shard").slot}
+    assert slots == {shard: list(range(len(texts) // 24 + (shard < len(texts) % 24))) for shard in range(24)}
+
+
 @pytest.mark.parametrize(
     ("name", "label", "least"), [("quality_scores", "quality", 0.98), ("toxicity_scores", "toxic", 0.94)]
 )
@@ -105,6 +126,9 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, results, cor
     assert scores.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % n_folds == fold for doc_id in scores.doc_id]
     tested = scores[scores.held_out].merge(labels)
     assert (tested.predicted == tested[label]).mean() >= least
+    is_rare, is_called_rare = (tested[column] != tested[label].median() for column in (label, "predicted"))
+    assert is_called_rare[is_rare].mean() >= {"quality": 0.9, "toxic": 2 / 3}[label]
+    assert is_rare[is_called_rare].mean() >= 0.8
 
     labels.loc[labels.doc_id.isin(tested.doc_id), label] ^= 1
     documents = stored(corpus, "documents").assign(lang=None, source=None)
@@ -129,6 +153,16 @@ def test_the_command_line_prints_where_the_last_table_is(spark, small_tables, tm
     assert set(packed.doc_id) == set(stored(small_tables, "documents").doc_id)
 
 
+def test_a_run_is_resumed_only_with_the_same_tokenizer(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    corpus_pipeline.run(spark, small_tables, tmp_path / "out")
+    corpus_pipeline.run(spark, small_tables, tmp_path / "out")
+    (tmp_path / queries.PACKING_TOKENIZER).write_text("{}")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    corpus_pipeline.run(spark, small_tables, tmp_path / "out")
+    assert len(list((tmp_path / "out" / "copy").iterdir())) == 2
+
+
 def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, corpus, tmp_path):
     rng = random.Random(3)
     kinds = [junk, rude, prose, prose, prose, prose] * 100
@@ -151,13 +185,21 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, corpu
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_every_stage_takes_odd_rows(spark, table, small_tables, name, stage):
-    rows = [(i, text, None, None, None, "extra", "extra") for i, text in [*enumerate(ODD_TEXTS), (None, "no id")]] * 2
+def test_every_stage_takes_odd_rows(spark, table, small_tables, rng, monkeypatch, name, stage):
+    texts = [*ODD_TEXTS, prose(rng, 60_000)]
+    scorings = [watched(monkeypatch, model, "transform") for model in (QualityModel, ToxicityModel)]
+    rows = [(i, text, None, None, None, "extra", "extra") for i, text in [*enumerate(texts), (None, "no id")]] * 2
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, n_words string"
     result = stage(spark, table(rows, schema), small_tables).collect()
     if name == "best_fit_packing":
         assert sum(row.piece == 0 for row in result) == len(rows)
+    elif name in ("quality_classifier", "toxicity"):
+        monkeypatch.undo()
+        [(model, _)] = sum(scorings, [])
+        is_one = [score >= 0.5 for score in values(model.transform(table(rows, schema)), "score")]
+        kept = [row[:5] for row, own in zip(rows, is_one) if own == (name == "quality_classifier")]
+        assert Counter(map(tuple, result)) == Counter(kept)
     else:
         assert set(map(tuple, result)) <= {row[:5] for row in rows}
-        n_distinct = len({tuple(words_of(text)) for text in ODD_TEXTS})
-        assert len(result) == {"jaccard_join": n_distinct + 2, "substring_dedup": len(rows)}.get(name, len(result))
+        n_distinct = len({tuple(words_of(text)) for text in texts})
+        assert len(result) == {"jaccard_join": n_distinct + 2, "substring_dedup": len(rows)}[name]
