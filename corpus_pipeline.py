@@ -2,9 +2,14 @@
 
 Each stage takes what the one before it kept. The classifiers learn from the
 labelled documents in `sf_dir`, so a stage also works on documents from elsewhere.
+
+Every stage reads only DOCUMENT_COLUMNS and drops any others, so no name can clash. It works on
+whole texts of any length, one long text at a time, and gives an empty table for an empty one.
 """
 
 import argparse
+import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,31 +25,46 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. A null text is judged as an empty one."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged as an empty one, other nulls do not matter, and repeated rows share their fate.
+    """
     scored = queries.quality_model(spark, sf_dir).transform(_documents(docs))
     return scored.where(F.col("score") >= queries.DECISION_THRESHOLD).select(*DOCUMENT_COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity classifier rejects. A null text is judged as an empty one."""
+    """Drop the documents that the toxicity classifier rejects.
+
+    A null text is judged as an empty one, other nulls do not matter, and repeated rows share their fate.
+    """
     scored = queries.toxicity_model(spark, sf_dir).transform(_documents(docs))
     return scored.where(F.col("score") < queries.DECISION_THRESHOLD).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of copies and near copies, once. Rows without an id all stay."""
+    """Keep the first document of each class of copies and near copies, once.
+
+    Null and empty texts are all copies of one another, so one of them stays. Rows without an id all stay.
+    """
     return drop_near_duplicates(_documents(docs), threshold=0.8, n=5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every run of 50 words that an earlier document holds, and drop the documents that this empties."""
+    """Cut every run of 50 words that an earlier document holds, and drop the documents that this empties.
+
+    Null and empty texts and rows without an id stay as they are. Rows with one id do not count against each other.
+    """
     cleaned = remove_duplicate_spans(_documents(docs), window=50)
     left = cleaned.where("n_removed = 0 OR n_removed < n_words")
     return left.withColumn("n_chars", F.expr("if(n_removed > 0, length(text), n_chars)")).select(*DOCUMENT_COLUMNS)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens. A null text is one end token."""
+    """Give every piece of every document its place in a sequence of 2048 tokens.
+
+    A null or empty text is one end token. Every row is packed, also if its id is null or repeated.
+    """
     return queries.packing_plan(_documents(docs))
 
 
@@ -60,9 +80,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet for the next to read.
 
-    A stopped run resumes after its last finished stage if it is given the same `out_dir` and inputs.
+    A stopped run resumes after its last finished stage if it is given the same `out_dir`, tables and tokenizer.
     """
-    workspace = Workspace.for_run(spark, out_dir, [table_path(sf_dir, name) for name in ("documents", "labels")])
+    tokenizer = hashlib.sha256(Path(queries.tokenizer_file(None, queries.PACKING_TOKENIZER)).read_bytes()).hexdigest()
+    inputs = [table_path(sf_dir, name) for name in ("documents", "labels")]
+    workspace = Workspace.for_run(spark, out_dir, inputs, tokenizer)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = workspace.stage(name, lambda: stage(spark, docs, sf_dir))
