@@ -58,3 +58,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The one folder for all of an application's unnamed tables, so that one rule can remove them after it ends."""
+    return f"{shared_folder(spark)}/cohortmill-{spark.sparkContext.applicationId}"

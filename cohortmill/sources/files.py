@@ -36,12 +36,6 @@ class Files:
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
         return [entry.getPath().getName() for entry in entries]
 
-    def move(self, folder: str, target: str) -> None:
-        """Give a folder a new path, at which nothing may exist yet."""
-        self._system.mkdirs(self._path(target).getParent())
-        if self.exists(target) or not self._system.rename(self._path(folder), self._path(target)):
-            raise OSError(f"Could not move {folder} to {target}.")
-
     def create(self, path: str, content: bytes) -> None:
         """Write a small file, at whose path nothing may exist yet."""
         with closing(self._system.create(self._path(path), False)) as stream:

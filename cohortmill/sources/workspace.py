@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortmill.runtime import arrow_table, in_parallel
-from cohortmill.session import shared_folder
+from cohortmill.session import scratch_folder
 from cohortmill.sources.files import Files, file_listing
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 ALL_BATCHES = range(sys.maxsize)
 NO_BATCH = -1
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<run_key>\w+)(?:-batch(?P<batch_id>\d+))?")
+_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<run_key>\w+)(?:-batch(?P<batch_id>\d+)|-in-(?P<split>\d+-\w+))?")
+_SPLITS, _TABLE = "_splits", "_table"
 
 
 class _Write(NamedTuple):
@@ -52,7 +53,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None, run_key: str = "run"):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/cohortmill-{uuid.uuid4().hex}"
+        self.root = str(root).rstrip("/") if root else f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
         self.run_key = run_key
         # Nobody can come back to a folder that was made up here, so its inputs need no key.
         self.is_resumable = bool(root)
@@ -102,14 +103,14 @@ class Workspace:
     def write_split(self, df: DataFrame, by: str, names: Sequence[str]) -> None:
         """Replace the tables `names` in one pass over `df`. The column `by` names the table of each row.
 
-        The rows are written as partitions, and each partition's folder then becomes a table.
+        The rows are written as partitions under `_splits`, and stay there, since an object store would
+        copy them to move them. Each table gets an empty numbered folder whose name says where they are.
         """
-        parts = self.write_files("_splits", df, partition_by=[by])
+        parts = self.write_files(_SPLITS, df.withColumnRenamed(by, _TABLE), partition_by=[_TABLE])
         for name in names:
-            if self._files.exists(part := f"{parts}/{by}={name}"):
-                path = self._next_path(name, self.run_key)
-                self._files.move(part, path)
-                self._files.touch(f"{path}/_SUCCESS")
+            if self._files.exists(part := f"{parts}/{_TABLE}={name}"):
+                self._files.touch(f"{part}/_SUCCESS")
+                self._files.touch(f"{self._next_path(name, self.run_key)}-in-{basename(parts)}/_SUCCESS")
             else:
                 self.write_files(name, df.drop(by).limit(0))
 
@@ -205,8 +206,9 @@ class Workspace:
     def _writes(self, name: str) -> Iterator[_Write]:
         for folder in self._files.names_in(f"{self.root}/{name}"):
             if found := _FOLDER_NAME.fullmatch(folder):
-                batch_id = int(found["batch_id"] or NO_BATCH)
-                yield _Write(int(found["number"]), found["run_key"], batch_id, f"{self.root}/{name}/{folder}")
+                batch_id, split = int(found["batch_id"] or NO_BATCH), found["split"]
+                files = f"{_SPLITS}/{split}/{_TABLE}={name}" if split else f"{name}/{folder}"
+                yield _Write(int(found["number"]), found["run_key"], batch_id, f"{self.root}/{files}")
 
     def _finished_writes(self, name: str, batch_ids: Container[int] | None = None) -> Iterator[_Write]:
         """Newest first: all writes of the whole table, or this run's writes of the given batches."""

@@ -121,6 +121,17 @@ def test_preparing_names_an_absent_study_column_before_any_work(spark, awkward_t
         preparation.prepare_features(spark, tmp_path)
 
 
+def test_the_study_reads_the_exports_dates_in_the_named_formats(spark, tmp_path, monkeypatch):
+    born = ["09.03.57", "9 March 1957", "unknown"]
+    lines = [made_up.csv_line(i, made_up.plain_record(dob=dob)) for i, dob in enumerate(born)]
+    (tmp_path / "a.csv").write_text("\n".join([made_up.HEADER, *lines]))
+    monkeypatch.setattr(study, "study_records", lambda records, *_: records)
+    config = settings.StudyConfig(date_formats=("dd.MM.yy", "mixed"))
+    records = study.run_study(spark, tmp_path / "a.csv", tmp_path / "out", config=config)
+    assert values(records.sort("donor_id"), "dob") == ["1957-03-09", "1957-03-09", None]
+    assert values(Workspace(spark, tmp_path / "out").read("unreadable_dates"), "date_text") == ["unknown"]
+
+
 def test_a_stopped_study_of_files_in_another_layout_redoes_no_stage(spark, small_tables, tmp_path, monkeypatch):
     records = defined(small_tables, "donor_csv_load")
     foreign = records[[*sorted(STUDY_COLUMNS), "donor_id"]].assign(unused="x")
