@@ -2,6 +2,7 @@ import json
 from collections import Counter
 from functools import cache
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -114,7 +115,7 @@ def test_ids_groups_and_links_equal_those_from_the_libraries(documents, paths, r
 
 
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(documents, paths, rng, tmp_path):
-    definition = json.loads(open(paths[0], encoding="utf-8").read())
+    definition = json.loads(Path(paths[0]).read_bytes())
     definition["pre_tokenizer"]["use_regex"] = False
     (tmp_path / "unsplit.json").write_text(json.dumps(definition))
     pair, texts = (str(tmp_path / "unsplit.json"), paths[0]), jumbles(rng, 300)

@@ -18,15 +18,13 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cohortmill.llm import queries
 from cohortmill.llm.packing import PackingRules
-from cohortmill.llm.quality_classifier import QualityModel
-from cohortmill.llm.toxicity import ToxicityModel
 from cohortmill.sources.tables import table_path
 from cohortmill.sources.workspace import Workspace
 from tests.llm import test_alignment
 from tests.llm.made_up import ODD_TEXTS, edited, junk, prose, rude, words_of
 from tests.llm.test_jaccard_join import brute_force
 from tests.llm.test_packing import assert_valid
-from tests.support import assert_same_rows, frame, stored, values, watched
+from tests.support import assert_same_rows, frame, stored, values
 
 TABLES = ("documents", "labels", "embeddings", "pages")
 JOBS = """
@@ -187,15 +185,15 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, corpu
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows(spark, table, small_tables, rng, monkeypatch, name, stage):
     texts = [*ODD_TEXTS, prose(rng, 60_000)]
-    scorings = [watched(monkeypatch, model, "transform") for model in (QualityModel, ToxicityModel)]
+    if fit := {"quality_classifier": "quality_model", "toxicity": "toxicity_model"}.get(name):
+        model = getattr(queries, fit)(spark, small_tables)
+        monkeypatch.setattr(queries, fit, lambda *_: model)
     rows = [(i, text, None, None, None, "extra", "extra") for i, text in [*enumerate(texts), (None, "no id")]] * 2
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, n_words string"
     result = stage(spark, table(rows, schema), small_tables).collect()
     if name == "best_fit_packing":
         assert sum(row.piece == 0 for row in result) == len(rows)
-    elif name in ("quality_classifier", "toxicity"):
-        monkeypatch.undo()
-        [(model, _)] = sum(scorings, [])
+    elif fit:
         is_one = [score >= 0.5 for score in values(model.transform(table(rows, schema)), "score")]
         kept = [row[:5] for row, own in zip(rows, is_one) if own == (name == "quality_classifier")]
         assert Counter(map(tuple, result)) == Counter(kept)
