@@ -1,6 +1,5 @@
 """Feature rows as weighted points, held in the cluster's cache for repeated passes."""
 
-import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -15,7 +14,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from cohortmill.functions.sql import quoted
 from cohortmill.operators.clustering.tiles import MAX_TILED_FEATURES, tile_order, with_curve_position
 from cohortmill.operators.columns import cast_columns, select_features
-from cohortmill.runtime import cached, materialise, materialise_for_iterating
+from cohortmill.runtime import cached, freeze_worker_imports, materialise, materialise_for_iterating
 
 WEIGHT = "_weight"
 # With more features than this hardly any two rows are equal, and counting them would waste a shuffle.
@@ -80,7 +79,7 @@ class Points:
         width = len(self.features)
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _exempt_imports_from_collection()
+            freeze_worker_imports()
             results = (result for block in _unpack(batches, width) for result in measure(block))
             return _to_batches(_merged(results, merge))
 
@@ -176,14 +175,6 @@ def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Block]:
             yield Block(group.as_py(), np.frombuffer(points).reshape(-1, width), np.frombuffer(weights), *notes)
 
 
-def _exempt_imports_from_collection() -> None:
-    """Spark has a worker collect garbage after every task, and walking its modules takes longer than most passes."""
-    # Functions reach a worker by value, so the mark that this is done must lie on one of its own modules.
-    if not hasattr(gc, "imports_are_frozen"):
-        gc.imports_are_frozen = True
-        gc.freeze()
-
-
 def _merged(results: Keyed, merge: Merge) -> dict[int, np.ndarray]:
     merged = {}
     for key, matrix in results:

@@ -1,5 +1,6 @@
 """Helpers for running multi-step jobs: reuse, concurrency and small tables."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -49,6 +50,14 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [step.result() for step in running]
 
 
+def freeze_worker_imports() -> None:
+    """Spark has a Python worker collect garbage after every task, and walking its modules can outlast a small task."""
+    # Functions reach a worker by value, so the mark that this is done must lie on one of its own modules.
+    if not hasattr(gc, "imports_are_frozen"):
+        gc.imports_are_frozen = True
+        gc.freeze()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; a large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
