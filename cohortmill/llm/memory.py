@@ -6,10 +6,13 @@ import sys
 
 import pyarrow as pa
 
+from cohortmill.runtime import freeze_worker_imports
+
 
 def release_memory() -> None:
     """Return what earlier tasks left in this worker. Arrow and the C library each hold on to their own peak."""
     gc.collect()
+    freeze_worker_imports()
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
