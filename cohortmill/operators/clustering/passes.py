@@ -56,9 +56,13 @@ class Passes:
     def close(self) -> None:
         if self._noted is not self._plain:
             self._noted.blocks.unpersist()
+        self._noted, self._anchors = self._plain, {}
 
     def _note_if_due(self, steps: Mapping[Search, Step]) -> bool:
         quick = {search: step.centres for search, step in steps.items() if not step.is_exact}
+        # Notes that settle few points, or are mostly those of finished starts, cost more to read than they save.
+        if self._anchors and (self._shares_since_noting[-1] > 1 / 2 or 4 * len(quick) < len(self._anchors)):
+            self.close()
         if not (quick and self._last and self._is_worth_noting()):
             return False
         anchors, relative_steps = {}, []
@@ -79,7 +83,7 @@ class Passes:
         """New notes are due once a pass costs more than the average since the last ones, those included."""
         shares, cores = self._shares_since_noting, self._plain.spark.sparkContext.defaultParallelism
         job_passes = JOB_DISTANCES * cores / max(self.work[-1][1], 1)
-        if not self._anchors or shares[-1] > 1 / 2:
+        if not self._anchors:
             return job_passes < 1
         return shares[-1] * len(shares) > sum(shares) + NOTING_PASSES + job_passes
 
