@@ -23,7 +23,7 @@ NAME_WORDS, LEAD_WORDS = 12, 32
 # Letters and digits are separate words, and so is the v of GPLv3.
 _WORD = re.compile(r"[^\W\d_]+?(?=[vV]\d)|[^\W\d_]+|\d+(?:\.\d+)*")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "https": "http", "v": "version"}
-_SENTENCE_END = re.compile(r"[.!?]\S*\s|\n[^\n]*\n")
+_SENTENCE_END = re.compile(r"[.!?][^\s.!?]*+\s|\n[^\n]*\n")
 # After one of these a line break is only a wrap, even before a capital.
 _LEADING_ON = {"a", "an", "the", "of", "under", "not", "never", "longer", "is", "and", "or", "nor", "but", "gnu"}
 _MARKS = {"[": "(?:", "]": ")?", "{": "(?:", "}": ")", "|": "|", "<": rf"(?:(?!{RESTRICTING} )\S+ ){{1,{NAME_WORDS}}}"}

@@ -32,8 +32,8 @@ _FINDINGS = (
     " missing: array<string>, added: array<string>>>"
 )
 _RIDER = re.compile(rf"(?<!\S){RESTRICTING}(?!\S)")
-# The rest of an SPDX line, without the end of a comment.
-_EXPRESSION = re.compile(r"[:\s]*+([^\n\r]*[\w)+])?")
+# The rest of an SPDX line or sentence, without the end of a comment.
+_EXPRESSION = re.compile(r"[:\s]*+((?:(?![.!?]\s)[^\n\r])*[\w)+])?")
 _VERSION_RANGE = re.compile(r"(?<=GPL-\d\.\d)(-ONLY|-OR-LATER|\+)\Z")
 
 
