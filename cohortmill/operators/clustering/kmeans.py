@@ -9,9 +9,10 @@ those that provably change no label; see `tiles` and `margins`.
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from time import monotonic
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 
 # Every task returns sums for each of the groups that are fitted together. This keeps that to a few megabytes.
 MAX_SUMMARY_VALUES_PER_WAVE = 500_000
+# A fit is saved once a stop would lose this much work: after every pass over a large table, and never for a small one.
+SAVE_SECONDS = 60
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,13 +76,23 @@ class KMeansModel:
 
 
 def kmeans_fit(
-    df: DataFrame, cols: Sequence[str], k: int, n_init: int, max_iter: int = MAX_ITERATIONS, seed: int = 42
+    df: DataFrame,
+    cols: Sequence[str],
+    k: int,
+    n_init: int,
+    max_iter: int = MAX_ITERATIONS,
+    seed: int = 42,
+    workspace: Workspace | None = None,
 ) -> KMeansModel:
     """Fit k clusters: the best of `n_init` k-means++ starts, each run to convergence on all rows.
 
-    There are fewer than k clusters only if there are fewer distinct points.
+    There are fewer than k clusters only if there are fewer distinct points. With a `workspace` of its own, a
+    stopped fit goes on under the same run key, and loses at most the pass under way and SAVE_SECONDS before it.
     """
-    return kmeans_refits(df, cols, k, n_init, [seed], max_iter)[seed]
+    if workspace is None:
+        return kmeans_refits(df, cols, k, n_init, [seed], max_iter)[seed]
+    tried = _saved_search(df, cols, Search(k, seed), n_init, max_iter, workspace, SAVE_SECONDS)
+    return _best(tried) if tried else _no_clusters(cols)
 
 
 def kmeans_refits(
@@ -120,12 +133,8 @@ def kmeans_fit_resumable(
     A later call under the same run key repeats no finished start, continues the others where they stood, and
     ends with the same fit. At the end, `start_inertias` lists the final inertia of each start and marks the kept one.
     """
-    spark, saved = workspace.spark, load_progress(workspace, n_init)
-    finished = saved.finished
-    if len(finished) < n_init:
-        with cached_points(weighted_points(df, cols), cols) as points:
-            finished = finished | _resume(points, Search(k, seed), n_init, max_iter, saved, workspace)
-    tried = {number: _model(cols, descent) for number, descent in finished.items()}
+    spark = workspace.spark
+    tried = _saved_search(df, cols, Search(k, seed), n_init, max_iter, workspace, save_seconds=0)
     if not tried:
         return _no_clusters(cols)
     best = _best(tried)
@@ -202,8 +211,7 @@ def kmeans_assign_by_group(df: DataFrame, models: DataFrame, group: str, cols: S
 
 def _search(points: Points, searches: Sequence[Search], n_init: int, max_iter: int) -> dict[Search, KMeansModel]:
     """The best of `n_init` starts for every search."""
-    if min(n_init, max_iter, *(search.k for search in searches)) < 1:
-        raise ValueError("The numbers of clusters, starts and iterations must be positive.")
+    _require_positive(n_init, max_iter, *(search.k for search in searches))
     tried = defaultdict(dict)
     for search, model in _descend(points, *_seeded(points, searches, range(n_init)), max_iter).items():
         tried[search._replace(start=0)][search.start] = model
@@ -227,19 +235,43 @@ def _descend(
     return {search: _model(points.features, end) for standing in passes for search, end in standing.finished.items()}
 
 
-def _resume(
-    points: Points, search: Search, n_init: int, max_iter: int, saved: Progress, workspace: Workspace
-) -> dict[int, Descent]:
-    """Run the starts that are not finished to their ends, and save them all along the way."""
+def _saved_search(
+    df: DataFrame,
+    cols: Sequence[str],
+    search: Search,
+    n_init: int,
+    max_iter: int,
+    workspace: Workspace,
+    save_seconds: float,
+) -> dict[int, KMeansModel]:
+    """The end of every start, by number. All are saved after each pass that ends `save_seconds` after the last save."""
+    _require_positive(n_init, max_iter, search.k)
+    saved, saved_at = load_progress(workspace, n_init), monotonic()
+    finished, unsaved = saved.finished, {}
+    if len(finished) < n_init:
+        with cached_points(weighted_points(df, cols), cols) as points:
+            for progress in _resume(points, search, n_init, max_iter, saved):
+                unsaved |= progress.finished
+                if monotonic() - saved_at >= save_seconds:
+                    save_progress(workspace, progress._replace(finished=unsaved))
+                    finished, unsaved, saved_at = finished | unsaved, {}, monotonic()
+    return {number: _model(cols, descent) for number, descent in (finished | unsaved).items()}
+
+
+def _resume(points: Points, search: Search, n_init: int, max_iter: int, saved: Progress) -> Iterator[Progress]:
+    """Run the unfinished starts to their ends. Each pass yields those that it ended and those that go on."""
     unseeded = [number for number in range(n_init) if number not in saved.finished | saved.running]
     descents, origins = _seeded(points, [search], unseeded)
     descents |= {search._replace(start=number): descent for number, descent in saved.running.items()}
-    origin, finished = origins.get(search.group, saved.origin), {}
+    origin = origins.get(search.group, saved.origin)
     for standing in converge(points, descents, {search.group: origin}, max_iter):
         ended, running = ({own.start: descent for own, descent in part.items()} for part in standing)
-        save_progress(workspace, Progress(ended, running, origin))
-        finished |= ended
-    return finished
+        yield Progress(ended, running, origin)
+
+
+def _require_positive(*numbers: int) -> None:
+    if min(numbers) < 1:
+        raise ValueError("The numbers of clusters, starts and iterations must be positive.")
 
 
 def _model(features: Sequence[str], end: Descent) -> KMeansModel:

@@ -14,6 +14,7 @@ from cohortmill.operators.clustering.ward import MergeTree, ward_tree
 from cohortmill.operators.joins import map_to_segments
 from cohortmill.operators.profiles import cluster_spreads
 from cohortmill.runtime import small_table
+from cohortmill.sources.workspace import Workspace
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,9 +81,10 @@ def two_stage_segments(
     n_init: int = 65,
     max_iter: int = MAX_ITERATIONS,
     seed: int = 42,
+    workspace: Workspace | None = None,
 ) -> TwoStageModel:
-    """Fit k clusters from random starts and merge their means into `n_segments`."""
-    return merge_clusters(kmeans_fit(df, cols, k, n_init, max_iter, seed), n_segments)
+    """Fit k clusters from random starts, resumably in a `workspace`, and merge their means into `n_segments`."""
+    return merge_clusters(kmeans_fit(df, cols, k, n_init, max_iter, seed, workspace), n_segments)
 
 
 def merge_clusters(clusters: KMeansModel, n_segments: int) -> TwoStageModel:

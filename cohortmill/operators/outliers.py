@@ -17,6 +17,7 @@ from cohortmill.operators.missing import complete_rows
 from cohortmill.operators.moments import fit_moments
 from cohortmill.operators.scale import Scaler, standard_scale
 from cohortmill.runtime import MAX_MODEL_ROWS, collect_small, small_table
+from cohortmill.sources.workspace import Workspace
 
 
 @dataclass(frozen=True)
@@ -150,18 +151,20 @@ def fit_cluster_screen(
     max_iter: int = MAX_ITERATIONS,
     seed: int = 42,
     start: Centres | None = None,
+    workspace: Workspace | None = None,
 ) -> FittedScreen:
     """Cluster the standardised rows that have every feature, and find the small clusters.
 
     A cluster is small if it has at most `max_size` rows and at most `max_share` of all clustered
     rows. Given `start` centres in standard units, the clustering runs from those and nothing is random.
+    Either kind saves its progress in a `workspace`, and goes on from there after a stop.
     """
     complete = complete_rows(df, cols)
     scaler = standard_scale(complete, cols)
     if start is None:
-        model = kmeans_fit(scaler.transform(complete), cols, k, n_init, max_iter, seed)
+        model = kmeans_fit(scaler.transform(complete), cols, k, n_init, max_iter, seed, workspace)
     else:
-        model = kmeans_refine(scaler.transform(complete), start, max_iter)
+        model = kmeans_refine(scaler.transform(complete), start, max_iter, workspace=workspace)
     largest_small, occupied = min(max_size, int(max_share * int(model.sizes.sum()))), model.occupied()
     return FittedScreen(
         ClusterScreen(scaler, model.centres, model.sizes, model.sizes <= largest_small),

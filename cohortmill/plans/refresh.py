@@ -51,13 +51,15 @@ def refresh_segments(spark: SparkSession, data_dir: str, out_dir: str | None = N
     segments are stored as `old/labels`, and are fitted again only if the master changes, not when updates arrive.
     The refit has its own fills, limits and scale. Its tables and the `transitions` between segments go to `new/`.
     """
-    donors, updates = (read_table(spark, data_dir, name) for name in ("donors", "donor_updates"))
+    inputs = ("donors", "donor_updates")
+    donors, updates = (read_table(spark, data_dir, name) for name in inputs)
     workspace = Workspace.for_run(spark, out_dir, [table_path(data_dir, "donors")], seed)
+    old, new = workspace.within("old"), workspace.keyed_by([table_path(data_dir, name) for name in inputs], seed)
     cols = list(dict.fromkeys([*VALUE.profiled, *SIGMA_COLUMNS]))
     current = materialise(apply_changes(master_records(donors, cols), donor_changes(updates, cols), DONOR_ID, RECENCY))
     old_labels, refit = in_parallel(
         spark,
-        lambda: workspace.within("old").stage("labels", lambda: fit_on_records(donors, VALUE, seed).labels()),
-        lambda: fit_on_records(current, VALUE, seed),
+        lambda: old.stage("labels", lambda: fit_on_records(donors, VALUE, seed, old).labels()),
+        lambda: fit_on_records(current, VALUE, seed, new),
     )
     return succeed(old_labels, refit, current, workspace.within("new"))

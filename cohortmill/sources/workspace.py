@@ -26,7 +26,7 @@ ALL_BATCHES = range(sys.maxsize)
 NO_BATCH = -1
 
 _FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<run_key>\w+)(?:-batch(?P<batch_id>\d+)|-in-(?P<split>\d+-\w+))?")
-_SPLITS, _TABLE = "_splits", "_table"
+_SPLITS, _TABLE, _PROGRESS = "_splits", "_table", "_progress"
 
 
 class _Write(NamedTuple):
@@ -81,6 +81,10 @@ class Workspace:
         """A subfolder for one part of the same run."""
         return Workspace(self.spark, f"{self.root}/{name}", self.run_key)
 
+    def for_progress(self, step: str) -> "Workspace | None":
+        """A subfolder in which a long step may save how far it has come, unless nobody could come back to it."""
+        return self.within(f"{_PROGRESS}/{step}") if self.is_resumable else None
+
     def run_path(self, name: str) -> str:
         """A folder of this run that Spark manages itself, such as a stream's checkpoint."""
         return f"{self.root}/{name}/{self.run_key}"
