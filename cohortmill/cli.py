@@ -13,6 +13,7 @@ from cohortmill.plans.ingest import load_any_csv
 from cohortmill.plans.settings import COMMON_DATE_FORMATS, DEFAULTS, GUIDED, SEED, StudyConfig
 from cohortmill.plans.study import run_guided_study, run_study
 from cohortmill.session import build_session
+from cohortmill.sources.dialects import ORDINARY
 from cohortmill.sources.workspace import Workspace
 
 
@@ -57,8 +58,10 @@ def _label(args: argparse.Namespace) -> None:
 
 
 def _load(args: argparse.Namespace) -> None:
+    separator = "\t" if args.separator == "tab" else args.separator
+    dialect = dataclasses.replace(ORDINARY, separator=separator, pads_short_records=args.pad_short)
     workspace = Workspace(build_session(args.master), args.out_dir)
-    load_any_csv(args.csv_dir, workspace, args.as_text)
+    load_any_csv(args.csv_dir, workspace, args.as_text, dialect)
     print(workspace.location("records"))
 
 
@@ -93,6 +96,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("csv_dir", help="folder with the CSV files")
     label.add_argument("--date-formats", type=_names, default=COMMON_DATE_FORMATS, metavar="A,B", help="tried by file")
     load.add_argument("--as-text", type=_names, default=(), metavar="A,B", help="columns that are never numbers")
+    load.add_argument("--separator", default=",", help="the character between the fields, or 'tab'")
+    load.add_argument("--pad-short", action="store_true", help="take the fields that a short record lacks as missing")
     study.add_argument("--by-header", action="store_true", help="find the study columns by name, in any layout")
     study.add_argument("--id-column", help="the header's name for the donor id; implies --by-header")
     study.add_argument(

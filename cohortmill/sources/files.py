@@ -25,7 +25,8 @@ class Files:
     """Access to the Hadoop file system that holds `root`, for which PySpark has no API of its own."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -36,6 +37,13 @@ class Files:
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
         return [entry.getPath().getName() for entry in entries]
 
+    def head(self, path: str, n_bytes: int) -> bytes:
+        """The first bytes of a file, unpacked if its name says that it is compressed."""
+        codec = self._hadoop.io.compress.CompressionCodecFactory(self._system.getConf()).getCodec(self._path(path))
+        stored = self._system.open(self._path(path))
+        with closing(codec.createInputStream(stored) if codec else stored) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
     def create(self, path: str, content: bytes) -> None:
         """Write a small file, at whose path nothing may exist yet."""
         with closing(self._system.create(self._path(path), False)) as stream:
