@@ -48,6 +48,18 @@ def test_tiles_give_the_tally_of_all_distances(kind, n, width, k):
     assert_same_tally(TiledTally(*block)(centres), QuickTally(*block)(centres))
 
 
+def test_inner_points_skip_remote_centres_and_keep_their_labels():
+    random = np.random.default_rng(4)
+    centres = np.vstack([20 * random.normal(size=(30, 12)), random.normal(size=(10, 12))])
+    points = np.vstack([random.normal(size=(8000, 12)), centres[:30] + 1, 0.51 * centres[:30]])
+    points, weights = points[np.argsort(np.linalg.norm(points, axis=1))], np.ones(len(points))
+    quick = QuickTally(points, weights, np.zeros(12))
+    sums = quick(centres)
+    np.testing.assert_array_equal(sums[:, SIZE], np.bincount(brute_force.nearest(points, centres)))
+    assert_same_tally(sums, tally(points, weights, centres))
+    assert quick.n_distances < len(points) * len(centres) / 2
+
+
 def test_a_box_rules_out_most_centres_but_none_that_is_nearest_or_tied():
     random = np.random.default_rng(1)
     centres, points = samples(random, "lattice", 200, 3), random.integers(2, 5, (500, 3)).astype(float)
