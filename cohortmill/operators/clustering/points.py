@@ -29,7 +29,7 @@ WEIGHT = "_weight"
 MAX_COUNTED_FEATURES = 8
 # Every start makes dozens of NumPy calls for a block, whose fixed cost outweighs the arithmetic on smaller ones.
 BLOCK_ROWS = 40_000
-TILED_BLOCK_ROWS = 20_000
+TILED_BLOCK_ROWS = 80_000
 # Tiled points are shared out among the cores, as far as each task gets a number of them in this range.
 TILED_TASK_ROWS = (3000, 2_000_000)
 # No task, and no Python process that collects, merges more partial results than this.

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortmill.functions.sql import quoted
-from cohortmill.operators.clustering.arithmetic import centres_near, squared_norms
+from cohortmill.operators.clustering.arithmetic import aligned, centres_near, squared_norms
 from cohortmill.operators.clustering.quick import (
     QuickTally,
     centre_factor,
@@ -25,6 +25,8 @@ from cohortmill.operators.clustering.quick import (
 )
 
 TILE_POINTS = 64
+# Halving goes on inside a tile down to this many points, so that neighbours in the order mostly share a centre.
+LEAF_POINTS = 4
 # With more features than this, boxes are too wide to rule out much.
 MAX_TILED_FEATURES = 8
 
@@ -44,13 +46,14 @@ def with_curve_position(rows: DataFrame, features: Sequence[str], name: str) ->
 def tile_order(points: np.ndarray) -> np.ndarray:
     """An order in which each tile's points lie close: runs of tiles are halved along their widest feature."""
     order, bounds = np.arange(len(points)), np.array([0, len(points)])
-    while (sizes := np.diff(bounds)).max() > TILE_POINTS:
+    while (sizes := np.diff(bounds)).max() > LEAF_POINTS:
         own = points[order] - points[0]
         sums, squares = (np.add.reduceat(values, bounds[:-1]) for values in (own, own * own))
         widest = (squares - sums * sums / sizes[:, None]).argmax(axis=1)
         runs = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
         order = order[np.lexsort((own[np.arange(len(own)), widest[runs]], runs))]
-        bounds = np.union1d(bounds, bounds[:-1] + TILE_POINTS * (-(-sizes // TILE_POINTS) // 2))
+        units = np.where(sizes > TILE_POINTS, TILE_POINTS, 1)
+        bounds = np.union1d(bounds, bounds[:-1] + units * (-(-sizes // units) // 2))
     return order
 
 
@@ -65,8 +68,9 @@ class TiledTally(QuickTally):
         self._box = low.min(axis=0), high.max(axis=0)
         self._middles, self._sides = point_factor((low + high) / 2), (high - low).astype(np.float32)
         self._reach = 4 * squared_norms(np.maximum(-low, high)).astype(np.float32)
-        self._by_tile = self._moments.reshape(len(self._moments), -1, TILE_POINTS)
-        self._tile_sums = self._by_tile.sum(axis=2)
+        running = self._moments.reshape(len(self._moments), -1, TILE_POINTS).cumsum(axis=2)
+        self._running = np.ascontiguousarray(running.reshape(len(running), -1).T)
+        self._picked, self._room = aligned(self._tiles.shape), aligned((0, TILE_POINTS))
 
     def __call__(self, centres: np.ndarray) -> np.ndarray:
         k, shifted = len(centres), centres - self._origin
@@ -77,16 +81,24 @@ class TiledTally(QuickTally):
         firsts, counts = bounds[:-1], np.diff(bounds)
 
         # Tiles with about as many candidates are measured together, the last of each repeated as needed.
-        least, by_count = np.empty((len(self._tiles), TILE_POINTS), np.int32), np.argsort(counts)
-        steps = counts[by_count].searchsorted(2 ** np.arange((k - 1).bit_length() + 1), "right")
+        # Candidates ascend by number, so their turns break ties as their numbers would.
+        winners, by_count = np.zeros((len(self._tiles), TILE_POINTS), np.min_scalar_type(k)), np.argsort(counts)
+        steps = counts[by_count].searchsorted(2 ** np.arange((k - 1).bit_length() + 1), "right").tolist()
         for tiles in (by_count[start:end] for start, end in pairwise(steps) if start < end):
-            turns = np.arange(counts[tiles[-1]])[:, None]
-            numbers = candidates[firsts[tiles] + np.minimum(turns, counts[tiles] - 1)]
-            distances = np.empty((*numbers.shape, TILE_POINTS), np.float32)
-            np.matmul(factor.take(numbers.T, axis=0), self._tiles[tiles], out=distances.transpose(1, 0, 2))
-            least[tiles] = numbered(distances, numbers[:, :, None], k).min(axis=0)
-            self.n_distances += distances.size
-        return self._around(centres, self._sums(least, candidates[firsts], counts > 1, k))
+            turns = np.arange(counts[tiles[-1]], dtype=np.int32)[:, None]
+            distances = self._measured(tiles, factor, candidates[firsts[tiles] + np.minimum(turns, counts[tiles] - 1)])
+            winners[tiles] = (numbered(distances, turns, k).min(axis=0) & label_bits(k)).reshape(-1, TILE_POINTS)
+        return self._around(centres, self._sums(winners.ravel(), candidates, firsts, k))
+
+    def _measured(self, tiles: np.ndarray, factor: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Squared distances, turn by point, to the centres that `numbers` lists by turn and tile."""
+        if numbers.size > len(self._room):
+            self._room = aligned((2 * numbers.size, TILE_POINTS))
+        distances = self._room[: numbers.size].reshape(*numbers.shape, TILE_POINTS)
+        picked = self._tiles.take(tiles, axis=0, out=self._picked[: len(tiles)], mode="clip")
+        np.matmul(factor.take(numbers.T, axis=0), picked, out=distances.transpose(1, 0, 2))
+        self.n_distances += distances.size
+        return distances.reshape(len(numbers), -1)
 
     def _contenders(self, factor: np.ndarray, slack: float) -> np.ndarray:
         """`centres_near` for all tiles at once, as a mask of tiles by centres."""
@@ -100,12 +112,13 @@ class TiledTally(QuickTally):
         distances -= (self._sides[:, None] @ apart)[:, 0]
         return ~(distances > to_beat[:, None])
 
-    def _sums(self, least: np.ndarray, first_candidates: np.ndarray, is_contested: np.ndarray, k: int) -> np.ndarray:
-        """Tiles with a single candidate are added whole, unless they are too few to repay setting them apart."""
-        owners = first_candidates[~is_contested]
-        if 2 * len(owners) < len(least):
-            least[~is_contested] = owners[:, None]
-            return sums_by_label(least.ravel() & label_bits(k), self._moments, k)
-        moments = self._by_tile.compress(is_contested, axis=1).reshape(len(self._moments), -1)
-        contested = sums_by_label(least[is_contested].ravel() & label_bits(k), moments, k)
-        return contested + sums_by_label(owners, self._tile_sums[:, ~is_contested], k)
+    def _sums(self, winners: np.ndarray, candidates: np.ndarray, firsts: np.ndarray, k: int) -> np.ndarray:
+        """Neighbours in a tile whose winning turn is the same are added at once, from the tile's running sums."""
+        is_end = np.append(winners[:-1] != winners[1:], True)
+        is_end[TILE_POINTS - 1 :: TILE_POINTS] = True
+        ends = np.flatnonzero(is_end)
+        tiles, sums = ends // TILE_POINTS, self._running.take(ends, axis=0)
+        earlier = sums[:-1].copy()
+        earlier[np.flatnonzero(tiles[:-1] != tiles[1:])] = 0
+        sums[1:] -= earlier
+        return sums_by_label(candidates.take(firsts.take(tiles) + winners.take(ends)), sums.T, k)

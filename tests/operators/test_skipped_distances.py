@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortmill.operators.clustering import kmeans, lloyd, passes
+from cohortmill.operators.clustering import kmeans, lloyd, passes, tiles
 from cohortmill.operators.clustering.arithmetic import SIZE, centres_near, tally
 from cohortmill.operators.clustering.margins import Anchor, MarginTally
 from cohortmill.operators.clustering.quick import QuickTally
@@ -48,6 +48,15 @@ def test_tiles_give_the_tally_of_all_distances(kind, n, width, k):
     assert_same_tally(TiledTally(*block)(centres), QuickTally(*block)(centres))
 
 
+def test_neighbours_with_one_centre_are_summed_together(monkeypatch):
+    random = np.random.default_rng(3)
+    points, centres = random.normal(size=(20_000, 3)), random.normal(size=(30, 3))
+    block = points[tile_order(points)], np.ones(len(points)), np.zeros(3)
+    summed = watched(monkeypatch, tiles, "sums_by_label")
+    assert_same_tally(TiledTally(*block)(centres), QuickTally(*block)(centres))
+    assert sum(len(labels) for labels, _, _ in summed) < len(points) / 4
+
+
 def test_inner_points_skip_remote_centres_and_keep_their_labels():
     random = np.random.default_rng(4)
     centres = np.vstack([20 * random.normal(size=(30, 12)), random.normal(size=(10, 12))])
