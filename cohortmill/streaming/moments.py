@@ -12,7 +12,7 @@ from cohortmill.runtime import cached, collect_small, shuffle_partitions, small_
 from cohortmill.sources.feed import replay_updates
 from cohortmill.sources.tables import DONOR_ID, MEASURES, read_table, stream_table, table_path
 from cohortmill.sources.workspace import Workspace
-from cohortmill.streaming.records import DONORS_PER_BUCKET, ORDER, replacements, timed
+from cohortmill.streaming.records import DONORS_PER_BUCKET, ORDER, STATE_SETTINGS, replacements, timed
 from cohortmill.streaming.running import finish, start_query
 from cohortmill.streaming.tables import UpsertTable, state_before
 
@@ -51,7 +51,7 @@ def start_column_moments(
             rows = [_row(name, moments, moments.squares) for name, moments in fit_moments(current, MEASURES).items()]
         workspace.append("statistics", small_table(spark, rows, STATISTICS_SCHEMA).coalesce(1), batch_id)
 
-    return start_query(swaps.writeStream.foreachBatch(update), workspace, "statistics", every)
+    return start_query(swaps.writeStream.foreachBatch(update), workspace, "statistics", every, STATE_SETTINGS)
 
 
 @job

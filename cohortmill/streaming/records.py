@@ -4,14 +4,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cohortmill.runtime import gathered
 from cohortmill.sources.tables import DONOR_ID, MEASURES, UPDATE_ID
 
 # One call into Python serves a bucket of about this many donors, and a change rewrites only its bucket.
 DONORS_PER_BUCKET = 128
+# Spark sizes the batches to and from a stateful function by their rows, and ignores the state that travels with them.
+# Each row may bring a whole bucket, so this keeps the state in a Python worker to a few times 15 MB.
+STATE_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}
+RECORDS_PER_PACK = 20_000
 # Master records are older than updates without a time, and those are older than any other.
 MASTER_TIME, UNKNOWN_TIME = -(2**62), -(2**61)
 ORDER = ("time", UPDATE_ID)
@@ -30,14 +36,14 @@ def timed(records: DataFrame) -> DataFrame:
 def replacements(records: DataFrame, n_buckets: int) -> DataFrame:
     """From a stream of `timed` records, each update that becomes current and, with `is_old`, the record it replaces.
 
-    `n_buckets` must stay the same for the life of a checkpoint.
+    `n_buckets` must stay the same for the life of a checkpoint. Start the query with STATE_SETTINGS.
     """
     bucketed = records.withColumn("bucket", F.pmod(F.xxhash64(DONOR_ID), F.lit(n_buckets)))
-    buckets = bucketed.mapInPandas(_pack, "bucket bigint, records binary").groupBy("bucket")
+    buckets = bucketed.mapInArrow(_pack, "bucket bigint, records binary").groupBy("bucket")
     swaps = buckets.applyInPandasWithState(
         _swap, "new binary, old binary", "records binary", "append", GroupStateTimeout.NoTimeout
     )
-    return swaps.mapInPandas(_unpack, f"{_SCHEMA}, is_old boolean")
+    return swaps.where("length(new) > 0").mapInPandas(_unpack, f"{_SCHEMA}, is_old boolean")
 
 
 def _newest(records: np.ndarray) -> np.ndarray:
@@ -46,14 +52,19 @@ def _newest(records: np.ndarray) -> np.ndarray:
     return order[np.unique(records[DONOR_ID][order], return_index=True)[1]]
 
 
-def _pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce each batch to one record per donor before the shuffle, so that a busy account floods no task."""
-    for frame in frames:
-        records = frame[list(_RECORD.names)].to_records(index=False).astype(_RECORD).view(np.ndarray)
+    for batch in gathered(batches, RECORDS_PER_PACK):
+        records, buckets = np.empty(len(batch), _RECORD), batch["bucket"].to_numpy()
+        for name in _RECORD.names:
+            records[name] = batch[name].to_numpy(zero_copy_only=False)
         newest = _newest(records)
-        buckets = frame.iloc[newest].groupby("bucket").indices
-        packed = [records[newest[own]].tobytes() for own in buckets.values()]
-        yield pd.DataFrame({"bucket": list(buckets), "records": packed})
+        in_buckets = newest[np.argsort(buckets[newest], kind="stable")]
+        numbers, firsts = np.unique(buckets[in_buckets], return_index=True)
+        offsets = (np.append(firsts, len(in_buckets)) * _RECORD.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records[in_buckets].tobytes())]
+        packed = pa.Array.from_buffers(pa.binary(), len(numbers), buffers)
+        yield pa.record_batch([numbers, packed], ["bucket", "records"])
 
 
 def _swap(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -64,9 +75,9 @@ def _swap(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     state.update((current.tobytes(),))
     applied = before[UPDATE_ID][before["time"] != MASTER_TIME]
     new = current[(current["time"] != MASTER_TIME) & ~np.isin(current[UPDATE_ID], applied)]
-    if len(new):
-        old = before[np.isin(before[DONOR_ID], new[DONOR_ID])]
-        yield pd.DataFrame({"new": [new.tobytes()], "old": [old.tobytes()]})
+    old = before[np.isin(before[DONOR_ID], new[DONOR_ID])]
+    # Even a bucket without news yields a row: a worker holds on to updated state until it has a batch of rows to send.
+    yield pd.DataFrame({"new": [new.tobytes()], "old": [old.tobytes()]})
 
 
 def _unpack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,6 +1,7 @@
 """What the streaming jobs share: starting and awaiting queries, fixing models, and dropping redeliveries."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,35 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cohortmill.sources.tables import UPDATE_ID
 from cohortmill.sources.workspace import Workspace
 
+_starting = Lock()
 
-def start_query(writer: DataStreamWriter, workspace: Workspace, name: str, every: str | None) -> StreamingQuery:
-    """Start a query that resumes from its own checkpoint in the workspace."""
+
+def start_query(
+    writer: DataStreamWriter,
+    workspace: Workspace,
+    name: str,
+    every: str | None,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Start a query that resumes from its own checkpoint in the workspace.
+
+    `settings` hold for this query alone: it copies the session's as it starts, and those are then put back.
+    """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", workspace.run_path(f"checkpoints/{name}")).start()
+    ready = triggered.option("checkpointLocation", workspace.run_path(f"checkpoints/{name}"))
+    conf = workspace.spark.conf
+    with _starting:
+        before = {setting: conf.get(setting, None) for setting in settings or {}}
+        try:
+            for setting in before:
+                conf.set(setting, settings[setting])
+            return ready.start()
+        finally:
+            for setting, value in before.items():
+                if value is None:
+                    conf.unset(setting)
+                else:
+                    conf.set(setting, value)
 
 
 def start_appending(rows: DataFrame, workspace: Workspace, name: str, every: str | None) -> StreamingQuery:
