@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.sql import name_list, quoted
 from cohortmill.operators.joins import fits_broadcast
+from cohortmill.runtime import shuffle_partitions
+
+# Finding the newest rows sorts them, so a task is given about this many at most.
+ROWS_PER_TASK = 200_000
 
 
 def newest_per_key(df: DataFrame, key: str, order_by: Sequence[str], **summaries: Column) -> DataFrame:
@@ -28,11 +32,17 @@ def apply_changes(
     """Upsert `changes` into `table`, which has one row per non-null key. The newest row wins.
 
     So applying changes twice, or in slices in any order, gives the same table.
-    If the changed keys are few enough to broadcast, the other rows pass through unshuffled.
+    If the changed keys are few enough to broadcast, the other rows pass through unshuffled. Otherwise the
+    table is shuffled before anything sorts it, to as many tasks as its size calls for. `summaries` may be applied
+    to their own results, as a maximum can.
     """
     changed = changes.select(key).distinct()
     if not fits_broadcast(changed):
-        return newest_per_key(table.unionByName(changes), key, order_by, **summaries).select(*table.columns)
+        # With the changes reduced first, no key brings more than two rows to its task.
+        newest = newest_per_key(changes, key, order_by, **summaries).select(*table.columns)
+        n_tasks = max(shuffle_partitions(table.sparkSession), 1 + table.unionByName(changes).count() // ROWS_PER_TASK)
+        dealt = table.unionByName(newest).repartition(n_tasks, key)
+        return newest_per_key(dealt, key, order_by, **summaries).select(*table.columns)
     touched, untouched = (table.join(F.broadcast(changed), key, how) for how in ("left_semi", "left_anti"))
     merged = untouched.unionByName(newest_per_key(touched.unionByName(changes), key, order_by, **summaries))
     return merged.select(*table.columns)

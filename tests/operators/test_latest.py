@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.operators import latest
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 SCHEMA, ORDER = "id int, time int, serial int, gift double", ["time", "serial"]
 
@@ -21,3 +21,15 @@ def test_changes_apply_in_any_order_and_any_number_of_times(table, monkeypatch,
     for changes in (late, early, early):
         current = table(rows_of(latest.apply_changes(current, changes, "id", ORDER)), SCHEMA)
     assert rows_of(current) == [(1, 6, 3, 11.0), (2, None, None, 2.0), (3, 5, 2, 30.0)]
+
+
+def test_a_large_table_is_dealt_out_by_its_size_before_it_is_sorted(spark, monkeypatch):
+    monkeypatch.setattr(latest, "fits_broadcast", lambda keys: False)
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 200)
+    current = spark.range(3000).selectExpr("id", "bigint(NULL) AS time", "true AS is_known")
+    changes = spark.range(2000).selectExpr("if(id < 1900, 7, id + 1050) AS id", "id AS time", "false AS is_known")
+    merged = latest.apply_changes(current, changes, "id", ["time"], is_known=F.max("is_known"))
+    times = {7: 1899} | {key: key - 1050 for key in range(2950, 3050)}
+    assert rows_of(merged) == [(key, times.get(key), key < 3000) for key in range(3050)]
+    assert max(merged.rdd.glom().map(len).collect()) <= 200
+    assert "Exchange" in plan_of(merged).split("Union")[0].splitlines()[-2]
