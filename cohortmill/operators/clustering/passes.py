@@ -89,11 +89,11 @@ class Passes:
 
 
 def _with_notes(points: Points, anchors: Mapping[Search, Anchor], origins: Mapping[int, np.ndarray]) -> Points:
-    def note(block: Block) -> bytes:
+    def note(block: Block) -> list[bytes]:
         own = {tuple(search): anchor for search, anchor in anchors.items() if search.group == block.group}
         with np.errstate(all="ignore"):
             quick = MarginTally(block.points, block.weights, origins[block.group])
-            return pickle.dumps({key: quick.notes(anchor) for key, anchor in own.items()})
+            return [pickle.dumps((key, quick.notes(anchor))) for key, anchor in own.items()]
 
     return points.with_notes(note)
 
@@ -109,7 +109,7 @@ def _one_pass(
     def measure(block: Block) -> Keyed:
         if block.group not in of_group:
             return []
-        tallies, possible, notes = [], 0, pickle.loads(block.notes) if block.notes else {}
+        tallies, possible, notes = [], 0, dict(map(pickle.loads, block.notes))
         with np.errstate(all="ignore"):
             quick = kind(block.points, block.weights, origins[block.group])
             for position, key, centres, is_exact, worn in of_group[block.group]:

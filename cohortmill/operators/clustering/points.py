@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +16,7 @@ from cohortmill.functions.sql import quoted
 from cohortmill.operators.clustering.arithmetic import squared_norms
 from cohortmill.operators.clustering.tiles import MAX_TILED_FEATURES, tile_order, with_curve_position
 from cohortmill.operators.columns import cast_columns, select_features
-from cohortmill.runtime import (
-    cached,
-    freeze_worker_imports,
-    gathered,
-    materialise,
-    materialise_for_iterating,
-    reuse_worker_memory,
-)
+from cohortmill.runtime import cached, freeze_worker_imports, gathered, materialise, reuse_worker_memory
 
 WEIGHT = "_weight"
 # With more features than this hardly any two rows are equal, and counting them would waste a shuffle.
@@ -32,6 +26,8 @@ BLOCK_ROWS = 40_000
 TILED_BLOCK_ROWS = 80_000
 # Tiled points are shared out among the cores, as far as each task gets a number of them in this range.
 TILED_TASK_ROWS = (3000, 2_000_000)
+# Other points are shared out so that a task has at most this many blocks.
+TASK_BLOCKS = 32
 # No task, and no Python process that collects, merges more partial results than this.
 FAN_IN = 64
 
@@ -47,7 +43,7 @@ class Block(NamedTuple):
     group: int
     points: np.ndarray
     weights: np.ndarray
-    notes: pa.Buffer | None = None
+    notes: Sequence[pa.Buffer] = ()
 
 
 Keyed = Iterable[tuple[int, np.ndarray]]
@@ -68,17 +64,22 @@ class Points:
         self.is_tiled = is_tiled
         self.spark = blocks.sparkSession
 
-    def with_notes(self, note: Callable[[Block], bytes]) -> "Points":
-        """The same points, cached again with notes beside each block. The caller unpersists their `blocks`."""
+    def with_notes(self, note: Callable[[Block], Iterable[bytes]]) -> "Points":
+        """The same points, cached again with notes before each block. The caller unpersists their `blocks`.
+
+        Every note has a row of its own, as the JVM copies values that fit the CPU cache several times faster.
+        """
         width = len(self.features)
 
         def note_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             reuse_worker_memory()
             for batch in batches:
+                blank = pa.RecordBatch.from_pylist([{}], batch.schema)
                 for i, block in enumerate(_unpack([batch], width)):
-                    yield batch.slice(i, 1).append_column("notes", pa.array([note(block)]))
+                    yield from (blank.append_column("note", pa.array([own])) for own in note(block))
+                    yield batch.slice(i, 1).append_column("note", pa.nulls(1, pa.binary()))
 
-        noted = self.blocks.mapInArrow(note_partition, f"{BLOCK_SCHEMA}, notes binary")
+        noted = self.blocks.mapInArrow(note_partition, f"{BLOCK_SCHEMA}, note binary")
         return Points(noted.persist(), self.features, self.n_partitions, self.is_tiled)
 
     def transformed(self, transform: Callable[[Block], Block]) -> "Points":
@@ -143,12 +144,30 @@ def cached_points(weighted: DataFrame, features: Sequence[str], group: str | Non
         packed = materialise(_along_the_curve(rows, features).mapInArrow(_pack_tiles, BLOCK_SCHEMA))
     else:
         in_groups = rows.sortWithinPartitions("_group") if group else rows
-        packed = materialise_for_iterating(in_groups.mapInArrow(_pack, BLOCK_SCHEMA), min_rows_per_core=1)
+        packed = _in_equal_shares(materialise(in_groups.mapInArrow(_pack, BLOCK_SCHEMA)))
     n_partitions = packed.rdd.getNumPartitions()
     with cached(packed) as blocks:
         yield Points(blocks, features, n_partitions, is_tiled)
 
 
+def _in_equal_shares(blocks: DataFrame) -> DataFrame:
+    """Give every core as many of the materialised blocks. Each pass waits for the core with the most."""
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    placed = blocks.withColumns({"_source": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    sources = sorted(placed.groupBy("_source").agg(F.min("_id"), F.count("*")).collect())
+    counts = [count for *_, count in sources]
+    n_blocks = sum(counts)
+    if math.ceil(len(counts) / cores) * max(counts, default=0) <= math.ceil(n_blocks / cores):
+        return blocks
+    n_tasks = min(n_blocks, cores * math.ceil(n_blocks / (cores * TASK_BLOCKS)))
+    shifts = [0] * (sources[-1][0] + 1)
+    for (source, first_id, _), n_before in zip(sources, accumulate(counts, initial=0)):
+        shifts[source] = n_before - first_id
+    number = f"_id + array({', '.join(f'{shift}L' for shift in shifts)})[_source]"
+    shared = placed.withColumn("_task", F.expr(f"int(({number}) * {n_tasks} DIV {n_blocks})"))
+    return materialise(shared.repartitionById(n_tasks, "_task").select(*blocks.columns))
+
+
 def _along_the_curve(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Give every task an equal stretch of the curve. Points that share a place on it are parted by their features."""
     rows, (fewest, most) = materialise(rows), TILED_TASK_ROWS
@@ -193,10 +212,15 @@ def _packed(block: Block) -> pa.RecordBatch:
 
 
 def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Block]:
+    notes = []
     for batch in batches:
-        for group, *packed in zip(*batch.columns, strict=True):
-            points, weights, *notes = (value.as_buffer() for value in packed)
-            yield Block(group.as_py(), np.frombuffer(points).reshape(-1, width), np.frombuffer(weights), *notes)
+        for group, values, weights, *note in zip(*batch.columns, strict=True):
+            if not group.is_valid:
+                notes.append(note[0].as_buffer())
+                continue
+            values, weights = np.frombuffer(values.as_buffer()), np.frombuffer(weights.as_buffer())
+            yield Block(group.as_py(), values.reshape(-1, width), weights, notes)
+            notes = []
 
 
 def _merged(results: Keyed, merge: Merge) -> dict[int, np.ndarray]:
