@@ -69,6 +69,15 @@ def test_inner_points_skip_remote_centres_and_keep_their_labels():
     assert quick.n_distances < len(points) * len(centres) / 2
 
 
+def test_strips_share_their_products_and_columns_their_sums(monkeypatch):
+    random = np.random.default_rng(6)
+    points, weights, centres = random.normal(size=(20_000, 11)), np.ones(20_000), random.normal(size=(70, 11))
+    expected, quick = tally(points, weights, centres), QuickTally(points, weights, np.zeros(11))
+    products, single_sums = (watched(monkeypatch, np, name) for name in ("matmul", "bincount"))
+    assert_same_tally(quick(centres), expected)
+    assert len(products) <= 10 and not single_sums
+
+
 def test_a_box_rules_out_most_centres_but_none_that_is_nearest_or_tied():
     random = np.random.default_rng(1)
     centres, points = samples(random, "lattice", 200, 3), random.integers(2, 5, (500, 3)).astype(float)
