@@ -3,17 +3,19 @@
 Points are ordered over the cluster along a space-filling curve, and within each block by halving. A run of
 points then has a small bounding box. Centres that another beats in every corner of the box are nearest
 to none of its points (Kanungo et al., 2002). The more rows there are, the smaller the boxes
-become, and the more tiles are left with one centre and are tallied without any distance.
+become, and the more tiles are left with one centre and are tallied without any distance. Patches of
+neighbouring tiles are tested first, so that a tile meets only the few centres that its patch has left.
 """
 
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortmill.functions.sql import quoted
-from cohortmill.operators.clustering.arithmetic import aligned, centres_near, squared_norms
+from cohortmill.operators.clustering.arithmetic import aligned, squared_norms
 from cohortmill.operators.clustering.quick import (
     QuickTally,
     centre_factor,
@@ -25,6 +27,8 @@ from cohortmill.operators.clustering.quick import (
 )
 
 TILE_POINTS = 64
+PATCH_TILES = 16
+PATCH_POINTS = PATCH_TILES * TILE_POINTS
 # Halving goes on inside a tile down to this many points, so that neighbours in the order mostly share a centre.
 LEAF_POINTS = 4
 # With more features than this, boxes are too wide to rule out much.
@@ -44,7 +48,7 @@ def with_curve_position(rows: DataFrame, features: Sequence[str], name: str) ->
 
 
 def tile_order(points: np.ndarray) -> np.ndarray:
-    """An order in which each tile's points lie close: runs of tiles are halved along their widest feature."""
+    """An order in which each patch's and tile's points lie close: their runs are halved along their widest feature."""
     order, bounds = np.arange(len(points)), np.array([0, len(points)])
     while (sizes := np.diff(bounds)).max() > LEAF_POINTS:
         own = points[order] - points[0]
@@ -52,43 +56,60 @@ def tile_order(points: np.ndarray) -> np.ndarray:
         widest = (squares - sums * sums / sizes[:, None]).argmax(axis=1)
         runs = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
         order = order[np.lexsort((own[np.arange(len(own)), widest[runs]], runs))]
-        units = np.where(sizes > TILE_POINTS, TILE_POINTS, 1)
+        units = np.select([sizes > PATCH_POINTS, sizes > TILE_POINTS], [PATCH_POINTS, TILE_POINTS], 1)
         bounds = np.union1d(bounds, bounds[:-1] + units * (-(-sizes // units) // 2))
     return order
 
 
+class Boxes(NamedTuple):
+    """Bounding boxes, feature by box: the `point_factor` of their middles, their sides, and the scale of rounding."""
+
+    middles: np.ndarray
+    sides: np.ndarray
+    reach: np.ndarray
+
+    @classmethod
+    def between(cls, low: np.ndarray, high: np.ndarray, shape: tuple[int, ...]) -> "Boxes":
+        middles, sides = (
+            np.ascontiguousarray(own.T, np.float32).reshape(own.shape[1], *shape)
+            for own in (point_factor((low + high) / 2), high - low)
+        )
+        reach = 4 * squared_norms(np.maximum(-low, high)).astype(np.float32) + np.finfo(np.float32).tiny
+        return cls(middles, sides, reach.reshape(shape))
+
+
 class TiledTally(QuickTally):
     """Gives every point the label that `QuickTally` gives it. Points should be in `tile_order`."""
 
     def __init__(self, points: np.ndarray, weights: np.ndarray, origin: np.ndarray):
-        spare = -len(points) % TILE_POINTS
+        spare = -len(points) % PATCH_POINTS
         super().__init__(np.pad(points, [(0, spare), (0, 0)], "edge"), np.pad(weights, (0, spare)), origin)
         self._tiles = self._factor.reshape(-1, TILE_POINTS, self._factor.shape[1]).transpose(0, 2, 1).copy()
         low, high = (extreme(self._tiles[:, :-2], axis=2).astype(float) for extreme in (np.min, np.max))
-        self._box = low.min(axis=0), high.max(axis=0)
-        self._middles, self._sides = point_factor((low + high) / 2), (high - low).astype(np.float32)
-        self._reach = 4 * squared_norms(np.maximum(-low, high)).astype(np.float32)
+        by_patch = np.arange(len(self._tiles)).reshape(-1, PATCH_TILES)
+        self._boxes, self._tile_at = Boxes.between(low, high, by_patch.shape), by_patch.T.ravel()
+        self._patches = Boxes.between(low[by_patch].min(axis=1), high[by_patch].max(axis=1), (len(by_patch),))
         moments = self._moments_of(np.arange(len(self._factor)))
         self._running = moments.reshape(-1, TILE_POINTS, moments.shape[1]).cumsum(axis=1).reshape(moments.shape)
         self._picked, self._room = aligned(self._tiles.shape), aligned((0, TILE_POINTS))
 
     def __call__(self, centres: np.ndarray) -> np.ndarray:
-        k, shifted = len(centres), centres - self._origin
-        factor, near = centre_factor(shifted), centres_near(*self._box, shifted, rounding(centres))
-        pairs = np.flatnonzero(self._contenders(factor[near], rounding(centres)))
-        candidates = near.astype(np.int32)[pairs % len(near)]
-        bounds = pairs.searchsorted(len(near) * np.arange(len(self._tiles) + 1))
-        firsts, counts = bounds[:-1], np.diff(bounds)
+        k, factor, slack = len(centres), centre_factor(centres - self._origin), rounding(centres)
+        candidates, counts = self._tile_contenders(factor, self._patch_contenders(factor, slack), slack)
+        by_count = np.argsort(counts.astype(np.min_scalar_type(k)), kind="stable")
+        tiles, firsts, counts = (own.take(by_count) for own in (self._tile_at, counts.cumsum() - counts, counts))
 
         # Tiles with about as many candidates are measured together, the last of each repeated as needed.
         # Candidates ascend by number, so their turns break ties as their numbers would.
-        winners, by_count = np.zeros((len(self._tiles), TILE_POINTS), np.min_scalar_type(k)), np.argsort(counts)
-        steps = counts[by_count].searchsorted(2 ** np.arange((k - 1).bit_length() + 1), "right").tolist()
-        for tiles in (by_count[start:end] for start, end in pairwise(steps) if start < end):
-            turns = np.arange(counts[tiles[-1]], dtype=np.int32)[:, None]
-            distances = self._measured(tiles, factor, candidates[firsts[tiles] + np.minimum(turns, counts[tiles] - 1)])
-            winners[tiles] = (numbered(distances, turns, k).min(axis=0) & label_bits(k)).reshape(-1, TILE_POINTS)
-        return self._around(centres, self._sums(winners.ravel(), candidates, firsts, k))
+        winners = np.zeros(len(self._factor), np.min_scalar_type(k))
+        steps = counts.searchsorted(2 ** np.arange((k - 1).bit_length() + 1), "right").tolist()
+        for start, end in (ends for ends in pairwise(steps) if ends[0] < ends[1]):
+            turns = np.arange(counts[end - 1], dtype=np.int32)[:, None]
+            numbers = candidates.take(firsts[start:end] + np.minimum(turns, counts[start:end] - 1))
+            distances = self._measured(tiles[start:end], factor, numbers)
+            winners[start * TILE_POINTS : end * TILE_POINTS] = np.minimum.reduce(numbered(distances, turns, k))
+        winners &= label_bits(k)
+        return self._around(centres, self._sums(winners, tiles, steps[0], candidates, firsts, k))
 
     def _measured(self, tiles: np.ndarray, factor: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """Squared distances, turn by point, to the centres that `numbers` lists by turn and tile."""
@@ -100,25 +121,49 @@ class TiledTally(QuickTally):
         self.n_distances += distances.size
         return distances.reshape(len(numbers), -1)
 
-    def _contenders(self, factor: np.ndarray, slack: float) -> np.ndarray:
-        """`centres_near` for all tiles at once, as a mask of tiles by centres."""
-        distances = self._middles @ factor.T
+    def _patch_contenders(self, factor: np.ndarray, slack: float) -> np.ndarray:
+        """`centres_near` for all patches at once, as a mask of patches by centres."""
+        middles, sides, reach = self._patches
+        distances, coordinates = middles.T @ factor.T, np.ascontiguousarray(factor[:, :-2].T) / 2
         self.n_distances += distances.size
         favourites = distances.argmin(axis=1)
-        to_beat = distances[np.arange(len(distances)), favourites] + slack * self._reach
-        coordinates, favoured = np.ascontiguousarray(factor[:, :-2].T) / 2, np.flatnonzero(np.bincount(favourites))
-        apart = np.abs(coordinates.T[favoured, :, None] - coordinates).take(favoured.searchsorted(favourites), axis=0)
-        distances *= 1 - slack
-        distances -= (self._sides[:, None] @ apart)[:, 0]
-        return ~(distances > to_beat[:, None])
-
-    def _sums(self, winners: np.ndarray, candidates: np.ndarray, firsts: np.ndarray, k: int) -> np.ndarray:
-        """Neighbours in a tile whose winning turn is the same are added at once, from the tile's running sums."""
-        is_end = np.append(winners[:-1] != winners[1:], True)
+        to_beat = distances[np.arange(len(distances)), favourites] + slack * reach
+        apart = np.abs(coordinates.T[favourites, :, None] - coordinates)
+        return ~((1 - slack) * distances - (sides.T[:, None] @ apart)[:, 0] > to_beat[:, None])
+
+    def _tile_contenders(self, factor: np.ndarray, of_patches: np.ndarray, slack: float) -> tuple[np.ndarray, ...]:
+        """The same for each tile among the centres of its patch: those left, and how many, in `_tile_at` order."""
+        (middles, sides, reach), k = self._boxes, len(factor)
+        patches, numbers = np.divmod(np.flatnonzero(of_patches), k)
+        of_centres = factor.T[:, :, None].repeat(PATCH_TILES, axis=2).take(numbers, axis=1)
+        distances = np.einsum("fpt,fpt->pt", of_centres, middles.take(patches, axis=1))
+        self.n_distances += distances.size
+        bits = numbered(distances, numbers.astype(np.int32)[:, None], k)
+        least = np.minimum.reduceat(bits, patches.searchsorted(np.arange(len(of_patches))))
+        to_beat = least.view(np.float32) + slack * reach
+        apart = factor.T[:-2].take(least & label_bits(k), axis=1).take(patches, axis=1)
+        apart -= of_centres[:-2]
+        gain = np.einsum("fpt,fpt->pt", np.abs(apart, out=apart), sides.take(patches, axis=1)) / 2
+        contends = ~((1 - slack) * distances - gain > to_beat.take(patches, axis=0))
+        places, pairs = np.divmod(np.flatnonzero(contends.T), len(patches))
+        return numbers.take(pairs), np.bincount(places * len(of_patches) + patches.take(pairs))
+
+    def _sums(
+        self, winners: np.ndarray, tiles: np.ndarray, n_whole: int, candidates: np.ndarray, firsts: np.ndarray, k: int
+    ) -> np.ndarray:
+        """Neighbours in a tile whose winning turn is the same are added at once, from the tile's running sums.
+
+        The first `n_whole` of the `tiles` have a single candidate.
+        """
+        contested = winners[n_whole * TILE_POINTS :]
+        is_end = np.empty(len(contested), bool)
+        np.not_equal(contested[:-1], contested[1:], out=is_end[:-1])
         is_end[TILE_POINTS - 1 :: TILE_POINTS] = True
-        ends = np.flatnonzero(is_end)
-        tiles, sums = ends // TILE_POINTS, self._running.take(ends, axis=0)
-        earlier = sums[:-1].copy()
-        earlier[np.flatnonzero(tiles[:-1] != tiles[1:])] = 0
-        sums[1:] -= earlier
-        return sums_by_label(candidates.take(firsts.take(tiles) + winners.take(ends)), sums.T, k)
+        whole = np.arange(TILE_POINTS - 1, n_whole * TILE_POINTS, TILE_POINTS)
+        ends = np.concatenate([whole, n_whole * TILE_POINTS + np.flatnonzero(is_end)])
+        places = ends // TILE_POINTS
+        sums = self._running.take(ends + TILE_POINTS * (tiles.take(places) - places), axis=0)
+        earlier = sums[n_whole:-1].copy()
+        earlier[np.flatnonzero(places[n_whole:-1] != places[n_whole + 1 :])] = 0
+        sums[n_whole + 1 :] -= earlier
+        return sums_by_label(candidates.take(firsts.take(places) + winners.take(ends)), sums.T, k)

@@ -97,6 +97,15 @@ def test_denser_points_need_fewer_distances_each():
     assert needed[0] < 4 and needed[1] < 1
 
 
+def test_a_tile_meets_only_the_centres_near_its_patch():
+    random = np.random.default_rng(7)
+    points, centres = random.random((80_000, 2)), random.random((300, 2))
+    block = points[tile_order(points)], np.ones(len(points)), np.full(2, 0.5)
+    tiled = TiledTally(*block)
+    assert_same_tally(tiled(centres), QuickTally(*block)(centres))
+    assert tiled.n_distances < len(points) / tiles.TILE_POINTS * len(centres)
+
+
 @pytest.mark.parametrize("kind", ["lattice", "long_tail", "remote"])
 @pytest.mark.parametrize("k", [1, 3, 70, 300])
 def test_margins_give_the_tally_of_all_distances_however_the_centres_move(kind, k):
