@@ -26,6 +26,9 @@ BLOCK_ROWS = 40_000
 TILED_BLOCK_ROWS = 80_000
 # Tiled points are shared out among the cores, as far as each task gets a number of them in this range.
 TILED_TASK_ROWS = (3000, 2_000_000)
+# A task's tiled points come from up to MAX_STRETCHES places on the curve, one for about this many of them.
+STRETCH_ROWS = 70_000
+MAX_STRETCHES = 8
 # Other points are shared out so that a task has at most this many blocks.
 TASK_BLOCKS = 32
 # No task, and no Python process that collects, merges more partial results than this.
@@ -142,7 +145,7 @@ def cached_points(weighted: DataFrame, features: Sequence[str], group: str | Non
         f"bigint({quoted(group) if group else 0}) AS _group", f"double({WEIGHT}) AS {WEIGHT}", *map(quoted, features)
     )
     if is_tiled := len(features) <= MAX_TILED_FEATURES:
-        packed = materialise(_along_the_curve(rows, features).mapInArrow(_pack_tiles, BLOCK_SCHEMA))
+        packed = materialise(_along_the_curve(rows, features))
     else:
         in_groups = rows.sortWithinPartitions("_group") if group else rows
         packed = _in_equal_shares(materialise(in_groups.mapInArrow(_pack, BLOCK_SCHEMA)))
@@ -170,14 +173,21 @@ def _in_equal_shares(blocks: DataFrame) -> DataFrame:
 
 
 def _along_the_curve(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Give every task an equal stretch of the curve. Points that share a place on it are parted by their features."""
+    """Pack equal stretches of the curve into tiles. Points that share a place on it are parted by their features.
+
+    A sparse stretch costs several times as much as a dense one, so the tasks take the stretches in turn.
+    """
     rows, (fewest, most) = materialise(rows), TILED_TASK_ROWS
     n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     n_tasks, order = max(min(cores, n_rows // fewest), 1 + n_rows // most), ["_group", "_place", *map(quoted, features)]
     if n_tasks == 1 and n_rows <= TILED_BLOCK_ROWS:
-        return rows.coalesce(1).sortWithinPartitions("_group")
-    placed = with_curve_position(rows, features, "_place")
-    return placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop("_place")
+        return rows.coalesce(1).sortWithinPartitions("_group").mapInArrow(_pack_tiles, BLOCK_SCHEMA)
+    n_turns = min(math.ceil(n_rows / (n_tasks * STRETCH_ROWS)), MAX_STRETCHES)
+    stretches = with_curve_position(rows, features, "_place").repartitionByRange(n_tasks * n_turns, *order)
+    blocks = stretches.sortWithinPartitions(*order).drop("_place").mapInArrow(_pack_tiles, BLOCK_SCHEMA)
+    if n_turns == 1:
+        return blocks
+    return blocks.withColumn("_task", F.spark_partition_id() % n_tasks).repartitionById(n_tasks, "_task").drop("_task")
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
